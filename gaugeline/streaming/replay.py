@@ -1,0 +1,38 @@
+"""Reprocessing an archived table through a streaming job, in the order in which it arrived."""
+
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeline.workspace import scratch_folder
+
+DELIVERIES = 2
+
+
+def split_in_order(rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
+    """Cut all rows into consecutive ranges of the numeric, non-null column ``order``."""
+    shares = [part / deliveries for part in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
+    parts = []
+    for low, high in pairwise([None, *sorted(set(cuts or [])), None]):
+        part = rows if low is None else rows.where(F.col(order) > low)
+        parts.append(part if high is None else part.where(F.col(order) <= high))
+    return parts
+
+
+def replay(
+    rows: DataFrame, order: str, job: Callable[..., None], deliveries: int = DELIVERIES, **options
+) -> str:
+    """Feed ``rows`` to ``job(spark, source, target, checkpoint)``; return the target's path.
+
+    The rows reach the job's source folder unchanged, in several deliveries. The job is started
+    anew for each and resumes from its checkpoint. The target lasts until the application ends.
+    """
+    home = scratch_folder(rows.sparkSession, "replay")
+    source, target, checkpoint = (f"{home}/{name}" for name in ("source", "target", "checkpoint"))
+    for delivery in split_in_order(rows, order, deliveries):
+        delivery.write.mode("append").parquet(source)
+        job(rows.sparkSession, source, target, checkpoint, **options)
+    return target
