@@ -82,6 +82,9 @@ def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None)
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # All passes then share one generated class, which is compiled and warmed up once.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     with sql_settings(spark, settings):
         placed = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
