@@ -1 +1,6 @@
-"""Column expressions made of Spark built-ins."""
+"""Column expressions made of Spark built-ins.
+
+The functions take column names or SQL expressions and return a ``Column``. Each is one SQL
+expression, because every call of the column API is a round trip from Python to the JVM, and
+hundreds of them take longer than a small job does.
+"""

@@ -4,11 +4,11 @@ Spark's own casts are too forgiving for validation: they take ``NaN``, ``1.5d``
 So the whole cell must first match a pattern, and the cast then checks ranges and the calendar.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MINUTE, micros
-
 _YEAR = r"(?!0000)[0-9]{4}"
 _DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _HOUR = r"(?:[01][0-9]|2[0-3])"
@@ -17,81 +17,90 @@ _MILLIS = r"\.[0-9]{3}"
 
 INTEGER = r" *+[+-]?[0-9]++ *+"
 DECIMAL = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
-ISO_TIME = rf"{_DATE}T{_HOUR}:{_SIXTY}:{_SIXTY}(?:{_MILLIS})?"
+# The usual kind of decimal, which is too short to overflow.
+SHORT_DECIMAL = r"-?[0-9]{1,18}+\.?+[0-9]*+"
+ISO_MINUTE = rf"{_DATE}T{_HOUR}:{_SIXTY}"
+ISO_TIME = rf"{ISO_MINUTE}:{_SIXTY}(?:{_MILLIS})?"
 OFFSET_TIME = rf"{_DATE} {_HOUR}:{_SIXTY}:{_SIXTY}{_MILLIS} [+-]{_HOUR}{_SIXTY}"
 MONTH_FIRST_TIME = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}) ((?:{_HOUR}|[0-9]):{_SIXTY})"
 
 
-def matches(cell: Column, pattern: str) -> Column:
-    """Whether the whole cell fits ``pattern``; a trailing line break does not slip through."""
-    return cell.rlike(rf"^(?:{pattern})\z")
+def matches(cell: str, pattern: str) -> str:
+    """SQL for whether the whole cell fits ``pattern``. A trailing line break does not fit."""
+    return rf"regexp_like({cell}, r'^(?:{pattern})\z')"
+
+
+def is_finite(number: str) -> str:
+    """SQL for whether a number is neither NaN nor infinite. Spark orders NaN above infinity."""
+    return f"abs({number}) < double('infinity')"
 
 
-def finite(number: Column) -> Column:
-    """The number, unless it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+def _first_match(cell: str, conversions: Mapping[str, str]) -> Column:
+    cases = [f"WHEN {matches(cell, pattern)} THEN {sql}" for pattern, sql in conversions.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def non_empty(cell: Column) -> Column:
-    return F.when(cell != "", cell)
+def _utc(text: str) -> str:
+    return f"try_cast({text} || 'Z' AS timestamp)"
 
 
-def text_or(cell: Column, default: str) -> Column:
+def non_empty(cell: str) -> Column:
+    return F.expr(f"if({cell} != '', {cell}, NULL)")
+
+
+def text_or(cell: str, default: str) -> Column:
     """The cell exactly as it is, or ``default`` if it is null or empty."""
-    return F.when(cell != "", cell).otherwise(default)
+    return F.coalesce(non_empty(cell), F.lit(default))
 
 
-def is_true(cell: Column) -> Column:
+def is_true(cell: str) -> Column:
     """True only for the word ``true`` in any case; never null."""
-    return F.lower(cell).eqNullSafe("true")
+    return F.expr(f"lower({cell}) <=> 'true'")
 
 
-def integer(cell: Column, kind: str = "int") -> Column:
+def integer(cell: str, kind: str = "int") -> Column:
     """An integer that fits ``kind``, with an optional sign and spaces around it."""
-    return F.when(matches(cell, INTEGER), cell.try_cast(kind))
+    return _first_match(cell, {INTEGER: f"try_cast({cell} AS {kind})"})
 
 
-def decimal(cell: Column) -> Column:
+def decimal(cell: str) -> Column:
     """A finite number, with an optional sign, point, exponent and spaces around it."""
-    return F.when(matches(cell, DECIMAL), finite(cell.try_cast("double")))
-
-
-def _utc(text: Column) -> Column:
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    number = f"try_cast({cell} AS double)"
+    checked = f"if({is_finite(number)}, {number}, NULL)"
+    return _first_match(cell, {SHORT_DECIMAL: number, DECIMAL: checked})
 
 
-def iso_time(cell: Column) -> Column:
+def iso_time(cell: str) -> Column:
     """A UTC time written ``yyyy-MM-ddTHH:mm:ss[.SSS]``."""
-    return F.when(matches(cell, ISO_TIME), _utc(cell))
+    return _first_match(cell, {ISO_TIME: _utc(cell)})
 
 
-def iso_minute_time(cell: Column) -> Column:
+def iso_minute_time(cell: str) -> Column:
     """A UTC time written ``yyyy-MM-ddTHH:mm[:ss[.SSS]]``."""
-    lacks_seconds = F.length(cell) == len("yyyy-MM-ddTHH:mm")
-    return iso_time(F.when(lacks_seconds, F.concat(cell, F.lit(":00"))).otherwise(cell))
+    return _first_match(cell, {ISO_MINUTE: _utc(f"{cell} || ':00'"), ISO_TIME: _utc(cell)})
 
 
-def offset_time(cell: Column) -> Column:
+def offset_time(cell: str) -> Column:
     """The instant written ``yyyy-MM-dd HH:mm:ss.SSS +hhmm``."""
-    wall_clock = _utc(F.substring(cell, 1, 23))
-    sign = F.when(F.substring(cell, 25, 1) == "-", -1).otherwise(1)
-    minutes = F.substring(cell, 26, 2).try_cast("long") * 60 + F.substring(cell, 28, 2).try_cast("long")
-    moment = F.timestamp_micros(F.unix_micros(wall_clock) - sign * minutes * micros(MINUTE))
-    return F.when(matches(cell, OFFSET_TIME), moment)
+    wall_clock = _utc(f"left({cell}, 23)")
+    sign = f"if(substr({cell}, 25, 1) = '-', -1, 1)"
+    minutes = f"(bigint(substr({cell}, 26, 2)) * 60 + bigint(substr({cell}, 28, 2)))"
+    moment = f"timestamp_micros(unix_micros({wall_clock}) - {sign} * {minutes} * 60000000)"
+    return _first_match(cell, {OFFSET_TIME: moment})
 
 
-def month_first_time(cell: Column) -> Column:
+def month_first_time(cell: str) -> Column:
     """A UTC time written ``M/d/yyyy H:mm``, with or without leading zeros."""
-    year_first = F.regexp_replace(cell, MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
-    return F.when(matches(cell, MONTH_FIRST_TIME), _utc(year_first))
+    year_first = f"regexp_replace({cell}, r'{MONTH_FIRST_TIME}', '$3-$1-$2 $4:00')"
+    return _first_match(cell, {MONTH_FIRST_TIME: _utc(year_first)})
 
 
-def unquoted(cell: Column) -> Column:
+def unquoted(cell: str) -> Column:
     """A CSV cell without the double quotes around it, if it has them."""
-    quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(quoted, cell.substr(F.lit(2), F.length(cell) - 2)).otherwise(cell)
+    return F.expr(f"""if({cell} LIKE '"%"', substr({cell}, 2, length({cell}) - 2), {cell})""")
 
 
-def first_failure(checks: dict[str, Column]) -> Column:
-    """The name of the first check whose condition holds, or null if none does."""
-    return F.coalesce(*[F.when(failed, reason) for reason, failed in checks.items()])
+def first_failure(checks: Mapping[str, str]) -> Column:
+    """The name of the first check whose SQL condition holds, or null if none does."""
+    cases = [f"WHEN {failed} THEN '{reason}'" for reason, failed in checks.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -1,7 +1,7 @@
 """UTC time arithmetic that does not depend on the session's time zone.
 
-Windows are half-open and aligned to 1970-01-01 00:00 UTC. A width is a ``timedelta``, or a
-column of seconds where it differs by row.
+Windows are half-open and aligned to 1970-01-01 00:00 UTC. A width is a ``timedelta``, or a SQL
+expression in seconds where it differs by row.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -17,6 +17,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 CALENDAR_PERIODS = ("day", "month", "year")
 
+Width = timedelta | str
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
@@ -37,74 +39,77 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal."""
-    return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
-
-
-def shifted(time: Column | str, span: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+def _instant(moment: datetime) -> str:
+    return f"timestamp_micros({micros(as_utc(moment) - EPOCH)}L)"
 
 
-def _width_micros(width: timedelta | Column) -> Column:
-    if isinstance(width, Column):
-        return width.cast("long") * micros(SECOND)
+def _width(width: Width) -> str:
+    if isinstance(width, str):
+        return f"(bigint({width}) * {micros(SECOND)})"
     if width <= timedelta(0):
         raise ValueError(f"A window must be wider than zero, not {width}")
-    return F.lit(micros(width)).cast("long")
+    return f"{micros(width)}L"
 
 
-def _start_micros(time: Column | str, width_micros: Column) -> Column:
-    since_epoch = F.unix_micros(time)
-    return since_epoch - F.pmod(since_epoch, width_micros)
+def _start(time: str, width: Width) -> str:
+    return f"(unix_micros({time}) - pmod(unix_micros({time}), {_width(width)}))"
 
 
-def window_number(time: Column | str, width: timedelta | Column) -> Column:
-    """The place of the window holding ``time``, counted from the epoch."""
-    size = _width_micros(width)
-    return F.call_function("div", _start_micros(time, size), size)
+def _number(time: str, width: Width) -> str:
+    return f"({_start(time, width)} div {_width(width)})"
 
 
-def numbered_window_start(number: Column, width: timedelta) -> Column:
-    """The inverse of ``window_number``."""
-    return F.timestamp_micros(number * _width_micros(width))
+def _date(time: str, period: str) -> str:
+    if period not in CALENDAR_PERIODS:
+        raise ValueError(f"The period must be one of {CALENDAR_PERIODS}, not {period!r}")
+    date = f"date_from_unix_date(int({_number(time, DAY)}))"
+    return date if period == "day" else f"trunc({date}, '{period}')"
 
 
-def window_start(time: Column | str, width: timedelta | Column) -> Column:
-    return F.timestamp_micros(_start_micros(time, _width_micros(width)))
+def instant(moment: datetime) -> Column:
+    """A timestamp literal."""
+    return F.expr(_instant(moment))
 
 
-def window_end(time: Column | str, width: timedelta | Column) -> Column:
-    size = _width_micros(width)
-    return F.timestamp_micros(_start_micros(time, size) + size)
+def shifted(time: str, span: timedelta) -> Column:
+    return F.expr(f"timestamp_micros(unix_micros({time}) + {micros(span)}L)")
 
 
-def slot_of_day(time: Column | str, width: timedelta) -> Column:
-    """The place of ``time`` in its UTC day, from 0: the hour of the day if ``width`` is one."""
-    return F.pmod(window_number(time, width), F.lit(DAY // width)).cast("int")
+def window_number(time: str, width: Width) -> Column:
+    """The place of the window holding ``time``, counted from the epoch."""
+    return F.expr(_number(time, width))
+
+
+def numbered_window_start(number: str, width: Width) -> Column:
+    """The inverse of ``window_number``."""
+    return F.expr(f"timestamp_micros(({number}) * {_width(width)})")
+
 
+def window_start(time: str, width: Width) -> Column:
+    return F.expr(f"timestamp_micros({_start(time, width)})")
 
-def utc_date(time: Column | str) -> Column:
-    return F.date_from_unix_date(window_number(time, DAY).cast("int"))
 
+def window_end(time: str, width: Width) -> Column:
+    return F.expr(f"timestamp_micros({_start(time, width)} + {_width(width)})")
 
-def midnight(date: Column | str) -> Column:
-    """The first instant of a UTC date."""
-    return numbered_window_start(F.unix_date(date), DAY)
 
+def slot_of_day(time: str, width: timedelta) -> Column:
+    """The place of ``time`` in its UTC day, from 0: the hour of the day if ``width`` is one."""
+    return F.expr(f"int(pmod({_number(time, width)}, {DAY // width}))")
 
-def period_date(time: Column | str, period: str) -> Column:
+
+def utc_date(time: str, period: str = "day") -> Column:
     """The first date of the UTC day, month or year holding ``time``."""
-    if period not in CALENDAR_PERIODS:
-        raise ValueError(f"The period must be one of {CALENDAR_PERIODS}, not {period!r}")
-    return utc_date(time) if period == "day" else F.trunc(utc_date(time), period)
+    return F.expr(_date(time, period))
+
+
+def period_start(time: str, period: str) -> Column:
+    """The first instant of the UTC day, month or year holding ``time``."""
+    return numbered_window_start(f"unix_date({_date(time, period)})", DAY)
 
 
 def in_range(time: str, start: datetime | None, stop: datetime | None) -> Column:
     """Whether ``start <= time < stop``. A bound of ``None`` leaves that side open."""
-    inside = F.lit(True)
-    if start is not None:
-        inside &= F.col(time) >= instant(start)
-    if stop is not None:
-        inside &= F.col(time) < instant(stop)
-    return inside
+    bounds = {">=": start, "<": stop}
+    tests = [f"{time} {sign} {_instant(at)}" for sign, at in bounds.items() if at is not None]
+    return F.expr(" AND ".join(tests) or "true")

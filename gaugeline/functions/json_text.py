@@ -5,32 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def encode_object(members: Sequence[str]) -> Column:
     """A JSON object of the named columns, with nulls spelled out."""
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    return F.expr(f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'false'))")
 
 
-def sealed_parse(text: Column, members: str) -> Column:
+def sealed_parse(text: str, members: str) -> Column:
     """Parse ``text`` followed by a seal. Pass the result to ``whole_object``.
 
     ``from_json`` stops after the first value and ignores what follows. Here the text is parsed as
     the first element of an array whose second element holds the text's hash, so trailing
     characters either break the syntax or displace the seal. ``members`` is a DDL field list.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    return F.from_json(sealed, f"array<struct<{members}, _seal bigint>>", _STANDARD_JSON)
+    sealed = f"""concat('[', {text}, ',{{"_seal":', string(xxhash64({text})), '}}]')"""
+    schema = f"array<struct<{members}, _seal bigint>>"
+    return F.expr(f"from_json({sealed}, '{schema}', {_STANDARD_JSON})")
 
 
-def whole_object(parsed: Column, text: Column) -> Column:
+def whole_object(parsed: str, text: str) -> Column:
     """The members found by ``sealed_parse``, or null unless ``text`` is exactly one object."""
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == F.xxhash64(text))
-    return F.when(intact, F.get(parsed, 0))
+    intact = f"size({parsed}) = 2 AND get({parsed}, 1)._seal = xxhash64({text})"
+    return F.expr(f"if({intact}, get({parsed}, 0), NULL)")
 
 
-def string_member(member: Column) -> Column:
+def string_member(member: str) -> Column:
     """The text of a member read as ``variant``, or null if it is not a JSON string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    return F.expr(f"if(schema_of_variant({member}) = 'STRING', try_cast({member} AS string), NULL)")

@@ -13,67 +13,68 @@ from gaugeline.operators.joins import lookup_join
 
 MEASUREMENT = "climate"
 FIELDS = ("temperature_c", "precipitation_mm")
-HEADER = r'^(?:time|"time")(?:,|\z)'
 
+_VALUES = ("point_time", *FIELDS)
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Add the three values and ``is_valid``. No valid cell holds a comma, so a split will do."""
-    split = lines.withColumn("cells", F.split("line_text", ",", 4))
-    time, *numbers = (cells.unquoted(F.get("cells", place)) for place in range(3))
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` with its three values and its ``kind``.
+
+    The kind is ``header``, ``values``, ``empty`` or ``other``. It is judged by the line alone, so
+    lines can be parsed in any order. No valid cell holds a comma, so a split will do.
+    """
+    split = lines.selectExpr("*", "split(line_text, ',', 4) AS _cells")
+    texts = {name: cells.unquoted(f"get(_cells, {place})") for place, name in enumerate(_VALUES)}
     typed = with_parsed(
-        split.withColumns({"point_time": time, **dict(zip(FIELDS, numbers))}),
-        point_time=cells.iso_minute_time(F.col("point_time")),
-        **{field: cells.decimal(F.col(field)) for field in FIELDS},
+        split.withColumns(texts),
+        _is_header=F.expr("point_time = 'time'"),
+        _has_three=F.expr("size(_cells) = 3"),
+        point_time=cells.iso_minute_time("point_time"),
+        **{field: cells.decimal(field) for field in FIELDS},
     )
-    is_valid = F.size("cells") == 3
-    for name in ("point_time", *FIELDS):
-        is_valid &= F.col(name).isNotNull()
-    return typed.withColumn("is_valid", is_valid)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _VALUES)
+    kind = f"""
+        CASE WHEN _is_header THEN 'header' WHEN _has_three AND {is_complete} THEN 'values'
+            WHEN line_text != '' THEN 'other' ELSE 'empty' END"""
+    kinds = typed.withColumn("kind", F.expr(kind))
+    return kinds.drop("line_text", "_cells", "_is_header", "_has_three")
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
+def audit_files(parsed: DataFrame) -> DataFrame:
     """Per file: where its header is, how many data lines are bad, and its ``status``.
 
     The status is ``no_header``, ``bad_lines`` or ``ok``. A ``file_path`` column is passed on.
     """
-    headers = (
-        lines.where(F.col("line_text").rlike(HEADER))
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("header_line"))
-    )
-    is_data = (F.col("line_no") > F.col("header_line")) & F.col("has_text")
-    is_bad = is_data & ~F.col("is_valid")
-    file = [name for name in ("file_id", "file_path") if name in lines.columns]
-    checked = _parsed(lines).withColumn("has_text", F.col("line_text") != "")
+    headers = parsed.where("kind = 'header'").groupBy("file_id").min("line_no")
+    is_data = "line_no > header_line AND kind != 'empty'"
+    is_bad = f"{is_data} AND kind != 'values'"
+    file = [name for name in ("file_id", "file_path") if name in parsed.columns]
     counts = (
-        lookup_join(checked, headers, ["file_id"], spread="line_no", how="left")
+        lookup_join(parsed, headers.toDF("file_id", "header_line"), ["file_id"], "line_no", "left")
         .groupBy(*file, "header_line")
         .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
+            F.expr(f"count_if({is_data}) AS data_lines"),
+            F.expr(f"count_if({is_bad}) AS bad_lines"),
+            F.expr(f"min(line_no) FILTER (WHERE {is_bad}) AS first_bad_line"),
         )
     )
-    status = (
-        F.when(F.col("header_line").isNull(), "no_header")
-        .when(F.col("bad_lines") > 0, "bad_lines")
-        .otherwise("ok")
-    )
-    return counts.select(
-        *file, status.alias("status"), "header_line", "data_lines", "bad_lines", "first_bad_line"
+    status = """
+        CASE WHEN header_line IS NULL THEN 'no_header' WHEN bad_lines > 0 THEN 'bad_lines'
+            ELSE 'ok' END AS status"""
+    return counts.selectExpr(
+        *file, status, "header_line", "data_lines", "bad_lines", "first_bad_line"
     )
 
 
-def file_points(lines: DataFrame, audit: DataFrame) -> DataFrame:
+def file_points(parsed: DataFrame, audit: DataFrame, file_count: int | None = None) -> DataFrame:
     """The points of the files that passed the audit. The last file, then the last line wins."""
-    accepted = audit.where(F.col("status") == "ok").select("file_id", "header_line")
-    valid = _parsed(lines).where("is_valid")
-    data = lookup_join(valid, accepted, ["file_id"], spread="line_no").where(
-        F.col("line_no") > F.col("header_line")
-    )
+    accepted = audit.where("status = 'ok'").select("file_id", "header_line")
+    values = parsed.where("kind = 'values'")
     second = clock.window_start("point_time", clock.SECOND).alias("point_time")
     return (
-        data.groupBy("station", second)
-        .agg(F.max_by(F.struct(*FIELDS), F.struct("file_id", "line_no")).alias("last"))
+        lookup_join(values, accepted, ["file_id"], "line_no", lookup_rows=file_count)
+        .where("line_no > header_line")
+        .groupBy("station", second)
+        .agg(F.expr(f"max_by(struct({', '.join(FIELDS)}), struct(file_id, line_no)) AS last"))
         .select(F.lit(MEASUREMENT).alias("measurement"), "station", "point_time", "last.*")
     )

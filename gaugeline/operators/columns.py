@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated once per row.
+    """Add or replace columns, last in the row, so that each is evaluated once per row.
 
     The optimizer copies a projected expression into every filter that uses it, which repeats the
     parsing of text. It does not move filters through a generator, here one of a single row.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    parsed = rows.withColumn("_parsed", F.explode(F.array(values)))
-    return parsed.withColumns({name: F.col("_parsed")[name] for name in columns}).drop("_parsed")
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    values = ", ".join(columns)
+    return rows.withColumns(columns).selectExpr(*others, f"stack(1, {values}) AS ({values})")

@@ -100,7 +100,6 @@ def communities(pairs: DataFrame, min_gain: float = 0.01) -> DataFrame:
             edges, edge_count = counted(coarser, stage)
             degrees, reached = _degrees_and_modularity(edges, total)
             gain, modularity = reached - modularity, reached
-            print("level", edge_count, modularity)
             if gain > 0:
                 levels.append(labels)
     return named_groups(checkpoint(reduce(lambda coarse, fine: relabelled(fine, coarse), levels[::-1])))

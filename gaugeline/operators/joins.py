@@ -1,10 +1,8 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
@@ -14,7 +12,7 @@ BROADCAST_ROWS = 500_000
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` as ``USING`` does, except that null equals null, as it does in grouping."""
     other = {key: f"_other_{key}" for key in keys}
-    same = reduce(and_, [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()])
+    same = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in other.items()))
     joined = left.join(right.withColumnsRenamed(other), same, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, name) for key, name in other.items()})
@@ -25,18 +23,21 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread: Column | str,
+    spread: str,
     how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Attach per-key figures to many rows, without sending a hot key to one task.
 
-    ``spread`` is any column that varies within a key; it picks the row's salt. The lookup grows
-    with the number of keys, so it gets no broadcast hint: Spark broadcasts it when it measures
-    small. Otherwise the salt splits every key, and gives both sides a plain shuffle, which is
-    what adaptive execution needs to split an oversized partition further.
+    The lookup grows with the number of keys, so it is only given a broadcast hint if it has been
+    counted, as ``lookup_rows``, and is small. Otherwise ``spread``, any column that varies within
+    a key, picks a salt for each row. The salt splits every key, and gives both sides a plain
+    shuffle, which is what adaptive execution needs to split an oversized partition further.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -5,62 +5,54 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.joins import join_on
 from gaugeline.workspace import stage
 
+Order = Sequence[Column | str]
+
 # A top list up to this length is merged in one task. A longer one is sorted across the cluster.
 SHORT_LIST = 100_000
 
 
-def _over_earlier_rows(
+def with_earlier(
     rows: DataFrame,
+    name: str,
+    aggregate: Callable[[str], Column],
+    value: Column,
     keys: Sequence[str],
     block: Column,
-    order: Sequence[Column | str],
-    aggregate: Callable[[Column], Column],
-    value: Column,
+    order: Order,
 ) -> DataFrame:
-    """Aggregate the earlier rows of a block (``_near``) and all earlier blocks (``_far``).
+    """Add the ``F.sum`` or ``F.max`` of ``value`` over each key's strictly earlier rows, or null.
 
-    ``block`` must not decrease along ``order``. One window then sees a single block, and the
-    other a single row per block.
+    ``block`` must not decrease along ``order``, and should cut it into runs of bounded length. A
+    block is scanned on its own, behind one extra row that carries the figure of all before it.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumns({"_block": block, "_value": value})
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    within = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
+    within = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carry"), *order)
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(aggregate(value).alias("_far"))
-        .withColumn("_far", aggregate(F.col("_far")).over(across))
+        .agg(aggregate("_value").alias("_value"))
+        .withColumns({"_value": aggregate("_value").over(across), "_carry": F.lit(True)})
+    )
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate("_value").over(within.rowsBetween(*earlier)))
+        .where("_carry IS NULL")
+        .drop("_block", "_value", "_carry")
     )
-    near = blocked.withColumn("_near", aggregate(value).over(within))
-    return join_on(near, carried, [*keys, "_block"]).drop("_block")
-
-
-def with_earlier_max(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-) -> DataFrame:
-    """Add the greatest ``value`` among each key's strictly earlier rows, or null if none."""
-    scanned = _over_earlier_rows(rows, keys, block, order, F.max, value)
-    return scanned.withColumn(name, F.greatest("_near", "_far")).drop("_near", "_far")
 
 
 def with_position(
-    rows: DataFrame, name: str, keys: Sequence[str], block: Column, order: Sequence[Column | str]
+    rows: DataFrame, name: str, keys: Sequence[str], block: Column, order: Order
 ) -> DataFrame:
     """Number each key's rows from 1. ``block`` cuts ``order`` into runs of bounded length."""
-    scanned = _over_earlier_rows(rows, keys, block, order, F.sum, F.lit(1))
-    position = F.coalesce("_near", F.lit(0)) + F.coalesce("_far", F.lit(0)) + 1
-    return scanned.withColumn(name, position).drop("_near", "_far")
+    counted = with_earlier(rows, name, F.sum, F.lit(1), keys, block, order)
+    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
-def in_even_blocks(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def in_even_blocks(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add a block number that follows ``order`` and cuts it into runs of similar length.
 
     The cuts come from sampling, so the result is staged: every reader sees the same blocks.
@@ -68,9 +60,7 @@ def in_even_blocks(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return stage(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
-def first_rows(
-    rows: DataFrame, order: Sequence[Column | str], limit: int | None, name: str
-) -> DataFrame:
+def first_rows(rows: DataFrame, order: Order, limit: int | None, name: str) -> DataFrame:
     """The first ``limit`` rows of a total order, numbered from 1. None or 0 takes all rows."""
     if limit is not None and limit < 0:
         raise ValueError(f"The limit must not be negative, but is {limit}")

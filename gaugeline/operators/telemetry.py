@@ -1,6 +1,6 @@
 """Traffic telemetry messages: from rows of the CSV export to JSON, and from JSON to counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import cells, json_text
@@ -21,44 +21,46 @@ PAYLOAD = {
 }
 COUNT_MEMBERS = ("atd_device_id", "read_date", "volume")
 
+_CONVERTERS = {"boolean": cells.is_true, "int": cells.integer, "double": cells.decimal}
 
-def checked_payloads(rows: DataFrame) -> DataFrame:
-    """Add the payload as the struct ``typed``, and a ``reject_reason`` where a number is bad.
 
-    Text members are passed on unchecked, with null as empty text.
-    """
-    converters = {
-        "string": lambda cell: F.coalesce(cell, F.lit("")),
-        "boolean": cells.is_true,
-        "int": cells.integer,
-        "double": cells.decimal,
+def _typed_members() -> dict[str, Column]:
+    return {
+        f"_{name}": _CONVERTERS[kind](name) for name, kind in PAYLOAD.items() if kind != "string"
     }
-    members = [converters[kind](F.col(name)).alias(name) for name, kind in PAYLOAD.items()]
+
+
+def checked_payloads(rows: DataFrame) -> DataFrame:
+    """Add the converted cells, and a ``reject_reason`` where a number is bad."""
     failures = {
-        "bad volume": F.col("typed.volume").isNull(),
-        "bad speed_average": F.col("typed.speed_average").isNull() & (F.col("speed_average") != ""),
-        "bad bin_duration": F.col("typed.bin_duration").isNull(),
+        "bad volume": "_volume IS NULL",
+        "bad speed_average": "_speed_average IS NULL AND speed_average != ''",
+        "bad bin_duration": "_bin_duration IS NULL",
     }
-    typed = with_parsed(rows, typed=F.struct(*members))
+    typed = with_parsed(rows, **_typed_members())
     return typed.withColumn("reject_reason", cells.first_failure(failures))
 
 
-def encode(checked: DataFrame) -> DataFrame:
-    """Keyed JSON messages of the accepted rows, with ``read_date`` and ``row_id`` to order by."""
-    payloads = checked.where(F.col("reject_reason").isNull()).select("row_id", "typed.*")
-    return payloads.select(
-        "read_date",
-        "row_id",
-        F.col("atd_device_id").alias("msg_key"),
-        json_text.encode_object(list(PAYLOAD)).alias("msg_value"),
-    )
+def encode(rows: DataFrame) -> DataFrame:
+    """The acceptable rows as JSON messages, keyed by sensor. Columns outside the payload stay.
+
+    Text members are passed on unchecked, with null as empty text.
+    """
+    others = [name for name in rows.columns if name not in PAYLOAD]
+    members = [
+        f"coalesce({name}, '') AS {name}" if kind == "string" else f"_{name} AS {name}"
+        for name, kind in PAYLOAD.items()
+    ]
+    payloads = checked_payloads(rows).where("reject_reason IS NULL").selectExpr(*others, *members)
+    value = json_text.encode_object(list(PAYLOAD)).alias("msg_value")
+    return payloads.select(*others, F.expr("atd_device_id AS msg_key"), value)
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
     """Replace ``msg_value`` with all ten members, for messages known to be well formed."""
     schema = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD.items())
-    decoded = with_parsed(messages, payload=F.from_json("msg_value", schema))
-    return decoded.select(*messages.drop("msg_value").columns, "payload.*")
+    decoded = messages.withColumn("_payload", F.from_json("msg_value", schema))
+    return decoded.select("*", "_payload.*").drop("msg_value", "_payload")
 
 
 def decode(messages: DataFrame, with_record_id: bool = False) -> DataFrame:
@@ -67,27 +69,23 @@ def decode(messages: DataFrame, with_record_id: bool = False) -> DataFrame:
     A good message is one JSON object with a non-empty string ``atd_device_id``, a real
     ``read_date`` and a 32-bit integer ``volume``. Its other members are skipped, not decoded.
     """
-    text = F.col("msg_value")
-    members = "atd_device_id variant, read_date string, volume int"
-    values = {
-        "atd_device_id": cells.non_empty(json_text.string_member(F.col("_json.atd_device_id"))),
-        "read_date": cells.iso_time(F.col("_json.read_date")),
-        "volume": F.col("_json.volume"),
-    }
-    if with_record_id:
-        members += ", record_id variant"
-        values["record_id"] = cells.non_empty(json_text.string_member(F.col("_json.record_id")))
-    parsed = with_parsed(messages, _json=json_text.sealed_parse(text, members))
-    objects = parsed.withColumn("_json", json_text.whole_object(F.col("_json"), text))
-    failures = {
-        "not one JSON object": F.col("_json").isNull(),
-        **{f"bad {name}": F.col(name).isNull() for name in COUNT_MEMBERS},
-    }
-    decoded = with_parsed(objects, **values)
-    return decoded.withColumn("reject_reason", cells.first_failure(failures)).drop("_json")
+    ids = ["atd_device_id", "record_id"] if with_record_id else ["atd_device_id"]
+    members = ", ".join([*(f"{name} variant" for name in ids), "read_date string, volume int"])
+    parsed = with_parsed(messages, _json=json_text.sealed_parse("msg_value", members))
+    decoded = with_parsed(
+        parsed.withColumn("_json", json_text.whole_object("_json", "msg_value")),
+        **{name: json_text.string_member(f"_json.{name}") for name in ids},
+        read_date=cells.iso_time("_json.read_date"),
+        volume=F.expr("_json.volume"),
+        _json=F.expr("_json IS NOT NULL"),
+    )
+    failures = {"not one JSON object": "NOT _json"}
+    failures |= {f"bad {name}": f"{name} IS NULL" for name in COUNT_MEMBERS}
+    named = decoded.withColumns({name: cells.non_empty(name) for name in ids})
+    return named.withColumn("reject_reason", cells.first_failure(failures)).drop("_json")
 
 
 def good_messages(messages: DataFrame, with_record_id: bool = False) -> DataFrame:
     """The decoded messages that are good, without their raw text."""
-    good = decode(messages, with_record_id).where(F.col("reject_reason").isNull())
+    good = decode(messages, with_record_id).where("reject_reason IS NULL")
     return good.drop("msg_key", "msg_value", "reject_reason")

@@ -5,25 +5,29 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import re
 import tempfile
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="gaugeline-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -49,17 +53,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, keep=checkpoint, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Keep ``rows`` with ``checkpoint`` or ``stage``, and evaluate aggregates in the same pass.
+def measured(
+    rows: DataFrame, keep: Keep = checkpoint, **metrics: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep ``rows`` with ``checkpoint`` or ``stage``, and evaluate SQL aggregates on the way.
 
     The aggregates are observed in the final stage, where Spark counts a retried task once.
     """
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
+    named = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
     return keep(rows.observe(observation, *named)), observation.get
 
 
-def counted(rows: DataFrame, keep=checkpoint) -> tuple[DataFrame, int]:
+def counted(rows: DataFrame, keep: Keep = checkpoint) -> tuple[DataFrame, int]:
     """Keep ``rows`` and count them in the same pass."""
-    kept, metrics = measured(rows, keep, row_count=F.count("*"))
+    kept, metrics = measured(rows, keep, row_count="count(*)")
     return kept, metrics["row_count"]
