@@ -55,7 +55,7 @@ def text_or(cell: str, default: str) -> Column:
 
 def is_true(cell: str) -> Column:
     """True only for the word ``true`` in any case; never null."""
-    return F.expr(f"lower({cell}) <=> 'true'")
+    return F.expr(f"{matches(cell, '(?i)true')} <=> true")
 
 
 def integer(cell: str, kind: str = "int") -> Column:

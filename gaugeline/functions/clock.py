@@ -15,6 +15,7 @@ MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 CALENDAR_PERIODS = ("day", "month", "year")
 
 Width = timedelta | str

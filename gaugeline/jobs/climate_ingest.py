@@ -11,13 +11,7 @@ from gaugeline.operators import climate_csv
 from gaugeline.sources import text_files
 from gaugeline.workspace import measured
 
-log = logging.getLogger(__name__)
-
-
-def _read_lines(spark: SparkSession, folder: str, station: str | None) -> DataFrame:
-    lines = text_files.read_numbered_lines(spark, folder)
-    tag = text_files.parent_folder() if station is None else F.lit(station)
-    return lines.withColumn("station", tag)
+logger = logging.getLogger(__name__)
 
 
 def audit_climate_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,13 +26,15 @@ def load_climate_files(
     station: str | None = None,
     strict: bool = False,
     period: str = "month",
-    load_name: str | None = None,
+    load_id: int | None = None,
 ) -> LoadReport:
     """Load a folder of climate CSV files under the observations' own times.
 
     A file belongs to ``station``, or else to the station that its folder is named after.
     """
-    return load_climate_lines(_read_lines(spark, folder, station), target, strict, period, load_name)
+    tag = text_files.parent_folder() if station is None else F.lit(station)
+    lines = text_files.read_numbered_lines(spark, folder).withColumn("station", tag)
+    return load_climate_lines(lines, target, strict, period, load_id)
 
 
 def load_climate_lines(
@@ -46,20 +42,18 @@ def load_climate_lines(
     target: str,
     strict: bool = False,
     period: str = "month",
-    load_name: str | None = None,
+    load_id: int | None = None,
 ) -> LoadReport:
     """Validate every line, upsert the sound files, and report points sent and files rejected.
 
     A file loads whole or not at all, since one bad line suggests a broken download. Rejected
     files are listed in the target's ``files`` quarantine.
     """
-    is_ok = F.col("status") == "ok"
-    audit, totals = measured(
-        climate_csv.audit_files(lines), sent=F.sum(F.when(is_ok, F.col("data_lines")))
+    audit, sound = measured(
+        climate_csv.audit_files(lines), points="coalesce(sum(if(status = 'ok', data_lines, 0)), 0)"
     )
-    verdicts = audit.withColumn("reject_reason", F.when(~is_ok, F.col("status"))).drop("status")
+    verdicts = audit.withColumn("reject_reason", F.expr("nullif(status, 'ok')")).drop("status")
     files = set_aside(verdicts, quarantine_path(target, "files"), strict)
-    upsert_points(climate_csv.file_points(lines, audit), target, period, load_name)
-    report = LoadReport(sent=totals["sent"] or 0, rejected=files.rejected)
-    log.info("Sent %d points from %d files to %s", report.sent, files.sent, target)
-    return report
+    upsert_points(climate_csv.file_points(lines, audit, files.sent), target, period, load_id)
+    logger.info("Sent %d points from %d files to %s", sound["points"], files.sent, target)
+    return LoadReport(sent=sound["points"], rejected=files.rejected)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from gaugeline.functions import clock
 from gaugeline.functions.clock import CALENDAR_PERIODS, DAY
 from gaugeline.jobs.point_store import RETENTION
-from gaugeline.jobs.series_queries import read_records
+from gaugeline.jobs.series_queries import read_range
 from gaugeline.operators import downsampling, windows
 from gaugeline.operators.climate_csv import MEASUREMENT
 from gaugeline.operators.joins import join_on
-from gaugeline.operators.series import series_identity
-from gaugeline.sources.stored_table import Progress, StoredTable, overlay, read_rows
+from gaugeline.operators.series import current_values, series_identity
+from gaugeline.sources.stored_table import ALL_TIME, Progress, StoredTable, overlay
 from gaugeline.workspace import checkpoint
 
 
@@ -51,8 +51,8 @@ def backfill_means(
     """
     cutoff = now - retention
     start = max(clock.as_utc(start), clock.ceil_time(cutoff, every) - every)
-    records = read_records(spark, source, measurement, start=start, stop=now)
-    _store_means(StoredTable(spark, target), downsampling.downsample(records, every, now), cutoff)
+    values = current_values(read_range(spark, source, measurement, start, now))
+    _store_means(StoredTable(spark, target), downsampling.downsample(values, every, now), cutoff)
 
 
 def run_downsample_task(
@@ -79,8 +79,8 @@ def run_downsample_task(
     first = max(first, clock.ceil_time(last - retention, every))
     if first > last:
         return 0
-    rows = read_rows(spark, source, first - every, last)
-    means = downsampling.means_on_schedule(rows, measurement, first, last, every)
+    rows = read_range(spark, source, measurement, first - every, last)
+    means = downsampling.means_on_schedule(rows, every)
     _store_means(table, means, last - retention, {mark: last.isoformat()})
     return (last - first) // every + 1
 
@@ -100,7 +100,7 @@ def repair_late_means(
     """
     table, cutoff = StoredTable(spark, target), now - retention
     start, stop = clock.ceil_time(cutoff, every) - every, clock.floor_time(now, every)
-    late = downsampling.late_means(read_rows(spark, source, start, stop), measurement, start, stop, every)
+    late = downsampling.late_means(read_range(spark, source, measurement, start, stop), every)
     keys = downsampling.window_identity(late)
     stored = table.read().select(*keys, F.col("mean_value").alias("stored_mean"))
     report = checkpoint(join_on(late, stored, keys, "left"))
@@ -115,26 +115,26 @@ def build_rollup_tiers(
     start: datetime,
     stop: datetime,
     measurement: str = MEASUREMENT,
+    period: str = "year",
 ) -> None:
-    """Refresh the ``day``, ``month`` and ``year`` tables under ``target`` for a range of days.
+    """Refresh the day, month and year tables under a target for a range of days.
 
     Raw points are read once, from the start of the first day. Each coarser tier is built from the
-    stored tier below it, so a refresh of a few days keeps its month and year whole.
+    stored tier below it, so a refresh of a few days keeps its month and year whole. ``period``
+    partitions the day table; the other two are small.
     """
     start = clock.floor_time(start, DAY)
-    records = read_records(spark, source, measurement, start=start, stop=stop)
-    keys = series_identity(records)
-    row_key = [*keys, "period_start"]
+    values = current_values(read_range(spark, source, measurement, start, stop))
+    keys = [*series_identity(values), "period_start"]
+    periods = {"day": period, "month": ALL_TIME, "year": ALL_TIME}
     tiers = {
-        tier: StoredTable(spark, f"{target}/{tier}", "period_start" if tier == "day" else None, "year")
+        tier: StoredTable(spark, f"{target}/{tier}", "period_start", periods[tier])
         for tier in CALENDAR_PERIODS
     }
-    tiers["day"].upsert(windows.calendar_rollup(records, keys, "day"), row_key)
+    tiers["day"].upsert(windows.calendar_rollup(values, "day"), keys)
     new_year = start.replace(month=1, day=1)
     for finer, tier in pairwise(CALENDAR_PERIODS):
-        below = read_rows(spark, f"{target}/{finer}", new_year)
-        touched = below.where(clock.in_range("period_start", new_year, None))
-        tiers[tier].upsert(windows.coarser_rollup(touched, keys, tier), row_key)
+        tiers[tier].upsert(windows.coarser_rollup(tiers[finer].read(new_year), tier), keys)
 
 
 def read_rollup_tiers(spark: SparkSession, target: str) -> DataFrame:

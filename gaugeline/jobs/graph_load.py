@@ -1,83 +1,30 @@
-"""Jobs that load edge-list and citation files, and report on them."""
-
-import logging
+"""Jobs that load edge-list and citation files into stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
-from gaugeline.operators.columns import with_parsed
-from gaugeline.operators.graph import degrees, edge_list
-from gaugeline.operators.graph.iteration import Graph
+from gaugeline.operators.graph import edge_list
 from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import StoredTable
-from gaugeline.workspace import checkpoint, measured
-
-log = logging.getLogger(__name__)
+from gaugeline.workspace import checkpoint
 
 
-def load_edge_list(spark: SparkSession, folder: str, target: str, strict: bool = False) -> LoadReport:
+def load_edge_list(
+    spark: SparkSession, folder: str, target: str, strict: bool = False
+) -> LoadReport:
     """Make a stored table of the distinct edges in a folder of edge-list files."""
     return load_edge_lines(text_files.read_lines(spark, folder), target, strict)
 
 
 def load_edge_lines(lines: DataFrame, target: str, strict: bool = False) -> LoadReport:
     """Quarantine malformed lines, and store each distinct edge with its ``line_count``."""
-    content = lines.where(~edge_list.is_comment_or_blank())
-    report = set_aside(edge_list.checked_lines(content), quarantine_path(target, "lines"), strict)
+    report = set_aside(edge_list.checked_lines(lines), quarantine_path(target, "lines"), strict)
     edges = edge_list.line_edges(lines).groupBy("src", "dst").agg(F.count("*").alias("line_count"))
     StoredTable(lines.sparkSession, target).replace(edges)
     return report
 
 
-def line_in_degrees(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Every vertex's in-degree and the number of malformed lines, from one scan of the text.
-
-    Malformed lines travel through both aggregations as one edge between null vertices.
-    """
-    content = with_parsed(lines.where(~edge_list.is_comment_or_blank()), is_edge=edge_list.is_edge())
-    ends = [F.when(F.col("is_edge"), end).alias(name) for name, end in edge_list.endpoints().items()]
-    weight = F.when(F.col("dst").isNull(), F.col("count")).otherwise(1)
-    edges = content.groupBy(*ends).count().withColumn("weight", weight)
-    counts, figures = measured(
-        degrees.count_incoming(edges, "weight"),
-        malformed=F.sum(F.when(F.col("id").isNull(), F.col("in_degree"))),
-    )
-    malformed = figures["malformed"] or 0
-    log.info("Skipped %d malformed lines", malformed)
-    return counts.where(F.col("id").isNotNull()), malformed
-
-
-def write_in_degree_distribution(lines: DataFrame, output: str) -> int:
-    """Store the number of pages of each in-degree; return the number of malformed lines."""
-    counts, malformed = line_in_degrees(lines)
-    distribution = degrees.distribution(counts).toDF("in_degree", "page_count")
-    StoredTable(lines.sparkSession, output).replace(distribution)
-    return malformed
-
-
-def write_top_destinations(lines: DataFrame, output: str, limit: int = 50) -> int:
-    """Store the ranked list of the most linked pages; return the number of malformed lines."""
-    counts, malformed = line_in_degrees(lines)
-    top = degrees.most_linked(counts, limit).withColumnRenamed("id", "page_id")
-    StoredTable(lines.sparkSession, output).replace(top)
-    return malformed
-
-
-def report_in_degree_distribution(spark: SparkSession, folder: str, output: str) -> dict[str, int]:
-    """Write the in-degree distribution of a folder of edge-list files."""
-    lines = text_files.read_lines(spark, folder)
-    return {"malformed_lines": write_in_degree_distribution(lines, output)}
-
-
-def report_top_destinations(
-    spark: SparkSession, folder: str, output: str, limit: int = 50
-) -> dict[str, int]:
-    """Write the most linked pages of a folder of edge-list files."""
-    lines = text_files.read_lines(spark, folder)
-    return {"malformed_lines": write_top_destinations(lines, output, limit)}
-
-
 def graph_tables(spark: SparkSession, location: str) -> tuple[StoredTable, StoredTable]:
     """The vertex table and the edge table of a stored graph."""
     return StoredTable(spark, f"{location}/vertices"), StoredTable(spark, f"{location}/edges")
@@ -87,30 +34,39 @@ def import_citation_files(
     spark: SparkSession,
     csv_path: str,
     location: str,
-    first: int | None = None,
     separator: str = ",",
     header: bool = True,
     strict: bool = False,
 ) -> LoadReport:
-    """Import citation files into the graph at ``location``, or only their ``first`` citations."""
+    """Import citation files into the stored graph at a location."""
     rows = text_files.read_citation_files(spark, csv_path, separator, header)
-    return import_citations(rows, location, first, strict)
+    return import_citations(rows, location, strict)
 
 
-def import_citations(
-    rows: DataFrame, location: str, first: int | None = None, strict: bool = False
-) -> LoadReport:
+def import_citations(rows: DataFrame, location: str, strict: bool = False) -> LoadReport:
     """Add the patents and citations that the stored graph lacks.
 
     Patents are committed first, so after a stop no stored citation has an unknown end.
     """
     report = set_aside(edge_list.checked_citations(rows), quarantine_path(location), strict)
-    pairs = edge_list.citation_edges(rows, "row_id")
-    graph = Graph.of(edge_list.first_edges(pairs, first) if first else pairs)
+    pairs = edge_list.citation_edges(rows)
     vertices, edges = graph_tables(rows.sparkSession, location)
-    vertices.append(vertices.unseen(graph.vertices, ["id"], 2 * graph.edge_count))
-    edges.append(edges.unseen(graph.edges, ["src", "dst"], graph.edge_count))
-    return LoadReport(sent=min(report.sent, first or report.sent), rejected=report.rejected)
+    vertices.add_missing(edge_list.vertices(pairs))
+    edges.add_missing(pairs.distinct())
+    return report
+
+
+def cut_trial_graph_from_files(
+    spark: SparkSession,
+    csv_path: str,
+    location: str,
+    limit: int = 5000,
+    separator: str = ",",
+    header: bool = True,
+) -> None:
+    """Store a small graph, made of the first citations in the files, to try queries on."""
+    rows = text_files.read_citation_files(spark, csv_path, separator, header)
+    cut_trial_graph(rows, location, limit)
 
 
 def cut_trial_graph(rows: DataFrame, location: str, limit: int) -> None:
@@ -124,8 +80,11 @@ def cut_trial_graph(rows: DataFrame, location: str, limit: int) -> None:
 def stored_degrees(spark: SparkSession, location: str) -> DataFrame:
     """Every stored vertex with its numbers of outgoing and incoming stored edges."""
     vertices, edges = (table.read() for table in graph_tables(spark, location))
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
-    return vertices.unionByName(ends, allowMissingColumns=True).groupBy("id").agg(
-        F.count_if(F.col("end") == 0).alias("out_degree"),
-        F.count_if(F.col("end") == 1).alias("in_degree"),
+    return (
+        vertices.unionByName(edge_list.ends(edges), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.expr("count_if(is_dst = 0) AS out_degree"),
+            F.expr("count_if(is_dst = 1) AS in_degree"),
+        )
     )

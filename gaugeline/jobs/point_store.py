@@ -3,6 +3,7 @@
 A ``source`` is the path of a stored table or of Parquet files, holding writes or points.
 """
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,37 +16,37 @@ from gaugeline.workspace import checkpoint, stage
 
 RETENTION = 30 * DAY
 
+logger = logging.getLogger(__name__)
+
 
 def upsert_points(
-    points: DataFrame, target: str, period: str = "month", load_name: str | None = None
+    points: DataFrame, target: str, period: str = "month", load_id: int | None = None
 ) -> None:
     """Merge points, one per identity, into a table. Their non-null fields beat stored ones.
 
-    With a ``load_name``, each point records the first and the last named load that wrote it.
+    With a ``load_id``, each point records the first and the last load that wrote it.
     ``period`` is the partitioning of a new table; only the periods touched are rewritten.
     """
-    if load_name is not None:
-        points = points.withColumns({"_first_load": F.lit(load_name), "_last_load": F.lit(load_name)})
+    if load_id is not None:
+        points = series.with_load_id(points, load_id)
     table = StoredTable(points.sparkSession, target, "point_time", period)
     table.merge(points, series.overwrite_fields)
 
 
-def load_outcomes(spark: SparkSession, store: str, load_name: str) -> DataFrame:
-    """Every stored point, with what the latest load did: inserted, overwritten or kept."""
+def load_outcomes(spark: SparkSession, store: str, load_id: int) -> DataFrame:
+    """List every stored point with what the latest load did: inserted, overwritten or kept."""
     outcome = (
-        F.when(F.col("_first_load") == load_name, "inserted")
-        .when(F.col("_last_load") == load_name, "overwritten")
+        F.when(F.col("_first_load") == load_id, "inserted")
+        .when(F.col("_last_load") == load_id, "overwritten")
         .otherwise("kept")
     )
     points = StoredTable(spark, store).read()
     return points.withColumn("outcome", outcome).drop("_first_load", "_last_load")
 
 
-def store_points(
-    spark: SparkSession, source: str, target: str, period: str = "month", load_name: str | None = None
-) -> None:
+def store_points(spark: SparkSession, source: str, target: str, period: str = "month") -> None:
     """Compact a write log into a table of points."""
-    upsert_points(series.current_points(read_rows(spark, source)), target, period, load_name)
+    upsert_points(series.current_points(read_rows(spark, source)), target, period)
 
 
 def store_records(spark: SparkSession, source: str, target: str, period: str = "month") -> None:
@@ -66,11 +67,17 @@ def enforce_retention(
     keys = ["measurement", *series.tag_columns(old)]
     expired = checkpoint(old.groupBy(*keys).agg(F.count("*").alias("expired_points")))
     table.expire(cutoff)
-    kept = table.read().select(*keys, "point_time")
-    return kept.unionByName(expired, allowMissingColumns=True).groupBy(*keys).agg(
-        F.count("point_time").alias("kept_points"),
-        F.coalesce(F.sum("expired_points"), F.lit(0)).alias("expired_points"),
-        F.min("point_time").alias("oldest_kept"),
+    if left_over := table.unused_folders():
+        logger.warning("%d folders that earlier runs wrote to %s are unused", len(left_over), store)
+    return (
+        table.read()
+        .unionByName(expired, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(point_time) AS kept_points"),
+            F.expr("coalesce(sum(expired_points), 0) AS expired_points"),
+            F.expr("min(point_time) AS oldest_kept"),
+        )
     )
 
 

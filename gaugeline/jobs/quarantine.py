@@ -5,16 +5,15 @@ are in columns whose names start with an underscore, and are not quarantined.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugeline.sources.stored_table import StoredTable
-from gaugeline.workspace import counted, measured, stage
+from gaugeline.workspace import checkpoint
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class BadInputError(ValueError):
@@ -34,41 +33,22 @@ def quarantine_path(target: str, name: str = "rows") -> str:
     return f"{str(target).rstrip('/')}/_quarantine/{name}"
 
 
-def _raw_columns(checked: DataFrame) -> list[str]:
-    return [name for name in checked.columns if not name.startswith("_")]
-
-
-def record_rejects(bad: DataFrame, report: LoadReport, quarantine: str, strict: bool) -> LoadReport:
-    """Add counted bad rows to the quarantine, unless they are there. If ``strict``, then fail."""
+def set_aside(checked: DataFrame, quarantine: str, strict: bool = False) -> LoadReport:
+    """Add the bad rows to the quarantine, unless they are there. If ``strict``, then fail.
+
+    This takes a scan of its own, so the good rows need no copy while they wait for the verdict.
+    """
+    tally = Observation()
+    counts = ["count_if(reject_reason IS NULL) AS sent", "count(reject_reason) AS rejected"]
+    raw = [name for name in checked.columns if not name.startswith("_")]
+    tallied = checked.observe(tally, *map(F.expr, counts))
+    bad = checkpoint(tallied.where("reject_reason IS NOT NULL").select(raw))
+    report = LoadReport(**tally.get)
     if report.rejected:
-        table = StoredTable(bad.sparkSession, quarantine)
-        table.append(table.unseen(bad, bad.columns, report.rejected))
+        StoredTable(checked.sparkSession, quarantine).add_missing(bad)
         total = report.sent + report.rejected
         message = f"Rejected {report.rejected} of {total}; see the table at {quarantine}"
         if strict:
             raise BadInputError(message)
-        log.info(message)
+        logger.info(message)
     return report
-
-
-def set_aside(checked: DataFrame, quarantine: str, strict: bool = False) -> LoadReport:
-    """Quarantine the bad rows in a scan of their own, which suits checks that are cheap."""
-    everything = Observation()
-    seen = checked.observe(everything, F.expr("count(*) AS total"))
-    bad, rejected = counted(seen.where("reject_reason IS NOT NULL").select(_raw_columns(checked)))
-    report = LoadReport(sent=everything.get["total"] - rejected, rejected=rejected)
-    return record_rejects(bad, report, quarantine, strict)
-
-
-def screen(
-    checked: DataFrame, wanted: Sequence[Column | str], quarantine: str, strict: bool = False
-) -> tuple[DataFrame, LoadReport]:
-    """Quarantine the bad rows and return the ``wanted`` columns of the good ones, parsed once."""
-    raw = ", ".join(f"`{name}`" for name in _raw_columns(checked))
-    if_bad = F.expr(f"if(reject_reason IS NULL, NULL, struct({raw})) AS _bad")
-    staged, counts = measured(
-        checked.select(*wanted, if_bad), stage, sent="count_if(_bad IS NULL)", rejected="count(_bad)"
-    )
-    bad = staged.where("_bad.reject_reason IS NOT NULL").select("_bad.*")
-    report = record_rejects(bad, LoadReport(**counts), quarantine, strict)
-    return staged.where("_bad.reject_reason IS NULL").drop("_bad"), report

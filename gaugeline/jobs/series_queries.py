@@ -4,15 +4,27 @@ A ``store`` is the path of a stored table or of Parquet files, holding writes, p
 Ranges include ``start`` and exclude ``stop``. Every combination of tags is its own series.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.functions.clock import HOUR
+from gaugeline.functions.clock import HOUR, SECOND
 from gaugeline.operators import anomalies, series, windows
 from gaugeline.sources.stored_table import read_rows
 
 
+def read_range(
+    spark: SparkSession,
+    store: str,
+    measurement: str | None = None,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+) -> DataFrame:
+    """The rows of a measurement and time range, in the shape in which they are stored."""
+    return series.select_rows(read_rows(spark, store, start, stop), measurement, start, stop)
+
+
 def read_records(
     spark: SparkSession,
     store: str,
@@ -22,7 +34,7 @@ def read_records(
     stop: datetime | None = None,
 ) -> DataFrame:
     """Read the current records of a measurement, field and time range."""
-    return series.select_records(read_rows(spark, store, start, stop), measurement, field, start, stop)
+    return series.current_records(read_range(spark, store, measurement, start, stop), field)
 
 
 def window_means(
@@ -35,9 +47,23 @@ def window_means(
     every: timedelta = HOUR,
     label: str = "end",
 ) -> DataFrame:
-    """Average each series in tumbling windows, labelled with their ``start`` or ``end``."""
-    records = read_records(spark, store, measurement, field, start, stop)
-    return windows.window_means(records, series.series_identity(records), every, stop, label)
+    """Average each series in tumbling windows, labelled with their start or end."""
+    values = series.current_values(read_range(spark, store, measurement, start, stop), field)
+    return windows.window_means(values, every, stop, label)
+
+
+def chart_means(
+    spark: SparkSession,
+    store: str,
+    measurement: str,
+    start: datetime,
+    stop: datetime,
+    field: str | None = None,
+    points: int = 1000,
+) -> DataFrame:
+    """Average each series in windows so wide that the range gives about this many points."""
+    every = SECOND * max(1, math.ceil((stop - start) / SECOND / points))
+    return window_means(spark, store, measurement, field, start, stop, every)
 
 
 def find_anomalies(
@@ -49,11 +75,23 @@ def find_anomalies(
     stop: datetime | None = None,
     sigmas: float = anomalies.SIGMAS,
 ) -> DataFrame:
-    """Find the records more than ``sigmas`` deviations from their series' mean in the range."""
+    """Find the records that lie too many deviations from their series' mean in the range."""
     records = read_records(spark, store, measurement, field, start, stop)
     return anomalies.sigma_anomalies(records, series.series_identity(records), sigmas)
 
 
+def find_gaps(
+    spark: SparkSession,
+    store: str,
+    measurement: str,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+    cadence: timedelta = HOUR,
+) -> DataFrame:
+    """Find every break in a series that is longer than its cadence."""
+    return windows.series_gaps(read_range(spark, store, measurement, start, stop), cadence)
+
+
 def latest_values(
     spark: SparkSession,
     store: str,
@@ -62,6 +100,6 @@ def latest_values(
     field: str | None = None,
     lookback: timedelta = 6 * HOUR,
 ) -> DataFrame:
-    """Find each series' newest record of the last ``lookback``. Silent series give no row."""
+    """Find each series' newest record within the lookback. Silent series give no row."""
     records = read_records(spark, store, measurement, field, now - lookback, now)
-    return series.latest_records(records, series.series_identity(records))
+    return series.latest_records(records)

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions import cells
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import telemetry, traffic
 from gaugeline.operators.feed_health import REPLAY_ORDER
 from gaugeline.operators.ordering import first_rows, with_position
+from gaugeline.operators.traffic import SENSOR
 from gaugeline.sources import text_files
-from gaugeline.sources.message_log import KAFKA_SCHEME, PARTITIONS, open_log
+from gaugeline.sources.message_log import KAFKA_SCHEME, PARTITIONS, Delivery, open_log
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.streaming.traffic import read_window_totals, stream_window_totals
 
@@ -60,10 +60,12 @@ def publish_rows(
         raise ValueError("Publishing to a topic needs a path for the quarantine")
     checked = telemetry.checked_payloads(rows)
     screened = set_aside(checked, quarantine or quarantine_path(log), strict)
-    messages = telemetry.encode(checked)
+    payloads = telemetry.payloads(checked)
     if limit:
-        messages = first_rows(messages, REPLAY_ORDER, limit, "replay_no")
-    sent = open_log(rows.sparkSession, log, partitions).publish(messages, REPLAY_ORDER, delivery)
+        payloads = first_rows(payloads, REPLAY_ORDER, limit, "replay_no")
+    sent = open_log(rows.sparkSession, log, partitions).publish(
+        Delivery(delivery, payloads, REPLAY_ORDER, F.col(SENSOR), telemetry.encoded_payload())
+    )
     logger.info("Sent %d messages to %s", sent, log)
     return LoadReport(sent=sent, rejected=screened.rejected)
 
@@ -95,7 +97,7 @@ def total_row_windows(
 def merge_export_records(
     spark: SparkSession, csv_path: str, target: str, strict: bool = False, period: str = "day"
 ) -> LoadReport:
-    """Merge newly exported pages into the table of records. They count as later than all before."""
+    """Merge newly exported pages into the table of records, as later than all before."""
     last_row_id = StoredTable(spark, target).progress.get("last row", 0)
     rows = read_export(spark, csv_path).withColumn("row_id", F.col("row_id") + last_row_id)
     return merge_records(rows, target, text_files.fingerprint(spark, csv_path), strict, period)
@@ -108,16 +110,14 @@ def merge_records(
 
     The table notes each delivery in the same commit as its rows, so a repeated one is skipped.
     """
-    table, mark = StoredTable(rows.sparkSession, target, "read_time", period), f"delivery {delivery}"
+    table = StoredTable(rows.sparkSession, target, "read_time", period)
+    mark, required = f"delivery {delivery}", ("record_id", SENSOR)
     if mark in table.progress:
         return LoadReport(sent=0, rejected=0)
-    has_id = cells.non_empty(F.col("record_id")).isNotNull()
-    reason = F.when(has_id, F.col("reject_reason")).otherwise("missing record_id")
-    checked = traffic.checked_counts(rows).withColumn("reject_reason", reason)
-    report = set_aside(checked, quarantine_path(target), strict)
+    report = set_aside(traffic.checked_counts(rows, required), quarantine_path(target), strict)
     last_row_id = max(rows.agg(F.max("row_id")).first()[0] or 0, table.progress.get("last row", 0))
     table.merge(
-        traffic.record_versions(traffic.usable_counts(rows.where(has_id))),
+        traffic.record_versions(traffic.usable_counts(rows, required)),
         lambda stored, new: traffic.latest_versions(stored.unionByName(new)),
         {mark: report.sent, "last row": last_row_id},
         moving_keys=["record_id"],

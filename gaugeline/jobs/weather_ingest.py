@@ -16,7 +16,7 @@ from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.workspace import measured
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class ReconciliationError(RuntimeError):
@@ -69,7 +69,7 @@ def load_weather_rows(
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), points)
     upsert_points(together, target, period)
     for measurement, report in reports.items():
-        log.info("Sent %d points of %s to %s", report.sent, measurement, target)
+        logger.info("Sent %d points of %s to %s", report.sent, measurement, target)
     return reports
 
 
@@ -78,8 +78,8 @@ def reconcile_load(rows: DataFrame, layout: Layout, store: str) -> DataFrame:
     stored = StoredTable(rows.sparkSession, store).read()
     report, gaps = measured(
         weather.reconcile(rows, layout, stored),
-        rows_off=F.sum(F.abs("unexplained_rows")),
-        site=F.min(F.when(F.col("unexplained_rows") != 0, F.col("site"))),
+        rows_off="sum(abs(unexplained_rows))",
+        site="min(if(unexplained_rows != 0, site, NULL))",
     )
     if gaps["rows_off"]:
         raise ReconciliationError(

@@ -4,16 +4,18 @@ The profiles are medians, because both feeds contain sentinels and overflowed co
 dominate any mean. They are learned per series, since stations and sensors peak at different hours.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY, HOUR, QUARTER_HOUR
-from gaugeline.operators.joins import join_on, lookup_join
+from gaugeline.operators.joins import join_on
 from gaugeline.operators.traffic import SENSOR, tumbling_totals
+from gaugeline.operators.windows import blocked_steps
 from gaugeline.workspace import checkpoint
 
 
@@ -23,6 +25,23 @@ def _median(value: Column | str) -> Column:
     return middle[0] / 2 + middle[1] / 2
 
 
+def _paired_means(records: DataFrame, keys: Sequence[str], hours_ahead: int) -> DataFrame:
+    """Each hour's ``actual`` mean beside its ``baseline``, the mean ``hours_ahead`` earlier.
+
+    One shuffle by blocks of time both averages the hours and lines them up.
+    """
+    in_order = Window.partitionBy(*keys, "block").orderBy("step")
+    earlier = F.max("actual").over(in_order.rangeBetween(-hours_ahead, -hours_ahead))
+    return (
+        blocked_steps(records, keys, HOUR, lookback=hours_ahead)
+        .withColumn("actual", F.expr("total / count"))
+        .withColumn("baseline", earlier)
+        .where("step >= first_step AND baseline IS NOT NULL")
+        .withColumn("hour_start", clock.numbered_window_start("step", HOUR))
+        .selectExpr(*keys, "hour_start", "pmod(step, 24) AS hour_of_day", "actual", "baseline")
+    )
+
+
 def backtest_hourly_forecast(
     records: DataFrame, keys: Sequence[str], cutoff: datetime, hours_ahead: int = 6
 ) -> DataFrame:
@@ -32,35 +51,24 @@ def backtest_hourly_forecast(
     of the series at that hour of the day. A series without history gets the change seen at the
     same hours of the latest day that is already known, if there is one.
     """
-    earlier_day = 24 * -(-hours_ahead // 24)
-    lags = {"actual": 0, "baseline": hours_ahead}
-    hourly = records.groupBy(*keys, clock.window_number("point_time", HOUR).alias("hour")).agg(
-        F.avg("field_value").alias("mean")
-    )
-    # Every mean is sent to the hours that use it, which lines them up without a sort.
-    paired = checkpoint(
-        hourly.withColumn("lag", F.explode(F.lit(list(lags.values()))))
-        .groupBy(*keys, clock.numbered_window_start(F.col("hour") + F.col("lag"), HOUR).alias("hour_start"))
-        .agg(*[F.max(F.when(F.col("lag") == lag, F.col("mean"))).alias(n) for n, lag in lags.items()])
-        .where(F.col("actual").isNotNull() & F.col("baseline").isNotNull())
-        .withColumn("hour_of_day", clock.slot_of_day("hour_start", HOUR))
-    )
-    change = F.col("actual") - F.col("baseline")
+    cutoff, known_since = clock.ceil_time(cutoff, HOUR), DAY * math.ceil(hours_ahead / 24)
+    change = F.expr("actual - baseline")
+    history = records.where(clock.in_range("point_time", None, cutoff))
     profile = (
-        paired.where(clock.in_range("hour_start", None, clock.floor_time(cutoff, HOUR)))
+        _paired_means(history, keys, hours_ahead)
         .groupBy(*keys, "hour_of_day")
         .agg(_median(change).alias("typical_change"))
     )
-    recent = paired.select(
-        *keys,
-        clock.shifted("hour_start", earlier_day * HOUR).alias("hour_start"),
-        change.alias("recent_change"),
-    )
-    is_test = clock.in_range("hour_start", cutoff, None)
-    test = join_on(paired.where(is_test), recent.where(is_test), [*keys, "hour_start"], "left")
-    test = lookup_join(test, profile, [*keys, "hour_of_day"], spread="hour_start", how="left")
-    forecast = F.col("baseline") + F.coalesce("typical_change", "recent_change", F.lit(0.0))
-    return test.select(*keys, "hour_start", "actual", "baseline", forecast.alias("forecast"))
+    first_needed = cutoff - known_since - hours_ahead * HOUR
+    latest = records.where(clock.in_range("point_time", first_needed, None))
+    paired = checkpoint(_paired_means(latest, keys, hours_ahead))
+    day_later = clock.shifted("hour_start", known_since).alias("hour_start")
+    recent = paired.select(*keys, day_later, change.alias("recent_change"))
+    test = paired.where(clock.in_range("hour_start", cutoff, None))
+    test = join_on(test, recent, [*keys, "hour_start"], "left")
+    test = join_on(test, profile, [*keys, "hour_of_day"], "left")
+    forecast = "baseline + coalesce(typical_change, recent_change, 0) AS forecast"
+    return test.selectExpr(*keys, "hour_start", "actual", "baseline", forecast)
 
 
 def backtest_volume_forecast(counts: DataFrame, day: datetime) -> DataFrame:

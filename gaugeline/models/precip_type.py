@@ -20,26 +20,24 @@ def classify_precipitation(rows: DataFrame, max_depth: int = 4) -> DataFrame:
     ``unlabeled``. A shallow tree is used because implausible values, such as a pressure of 0,
     cannot pull its thresholds. With nothing to learn from, it proposes rain.
     """
-    known = F.when(F.col("precip_type").isin(*TYPES), F.col("precip_type"))
-    day_of_month = F.substring("formatted_date", 9, 2).try_cast("int")
-    role = (
-        F.when(known.isNull(), "unlabeled")
-        .when(day_of_month % _TEST_DAY_STEP == 0, "test")
-        .otherwise("train")
-    )
-    numbers = F.array(*[F.col("typed")[name] for name in OFFSET_LAYOUT.fields])
-    good = checked_rows(rows, OFFSET_LAYOUT).where(F.col("reject_reason").isNull())
-    is_training = F.col("row_role") == "train"
+    day_of_month = "int(substr(formatted_date, 9, 2))"
+    role = f"""
+        CASE WHEN known_type IS NULL THEN 'unlabeled'
+            WHEN {day_of_month} % {_TEST_DAY_STEP} = 0 THEN 'test' ELSE 'train' END AS row_role"""
+    numbers = f"array({', '.join(f'_{name}' for name in OFFSET_LAYOUT.fields)}) AS numbers"
+    is_training = "row_role = 'train'"
     examples, seen = measured(
-        good.select("row_id", role.alias("row_role"), known.alias("known_type"), numbers.alias("numbers")),
-        training=F.count_if(is_training),
+        checked_rows(rows, OFFSET_LAYOUT)
+        .where("reject_reason IS NULL")
+        .withColumn("known_type", F.when(F.col("precip_type").isin(*TYPES), F.col("precip_type")))
+        .selectExpr("row_id", role, "known_type", numbers),
+        training=f"count_if({is_training})",
     )
     if seen["training"]:
         label = (F.col("known_type") == TYPES[1]).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "vals": list(TYPES)}}
-        examples = examples.select(
-            "*", array_to_vector("numbers").alias("features"), label.alias("label", metadata=nominal)
-        )
+        features = array_to_vector("numbers").alias("features")
+        examples = examples.select("*", features, label.alias("label", metadata=nominal))
         tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=2, seed=0)
         predicted = tree.fit(examples.where(is_training)).transform(examples)
     else:

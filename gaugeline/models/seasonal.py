@@ -13,63 +13,68 @@ from gaugeline.functions.clock import DAY, HOUR
 CYCLES = {"yearly": 365.25 * DAY, "daily": DAY}
 
 
-def _covers_all(slot: Column, slots: int) -> Column:
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), slot))) == slots
-
-
-def _moment(first: str, second: str) -> str:
-    return f"cov_{first}_{second}"
+def _covers_all(slot: str, slots: int) -> str:
+    return f"bit_count(bit_or(shiftleft(1, {slot}))) = {slots}"
 
 
 def _solve(moments: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Solve each row's normal equations by elimination; adds ``slope_<feature>`` columns.
 
-    The target's own covariance is left holding the mean squared residual.
+    Covariances are named ``cov_<a>_<b>``. The target's own ends as the mean squared residual.
     """
     names = [*features, target]
     for place, pivot in enumerate(features):
-        moments = moments.withColumns(
-            {
-                _moment(a, b): F.expr(
-                    f"{_moment(a, b)} - "
-                    f"try_divide({_moment(pivot, a)} * {_moment(pivot, b)}, {_moment(pivot, pivot)})"
-                )
-                for a, b in combinations_with_replacement(names[place + 1 :], 2)
-            }
-        )
+        eliminated = {
+            f"cov_{a}_{b}": F.expr(
+                f"cov_{a}_{b} - try_divide(cov_{pivot}_{a} * cov_{pivot}_{b}, cov_{pivot}_{pivot})"
+            )
+            for a, b in combinations_with_replacement(names[place + 1 :], 2)
+        }
+        moments = moments.withColumns(eliminated)
     for place, pivot in reversed(list(enumerate(features))):
-        known = "".join(f" - {_moment(pivot, f)} * slope_{f}" for f in features[place + 1 :])
-        slope = f"try_divide({_moment(pivot, target)}{known}, {_moment(pivot, pivot)})"
+        known = "".join(f" - cov_{pivot}_{name} * slope_{name}" for name in features[place + 1 :])
+        slope = f"try_divide(cov_{pivot}_{target}{known}, cov_{pivot}_{pivot})"
         moments = moments.withColumn(f"slope_{pivot}", F.expr(slope))
     return moments
 
 
+def _waves() -> dict[str, Column]:
+    waves = {}
+    for cycle, period in CYCLES.items():
+        length = clock.micros(period)
+        angle = f"2 * pi() * pmod(unix_micros(point_time), {length}L) / {length}L"
+        waves |= {f"{cycle}_{wave}": F.expr(f"{wave}({angle})") for wave in ("sin", "cos")}
+    return waves
+
+
 def fit_cycles(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit a ``level`` and a sine wave per cycle; report their amplitudes and the ``rmse``.
 
     Only series that cover all months and all hours of the day are fitted. One aggregation gathers
     the covariances, so a series of any length is spread over the cluster and ends as one row.
     """
-    waves = {}
-    for cycle, period in CYCLES.items():
-        phase = F.pmod(F.unix_micros("point_time"), F.lit(clock.micros(period)))
-        angle = phase * (2 * math.pi / clock.micros(period))
-        waves |= {f"{cycle}_sin": F.sin(angle), f"{cycle}_cos": F.cos(angle)}
+    waves = _waves()
     names = [*waves, "field_value"]
-    covered = _covers_all(F.month(clock.utc_date("point_time")), 12) & _covers_all(
-        clock.slot_of_day("point_time", HOUR), 24
-    )
-    moments = records.withColumns(waves).groupBy(*keys).agg(
-        F.count("*").alias("reading_count"),
-        covered.alias("covered"),
-        *[F.avg(name).alias(f"mean_{name}") for name in names],
-        *[F.covar_pop(a, b).alias(_moment(a, b)) for a, b in combinations_with_replacement(names, 2)],
+    calendar = {
+        "month": F.month(clock.utc_date("point_time")),
+        "hour": clock.slot_of_day("point_time", HOUR),
+    }
+    pairs = combinations_with_replacement(names, 2)
+    moments = (
+        records.withColumns(waves | calendar)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS reading_count"),
+            F.expr(f"{_covers_all('month', 12)} AND {_covers_all('hour', 24)} AS covered"),
+            *[F.expr(f"avg({name}) AS mean_{name}") for name in names],
+            *[F.expr(f"covar_pop({a}, {b}) AS cov_{a}_{b}") for a, b in pairs],
+        )
     )
-    explained = sum(F.col(f"slope_{name}") * F.col(f"mean_{name}") for name in waves)
-    return _solve(moments.where("covered"), list(waves), "field_value").select(
+    explained = " + ".join(f"slope_{name} * mean_{name}" for name in waves)
+    return _solve(moments.where("covered"), list(waves), "field_value").selectExpr(
         *keys,
         "reading_count",
-        (F.col("mean_field_value") - explained).alias("level"),
-        *[F.hypot(f"slope_{c}_sin", f"slope_{c}_cos").alias(f"{c}_amplitude") for c in CYCLES],
-        F.sqrt(F.greatest(_moment("field_value", "field_value"), F.lit(0.0))).alias("rmse"),
+        f"mean_field_value - ({explained}) AS level",
+        *[f"hypot(slope_{cycle}_sin, slope_{cycle}_cos) AS {cycle}_amplitude" for cycle in CYCLES],
+        "sqrt(greatest(cov_field_value_field_value, 0)) AS rmse",
     )

@@ -14,7 +14,7 @@ _HOURS = 24
 
 
 def hour_shares(counts: DataFrame) -> DataFrame:
-    """Each UTC hour's share of a sensor's volume, for sensors with all hours and a positive total."""
+    """Each UTC hour's share of a sensor's volume, if it has all hours and a positive total."""
     hourly = counts.groupBy(SENSOR, clock.slot_of_day("read_date", HOUR).alias("hour")).agg(
         F.sum("volume").alias("volume")
     )

@@ -12,66 +12,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
-from gaugeline.functions.clock import DAY, HOUR
-from gaugeline.operators.joins import lookup_join
-from gaugeline.operators.ordering import with_earlier_max
+from gaugeline.functions.clock import DAY, HOUR, WEEK
+from gaugeline.operators.joins import lookup_join, lookup_size
 
 SIGMAS = 2.0
 # A deviation's last digits depend on the order of summation. This margin keeps a value that is
 # exactly on a threshold inside it, however the rows are partitioned.
 _MARGIN = 1 + 1e-12
-# Times are whole seconds, so a block holds at most 604,800 records of one series.
-_EPISODE_BLOCK = 7 * DAY
 
 
-def _moments(value: str) -> list[Column]:
-    constant = F.min(value) == F.max(value)
+def _moments() -> list[Column]:
+    constant = "min(field_value) = max(field_value)"
     return [
-        F.count(value).alias("reading_count"),
-        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
+        F.expr("count(*) AS reading_count"),
+        F.expr(f"if({constant}, min(field_value), avg(field_value)) AS mean"),
+        F.expr("stddev_samp(field_value) AS stddev"),
     ]
 
 
-def baselines(rows: DataFrame, keys: Sequence[str], value: str = "field_value") -> DataFrame:
+def baselines(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``reading_count``, ``mean`` and ``stddev`` per key. A constant's mean is that constant."""
-    return rows.groupBy(*keys).agg(*_moments(value))
+    return records.groupBy(*keys).agg(*_moments())
 
 
 def side(value: str = "field_value", sigmas: float = SIGMAS) -> Column:
     """-1 below and 1 above the thresholds given by ``mean`` and ``stddev``; otherwise 0."""
-    distance, limit = F.col(value) - F.col("mean"), F.col("stddev") * (sigmas * _MARGIN)
-    return F.when(F.abs(distance) > limit, F.signum(distance).cast("int")).otherwise(0)
+    is_outside = f"abs({value} - mean) > stddev * {sigmas * _MARGIN}D"
+    return F.expr(f"if({is_outside}, if({value} < mean, -1, 1), 0)")
 
 
-def z_score(value: str = "field_value") -> Column:
-    return F.try_divide(F.col(value) - F.col("mean"), F.col("stddev"))
+def with_baseline(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every record the baseline of its own key.
 
-
-def with_baseline(
-    rows: DataFrame, keys: Sequence[str], value: str = "field_value", time: str = "point_time"
-) -> DataFrame:
-    """Give every row the baseline of its own key."""
-    return lookup_join(rows, baselines(rows, keys, value), keys, spread=time)
+    The keys are measured first, which takes a scan but no compaction of writes. While their
+    baselines fit a broadcast, the records are then judged where they are.
+    """
+    size = lookup_size(records, keys)
+    return lookup_join(records, baselines(records, keys), keys, "point_time", lookup_bytes=size)
 
 
 def outliers(rows: DataFrame, value: str = "field_value", sigmas: float = SIGMAS) -> DataFrame:
     """Of rows that carry a baseline, keep the anomalous ones and add their ``z_score``."""
-    return rows.where(side(value, sigmas) != 0).withColumn("z_score", z_score(value))
+    z_score = F.expr(f"try_divide({value} - mean, stddev)")
+    return rows.where(side(value, sigmas) != 0).withColumn("z_score", z_score)
 
 
-def sigma_anomalies(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sigmas: float = SIGMAS,
-    value: str = "field_value",
-    time: str = "point_time",
-) -> DataFrame:
-    """The rows that are anomalous within their key. Constant and single-row keys have none."""
-    return outliers(with_baseline(rows, keys, value, time), value, sigmas)
+def sigma_anomalies(records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
+    """The records that are anomalous within their key. Constant and single-row keys have none."""
+    return outliers(with_baseline(records, keys), sigmas=sigmas)
 
 
-def seasonal_anomalies(records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
+def seasonal_anomalies(
+    records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS
+) -> DataFrame:
     """The records that are anomalous among those of the same calendar month in any year."""
     by_month = records.withColumn("month", F.month(clock.utc_date("point_time")))
     return sigma_anomalies(by_month, [*keys, "month"], sigmas)
@@ -79,41 +72,39 @@ def seasonal_anomalies(records: DataFrame, keys: Sequence[str], sigmas: float =
 
 def anomaly_summary(records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
     """Each series' baseline, thresholds, and number and share of anomalies."""
-    summary = with_baseline(records, keys).groupBy(*keys).agg(
-        *[F.max(name).alias(name) for name in ("reading_count", "mean", "stddev")],
-        F.count_if(side(sigmas=sigmas) != 0).alias("anomaly_count"),
-    )
-    return summary.withColumns(
-        {
-            "lower": F.col("mean") - sigmas * F.col("stddev"),
-            "upper": F.col("mean") + sigmas * F.col("stddev"),
-            "anomaly_share": F.col("anomaly_count") / F.col("reading_count"),
-        }
+    return (
+        with_baseline(records, keys)
+        .groupBy(*keys)
+        .agg(
+            *[F.max(name).alias(name) for name in ("reading_count", "mean", "stddev")],
+            F.count_if(side(sigmas=sigmas) != 0).alias("anomaly_count"),
+        )
+        .selectExpr(
+            "*",
+            f"mean - {sigmas}D * stddev AS lower",
+            f"mean + {sigmas}D * stddev AS upper",
+            "anomaly_count / reading_count AS anomaly_share",
+        )
     )
 
 
 def most_extreme(records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
-    """Each series' anomaly farthest from the mean; of equals, the earliest.
-
-    It can only be the minimum or the maximum, so one aggregation finds it without a join.
-    """
-    value, time = F.col("field_value"), F.col("point_time")
-    ends = records.groupBy(*keys).agg(
-        *_moments("field_value"),
-        F.min(F.struct(value.alias("rank"), time, value)).alias("low"),
-        F.min(F.struct((-value).alias("rank"), time, value)).alias("high"),
-    )
-    below = F.col("mean") - F.col("low.field_value")
-    above = F.col("high.field_value") - F.col("mean")
-    low_wins = (below > above * _MARGIN) | (
-        (above <= below * _MARGIN) & (F.col("low.point_time") < F.col("high.point_time"))
+    """Each series' anomaly farthest from the mean; of equals, the earliest."""
+    flagged = sigma_anomalies(records, keys, sigmas)
+    ends = flagged.groupBy(*keys).agg(
+        F.expr("min(struct(z_score AS rank, point_time, field_value, z_score)) AS low"),
+        F.expr("min(struct(-z_score AS rank, point_time, field_value, z_score)) AS high"),
     )
-    winner = F.when(low_wins, F.col("low")).otherwise(F.col("high"))
-    chosen = {name: winner[name] for name in ("point_time", "field_value")}
-    return outliers(ends.withColumns(chosen).drop("low", "high"), sigmas=sigmas)
+    farther = f"""
+        CASE WHEN -low.z_score > high.z_score * {_MARGIN}D THEN low
+            WHEN high.z_score > -low.z_score * {_MARGIN}D THEN high
+            WHEN low.point_time < high.point_time THEN low ELSE high END"""
+    return ends.withColumn("farther", F.expr(farther)).select(*keys, "farther.*").drop("rank")
 
 
-def first_series_counts(records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
+def first_series_counts(
+    records: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS
+) -> DataFrame:
     """Count each series' records below and above the thresholds of the first series by key.
 
     ``baseline`` is a struct of that series' keys.
@@ -129,50 +120,50 @@ def first_series_counts(records: DataFrame, keys: Sequence[str], sigmas: float =
     return counts.withColumn("baseline", shared["series"])
 
 
-def with_trailing_baseline(records: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
-    """Give every record the baseline of its series from ``span`` before it to just before it.
+def _with_head_and_tail(records: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Add the moments of the two parts of each record's trailing ``span``.
 
-    A sliding frame would cost each record its whole baseline. Instead time is cut into blocks of
-    one ``span``, so a baseline is the tail of the previous block plus the head of the record's
-    own. Both are running aggregates, and their moments are combined (Chan et al., 1979) without
-    subtracting sums, so a past spike leaves no trace once it is out of range.
+    Time is cut into blocks of one span. The *head* is the record's own block up to the record,
+    and the *tail* is the previous block from the same offset on. Every record is ``carried`` into
+    the next block too, so both parts are running aggregates within one block.
     """
-    time, carried = F.col("point_time"), F.col("carried")
-    rows = records.withColumn("carried", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
+    offset = f"pmod(unix_micros(point_time), {clock.micros(span)}L)"
+    doubled = records.selectExpr("*", "explode(array(0, 1)) AS carried").withColumns(
         {
-            "block": clock.window_number(time, span) + carried.cast("long"),
-            # At one offset, the record itself sorts before the one carried from a span earlier.
-            "place": F.pmod(F.unix_micros(time), F.lit(clock.micros(span))) * 2 + carried.cast("long"),
+            "block": clock.window_number("point_time", span) + F.col("carried"),
+            "place": F.expr(f"{offset} * 2 + carried"),
         }
     )
     block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, -1)
-    parts = {"head": (~carried, F.asc("place")), "tail": (carried, F.desc("place"))}
-    figures = {"count": F.count, "sum": F.sum, "variance": F.var_pop, "min": F.min, "max": F.max}
-    rows = rows.withColumns(
-        {
-            f"{part}_{name}": figure(F.when(member, F.col("field_value"))).over(block.orderBy(order))
-            for part, (member, order) in parts.items()
-            for name, figure in figures.items()
-        }
-    )
+    parts = [("head", 0, block.orderBy("place")), ("tail", 1, block.orderBy(F.desc("place")))]
+    moments = {
+        f"{part}_{figure}": F.expr(f"{figure}(if(carried = {flag}, field_value, NULL))").over(frame)
+        for part, flag, frame in parts
+        for figure in ("count", "sum", "var_pop", "min", "max")
+    }
+    return doubled.withColumns(moments).where("carried = 0")
+
+
+def with_trailing_baseline(records: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
+    """Give every record the baseline of its series from ``span`` before it to just before it.
 
-    def either(head: Column, tail: Column) -> Column:
-        return F.coalesce(head + tail, head, tail)
-
-    heads, tails = F.col("head_count"), F.col("tail_count")
-    count = heads + tails
-    shift = F.try_divide("head_sum", heads) - F.try_divide("tail_sum", tails)
-    within = either(F.col("head_variance") * heads, F.col("tail_variance") * tails)
-    squares = within + F.coalesce(F.try_divide(shift * shift * heads * tails, count), F.lit(0.0))
-    lowest = F.least("head_min", "tail_min")
-    constant = lowest == F.greatest("head_max", "tail_max")
-    mean = F.try_divide(either(F.col("head_sum"), F.col("tail_sum")), count)
-    variance = F.try_divide(F.when(constant, 0.0).otherwise(squares), count - 1)
-    return rows.where(~carried).select(
+    A sliding frame would cost each record its whole baseline. Instead the moments of two running
+    aggregates are combined (Chan et al., 1979). No sums are subtracted, so a past spike leaves no
+    trace once it is out of range.
+    """
+    count = "(head_count + tail_count)"
+    total = "(coalesce(head_sum, 0) + coalesce(tail_sum, 0))"
+    shift = "try_divide(head_sum, head_count) - try_divide(tail_sum, tail_count)"
+    squares = f"""
+        coalesce(head_var_pop * head_count, 0) + coalesce(tail_var_pop * tail_count, 0)
+        + coalesce(try_divide(pow({shift}, 2) * head_count * tail_count, {count}), 0)"""
+    lowest = "least(head_min, tail_min)"
+    constant = f"{lowest} = greatest(head_max, tail_max)"
+    return _with_head_and_tail(records, keys, span).select(
         *records.columns,
-        count.alias("reading_count"),
-        F.when(constant, lowest).otherwise(mean).alias("mean"),
-        F.sqrt(variance).alias("stddev"),
+        F.expr(f"{count} AS reading_count"),
+        F.expr(f"if({constant}, {lowest}, try_divide({total}, {count})) AS mean"),
+        F.expr(f"sqrt(try_divide(if({constant}, 0, {squares}), {count} - 1)) AS stddev"),
     )
 
 
@@ -188,38 +179,52 @@ def trailing_anomalies(
     return outliers(judged.where(F.col("reading_count") >= min_readings), sigmas=sigmas)
 
 
-def anomaly_episodes(
-    records: DataFrame, keys: Sequence[str], max_step: timedelta = HOUR, sigmas: float = SIGMAS
+def _episode_pieces(
+    sided: DataFrame, keys: Sequence[str], max_step: timedelta, block_length: timedelta
 ) -> DataFrame:
-    """Runs of consecutive records that are anomalous on one ``side``, at most ``max_step`` apart.
+    """The runs within each block of time. ``began`` is null if a run comes from an earlier block.
 
-    Runs are found per block of time. A piece that began in an earlier block then takes the start
-    of the last run begun before it.
+    To tell, a block also sees the records of the last ``max_step`` before it.
     """
-    time, length = F.col("point_time"), max(_EPISODE_BLOCK, 4 * max_step)
-    own_block = clock.window_number(time, length)
-    blocks = F.sequence(own_block, clock.window_number(clock.shifted(time, max_step), length))
-    in_order = Window.partitionBy(*keys, "block").orderBy(time)
-    continues = (F.lag("side").over(in_order) == F.col("side")) & (
-        time <= clock.shifted(F.lag(time).over(in_order), max_step)
-    )
-    sided = with_baseline(records, keys).select(
-        *keys, time, "field_value", side(sigmas=sigmas).alias("side"), F.explode(blocks).alias("block")
-    )
-    pieces = (
-        sided.withColumn("began", F.when(continues, None).otherwise(time))
-        .where((F.col("side") != 0) & (F.col("block") == own_block))
+    in_order = Window.partitionBy(*keys, "block").orderBy("point_time")
+    same_side = F.lag("side").over(in_order) == F.col("side")
+    continues = same_side & (F.col("point_time") <= F.lag("reach").over(in_order))
+    return (
+        sided.withColumn("reach", clock.shifted("point_time", max_step))
+        .withColumn("own_block", clock.window_number("point_time", block_length))
+        .withColumn("last_block", clock.window_number("reach", block_length))
+        .withColumn("block", F.explode(F.sequence("own_block", "last_block")))
+        .withColumn("began", F.when(continues, None).otherwise(F.col("point_time")))
+        .where("side != 0 AND block = own_block")
         .withColumn("began", F.max("began").over(in_order))
         .groupBy(*keys, "block", "began", "side")
         .agg(
-            F.max(time).alias("last_time"),
-            F.count("*").alias("reading_count"),
-            F.max(F.col("field_value") * F.col("side")).alias("height"),
+            F.expr("max(point_time) AS last_time"),
+            F.expr("count(*) AS reading_count"),
+            F.expr("max(field_value * side) AS height"),
+            F.expr("max(last_block) > block AS may_go_on"),
         )
     )
-    pieces = with_earlier_max(pieces, "earlier", F.col("began"), keys, F.col("block"), ["last_time"])
-    return pieces.groupBy(*keys, "side", F.coalesce("began", "earlier").alias("first_time")).agg(
-        F.max("last_time").alias("last_time"),
-        F.sum("reading_count").alias("reading_count"),
-        (F.max("height") * F.col("side")).alias("peak"),
+
+
+def anomaly_episodes(
+    records: DataFrame, keys: Sequence[str], max_step: timedelta = HOUR, sigmas: float = SIGMAS
+) -> DataFrame:
+    """Runs of consecutive records that are anomalous on one ``side``, at most ``max_step`` apart.
+
+    Runs are found per block of time. Only the pieces at the blocks' borders are then put in order
+    per series, where a continued piece takes the start of the last run begun before it.
+    """
+    sided = with_baseline(records, keys).withColumn("side", side(sigmas=sigmas))
+    pieces = _episode_pieces(sided, keys, max_step, max(WEEK, 4 * max_step))
+    block_if_inside = F.expr("if(began IS NULL OR may_go_on, NULL, block)")
+    in_order = Window.partitionBy(*keys, block_if_inside).orderBy("last_time")
+    return (
+        pieces.withColumn("first_time", F.max("began").over(in_order))
+        .groupBy(*keys, "side", "first_time")
+        .agg(
+            F.expr("max(last_time) AS last_time"),
+            F.expr("sum(reading_count) AS reading_count"),
+            F.expr("max(height) * side AS peak"),
+        )
     )

@@ -9,48 +9,48 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import cells, clock
 from gaugeline.operators.columns import with_parsed
-from gaugeline.operators.joins import lookup_join
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
+from gaugeline.workspace import counted
 
 MEASUREMENT = "climate"
 FIELDS = ("temperature_c", "precipitation_mm")
 
 _VALUES = ("point_time", *FIELDS)
+_IS_HEADER = """substring_index(line_text, ',', 1) IN ('time', '"time"')"""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` with its three values and its ``kind``.
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` with its three values, ``is_empty`` and ``is_valid``.
 
-    The kind is ``header``, ``values``, ``empty`` or ``other``. It is judged by the line alone, so
-    lines can be parsed in any order. No valid cell holds a comma, so a split will do.
+    No valid cell holds a comma, so a plain split will do.
     """
     split = lines.selectExpr("*", "split(line_text, ',', 4) AS _cells")
     texts = {name: cells.unquoted(f"get(_cells, {place})") for place, name in enumerate(_VALUES)}
     typed = with_parsed(
         split.withColumns(texts),
-        _is_header=F.expr("point_time = 'time'"),
-        _has_three=F.expr("size(_cells) = 3"),
+        is_empty=F.expr("line_text = ''"),
+        _cells=F.size("_cells"),
         point_time=cells.iso_minute_time("point_time"),
         **{field: cells.decimal(field) for field in FIELDS},
     )
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _VALUES)
-    kind = f"""
-        CASE WHEN _is_header THEN 'header' WHEN _has_three AND {is_complete} THEN 'values'
-            WHEN line_text != '' THEN 'other' ELSE 'empty' END"""
-    kinds = typed.withColumn("kind", F.expr(kind))
-    return kinds.drop("line_text", "_cells", "_is_header", "_has_three")
+    is_valid = " AND ".join(["_cells = 3", *(f"{name} IS NOT NULL" for name in _VALUES)])
+    return typed.withColumn("is_valid", F.expr(is_valid)).drop("line_text", "_cells")
 
 
-def audit_files(parsed: DataFrame) -> DataFrame:
+def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: where its header is, how many data lines are bad, and its ``status``.
 
-    The status is ``no_header``, ``bad_lines`` or ``ok``. A ``file_path`` column is passed on.
+    The status is ``no_header``, ``bad_lines`` or ``ok``. A ``file_path`` column is passed on. A
+    first, cheap scan finds the headers; after that a file's lines can be judged in any order.
     """
-    headers = parsed.where("kind = 'header'").groupBy("file_id").min("line_no")
-    is_data = "line_no > header_line AND kind != 'empty'"
-    is_bad = f"{is_data} AND kind != 'values'"
-    file = [name for name in ("file_id", "file_path") if name in parsed.columns]
+    headers, file_count = counted(
+        lines.where(_IS_HEADER).groupBy("file_id").agg(F.expr("min(line_no) AS header_line"))
+    )
+    is_data = "line_no > header_line AND NOT is_empty"
+    is_bad = f"{is_data} AND NOT is_valid"
+    file = [name for name in ("file_id", "file_path") if name in lines.columns]
     counts = (
-        lookup_join(parsed, headers.toDF("file_id", "header_line"), ["file_id"], "line_no", "left")
+        lookup_join(_parsed(lines), headers, ["file_id"], "line_no", "left", file_count * ROW_BYTES)
         .groupBy(*file, "header_line")
         .agg(
             F.expr(f"count_if({is_data}) AS data_lines"),
@@ -66,15 +66,14 @@ def audit_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def file_points(parsed: DataFrame, audit: DataFrame, file_count: int | None = None) -> DataFrame:
-    """The points of the files that passed the audit. The last file, then the last line wins."""
+def file_points(lines: DataFrame, audit: DataFrame, file_count: int) -> DataFrame:
+    """The points of the ``file_count`` files that passed. The last file, then line, wins."""
     accepted = audit.where("status = 'ok'").select("file_id", "header_line")
-    values = parsed.where("kind = 'values'")
+    placed = lookup_join(lines, accepted, ["file_id"], "line_no", "inner", file_count * ROW_BYTES)
     second = clock.window_start("point_time", clock.SECOND).alias("point_time")
     return (
-        lookup_join(values, accepted, ["file_id"], "line_no", lookup_rows=file_count)
-        .where("line_no > header_line")
-        .groupBy("station", second)
+        _parsed(placed.where("line_no > header_line AND line_text != ''"))
+        .groupBy(second, "station")
         .agg(F.expr(f"max_by(struct({', '.join(FIELDS)}), struct(file_id, line_no)) AS last"))
         .select(F.lit(MEASUREMENT).alias("measurement"), "station", "point_time", "last.*")
     )

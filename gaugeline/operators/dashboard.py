@@ -1,10 +1,12 @@
 """Answers for many dashboard views at once.
 
 A view has a ``view_id``, a half-open range from ``range_start`` to ``range_stop``, and the width
-of one plotted window, ``window_seconds``.
+of one plotted window, ``window_seconds``. Rows are paired with views only on their way into an
+aggregation, so a row is never shuffled once for each view that shows it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,51 +14,77 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY
-from gaugeline.operators.anomalies import SIGMAS, sigma_anomalies
-from gaugeline.operators.joins import lookup_join
+from gaugeline.operators.anomalies import SIGMAS, baselines, outliers
+from gaugeline.operators.joins import ROW_BYTES, lookup_join, lookup_size
+from gaugeline.operators.series import summarise
 
 _JOIN_BUCKET = 16 * DAY
 
 
-def within_views(rows: DataFrame, views: DataFrame, time: str = "point_time") -> DataFrame:
-    """Pair every row with each view whose range holds its time.
-
-    The span of all views is pushed down to the scan. The range join is an equi-join on coarse
-    time buckets, so a row is only compared with the views that come near it.
-    """
-    start, stop = F.col("range_start"), F.col("range_stop")
-    views = views.where(start < stop)
-    span = views.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(stop))).first()
-    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
-    rows = rows.where((F.col(time) >= earliest) & (F.col(time) < latest))
-    buckets = F.sequence(*[clock.window_number(bound, _JOIN_BUCKET) for bound in (start, stop)])
-    paired = lookup_join(
-        rows.withColumn("_bucket", clock.window_number(time, _JOIN_BUCKET)),
-        views.withColumn("_bucket", F.explode(buckets)),
-        ["_bucket"],
-        spread=time,
-    )
-    return paired.where((F.col(time) >= start) & (F.col(time) < stop)).drop("_bucket")
-
-
-def view_window_means(records: DataFrame, keys: Sequence[str], views: DataFrame) -> DataFrame:
+def _in_view(time: str) -> str:
+    return f"{time} >= range_start AND {time} < range_stop"
+
+
+@dataclass(frozen=True)
+class _Ranges:
+    """Views, listed under each coarse time bucket that they touch, for a range join by equality."""
+
+    by_bucket: DataFrame
+    view_count: int
+    bucket_count: int
+    span_micros: tuple[int, int]
+
+    @classmethod
+    def of(cls, views: DataFrame) -> "_Ranges":
+        bounds = [clock.window_number(at, _JOIN_BUCKET) for at in ("range_start", "range_stop")]
+        views = views.where("range_start < range_stop").withColumn("_bucket", F.sequence(*bounds))
+        figures = views.selectExpr(
+            "count(*)",
+            "sum(size(_bucket))",
+            "min(unix_micros(range_start))",
+            "max(unix_micros(range_stop))",
+        ).first()
+        view_count, bucket_count, start, stop = (figure or 0 for figure in figures)
+        by_bucket = views.withColumn("_bucket", F.explode("_bucket"))
+        return cls(by_bucket, view_count, bucket_count, (start, stop))
+
+    def spanned(self, rows: DataFrame, time: str = "point_time") -> DataFrame:
+        """The rows between the first start and the last stop. The filter reaches the scan."""
+        start, stop = (f"timestamp_micros({bound}L)" for bound in self.span_micros)
+        return rows.where(f"{time} >= {start} AND {time} < {stop}")
+
+    def paired(self, rows: DataFrame, time: str = "point_time") -> DataFrame:
+        """Every row with each view whose range holds its time."""
+        rows = self.spanned(rows, time)
+        bucketed = rows.withColumn("_bucket", clock.window_number(time, _JOIN_BUCKET))
+        size = self.bucket_count * ROW_BYTES
+        near = lookup_join(bucketed, self.by_bucket, ["_bucket"], time, lookup_bytes=size)
+        return near.where(_in_view(time)).drop("_bucket")
+
+
+def view_window_means(values: DataFrame, views: DataFrame) -> DataFrame:
     """Window means at each view's own resolution, labelled with the window's end in the range."""
-    paired = within_views(records, views.where(F.col("window_seconds") >= 1))
-    end = F.least(clock.window_end("point_time", F.col("window_seconds")), "range_stop")
-    return paired.groupBy("view_id", *keys, end.alias("window_time")).agg(
-        F.avg("field_value").alias("mean_value")
-    )
+    paired = _Ranges.of(views.where("window_seconds >= 1")).paired(values)
+    end = F.least(clock.window_end("point_time", "window_seconds"), "range_stop")
+    return summarise(paired, ["view_id", end.alias("window_time")], mean_value=F.avg)
 
 
 def view_anomaly_counts(
     records: DataFrame, keys: Sequence[str], views: DataFrame, sigmas: float = SIGMAS
 ) -> DataFrame:
     """Anomalies per view and series, judged within the view's range. Zero gives no row."""
-    flagged = sigma_anomalies(within_views(records, views), ["view_id", *keys], sigmas)
+    ranges = _Ranges.of(views)
+    records = ranges.spanned(records)
+    by_view = baselines(ranges.paired(records), ["view_id", "range_start", "range_stop", *keys])
+    size = ranges.view_count * lookup_size(records, keys)
+    judged = lookup_join(records, by_view, keys, "point_time", lookup_bytes=size)
+    flagged = outliers(judged.where(_in_view("point_time")), sigmas=sigmas)
     return flagged.groupBy("view_id", *keys).agg(F.count("*").alias("anomaly_count"))
 
 
-def view_recent_means(means: DataFrame, views: DataFrame, lookback: timedelta = 31 * DAY) -> DataFrame:
+def view_recent_means(
+    means: DataFrame, views: DataFrame, lookback: timedelta = 31 * DAY
+) -> DataFrame:
     """The stored window means within ``lookback`` of each view's stop, not averaged again."""
     recent = views.withColumn("range_start", clock.shifted("range_stop", -lookback))
-    return within_views(means, recent, "window_time").select("view_id", *means.columns)
+    return _Ranges.of(recent).paired(means, "window_time").select("view_id", *means.columns)

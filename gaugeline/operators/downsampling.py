@@ -1,7 +1,8 @@
 """Downsampled means: what a backfill, a recurring task and a late repair each compute.
 
-Downsampled rows are the series' identity, ``window_start``, ``window_time`` and ``mean_value``.
-``window_time`` is the window's end, or the time of the run while the window is unfinished.
+Downsampled rows are the series' identity, ``window_start``, ``window_time``, ``reading_count``
+and ``mean_value``. ``window_time`` is the window's end, or the time of the run while the window
+is unfinished.
 """
 
 from datetime import datetime, timedelta
@@ -10,50 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
-from gaugeline.operators.series import audited_records, select_records, series_identity
+from gaugeline.operators import series
 from gaugeline.operators.windows import window_label
 
 
 def window_identity(rows: DataFrame) -> list[str]:
     """The key of a downsampled row. A finished window thus replaces its unfinished version."""
-    return [*series_identity(rows), "window_start"]
+    return [*series.series_identity(rows), "window_start"]
 
 
-def _window_columns(every: timedelta, stop: datetime | None) -> list[Column]:
-    return [clock.window_start("point_time", every).alias("window_start"), window_label(every, stop)]
+def _window_columns(every: timedelta, stop: datetime | None = None) -> list[Column]:
+    start = clock.window_start("point_time", every).alias("window_start")
+    return [start, window_label(every, stop)]
 
 
-def downsample(records: DataFrame, every: timedelta, stop: datetime | None = None) -> DataFrame:
+def _is_late(every: timedelta) -> Column:
+    return F.col("written_at") >= clock.window_end("point_time", every)
+
+
+def downsample(values: DataFrame, every: timedelta, stop: datetime | None = None) -> DataFrame:
     """Count and mean per series and window. Every field is averaged, precipitation too."""
-    return records.groupBy(*series_identity(records), *_window_columns(every, stop)).agg(
-        F.count("*").alias("reading_count"), F.avg("field_value").alias("mean_value")
-    )
+    return series.summarise(values, _window_columns(every, stop), mean_value=F.avg)
 
 
-def means_on_schedule(
-    source: DataFrame, measurement: str, first_run: datetime, last_run: datetime, every: timedelta
-) -> DataFrame:
-    """The means that runs at every window boundary from ``first_run`` to ``last_run`` produce.
+def means_on_schedule(rows: DataFrame, every: timedelta) -> DataFrame:
+    """The means as a run at the end of each window computes them.
 
     A run sees only what was written before it. That depends on the row alone, so any number of
     runs take one scan. A source without ``written_at`` is seen whole.
     """
-    if "written_at" in source.columns:
-        source = source.where(F.col("written_at") < clock.window_end("point_time", every))
-    records = select_records(source, measurement, start=first_run - every, stop=last_run)
-    return downsample(records, every)
+    if "written_at" in rows.columns:
+        rows = rows.where(~_is_late(every))
+    return downsample(series.current_values(rows), every)
 
 
-def late_means(
-    writes: DataFrame, measurement: str, start: datetime, stop: datetime, every: timedelta
-) -> DataFrame:
+def late_means(writes: DataFrame, every: timedelta) -> DataFrame:
     """The true means of the windows that have ``late_readings``, written after their end."""
-    chosen = (F.col("measurement") == measurement) & clock.in_range("point_time", start, stop)
-    records = audited_records(writes.where(chosen))
-    is_late = F.col("written_at") >= clock.window_end("point_time", every)
-    means = records.groupBy(*series_identity(records), *_window_columns(every, None)).agg(
-        F.count("*").alias("reading_count"),
-        F.avg("field_value").alias("mean_value"),
-        F.count_if(is_late).alias("late_readings"),
+    means = series.summarise(
+        series.audited_records(writes),
+        _window_columns(every),
+        mean_value=F.avg,
+        late_readings=lambda _: F.count_if(_is_late(every)),
     )
-    return means.where(F.col("late_readings") > 0)
+    return means.where("late_readings > 0")

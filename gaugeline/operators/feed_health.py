@@ -10,20 +10,23 @@ from gaugeline.functions import cells, clock
 from gaugeline.functions.clock import QUARTER_HOUR, SECOND
 from gaugeline.operators import telemetry
 from gaugeline.operators.columns import with_parsed
-from gaugeline.operators.ordering import first_rows, in_even_blocks, with_earlier_max
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
+from gaugeline.operators.ordering import first_rows, with_earlier
 from gaugeline.operators.traffic import SENSOR
 
 WATERMARK_DELAY = 10 * SECOND
 IDLE_AFTER = 20 * SECOND
 REPLAY_ORDER = ("read_date", "row_id")
 
+_WINDOWS_PER_BLOCK = 4096
+
 
 def _with_read_time(rows: DataFrame) -> DataFrame:
-    return with_parsed(rows, read_time=cells.iso_time(F.col("read_date")))
+    return with_parsed(rows, read_time=cells.iso_time("read_date"))
 
 
 def _dated(rows: DataFrame) -> DataFrame:
-    return _with_read_time(rows).where(F.col("read_time").isNotNull())
+    return _with_read_time(rows).where("read_time IS NOT NULL")
 
 
 def earliest_rows(rows: DataFrame, limit: int | None = None) -> DataFrame:
@@ -39,13 +42,17 @@ def most_recent_rows(rows: DataFrame, limit: int) -> DataFrame:
 def coverage_profile(rows: DataFrame) -> DataFrame:
     """Rows, distinct records and sensors, and time span: per day, ``undated`` and ``all``."""
     day = F.coalesce(clock.utc_date("read_time").cast("string"), F.lit("undated"))
-    labelled = _with_read_time(rows).withColumn("period_label", F.explode(F.array(day, F.lit("all"))))
-    return labelled.groupBy("period_label").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(cells.non_empty(F.col("record_id"))).alias("record_count"),
-        F.count_distinct(cells.non_empty(F.col(SENSOR))).alias("sensor_count"),
-        F.min("read_time").alias("first_read"),
-        F.max("read_time").alias("last_read"),
+    return (
+        _with_read_time(rows)
+        .withColumn("period_label", F.explode(F.array(day, F.lit("all"))))
+        .groupBy("period_label")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(cells.non_empty("record_id")).alias("record_count"),
+            F.count_distinct(cells.non_empty(SENSOR)).alias("sensor_count"),
+            F.min("read_time").alias("first_read"),
+            F.max("read_time").alias("last_read"),
+        )
     )
 
 
@@ -55,47 +62,74 @@ def window_alignment(rows: DataFrame, minutes: Sequence[int] = (10, 15)) -> Data
     A size that does not match the reporting cadence leaves windows empty although no data is
     missing. Empty windows are counted by subtraction, so no grid of windows is built.
     """
-    number = clock.window_number("read_time", F.col("window_minutes") * 60).alias("number")
-    span = F.max("number") - F.min("number") + 1
+    number = clock.window_number("read_time", "window_minutes * 60").alias("number")
+    span = "max(number) - min(number) + 1"
     return (
         _dated(rows.where(F.col(SENSOR) != ""))
-        .select(SENSOR, "read_time")
-        .distinct()
         .withColumn("window_minutes", F.explode(F.lit(list(minutes))))
         .groupBy(SENSOR, "window_minutes", number)
-        .agg(F.count("*").alias("bins"))
+        .agg(F.expr("min(read_time) < max(read_time) AS is_crowded"))
         .groupBy(SENSOR, "window_minutes")
         .agg(
-            span.alias("window_count"),
-            (span - F.count("*")).alias("empty_windows"),
-            F.count_if(F.col("bins") > 1).alias("crowded_windows"),
+            F.expr(f"{span} AS window_count"),
+            F.expr(f"{span} - count(*) AS empty_windows"),
+            F.expr("count_if(is_crowded) AS crowded_windows"),
         )
-        .withColumn("empty_share", F.col("empty_windows") / F.col("window_count"))
+        .withColumn("empty_share", F.expr("empty_windows / window_count"))
+    )
+
+
+def _closing_arrivals(
+    counts: DataFrame, arrival: str, size: timedelta, delay: timedelta
+) -> DataFrame:
+    """For each window ``number``, the arrival of the message that it is ``closed_by``, if any.
+
+    A message closes all windows before the one that its watermark lies in.
+    """
+    marked = counts.withColumn("watermark", clock.shifted("read_date", -delay))
+    own, reached = (clock.window_number(time, size) for time in ("read_date", "watermark"))
+    first_arrivals = (
+        marked.select("*", F.posexplode(F.array(own, reached)).alias("is_watermark", "number"))
+        .groupBy("number")
+        .agg(F.expr(f"min({arrival}) FILTER (WHERE is_watermark = 1) AS reached_by"))
+    )
+    block = F.expr(f"-number div {_WINDOWS_PER_BLOCK}")
+    return with_earlier(
+        first_arrivals, "closed_by", F.min, F.col("reached_by"), [], block, [F.desc("number")]
     )
 
 
 def lateness_totals(
     counts: DataFrame,
-    arrival_order: Sequence[str],
+    arrival: str,
     newest_before: Column,
     size: timedelta = QUARTER_HOUR,
     delay: timedelta = WATERMARK_DELAY,
 ) -> DataFrame:
     """Split each window's messages and volume into on time and late, message by message.
 
-    A message is late if one that arrived earlier was already ``delay`` past its window's end.
-    ``newest_before`` is the greatest event time seen ahead of ``counts``, or null.
+    A message is late if one that came earlier by ``arrival`` was already ``delay`` past its
+    window's end. It is enough to know the first such message of each window, so the messages are
+    never sorted. ``newest_before`` is the greatest event time seen ahead of ``counts``, or null.
     """
-    blocked = in_even_blocks(counts, arrival_order, "block")
-    seen = with_earlier_max(blocked, "newest", F.col("read_date"), [], F.col("block"), arrival_order)
-    closing = clock.shifted(clock.window_end("read_date", size), delay)
-    is_late = F.coalesce(F.greatest("newest", newest_before) >= closing, F.lit(False))
-    figures = []
-    for kind, chosen in {"on_time": ~is_late, "late": is_late}.items():
-        figures.append(F.count_if(chosen).alias(f"{kind}_messages"))
-        figures.append(F.sum(F.when(chosen, F.col("volume")).otherwise(0)).alias(f"{kind}_volume"))
-    start = clock.window_start("read_date", size).alias("window_start")
-    return seen.groupBy(start, SENSOR).agg(*figures)
+    numbered = counts.withColumn("number", clock.window_number("read_date", size))
+    # The watermarks of one window's messages lie in at most two other windows.
+    closing_bytes = 3 * ROW_BYTES * numbered.select("number").distinct().count()
+    closings = _closing_arrivals(counts, arrival, size, delay)
+    closed_before = newest_before >= clock.shifted("window_start", size + delay)
+    is_late = F.coalesce(closed_before | F.expr(f"{arrival} > closed_by"), F.lit(False))
+    return (
+        lookup_join(numbered, closings, ["number"], arrival, lookup_bytes=closing_bytes)
+        .withColumn("window_start", clock.numbered_window_start("number", size))
+        .withColumn("is_late", is_late)
+        .groupBy("window_start", SENSOR)
+        .agg(
+            F.expr("count_if(NOT is_late) AS on_time_messages"),
+            F.expr("sum(if(is_late, 0, volume)) AS on_time_volume"),
+            F.expr("count_if(is_late) AS late_messages"),
+            F.expr("sum(if(is_late, volume, 0)) AS late_volume"),
+        )
+    )
 
 
 def partition_lag(
@@ -109,30 +143,29 @@ def partition_lag(
     Partitions 0 to ``partitions - 1`` are listed even if empty: an empty partition is the usual
     reason why a consumer that waits for all of them never closes a window.
     """
-    good_read = F.when(F.col("reject_reason").isNull(), F.col("read_date"))
-    seen = telemetry.decode(messages).groupBy("partition_no").agg(
-        F.count("*").alias("message_count"),
-        F.max(good_read).alias("newest_read"),
-        F.max("arrived_at").alias("last_arrival"),
-    )
-    expected = messages.sparkSession.range(0, partitions, numPartitions=1).select(
-        F.col("id").cast("int").alias("partition_no")
+    expected = messages.sparkSession.range(0, partitions, numPartitions=1)
+    seen = (
+        telemetry.decode(messages)
+        .unionByName(expected.selectExpr("int(id) AS partition_no"), allowMissingColumns=True)
+        .groupBy("partition_no")
+        .agg(
+            F.expr("count(arrived_at) AS message_count"),
+            F.expr("max(read_date) FILTER (WHERE reject_reason IS NULL) AS newest_read"),
+            F.expr("unix_micros(max(arrived_at)) AS last_arrival"),
+        )
     )
-    # This window spans one row per partition of the topic.
-    topic = Window.partitionBy()
-    silent = F.col("last_arrival") < clock.shifted(F.max("last_arrival").over(topic), -idle_after)
-    watermark = F.col("watermark_time")
-    listed = seen.join(expected, "partition_no", "full").select(
+    # These windows span one row per partition of the topic.
+    silence = "max(last_arrival) OVER () - last_arrival"
+    listed = seen.select(
         "partition_no",
-        F.coalesce("message_count", F.lit(0)).alias("message_count"),
+        "message_count",
         "newest_read",
         clock.shifted("newest_read", -delay).alias("watermark_time"),
-        F.coalesce(silent, F.lit(True)).alias("is_idle"),
+        F.expr(f"coalesce({silence} > {clock.micros(idle_after)}, true) AS is_idle"),
     )
-    all_known = F.every(watermark.isNotNull()).over(topic)
-    return listed.withColumns(
-        {
-            "strict_watermark": F.when(all_known, F.min(watermark).over(topic)),
-            "active_watermark": F.min(F.when(~F.col("is_idle"), watermark)).over(topic),
-        }
+    all_known = "every(watermark_time IS NOT NULL) OVER ()"
+    return listed.selectExpr(
+        "*",
+        f"if({all_known}, min(watermark_time) OVER (), NULL) AS strict_watermark",
+        "min(if(is_idle, NULL, watermark_time)) OVER () AS active_watermark",
     )

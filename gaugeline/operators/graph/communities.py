@@ -1,21 +1,21 @@
-"""Communities by modularity: a parallel form of the Louvain method (Blondel et al., 2008).
+"""Communities by modularity: a parallel form of the Louvain method (Blondel et al., 2008)."""
 
-A level works on ``src``, ``dst`` and ``weight`` with every connection listed both ways. A loop
-holds the weight inside a community of the level below.
-"""
-
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.graph.components import named_groups, relabelled
-from gaugeline.operators.graph.edge_list import both_ways, connections, vertices
-from gaugeline.operators.graph.iteration import Links, laid_out
-from gaugeline.operators.joins import lookup_join
-from gaugeline.workspace import checkpoint, counted, measured, stage
+from gaugeline.operators.graph.components import final_labels, named_groups
+from gaugeline.operators.graph.edge_list import (
+    both_ways,
+    connections,
+    vertices,
+    with_vertex_figures,
+)
+from gaugeline.operators.graph.iteration import Links, laid_out, own
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
+from gaugeline.workspace import measured, stage
 
-_SWEEPS_PER_CHECK = 2
 _MAX_SWEEPS = 8
 # A level ends when fewer than this share of its vertices could still gain by moving.
 _SETTLED_SHARE = 0.05
@@ -23,63 +23,87 @@ _SETTLED_SHARE = 0.05
 _ONE_WAITS_IN = 4
 
 
-def _sweep(links: Links, state: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
-    """Move vertices to the neighbouring community that raises modularity most."""
-    ties = links.send(state).groupBy("id", "label").agg(
-        F.sum(F.coalesce("weight", F.lit(0))).alias("weight"),
-        F.max("volume").alias("volume"),
-        F.max("sweep").alias("sweep"),
-        F.max("degree").alias("degree"),
-        F.bool_or("stay").alias("is_own"),
-    )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total)
-    preference = F.struct(gain, "is_own", F.xxhash64("label"))
-    current, best = F.max(F.when(F.col("is_own"), F.col("label"))), F.max_by("label", preference)
-    waits = F.pmod(F.xxhash64("id", F.max("sweep")), F.lit(_ONE_WAITS_IN)) == 0
-    moved = ties.groupBy("id").agg(
-        F.when(waits, current).otherwise(best).alias("label"),
-        (best != current).alias("restless"),
-        (F.max("sweep") + 1).alias("sweep"),
-        F.max("degree").alias("degree"),
-    )
-    volumes = moved.groupBy("label").agg(F.sum("degree").alias("volume"))
-    return lookup_join(moved.drop("degree"), volumes, ["label"], spread="id")
+@dataclass(frozen=True)
+class _Level:
+    """Weighted edges, listed both ways, and the ``modularity`` with every vertex on its own.
+
+    A loop holds the weight inside a community of the level below.
+    """
+
+    edges: DataFrame
+    total_weight: int
+    degrees: DataFrame
+    vertex_count: int
+    edge_count: int
+    modularity: float
+
+    @classmethod
+    def of(cls, edges: DataFrame, total_weight: int) -> "_Level":
+        degrees, figures = measured(
+            edges.groupBy(F.expr("src AS id")).agg(
+                F.expr("sum(weight) AS degree"),
+                F.expr("sum(if(src = dst, weight, 0)) AS inside"),
+                F.expr("count(*) AS edges"),
+            ),
+            vertex_count="count(*)",
+            edge_count="sum(edges)",
+            modularity=f"sum(inside / {total_weight} - pow(degree / {total_weight}, 2))",
+        )
+        return cls(edges, total_weight, degrees.select("id", "degree"), **figures)
+
+    def merged(self, labels: DataFrame) -> "_Level":
+        """The next level, whose vertices are the communities that ``labels`` name."""
+        between = with_vertex_figures(self.edges, labels, self.vertex_count)
+        edges = between.groupBy("src_label", "dst_label").sum("weight")
+        return _Level.of(stage(edges.toDF("src", "dst", "weight")), self.total_weight)
 
 
-def _improve_level(
-    edges: DataFrame, edge_count: int, degrees: DataFrame, total: int, first_sweep: int
-) -> tuple[DataFrame, DataFrame]:
-    """Sweep until few vertices want to move. Return the labels and the weights between them."""
-    between = lookup_join(
-        edges.where("src != dst"), degrees.select(F.col("id").alias("dst"), "degree"), ["dst"], "src"
+def _sweep(level: _Level, links: Links, state: DataFrame) -> DataFrame:
+    """Move vertices to the neighbouring community that raises modularity most.
+
+    A community's ``volume`` is the sum of its degrees. ``luck`` is drawn anew in every sweep.
+    """
+    volumes = state.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+    ties = (
+        links.send(state.drop("degree"))
+        .groupBy("id", "label")
+        .agg(
+            F.expr("coalesce(sum(weight), 0) AS weight"),
+            F.expr("max(degree) AS degree"),
+            F.expr("bool_or(stay) AS stay"),
+            F.expr(f"{own('luck')} AS luck"),
+        )
     )
-    stays = degrees.select("id", "degree")
-    state = stays.select(
-        "id", F.col("id").alias("label"), F.col("degree").alias("volume"), F.lit(first_sweep).alias("sweep")
+    gain = f"weight - degree * ((volume - if(stay, degree, 0)) / {level.total_weight})"
+    # Gains that differ do so by a multiple of 1 / total_weight, so this only settles ties.
+    nudge = f"if(stay, 0.9D, pmod(xxhash64(label), 1000000) / 2e6) / {level.total_weight}"
+    best, current = f"max_by(label, {gain} + {nudge})", own("label")
+    return (
+        lookup_join(ties, volumes, ["label"], "id", lookup_bytes=level.vertex_count * ROW_BYTES)
+        .groupBy("id")
+        .agg(
+            F.expr(f"if(pmod(max(luck), {_ONE_WAITS_IN}) = 0, {current}, {best}) AS label"),
+            F.expr("max(degree) AS degree"),
+            F.expr("xxhash64(max(luck)) AS luck"),
+            F.expr(f"{best} != {current} AS restless"),
+        )
     )
-    with laid_out(checkpoint(between), edge_count, stays) as links:
-        for _ in range(_MAX_SWEEPS // _SWEEPS_PER_CHECK):
-            for _ in range(_SWEEPS_PER_CHECK):
-                state = _sweep(links, state, degrees, total)
-            state, moves = measured(state, share=F.avg(F.col("restless").cast("int")))
-            if moves["share"] < _SETTLED_SHARE:
-                break
-        labels = state.select("id", "label")
-        ties = checkpoint(links.send(labels).groupBy("id", "label").agg(F.sum("weight").alias("weight")))
-    joined = lookup_join(ties.withColumnRenamed("label", "src"), labels.toDF("id", "dst"), ["id"], "src")
-    return labels, joined.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _degrees_and_modularity(edges: DataFrame, total: int) -> tuple[DataFrame, float]:
-    """Weighted degrees, and the modularity if every vertex is a community of its own."""
-    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    degrees = edges.groupBy(F.col("src").alias("id")).agg(
-        F.sum("weight").alias("degree"), inside.alias("inside")
-    )
-    modularity = F.sum(F.col("inside") / total - F.pow(F.col("degree") / total, 2))
-    degrees, figures = measured(degrees, modularity=modularity)
-    return degrees, figures["modularity"]
+def _improved_labels(level: _Level) -> DataFrame:
+    """Start with every vertex on its own, and sweep until few want to move."""
+    size = level.vertex_count * ROW_BYTES
+    of_destination = level.degrees.toDF("dst", "degree")
+    edges = level.edges.where("src != dst")
+    edges = lookup_join(edges, of_destination, ["dst"], "src", lookup_bytes=size)
+    state = level.degrees.selectExpr("id", "id AS label", "degree", "xxhash64(id, degree) AS luck")
+    with laid_out(stage(edges), level.edge_count, stays=level.degrees) as links:
+        for _ in range(_MAX_SWEEPS):
+            swept, moves = measured(_sweep(level, links, state), share="avg(int(restless))")
+            state = swept.drop("restless")
+            if moves["share"] < _SETTLED_SHARE:
+                break
+    return state.select("id", "label")
 
 
 def communities(pairs: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -88,18 +112,15 @@ def communities(pairs: DataFrame, min_gain: float = 0.01) -> DataFrame:
     Communities become the vertices of the next level, until a level adds less than ``min_gain``
     to the modularity. Labels only travel along edges, so no community spans two components.
     """
-    linked, figures = measured(connections(pairs), joined=F.count_if(F.col("src") != F.col("dst")))
-    levels = [vertices(linked).withColumn("label", F.col("id"))]
-    total = edge_count = 2 * figures["joined"]
-    if total:
-        edges = both_ways(linked.where("src != dst")).select("src", "dst", F.lit(1).cast("long").alias("weight"))
-        degrees, modularity = _degrees_and_modularity(edges, total)
-        gain = min_gain
+    linked, figures = measured(connections(pairs), weight="2 * count_if(src != dst)")
+    labellings = [vertices(linked).withColumn("label", F.col("id"))]
+    if figures["weight"]:
+        edges = both_ways(linked.where("src != dst")).selectExpr("src", "dst", "1L AS weight")
+        level, gain = _Level.of(edges, figures["weight"]), min_gain
         while gain >= min_gain:
-            labels, coarser = _improve_level(edges, edge_count, degrees, total, len(levels) * _MAX_SWEEPS)
-            edges, edge_count = counted(coarser, stage)
-            degrees, reached = _degrees_and_modularity(edges, total)
-            gain, modularity = reached - modularity, reached
+            labels = _improved_labels(level)
+            coarser = level.merged(labels)
+            level, gain = coarser, coarser.modularity - level.modularity
             if gain > 0:
-                levels.append(labels)
-    return named_groups(checkpoint(reduce(lambda coarse, fine: relabelled(fine, coarse), levels[::-1])))
+                labellings.append(labels)
+    return named_groups(final_labels(labellings))

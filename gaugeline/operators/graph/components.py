@@ -1,53 +1,51 @@
 """Weakly and strongly connected components.
 
-Labels are 64-bit hashes of vertex ids. The hash is one-to-one on 64-bit numbers, and it keeps
-consecutive ids along a chain from slowing the algorithms down.
+Vertices compete by the 64-bit hash of their id. The hash is one-to-one on 64-bit numbers, and it
+keeps consecutive ids along a chain from slowing the algorithms down.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.graph.edge_list import both_ways, connections, vertices
-from gaugeline.operators.graph.iteration import (
-    PASSES_PER_CHECKPOINT,
-    Graph,
-    laid_out,
-    own,
-    repeat,
-    settle,
-)
+from gaugeline.operators.graph.edge_list import both_ways, connections, ends, with_vertex_figures
+from gaugeline.operators.graph.iteration import Graph, laid_out, own, repeat, settle
 from gaugeline.operators.joins import lookup_join
-from gaugeline.workspace import checkpoint, counted
+from gaugeline.workspace import checkpoint, counted, stage
+
+_PASSES_PER_MERGE = 4
 
 
 def named_groups(labels: DataFrame) -> DataFrame:
     """Replace each ``label`` with its smallest vertex, ``group_id``, and add ``group_size``."""
-    groups = labels.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    groups = labels.groupBy("label").agg(
+        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    )
     return lookup_join(labels, groups, ["label"], spread="id").drop("label")
 
 
-def relabelled(labels: DataFrame, coarser: DataFrame) -> DataFrame:
-    """Follow each ``label`` to the label that it has, as a vertex, in ``coarser``, if any."""
-    parents = coarser.select(F.col("id").alias("label"), F.col("label").alias("parent"))
-    joined = lookup_join(labels, parents, ["label"], spread="id", how="left")
-    return joined.select("id", F.coalesce("parent", "label").alias("label"))
+def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
+    """Follow each vertex's ``label`` upward: a label is a vertex of the next level, if any."""
 
+    def relabelled(coarser: DataFrame, labels: DataFrame) -> DataFrame:
+        parents = coarser.selectExpr("id AS label", "label AS parent")
+        joined = lookup_join(labels, parents, ["label"], spread="id", how="left")
+        return joined.selectExpr("id", "coalesce(parent, label) AS label")
 
-def _merge_nearby(graph: Graph) -> tuple[DataFrame, Graph]:
-    """Label each vertex with the lowest-hashed one near it; return labels and their graph."""
-    lowest = F.min_by("label", F.xxhash64("label")).alias("label")
-    ids = graph.vertices
-    with laid_out(both_ways(graph.edges).drop("reversed"), 2 * graph.edge_count, ids) as links:
+    return checkpoint(reduce(relabelled, reversed(levels)))
 
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).groupBy("id").agg(lowest)
 
-        first = links.edges.withColumnRenamed("src", "label").groupBy("id").agg(lowest)
-        labels = checkpoint(repeat(first, step, PASSES_PER_CHECKPOINT - 1))
-        heard = links.send(labels).select("id", F.col("label").alias("src")).distinct()
-        touching = heard.join(labels.withColumnRenamed("label", "dst"), "id")
+def _merge_nearby(graph: Graph) -> tuple[DataFrame, Graph]:
+    """Label each vertex with the lowest-hashed one near it; return labels and their graph."""
+    edges = both_ways(graph.edges).drop("reversed")
+    with laid_out(edges, 2 * graph.edge_count, graph.vertices) as links:
+        alone = links.edges.where("stay").selectExpr("id", "id AS label")
+        step = links.step({"label": "min_by(label, xxhash64(label))"})
+        labels = checkpoint(repeat(alone, step, _PASSES_PER_MERGE))
+        heard = links.send(labels).selectExpr("id", "label AS src").distinct()
+        touching = lookup_join(heard, labels.toDF("id", "dst"), ["id"], spread="src")
         return labels, Graph(*counted(connections(touching.where("src != dst"))))
 
 
@@ -62,50 +60,44 @@ def weak_components(pairs: DataFrame) -> DataFrame:
     while graph.edge_count:
         labels, graph = _merge_nearby(graph)
         levels.append(labels)
-    return named_groups(checkpoint(reduce(lambda coarse, fine: relabelled(fine, coarse), levels[::-1])))
+    return named_groups(final_labels(levels))
 
 
 def _spread_both_ways(graph: Graph, seeds: DataFrame) -> DataFrame:
-    """The lowest hash among the seeds that reach a vertex (``above``) and that it reaches (``below``)."""
-    stay, backward = F.col("stay"), F.col("reversed")
-    above = F.min(F.when(stay | ~backward, F.col("above")))
-    below = F.min(F.when(stay | backward, F.col("below")))
-    unchanged = above.eqNullSafe(own("above")) & below.eqNullSafe(own("below"))
-    update = [above.alias("above"), below.alias("below"), (~unchanged).alias("changed")]
-    label = F.xxhash64("id")
-    state = seeds.select("id").withColumns({"above": label, "below": label, "changed": F.lit(True)})
+    """The lowest hash of the seeds that reach a vertex (``above``) and it reaches (``below``)."""
+    above = "min(if(stay OR NOT reversed, above, NULL))"
+    below = "min(if(stay OR reversed, below, NULL))"
+    changed = f"NOT ({above} <=> {own('above')} AND {below} <=> {own('below')})"
+    state = seeds.selectExpr(
+        "id", "xxhash64(id) AS above", "xxhash64(id) AS below", "true AS changed"
+    )
     with laid_out(both_ways(graph.edges), 2 * graph.edge_count, graph.vertices) as links:
+        step = links.step({"above": above, "below": below, "changed": changed}, sending="changed")
+        return settle(state, step, "changed")
 
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).where("stay OR changed").groupBy("id").agg(*update)
 
-        return settle(state, step, F.col("changed")).drop("changed")
+def _decided(marks: DataFrame) -> DataFrame:
+    return marks.where("above = below").selectExpr("id", "above AS label")
+
+
+def _trimmed(graph: Graph) -> Graph:
+    """The edges that have a way into their source and a way out of their destination."""
+    if not graph.edge_count:
+        return graph
+    passable = ends(graph.edges).groupBy("id").agg(F.expr("min(is_dst) < max(is_dst) AS passable"))
+    edges = with_vertex_figures(graph.edges, passable, 2 * graph.edge_count)
+    return Graph(*counted(edges.where("src_passable AND dst_passable").select("src", "dst")))
 
 
 def _undecided(graph: Graph, marks: DataFrame) -> Graph:
     """The edges that may still lie on a cycle.
 
     Vertices of one component have the same marks, and those marked alike both ways are decided.
-    An edge also needs a way into its source and a way out of its destination.
     """
-    edges = graph.edges.where("src != dst")
-    for end, other in (("src", "dst"), ("dst", "src")):
-        of_end = marks.toDF(end, f"{end}_above", f"{end}_below")
-        edges = lookup_join(edges, of_end, [end], spread=other, how="left")
-    alike = "src_above <=> dst_above AND src_below <=> dst_below"
-    edges = edges.where(f"{alike} AND (src_above = src_below) IS NOT TRUE").select("src", "dst")
-    edges, edge_count = counted(edges)
-    if edge_count:
-        ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
-        passable = ends.groupBy("id").agg((F.min("end") < F.max("end")).alias("both")).where("both")
-        for end, other in (("src", "dst"), ("dst", "src")):
-            edges = lookup_join(edges, passable.select(F.col("id").alias(end)), [end], spread=other)
-        edges, edge_count = counted(edges)
-    return Graph(edges, edge_count)
-
-
-def _decided(marks: DataFrame) -> DataFrame:
-    return marks.where("above = below").select("id", F.col("above").alias("label"))
+    edges = with_vertex_figures(graph.edges.where("src != dst"), marks, marks.count())
+    alike = edges.where("src_above <=> dst_above AND src_below <=> dst_below")
+    undecided = alike.where("(src_above = src_below) IS NOT TRUE").select("src", "dst")
+    return _trimmed(Graph(*counted(undecided, stage)))
 
 
 def strong_components(pairs: DataFrame) -> DataFrame:
@@ -116,10 +108,9 @@ def strong_components(pairs: DataFrame) -> DataFrame:
     regions are ``core``, ``in`` (reaches it), ``out`` (is reached by it) and ``other``.
     """
     graph = Graph.of(pairs)
-    ends = graph.edges.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "id"))
-    traffic = F.sum("is_dst").cast("double") * F.sum(1 - F.col("is_dst"))
-    pivot = checkpoint(ends.groupBy("id").agg(traffic.alias("paths")).orderBy(F.desc("paths"), "id").limit(1))
-    around_pivot = _spread_both_ways(graph, pivot)
+    paths_through = F.expr("double(sum(is_dst)) * sum(1 - is_dst) AS paths")
+    vertices = checkpoint(ends(graph.edges).groupBy("id").agg(paths_through))
+    around_pivot = _spread_both_ways(graph, vertices.orderBy(F.desc("paths"), "id").limit(1))
 
     found, rest = [_decided(around_pivot)], _undecided(graph, around_pivot)
     while rest.edge_count:
@@ -127,15 +118,12 @@ def strong_components(pairs: DataFrame) -> DataFrame:
         found.append(_decided(marks))
         rest = _undecided(rest, marks)
 
-    labels = vertices(graph.edges).join(reduce(DataFrame.union, found), "id", "left")
-    components = checkpoint(named_groups(labels.withColumn("label", F.coalesce("label", F.xxhash64("id")))))
-    core = components.orderBy(F.desc("group_size"), "id").limit(1)
+    labels = vertices.join(reduce(DataFrame.union, found), "id", "left")
+    groups = checkpoint(named_groups(labels.selectExpr("id", "nvl(label, xxhash64(id)) AS label")))
+    core = groups.orderBy(F.desc("group_size"), "id").limit(1)
     pivot_is_core = not _decided(around_pivot).join(core, "id", "left_semi").isEmpty()
-    around_core = around_pivot if pivot_is_core else _spread_both_ways(graph, checkpoint(core))
-    region = (
-        F.when(F.col("above") == F.col("below"), "core")
-        .when(F.col("below").isNotNull(), "in")
-        .when(F.col("above").isNotNull(), "out")
-        .otherwise("other")
-    )
-    return components.join(around_core, "id", "left").select(*components.columns, region.alias("region"))
+    around_core = around_pivot if pivot_is_core else _spread_both_ways(graph, core)
+    region = """
+        CASE WHEN above = below THEN 'core' WHEN below IS NOT NULL THEN 'in'
+            WHEN above IS NOT NULL THEN 'out' ELSE 'other' END AS region"""
+    return groups.join(around_core, "id", "left").selectExpr(*groups.columns, region)

@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.graph.edge_list import both_ways
-from gaugeline.operators.joins import lookup_join
+from gaugeline.operators.graph.edge_list import both_ways, ends
+from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
 from gaugeline.operators.ordering import first_rows
 
 
-def count_incoming(edges: DataFrame, weight: str | None = None) -> DataFrame:
+def count_incoming(edges: DataFrame, weight: str = "1") -> DataFrame:
     """The number, or total ``weight``, of the edges ending at each vertex; 0 for pure sources."""
-    ends = edges.select("*", F.posexplode(F.array("src", "dst")).alias("is_dst", "id"))
-    incoming = F.col("is_dst") if weight is None else F.col("is_dst") * F.col(weight)
-    return ends.groupBy("id").agg(F.sum(incoming).alias("in_degree"))
+    return ends(edges).groupBy("id").agg(F.expr(f"sum(is_dst * {weight}) AS in_degree"))
 
 
 def in_degrees(pairs: DataFrame) -> DataFrame:
@@ -27,19 +25,16 @@ def degrees(pairs: DataFrame) -> DataFrame:
 
     Grouping by the unordered pair removes repeats and finds mutual links in the same shuffle.
     """
-    src, dst, low, high = (F.col(name) for name in ("src", "dst", "low", "high"))
-    linked = pairs.groupBy(F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high")).agg(
-        F.bool_or(src <= dst).alias("up"), F.bool_or(src > dst).alias("down")
-    )
-    up, down = F.col("up"), F.col("down")
-    ends = F.array(
-        F.struct(low.alias("id"), down.alias("incoming"), up.alias("outgoing")),
-        F.struct(high.alias("id"), up.alias("incoming"), down.alias("outgoing")),
-    )
-    return linked.select(F.inline(ends)).groupBy("id").agg(
-        F.count_if("incoming").alias("in_degree"),
-        F.count_if("outgoing").alias("out_degree"),
-        F.count_if(F.col("incoming") & F.col("outgoing")).alias("mutual_count"),
+    return (
+        pairs.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+        .agg(F.expr("bool_or(src <= dst) AS up"), F.expr("bool_or(src > dst) AS down"))
+        .selectExpr("stack(2, low, down, up, high, up, down) AS (id, incoming, outgoing)")
+        .groupBy("id")
+        .agg(
+            F.expr("count_if(incoming) AS in_degree"),
+            F.expr("count_if(outgoing) AS out_degree"),
+            F.expr("count_if(incoming AND outgoing) AS mutual_count"),
+        )
     )
 
 
@@ -50,7 +45,7 @@ def distribution(vertex_degrees: DataFrame) -> DataFrame:
 
 def most_linked(vertex_degrees: DataFrame, limit: int) -> DataFrame:
     """The vertices with the most incoming edges, numbered in ``top_rank``; ties by smaller id."""
-    linked = vertex_degrees.where(F.col("in_degree") > 0)
+    linked = vertex_degrees.where("in_degree > 0")
     top = first_rows(linked, [F.desc("in_degree"), "id"], limit, "top_rank")
     return top.select(F.col("top_rank").cast("int"), "id", "in_degree")
 
@@ -58,7 +53,8 @@ def most_linked(vertex_degrees: DataFrame, limit: int) -> DataFrame:
 def centrality(vertex_degrees: DataFrame, limit: int) -> DataFrame:
     """The most linked vertices, with in-degree as a share of all other vertices."""
     others = vertex_degrees.agg(F.count("in_degree") - 1).scalar()
-    return most_linked(vertex_degrees, limit).withColumn("centrality", F.try_divide("in_degree", others))
+    top = most_linked(vertex_degrees, limit)
+    return top.withColumn("centrality", F.try_divide("in_degree", others))
 
 
 def power_law_fit(
@@ -69,23 +65,17 @@ def power_law_fit(
     ``alpha`` is the discrete maximum-likelihood exponent, and ``fit_distance`` the
     Kolmogorov-Smirnov distance between the tail and the fitted law.
     """
-    degree, count, base = F.col("in_degree"), F.col("vertex_count"), F.col("min_degree") - 0.5
     tail = Window.partitionBy("min_degree")
-    size = F.sum(count).over(tail)
-    fitted = (
+    size = F.sum("vertex_count").over(tail)
+    log_sum = F.expr("sum(vertex_count * ln(in_degree / (min_degree - 0.5D)))").over(tail)
+    at_least = F.sum("vertex_count").over(tail.orderBy(F.desc("in_degree")))
+    predicted = "pow((in_degree - 0.5D) / (min_degree - 0.5D), 1 - alpha)"
+    return (
         degree_counts.withColumn("min_degree", F.explode(F.lit(list(min_degrees))))
-        .where(degree >= F.col("min_degree"))
-        .withColumns(
-            {
-                "tail_size": size,
-                "alpha": 1 + size / F.sum(count * F.log(degree / base)).over(tail),
-                "share_at_least": F.sum(count).over(tail.orderBy(degree.desc())) / size,
-            }
-        )
-    )
-    predicted = F.pow((degree - 0.5) / base, 1 - F.col("alpha"))
-    return fitted.groupBy("min_degree", "tail_size", "alpha").agg(
-        F.max(F.abs(F.col("share_at_least") - predicted)).alias("fit_distance")
+        .where("in_degree >= min_degree")
+        .withColumns({"tail_size": size, "alpha": 1 + size / log_sum, "at_least": at_least})
+        .groupBy("min_degree", "tail_size", "alpha")
+        .agg(F.expr(f"max(abs(at_least / tail_size - {predicted})) AS fit_distance"))
     )
 
 
@@ -96,24 +86,28 @@ def heavy_destinations(pairs: DataFrame, share: float = 0.002) -> DataFrame:
     the candidates exactly and all other pairs as one group.
     """
     summary = pairs.select("dst").stat.freqItems(["dst"], share / 2)
-    candidates = F.broadcast(summary.select(F.explode("dst_freqItems").alias("id")))
-    counts = (
-        pairs.join(candidates, F.col("dst") == F.col("id"), "left")
+    candidates = summary.select(F.explode("dst_freqItems").alias("id"))
+    return (
+        pairs.join(broadcast_if_small(candidates, int(2 / share)), F.expr("dst = id"), "left")
         .groupBy("id")
         .agg(F.count("*").alias("pair_count"))
-        .withColumn("total_pairs", F.sum("pair_count").over(Window.partitionBy()))
+        .withColumn("total_pairs", F.expr("sum(pair_count) OVER ()"))
+        .where(f"id IS NOT NULL AND pair_count / total_pairs >= {share}D")
     )
-    return counts.where(F.col("id").isNotNull() & (F.col("pair_count") / F.col("total_pairs") >= share))
 
 
 def neighbors(pairs: DataFrame, requests: DataFrame) -> DataFrame:
-    """The direct neighbours of each request's ``id``, with ``incoming`` telling the two kinds apart.
+    """The direct neighbours of each request's ``id``; ``incoming`` tells the two kinds apart.
 
     A request's ``direction`` is ``in``, ``out`` or ``both``; anything else finds nothing. Its other
     columns are passed on. Repeats are removed after the join, where few pairs are left.
     """
-    direction = F.col("direction")
-    kinds = F.array(F.when(direction.isin("out", "both"), False), F.when(direction.isin("in", "both"), True))
-    wanted = requests.withColumn("incoming", F.explode(F.array_compact(kinds))).drop("direction")
+    wanted = (
+        requests.withColumn("incoming", F.expr("explode(array(false, true))"))
+        .where("direction IN ('both', if(incoming, 'in', 'out'))")
+        .drop("direction")
+    )
     seen_from = both_ways(pairs.select("src", "dst")).toDF("id", "neighbor_id", "incoming")
-    return lookup_join(seen_from, wanted, ["id", "incoming"], spread="neighbor_id").distinct()
+    size = 2 * requests.count() * ROW_BYTES
+    found = lookup_join(seen_from, wanted, ["id", "incoming"], "neighbor_id", lookup_bytes=size)
+    return found.distinct()

@@ -1,52 +1,50 @@
 """From edge-list lines and citation rows to *pairs*: ``src`` and ``dst``, repeats included."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.cells import matches
+from gaugeline.functions.cells import first_failure, matches
+from gaugeline.operators.columns import with_parsed
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.operators.ordering import first_rows
 
-EDGE_LINE = r"[ \t]*+[0-9]{1,18}+[ \t]++[0-9]{1,18}+[ \t]*+"
-COMMENT_OR_BLANK = r"^[ \t]*+(?:#|\z)"
+IS_EDGE = matches("line_text", r"[ \t]*+[0-9]{1,18}+[ \t]++[0-9]{1,18}+[ \t]*+")
+IS_COMMENT_OR_BLANK = matches("line_text", r"[ \t]*+(?s:#.*+)?")
 
 
-def is_edge() -> Column:
-    return matches(F.col("line_text"), EDGE_LINE)
-
-
-def is_comment_or_blank() -> Column:
-    return F.col("line_text").rlike(COMMENT_OR_BLANK)
-
-
-def endpoints() -> dict[str, Column]:
-    """The two numbers of a line for which ``is_edge`` holds."""
-    text = F.trim(F.replace("line_text", F.lit("\t"), F.lit(" ")))
-    return {
-        "src": F.substring_index(text, " ", 1).try_cast("long"),
-        "dst": F.substring_index(text, " ", -1).try_cast("long"),
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Add ``src`` and ``dst``: null unless ``line_text`` is two numbers of up to 18 digits."""
+    spaced = lines.withColumn(
+        "_numbers", F.expr(rf"if({IS_EDGE}, trim(replace(line_text, '\t', ' ')), NULL)")
+    )
+    ends = {
+        end: F.expr(f"bigint(substring_index(_numbers, ' ', {place}))")
+        for end, place in (("src", 1), ("dst", -1))
     }
+    return with_parsed(spaced, **ends).drop("_numbers")
 
 
 def line_edges(lines: DataFrame, *keep: str) -> DataFrame:
-    """One pair for each ``line_text`` of exactly two unsigned numbers of up to 18 digits."""
-    return lines.where(is_edge()).withColumns(endpoints()).select("src", "dst", *keep)
+    """One pair for each edge line."""
+    return parsed_lines(lines).where("src IS NOT NULL").select("src", "dst", *keep)
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``reject_reason`` to the lines that are neither an edge, a comment nor blank."""
-    return lines.withColumn("reject_reason", F.when(~is_edge() & ~is_comment_or_blank(), "no edge"))
+    """The lines other than comments and blanks, with a ``reject_reason`` if they are no edge."""
+    content = lines.where(f"NOT {IS_COMMENT_OR_BLANK}")
+    return content.withColumn("reject_reason", first_failure({"no edge": f"NOT {IS_EDGE}"}))
 
 
 def checked_citations(rows: DataFrame) -> DataFrame:
     """Add a ``reject_reason`` to the citation rows that lack an id."""
-    reason = F.when(F.col("citing_id").isNull(), "missing citing_id")
-    return rows.withColumn("reject_reason", reason.when(F.col("cited_id").isNull(), "missing cited_id"))
+    failures = {f"missing {name}": f"{name} IS NULL" for name in ("citing_id", "cited_id")}
+    return rows.withColumn("reject_reason", first_failure(failures))
 
 
 def citation_edges(rows: DataFrame, *keep: str) -> DataFrame:
     """One pair, from citing to cited, for each row that has both ids."""
-    complete = rows.where(F.col("citing_id").isNotNull() & F.col("cited_id").isNotNull())
-    return complete.select(F.col("citing_id").alias("src"), F.col("cited_id").alias("dst"), *keep)
+    complete = rows.where("citing_id IS NOT NULL AND cited_id IS NOT NULL")
+    return complete.selectExpr("citing_id AS src", "cited_id AS dst", *keep)
 
 
 def first_edges(pairs: DataFrame, limit: int) -> DataFrame:
@@ -58,20 +56,31 @@ def first_edges(pairs: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    """Every pair twice, once for each endpoint ``id``. ``is_dst`` is 0 or 1."""
+    return pairs.selectExpr("*", "posexplode(array(src, dst)) AS (is_dst, id)")
+
+
 def vertices(pairs: DataFrame) -> DataFrame:
     """The distinct endpoints, as ``id``."""
-    return pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return ends(pairs).select("id").distinct()
 
 
 def connections(pairs: DataFrame) -> DataFrame:
     """The distinct pairs regardless of direction, with ``src <= dst``."""
-    return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    return pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every pair as it is and ``reversed``, in a single scan."""
-    ways = F.array(
-        F.struct("src", "dst", F.lit(False).alias("reversed")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("reversed")),
-    )
-    return pairs.select(F.inline(ways), *pairs.drop("src", "dst").columns)
+    ways = "stack(2, src, dst, false, dst, src, true) AS (src, dst, reversed)"
+    return pairs.selectExpr(ways, *pairs.drop("src", "dst").columns)
+
+
+def with_vertex_figures(edges: DataFrame, figures: DataFrame, vertex_count: int) -> DataFrame:
+    """Add the figures of both endpoints' ``id`` as ``src_<name>`` and ``dst_<name>``, or null."""
+    names, size = figures.drop("id").columns, vertex_count * ROW_BYTES
+    for end, other in (("src", "dst"), ("dst", "src")):
+        of_end = figures.selectExpr(f"id AS {end}", *[f"{name} AS {end}_{name}" for name in names])
+        edges = lookup_join(edges, of_end, [end], other, "left", size)
+    return edges

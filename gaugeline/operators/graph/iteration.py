@@ -7,23 +7,40 @@ once, and several passes chain into one job between checkpoints.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import vertices
 from gaugeline.operators.joins import BROADCAST_ROWS
 from gaugeline.session import sql_settings
-from gaugeline.workspace import counted, measured
+from gaugeline.workspace import cached, counted, measured
 
-HUB_DEGREE = 1_000_000
-MIN_EDGES_PER_TASK = 40_000
+MIN_EDGES_PER_TASK = 50_000
 MAX_EDGES_PER_TASK = 5_000_000
 PASSES_PER_CHECKPOINT = 8
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Graph:
+    """Distinct edges, checkpointed and counted."""
+
+    edges: DataFrame
+    edge_count: int
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> "Graph":
+        return cls(*counted(pairs.select("src", "dst").distinct()))
+
+    @property
+    def vertices(self) -> DataFrame:
+        return vertices(self.edges)
+
 
 @dataclass(frozen=True)
 class Links:
@@ -36,46 +53,62 @@ class Links:
         """Pair each edge with the state of its ``src``. The edge's destination becomes ``id``."""
         state, keys = state.withColumnRenamed("id", "src"), ["src"]
         if self.hubs is not None:
-            state = _with_shard_count(state, self.hubs)
-            state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+            every_shard = F.expr("explode(sequence(0, shards - 1))")
+            state = _with_shard_count(state, self.hubs).withColumn("shard", every_shard)
             keys.append("shard")
         return self.edges.join(state, keys)
 
+    def step(
+        self, update: Mapping[str, str], sending: str = "true", keys: Sequence[str] = ("id",)
+    ) -> Step:
+        """A pass that gives each state column the value of a SQL aggregate over the messages.
+
+        A vertex for which ``sending`` does not hold only keeps its own state.
+        """
+        columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in update.items()]
+        is_sent = F.expr(f"stay OR {sending}")
+        return lambda state: self.send(state).where(is_sent).groupBy(*keys).agg(*columns)
+
+
+def own(name: str) -> str:
+    """SQL for a vertex's own previous value, in an aggregate over its messages."""
+    return f"max(if(stay, {name}, NULL))"
+
 
 def _with_shard_count(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hubs), "src", "left").fillna({"shards": 1})
 
 
-def _find_hubs(edges: DataFrame, edge_count: int) -> DataFrame | None:
-    """The sources with too many edges for one task. The threshold bounds their number."""
-    threshold = max(HUB_DEGREE, math.ceil(edge_count / BROADCAST_ROWS))
-    if edge_count <= threshold:
+def _find_hubs(edges: DataFrame, edge_count: int, partitions: int) -> DataFrame | None:
+    """The sources with more edges than a task's share. That share bounds their number."""
+    share = max(MIN_EDGES_PER_TASK, math.ceil(edge_count / min(partitions, BROADCAST_ROWS)))
+    if edge_count <= share:
         return None
-    shards = F.ceil(F.count("*") / threshold).cast("int").alias("shards")
-    hubs, hub_count = counted(edges.groupBy("src").agg(shards).where(F.col("shards") > 1))
+    shards = F.expr(f"int(ceil(count(*) / {share})) AS shards")
+    hubs, hub_count = counted(edges.groupBy("src").agg(shards).where("shards > 1"))
     return hubs if hub_count else None
 
 
 @contextmanager
 def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None) -> Iterator[Links]:
-    """Lay out ``edges``, plus a stay for each ``id`` in ``stays``, for the span of a ``with`` block.
+    """Lay out ``edges``, plus a stay for each ``id`` in ``stays``, inside a ``with`` block.
 
-    Inside the block every shuffle uses the edges' partition count, and adaptive execution is off:
-    coalescing would undo the shared partitioning, and hubs are split here already. Results must
-    be checkpointed before the block ends. ``edges`` should be cheap to read again, since the cache
-    is rebuilt from them if an executor is lost.
+    In the block every shuffle of the session uses the edges' partition count, and adaptive
+    execution is off: coalescing would undo the shared partitioning, and hubs are split here
+    already. Results must be checkpointed before the block ends. ``edges`` should be cheap to read
+    again, since the cache is rebuilt from them if an executor is lost.
     """
     spark = edges.sparkSession
     spread = min(math.ceil(edge_count / MIN_EDGES_PER_TASK), spark.sparkContext.defaultParallelism)
     partitions = max(2, spread, math.ceil(edge_count / MAX_EDGES_PER_TASK))
-    hubs, keys = _find_hubs(edges, edge_count), ["src"]
+    hubs, keys = _find_hubs(edges, edge_count, partitions), ["src"]
     edges = edges.withColumnRenamed("dst", "id")
     if stays is not None:
-        edges = edges.withColumn("stay", F.lit(False)).unionByName(
-            stays.withColumns({"src": F.col("id"), "stay": F.lit(True)}), allowMissingColumns=True
+        edges = edges.selectExpr("*", "false AS stay").unionByName(
+            stays.selectExpr("*", "id AS src", "true AS stay"), allowMissingColumns=True
         )
     if hubs is not None:
-        shard = F.pmod(F.hash("id"), F.col("shards"))
+        shard = F.expr("pmod(hash(id), shards)")
         edges = _with_shard_count(edges, hubs).withColumn("shard", shard).drop("shards")
         keys.append("shard")
     settings = {
@@ -86,44 +119,20 @@ def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None)
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    with sql_settings(spark, settings):
-        placed = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield Links(placed, hubs)
-        finally:
-            placed.unpersist()
-
-
-@dataclass(frozen=True)
-class Graph:
-    """Distinct edges, checkpointed and counted."""
+    placed = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    with sql_settings(spark, settings), cached(placed):
+        yield Links(placed, hubs)
 
-    edges: DataFrame
-    edge_count: int
 
-    @classmethod
-    def of(cls, pairs: DataFrame) -> "Graph":
-        return cls(*counted(pairs.select("src", "dst").distinct()))
-
-    @property
-    def vertices(self) -> DataFrame:
-        return vertices(self.edges)
-
-
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
+def repeat(state: DataFrame, step: Step, passes: int = PASSES_PER_CHECKPOINT) -> DataFrame:
     for _ in range(passes):
         state = step(state)
     return state
 
 
-def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Column) -> DataFrame:
-    """Apply ``step`` until ``changed`` holds for no row. There is no limit on the passes."""
+def settle(state: DataFrame, step: Step, changed: str) -> DataFrame:
+    """Apply ``step`` until the column ``changed`` holds for no row, however long that takes."""
     while True:
-        state, last = measured(repeat(state, step, PASSES_PER_CHECKPOINT), changes=F.count_if(changed))
+        state, last = measured(repeat(state, step), changes=f"count_if({changed})")
         if not last["changes"]:
-            return state
-
-
-def own(name: str) -> Column:
-    """In an aggregate over messages, the vertex's own previous value."""
-    return F.max(F.when(F.col("stay"), F.col(name)))
+            return state.drop(changed)

@@ -1,14 +1,15 @@
 """PageRank with a guaranteed relative error on every score."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.graph.edge_list import ends
 from gaugeline.operators.graph.iteration import Graph, laid_out, own, repeat
 from gaugeline.workspace import checkpoint, measured
 
 _PASSES_PER_CHECK = 10
+_INFLOW = "sum(if(stay, 0, term * share))"
+_UPDATE = {"share": own("share"), "term": _INFLOW, "total": f"{own('total')} + {_INFLOW}"}
 
 
 def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -22,23 +23,17 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be in [0, 1) and the tolerance above 0")
     graph = Graph.of(pairs)
-    ends = graph.edges.select(F.posexplode(F.array("dst", "src")).alias("is_src", "id"))
-    share = F.try_divide(F.lit(damping), F.sum("is_src")).alias("share")
-    pages = checkpoint(ends.groupBy("id").agg(share))
-    state = pages.withColumns({"term": F.lit(1.0), "total": F.lit(1.0)})
-
-    inflow = F.sum(F.when(F.col("stay"), 0.0).otherwise(F.col("term") * F.col("share")))
-    update = [own("share").alias("share"), inflow.alias("term"), (own("total") + inflow).alias("total")]
+    share = F.expr(f"try_divide({damping}D, sum(1 - is_dst)) AS share")
+    pages = checkpoint(ends(graph.edges).groupBy("id").agg(share))
+    state, terms = pages.selectExpr("*", "1D AS term", "1D AS total"), 1
     with laid_out(graph.edges, graph.edge_count, stays=pages.select("id")) as links:
-
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).groupBy("id").agg(*update)
-
-        for terms in count(1 + _PASSES_PER_CHECK, _PASSES_PER_CHECK):
-            state, sums = measured(
+        step = links.step(_UPDATE)
+        while True:
+            state, figures = measured(
                 repeat(state, step, _PASSES_PER_CHECK),
-                last_share=F.max(F.col("term") / F.col("total")),
-                total=F.sum("total"),
+                last_share="coalesce(max(term / total), 0)",
+                total="sum(total)",
             )
-            if terms * (sums["last_share"] or 0) <= tolerance / (1 + tolerance):
-                return state.select("id", (F.col("total") / (sums["total"] or 1.0)).alias("score"))
+            terms += _PASSES_PER_CHECK
+            if terms * figures["last_share"] <= tolerance / (1 + tolerance):
+                return state.select("id", (F.col("total") / figures["total"]).alias("score"))

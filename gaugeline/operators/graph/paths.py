@@ -1,31 +1,25 @@
-"""Shortest and longest paths along directed edges. None of them has a hop limit."""
+"""Distances along directed edges, from a few vertices or from all. Exact ones have no hop limit."""
 
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.graph.edge_list import both_ways
 from gaugeline.operators.graph.iteration import (
     PASSES_PER_CHECKPOINT,
     Graph,
-    Links,
     laid_out,
     own,
     repeat,
     settle,
 )
-from gaugeline.operators.joins import broadcast_if_small
 from gaugeline.operators.ordering import first_rows
-from gaugeline.workspace import checkpoint, counted, measured, stage
+from gaugeline.workspace import checkpoint, counted, measured
 
 _MASK_BITS = 64
-# One side of a two-sided search waits while its frontier is both this large and this many times
-# the other's.
-_LARGE_FRONTIER = 10_000
-_FRONTIER_RATIO = 4
-_PASSES_PER_STAGE = 4
+# The bits that reached a vertex in the last pass, the pass before it, and so on.
+_ARRIVALS = [f"arrived_{age}" for age in range(PASSES_PER_CHECKPOINT)]
 
 
 def hops_from(graph: Graph, starts: DataFrame) -> DataFrame:
@@ -33,172 +27,88 @@ def hops_from(graph: Graph, starts: DataFrame) -> DataFrame:
 
     ``previous_id`` is the smallest vertex one hop closer that links to it; null for a start.
     """
-    is_new = ~F.bool_or("stay")
-    update = [
-        F.min(F.when(F.col("stay"), F.col("hops")).otherwise(F.col("hops") + 1)).alias("hops"),
-        F.when(is_new, F.min("src")).otherwise(own("previous_id")).alias("previous_id"),
-        is_new.alias("fresh"),
-    ]
-    state = starts.select("id").withColumns(
-        {"hops": F.lit(0), "previous_id": F.lit(None).cast("long"), "fresh": F.lit(True)}
+    update = {
+        "hops": "min(if(stay, hops, hops + 1))",
+        "previous_id": f"if(bool_or(stay), {own('previous_id')}, min(src))",
+        "fresh": "NOT bool_or(stay)",
+    }
+    state = checkpoint(
+        starts.selectExpr("id", "0 AS hops", "bigint(NULL) AS previous_id", "true AS fresh")
     )
-    state = checkpoint(state)
     with laid_out(graph.edges, graph.edge_count, graph.vertices) as links:
-
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).where("stay OR fresh").groupBy("id").agg(*update)
-
-        return settle(state, step, F.col("fresh")).drop("fresh")
+        return settle(state, links.step(update, sending="fresh"), "fresh")
+
+
+def _arrival_masks(graph: Graph, lanes: DataFrame) -> DataFrame:
+    """For each vertex, ``word`` and number of ``hops``, the ``mask`` of searches that arrive."""
+    newest, seen = _ARRIVALS[0], f"coalesce({own('seen')}, 0)"
+    update = {
+        "seen": f"{seen} | bit_or({newest})",
+        newest: f"~{seen} & bit_or({newest})",
+        **{older: own(newer) for newer, older in pairwise(_ARRIVALS)},
+    }
+    state = lanes.selectExpr("id", "word", *[f"shiftleft(1L, bit) AS {name}" for name in update])
+    by_age, levels = f"posexplode(array({', '.join(_ARRIVALS)})) AS (age, mask)", []
+    with laid_out(graph.edges, graph.edge_count, graph.vertices) as links:
+        step = links.step(update, sending=f"{newest} != 0", keys=["id", "word"])
+        for passes in count(PASSES_PER_CHECKPOINT, PASSES_PER_CHECKPOINT):
+            state, last = measured(repeat(state, step), frontier=f"count_if({newest} != 0)")
+            aged = state.selectExpr("word", by_age)
+            levels.append(aged.selectExpr("word", f"{passes} - age AS hops", "mask"))
+            if not last["frontier"]:
+                break
+    return reduce(DataFrame.union, levels).where("mask != 0")
 
 
 def reach_counts(graph: Graph, origins: DataFrame) -> DataFrame:
     """How many other vertices each origin ``id`` reaches at each least number of ``hops``.
 
     Searches run 64 at a time as the bits of one number (Then et al., 2014), so a vertex has one
-    row of state per 64 origins. That row also remembers which bits arrived in each pass since the
-    last checkpoint, and the counts are taken from there.
+    row of state per 64 origins.
     """
     origins, origin_count = counted(origins.select("id").dropna().distinct())
-    place = F.col("place") - 1
-    lanes = first_rows(origins, ["id"], max(origin_count, 1), "place").select(
-        "id", F.floor(place / _MASK_BITS).alias("word"), (place % _MASK_BITS).cast("int").alias("bit")
+    lanes = first_rows(origins, ["id"], max(origin_count, 1), "place").selectExpr(
+        "id", f"(place - 1) div {_MASK_BITS} AS word", f"int((place - 1) % {_MASK_BITS}) AS bit"
     )
-    arrivals = [f"arrived_{age}" for age in range(PASSES_PER_CHECKPOINT)]
-    mask = F.expr("shiftleft(1L, bit)")
-    state = lanes.select("id", "word", *[mask.alias(name) for name in ("seen", *arrivals)])
-
-    offered, seen = F.bit_or(arrivals[0]), F.coalesce(own("seen"), F.lit(0))
-    update = [
-        seen.bitwiseOR(offered).alias("seen"),
-        offered.bitwiseAND(F.bitwise_not(seen)).alias(arrivals[0]),
-        *[own(newer).alias(older) for newer, older in zip(arrivals, arrivals[1:])],
-    ]
-    levels = []
-    with laid_out(graph.edges, graph.edge_count, graph.vertices) as links:
-
-        def step(state: DataFrame) -> DataFrame:
-            messages = links.send(state).where(f"stay OR {arrivals[0]} != 0")
-            return messages.groupBy("id", "word").agg(*update)
-
-        for passes in count(PASSES_PER_CHECKPOINT, PASSES_PER_CHECKPOINT):
-            state, last = measured(
-                repeat(state, step, PASSES_PER_CHECKPOINT), frontier=F.count_if(F.col(arrivals[0]) != 0)
-            )
-            aged = state.select("word", F.posexplode(F.array(*arrivals)).alias("age", "mask"))
-            levels.append(aged.select("word", (passes - F.col("age")).alias("hops"), "mask"))
-            if not last["frontier"]:
-                break
-
-    per_bit = F.expr(f"array({', '.join(f'sum(getbit(mask, {b}))' for b in range(_MASK_BITS))})")
+    per_bit = ", ".join(f"sum(getbit(mask, {bit}))" for bit in range(_MASK_BITS))
     return (
-        reduce(DataFrame.union, levels)
-        .where(F.col("mask") != 0)
+        _arrival_masks(graph, lanes)
         .groupBy("word", "hops")
-        .agg(per_bit.alias("counts"))
-        .select("word", "hops", F.posexplode("counts").alias("bit", "vertex_count"))
-        .where(F.col("vertex_count") > 0)
+        .agg(F.expr(f"array({per_bit}) AS counts"))
+        .selectExpr("word", "hops", "posexplode(counts) AS (bit, vertex_count)")
+        .where("vertex_count > 0")
         .join(lanes, ["word", "bit"])
         .select("id", "hops", "vertex_count")
     )
 
 
-_SEARCH = ["origin", "target"]
-
-
-def _search_status(state: DataFrame) -> DataFrame:
-    """Per search: both frontier sizes, and the shortest ``path`` through a vertex of both sides."""
-    backward = F.col("backward")
-    meeting = state.groupBy(*_SEARCH, "id").agg(
-        F.min(F.when(~backward, F.col("trail"))).alias("head"),
-        F.min(F.when(backward, F.col("trail"))).alias("tail"),
-        F.count_if(F.col("fresh") & ~backward).alias("ahead"),
-        F.count_if(F.col("fresh") & backward).alias("behind"),
-    )
-    path = F.concat("head", F.array("id"), F.reverse("tail"))
-    ranked = F.when(path.isNotNull(), F.struct(F.size(path), path.alias("path")))
-    return meeting.groupBy(*_SEARCH).agg(
-        F.min(ranked)["path"].alias("path"),
-        F.sum("ahead").alias("ahead"),
-        F.sum("behind").alias("behind"),
-    )
-
-
-def _widen_searches(links: Links, state: DataFrame) -> DataFrame:
-    """Move the frontiers on by a hop, except those much larger than their counterpart."""
-    backward = F.col("backward")
-    mine = F.when(backward, F.col("behind")).otherwise(F.col("ahead"))
-    smaller = F.least("ahead", "behind")
-    moves = F.col("fresh") & (mine <= F.greatest(F.lit(_LARGE_FRONTIER), smaller * _FRONTIER_RATIO))
-    key = [*_SEARCH, "backward", "id"]
-    reached = links.send(state.where(moves)).where(backward == F.col("reversed"))
-    longer = F.array_append("trail", F.col("src"))
-    visits = state.select(*key, "trail", (F.col("fresh") & ~moves).alias("fresh")).union(
-        reached.select(*key, longer, F.lit(True))
-    )
-    first = F.min(F.struct(F.size("trail"), "trail", "fresh")).alias("first")
-    return visits.groupBy(*key).agg(first).select(*key, "first.trail", "first.fresh")
-
-
-def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
-    """A shortest ``path`` and its ``hops`` for each distinct ``origin`` and ``target`` that has one.
-
-    Every search grows from both ends and stops when they meet or either runs out, which visits
-    far fewer vertices than a search from one end. A vertex of the graph reaches itself in 0 hops.
-    """
-    ends = requests.select(*_SEARCH).dropna().distinct()
-    ends = ends.select(*_SEARCH, F.posexplode(F.array(*_SEARCH)).alias("side", "id"))
-    state = checkpoint(
-        ends.join(graph.vertices, "id").select(
-            *_SEARCH,
-            (F.col("side") == 1).alias("backward"),
-            "id",
-            F.array().cast("array<bigint>").alias("trail"),
-            F.lit(True).alias("fresh"),
-        )
-    )
-    is_open = F.col("path").isNull() & (F.col("ahead") > 0) & (F.col("behind") > 0)
-    found = []
-    with laid_out(both_ways(graph.edges), 2 * graph.edge_count) as links:
-        for passes in count(1):
-            status, searches = measured(_search_status(state), still_open=F.count_if(is_open))
-            found.append(status.where(F.col("path").isNotNull()))
-            if not searches["still_open"]:
-                break
-            going_on = broadcast_if_small(status.where(is_open).drop("path"), searches["still_open"])
-            # Size estimates multiply at each join and survive checkpoints; Parquet resets them.
-            keep = checkpoint if passes % _PASSES_PER_STAGE else stage
-            state = keep(_widen_searches(links, state.join(going_on, _SEARCH)))
-    return reduce(DataFrame.union, found).select(*_SEARCH, (F.size("path") - 1).alias("hops"), "path")
-
-
-def chain_depths(graph: Graph) -> DataFrame:
+def chain_depths(pairs: DataFrame) -> DataFrame:
     """The ``depth`` of every vertex: the longest chain of edges from it to ever smaller ids."""
-    upward = graph.edges.where(F.col("dst") < F.col("src")).toDF("dst", "src")
+    graph = Graph.of(pairs)
+    upward = graph.edges.where("dst < src").toDF("dst", "src")
     ids = checkpoint(graph.vertices)
-    depth = F.max(F.when(F.col("stay"), F.col("depth")).otherwise(F.col("depth") + 1))
-    update = [depth.alias("depth"), (depth > own("depth")).alias("grew")]
+    depth = "max(if(stay, depth, depth + 1))"
+    update = {"depth": depth, "grew": f"{depth} > {own('depth')}"}
     with laid_out(upward, graph.edge_count, ids) as links:
-
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).where("stay OR grew").groupBy("id").agg(*update)
-
-        state = ids.withColumns({"depth": F.lit(0), "grew": F.lit(True)})
-        return settle(state, step, F.col("grew")).drop("grew")
+        state = ids.selectExpr("id", "0 AS depth", "true AS grew")
+        return settle(state, links.step(update, sending="grew"), "grew")
 
 
-def hop_plot(graph: Graph, max_hops: int = 10, log2_registers: int = 10) -> DataFrame:
+def hop_plot(pairs: DataFrame, max_hops: int = 10, log2_registers: int = 10) -> DataFrame:
     """Estimate how many ordered pairs lie within each number of hops; a vertex pairs with itself.
 
     Each vertex keeps a HyperLogLog sketch of the vertices that reach it, and passes it on along
     its edges (Boldi, Rosa and Vigna, 2011). The default size has a standard error of about 3%.
     """
+    graph = Graph.of(pairs)
     ids = checkpoint(graph.vertices)
-    merged = F.hll_union_agg("sketch")
-    update = [merged.alias("sketch"), F.hll_sketch_estimate(merged).alias("size"), own("size").alias("before")]
-    totals = []
+    size = f"greatest(hll_sketch_estimate(hll_union_agg(sketch)), {own('size')})"
+    update = {"sketch": "hll_union_agg(sketch)", "size": size, "grew": f"{size} > {own('size')}"}
+    state = ids.groupBy("id").agg(F.hll_sketch_agg("id", log2_registers).alias("sketch"))
+    state, sizes = state.selectExpr("*", "1L AS size", "true AS grew"), []
     with laid_out(graph.edges, graph.edge_count, ids) as links:
-        state = ids.groupBy("id").agg(F.hll_sketch_agg("id", log2_registers).alias("sketch"), F.lit(1).alias("size"), F.lit(0).alias("before"))
+        step = links.step(update, sending="grew")
         for hops in range(1, max_hops + 1):
-            state = checkpoint(links.send(state).where("stay OR size != before").groupBy("id").agg(*update))
-            totals.append(state.select(F.lit(hops).alias("hops"), "size"))
-    return reduce(DataFrame.union, totals).groupBy("hops").agg(F.sum("size").alias("approx_pairs"))
+            state = checkpoint(step(state))
+            sizes.append(state.selectExpr(f"{hops} AS hops", "size"))
+    return reduce(DataFrame.union, sizes).groupBy("hops").agg(F.sum("size").alias("approx_pairs"))

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
+# What a row of a few numbers takes in a join's hash table.
+ROW_BYTES = 128
+BROADCAST_ROWS = BROADCAST_BYTES // ROW_BYTES
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on ``keys`` as ``USING`` does, except that null equals null, as it does in grouping."""
     other = {key: f"_other_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in other.items()))
-    joined = left.join(right.withColumnsRenamed(other), same, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, name) for key, name in other.items()})
-    return joined.drop(*other.values())
+    return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
+
+
+def lookup_size(rows: DataFrame, keys: Sequence[str]) -> int:
+    """Measure the bytes of a lookup that holds a few numbers for each key of ``rows``."""
+    row_bytes = F.octet_length(F.concat_ws("", *keys)) + ROW_BYTES
+    return rows.select(*keys).distinct().agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup_join(
@@ -25,16 +33,16 @@ def lookup_join(
     keys: Sequence[str],
     spread: str,
     how: str = "inner",
-    lookup_rows: int | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Attach per-key figures to many rows, without sending a hot key to one task.
 
     The lookup grows with the number of keys, so it is only given a broadcast hint if it has been
-    counted, as ``lookup_rows``, and is small. Otherwise ``spread``, any column that varies within
-    a key, picks a salt for each row. The salt splits every key, and gives both sides a plain
-    shuffle, which is what adaptive execution needs to split an oversized partition further.
+    measured, as ``lookup_bytes``, and is small. Otherwise ``spread``, any column that varies
+    within a key, picks a salt for each row. The salt splits every key, and gives both sides a
+    plain shuffle, which is what adaptive execution needs to split an oversized partition further.
     """
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+    if lookup_bytes is not None and lookup_bytes <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup), keys, how)
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
@@ -42,5 +50,5 @@ def lookup_join(
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast for narrow rows that have been counted and are few."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    """Hint a broadcast for rows of a few numbers that have been counted and are few."""
+    return F.broadcast(rows) if row_count * ROW_BYTES <= BROADCAST_BYTES else rows

@@ -9,16 +9,15 @@
 Columns whose names start with an underscore are bookkeeping, neither tags nor fields.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.cells import finite
+from gaugeline.functions.cells import is_finite
 from gaugeline.functions.clock import in_range
 from gaugeline.functions.line_protocol import field_set, series_key
-from gaugeline.operators.joins import join_on
 
 
 def _columns_of_type(rows: DataFrame, type_name: str) -> list[str]:
@@ -41,20 +40,25 @@ def series_identity(rows: DataFrame) -> list[str]:
     return ["measurement", *tag_columns(rows), "field_name"]
 
 
+def is_set(field: str) -> Column:
+    """Whether a row carries a usable value of ``field``."""
+    return F.expr(is_finite(f"`{field}`"))
+
+
 def write_id_if_set(field: str) -> Column:
-    """The write's id if it carries a usable value of ``field``; aggregates skip the others."""
-    return F.when(finite(F.col(field)).isNotNull(), F.col("write_id"))
+    """The write's id if it sets ``field``, else null, which aggregates skip."""
+    return F.when(is_set(field), F.col("write_id"))
 
 
-def current_points(rows: DataFrame) -> DataFrame:
-    """Compact a write log to one row per point. Rows without a ``write_id`` are points already.
+def _last_value(field: str) -> Column:
+    return F.max_by(field, write_id_if_set(field))
 
-    Filters on measurement, tags and time move below the aggregate, and unused fields are pruned,
-    so callers can select from the result at no extra cost.
-    """
+
+def current_points(rows: DataFrame) -> DataFrame:
+    """Compact a write log to one row per point. Rows without a ``write_id`` are points already."""
     if "write_id" not in rows.columns:
         return rows
-    latest = [F.max_by(name, write_id_if_set(name)).alias(name) for name in field_columns(rows)]
+    latest = [_last_value(name).alias(name) for name in field_columns(rows)]
     return rows.groupBy(*point_identity(rows)).agg(*latest)
 
 
@@ -74,70 +78,109 @@ def newest_versions(points: DataFrame) -> DataFrame:
     )
 
 
+def with_load_id(points: DataFrame, load_id: int) -> DataFrame:
+    """Mark points as first and last written by this load."""
+    load = F.lit(load_id).cast("long")
+    return points.withColumns({"_first_load": load, "_last_load": load})
+
+
 def overwrite_fields(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Merge two sets of points. A loaded value beats a stored one; a missing one erases nothing.
 
-    Either side may have tags and fields that the other lacks.
+    Either side may have tags, fields and load ids that the other lacks.
     """
-    stored = stored.unionByName(loaded.limit(0), allowMissingColumns=True)
-    loaded = stored.limit(0).unionByName(loaded, allowMissingColumns=True)
-    identity = point_identity(stored)
-    incoming = {name: f"_loaded_{name}" for name in stored.columns if name not in identity}
-    merged = {name: F.coalesce(new, name) for name, new in incoming.items()}
-    if "_first_load" in incoming:
-        merged["_first_load"] = F.coalesce("_first_load", incoming["_first_load"])
-    joined = join_on(stored, loaded.withColumnsRenamed(incoming), identity, "full")
-    return joined.withColumns(merged).select(stored.columns)
-
-
-def select_records(
+    writes = stored.withColumn("write_id", F.lit(0)).unionByName(
+        loaded.withColumn("write_id", F.lit(1)), allowMissingColumns=True
+    )
+    loads = {"_first_load": F.min_by, "_last_load": F.max_by}
+    return writes.groupBy(*point_identity(writes)).agg(
+        *[_last_value(name).alias(name) for name in field_columns(writes)],
+        *[loads[name](name, "write_id").alias(name) for name in writes.columns if name in loads],
+    )
+
+
+def select_rows(
     rows: DataFrame,
     measurement: str | None = None,
-    field: str | None = None,
     start: datetime | None = None,
     stop: datetime | None = None,
 ) -> DataFrame:
-    """The current records in writes, points or records, by measurement, field and time range."""
+    """The writes, points or records of a measurement and a half-open time range."""
     rows = rows.where(in_range("point_time", start, stop))
-    if measurement is not None:
-        rows = rows.where(F.col("measurement") == measurement)
-    if "field_value" in rows.columns:
+    if measurement is None:
+        return rows
+    # As a constant, the measurement drops out of every later grouping key and shuffle.
+    name = F.lit(measurement)
+    return rows.where(F.col("measurement") == name).withColumn("measurement", name)
+
+
+def current_values(rows: DataFrame, field: str | None = None) -> DataFrame:
+    """What holds now of writes, points or records.
+
+    One ``field`` comes as records. Without one, points stay wide, which is cheaper to aggregate.
+    """
+    if "field_name" in rows.columns:
         return rows if field is None else rows.where(F.col("field_name") == field)
-    fields = field_columns(rows)
-    if field is not None and field not in fields:
-        raise ValueError(f"Unknown field {field!r}; the source has {fields}")
-    if measurement is not None:
-        # As a constant, the measurement drops out of every later grouping key and shuffle.
-        rows = rows.withColumn("measurement", F.lit(measurement))
-    points, identity = current_points(rows), point_identity(rows)
     if field is None:
-        records = points.unpivot(identity, fields, "field_name", "field_value")
-    else:
-        value = F.col(field).alias("field_value")
-        records = points.select(*identity, F.lit(field).alias("field_name"), value)
-    return records.where(F.col("field_value").isNotNull())
+        return current_points(rows)
+    if field not in field_columns(rows):
+        raise ValueError(f"Unknown field {field!r}; the source has {field_columns(rows)}")
+    return current_points(rows.where(is_set(field))).select(
+        *point_identity(rows), F.lit(field).alias("field_name"), F.col(field).alias("field_value")
+    )
+
+
+def current_records(rows: DataFrame, field: str | None = None) -> DataFrame:
+    """The records that hold now in writes, points or records, of one ``field`` or of all."""
+    values = current_values(rows, field)
+    if "field_name" in values.columns:
+        return values
+    identity, fields = point_identity(values), field_columns(values)
+    records = values.unpivot(identity, fields, "field_name", "field_value")
+    return records.where("field_value IS NOT NULL")
+
+
+def summarise(
+    rows: DataFrame, groups: Sequence[Column | str], **figures: Callable[[str], Column]
+) -> DataFrame:
+    """Aggregate each series per ``groups``: its ``reading_count``, and ``figures`` of its field.
+
+    Points are aggregated wide and turned into one row per field afterwards, so each point is
+    grouped and shuffled once however many fields it has. A group without readings gives no row.
+    """
+    figures = {"reading_count": F.count, **figures}
+
+    def aggregates(field: str) -> list[Column]:
+        return [figure(field).alias(name) for name, figure in figures.items()]
+
+    if "field_name" in rows.columns:
+        return rows.groupBy(*series_identity(rows), *groups).agg(*aggregates("field_value"))
+    fields = field_columns(rows)
+    wide = rows.groupBy("measurement", *tag_columns(rows), *groups).agg(
+        *[F.struct(*aggregates(field)).alias(field) for field in fields]
+    )
+    keys = [name for name in wide.columns if name not in fields]
+    by_field = wide.unpivot(keys, fields, "field_name", "_figures")
+    return by_field.select(*keys, "field_name", "_figures.*").where("reading_count > 0")
 
 
 def audited_records(writes: DataFrame) -> DataFrame:
     """The current records of a write log, with ``write_count`` and the winner's ``written_at``."""
-    identity, fields = point_identity(writes), field_columns(writes)
-    figures = [
-        F.struct(
-            F.max_by(name, write_id_if_set(name)).alias("field_value"),
-            F.count(write_id_if_set(name)).alias("write_count"),
-            F.max_by("written_at", write_id_if_set(name)).alias("written_at"),
-        ).alias(name)
-        for name in fields
-    ]
-    records = writes.groupBy(*identity).agg(*figures).unpivot(identity, fields, "field_name", "_of")
-    return records.select(*identity, "field_name", "_of.*").where(F.col("write_count") > 0)
+    records = summarise(
+        writes,
+        ["point_time"],
+        reading_count=lambda field: F.count(write_id_if_set(field)),
+        field_value=_last_value,
+        written_at=lambda field: F.max_by("written_at", write_id_if_set(field)),
+    )
+    return records.withColumnRenamed("reading_count", "write_count")
 
 
 def written_records(writes: DataFrame) -> DataFrame:
     """One record, with its ``write_id``, for every usable value written. Repeats stay."""
     ids = ["write_id", *point_identity(writes)]
     records = writes.unpivot(ids, field_columns(writes), "field_name", "field_value")
-    return records.where(finite(F.col("field_value")).isNotNull())
+    return records.where(is_set("field_value"))
 
 
 def newest_written(records: DataFrame) -> DataFrame:
@@ -147,9 +190,9 @@ def newest_written(records: DataFrame) -> DataFrame:
     return records.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_records(records: DataFrame) -> DataFrame:
     """The record with the greatest time in each series."""
-    return records.groupBy(*keys).agg(
+    return records.groupBy(*series_identity(records)).agg(
         F.max("point_time").alias("point_time"),
         F.max_by("field_value", "point_time").alias("field_value"),
     )

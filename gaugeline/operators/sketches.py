@@ -33,9 +33,12 @@ def cardinalities(writes: DataFrame, log2_registers: int = 14) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*tags, "point_time"), log2_registers).alias("points"),
         F.hll_sketch_agg(F.xxhash64("measurement", *tags), log2_registers).alias("tag_sets"),
     )
-    label = F.explode(F.array(F.col("year").cast("string"), F.lit("all")))
-    return yearly.withColumn("period_label", label).groupBy("measurement", "period_label").agg(
-        F.sum("writes").alias("write_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("points")).alias("approx_points"),
-        F.hll_sketch_estimate(F.hll_union_agg("tag_sets")).alias("approx_tag_sets"),
+    return (
+        yearly.withColumn("period_label", F.expr("explode(array(string(year), 'all'))"))
+        .groupBy("measurement", "period_label")
+        .agg(
+            F.sum("writes").alias("write_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("points")).alias("approx_points"),
+            F.hll_sketch_estimate(F.hll_union_agg("tag_sets")).alias("approx_tag_sets"),
+        )
     )

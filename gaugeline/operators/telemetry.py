@@ -41,19 +41,21 @@ def checked_payloads(rows: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", cells.first_failure(failures))
 
 
-def encode(rows: DataFrame) -> DataFrame:
-    """The acceptable rows as JSON messages, keyed by sensor. Columns outside the payload stay.
+def payloads(checked: DataFrame) -> DataFrame:
+    """The ``row_id`` and the typed members of the checked rows that are acceptable.
 
     Text members are passed on unchecked, with null as empty text.
     """
-    others = [name for name in rows.columns if name not in PAYLOAD]
     members = [
         f"coalesce({name}, '') AS {name}" if kind == "string" else f"_{name} AS {name}"
         for name, kind in PAYLOAD.items()
     ]
-    payloads = checked_payloads(rows).where("reject_reason IS NULL").selectExpr(*others, *members)
-    value = json_text.encode_object(list(PAYLOAD)).alias("msg_value")
-    return payloads.select(*others, F.expr("atd_device_id AS msg_key"), value)
+    return checked.where("reject_reason IS NULL").selectExpr("row_id", *members)
+
+
+def encoded_payload() -> Column:
+    """The JSON message for a row of ``payloads``."""
+    return json_text.encode_object(list(PAYLOAD))
 
 
 def with_payload(messages: DataFrame) -> DataFrame:

@@ -12,30 +12,30 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import cells, clock
 from gaugeline.functions.clock import DAY, HOUR, QUARTER_HOUR
-from gaugeline.operators.anomalies import SIGMAS, sigma_anomalies
+from gaugeline.operators.anomalies import SIGMAS, outliers
 from gaugeline.operators.columns import with_parsed
 
 SENSOR = "atd_device_id"
 
 
-def checked_counts(rows: DataFrame) -> DataFrame:
-    """Add time and volume as the struct ``typed``, and a ``reject_reason`` for unusable rows."""
-    typed = F.struct(
-        cells.iso_time(F.col("read_date")).alias("read_date"),
-        cells.integer(F.col("volume")).alias("volume"),
+def checked_counts(rows: DataFrame, required: Sequence[str] = (SENSOR,)) -> DataFrame:
+    """Add the converted time and volume, and a ``reject_reason`` for unusable rows.
+
+    The ``required`` text cells must not be empty.
+    """
+    typed = with_parsed(
+        rows, _read_date=cells.iso_time("read_date"), _volume=cells.integer("volume")
     )
-    failures = {
-        f"missing {SENSOR}": cells.non_empty(F.col(SENSOR)).isNull(),
-        "bad read_date": F.col("typed.read_date").isNull(),
-        "bad volume": F.col("typed.volume").isNull(),
-    }
-    return with_parsed(rows, typed=typed).withColumn("reject_reason", cells.first_failure(failures))
+    failures = {f"missing {name}": f"coalesce({name}, '') = ''" for name in required}
+    failures |= {f"bad {name}": f"_{name} IS NULL" for name in ("read_date", "volume")}
+    return typed.withColumn("reject_reason", cells.first_failure(failures))
 
 
-def usable_counts(rows: DataFrame) -> DataFrame:
+def usable_counts(rows: DataFrame, required: Sequence[str] = (SENSOR,)) -> DataFrame:
     """The rows with a sensor, a real time and an integer volume, as counts."""
-    usable = checked_counts(rows).where(F.col("reject_reason").isNull())
-    return usable.select(*rows.drop("read_date", "volume").columns, "typed.*")
+    usable = checked_counts(rows, required).where("reject_reason IS NULL")
+    converted = {"_read_date": "read_date", "_volume": "volume"}
+    return usable.drop("reject_reason", *converted.values()).withColumnsRenamed(converted)
 
 
 def _text(name: str) -> Column:
@@ -44,7 +44,8 @@ def _text(name: str) -> Column:
 
 def tumbling_totals(counts: DataFrame, size: timedelta = QUARTER_HOUR) -> DataFrame:
     """Total volume and number of counts per sensor and window."""
-    return counts.groupBy(clock.window_start("read_date", size).alias("window_start"), SENSOR).agg(
+    start = clock.window_start("read_date", size).alias("window_start")
+    return counts.groupBy(start, SENSOR).agg(
         F.sum("volume").alias("window_total_volume"), F.count("*").alias("row_count")
     )
 
@@ -62,7 +63,7 @@ def sliding_totals(
     if overlap < 1 or remainder:
         raise ValueError(f"The size {size} must be a multiple of the slide {slide}")
     latest = clock.window_number("window_start", slide)
-    start = clock.numbered_window_start(F.col("number"), slide).alias("window_start")
+    start = clock.numbered_window_start("number", slide).alias("window_start")
     totals = (
         tumbling_totals(counts, slide)
         .withColumn("number", F.explode(F.sequence(latest - (overlap - 1), latest)))
@@ -74,17 +75,16 @@ def sliding_totals(
 
 def turning_movements(counts: DataFrame) -> DataFrame:
     """Daily volume, heavy-vehicle volume and volume-weighted speed per direction and movement."""
-    volume = F.col("volume")
-    weight = F.when((volume > 0) & F.col("speed").isNotNull(), volume)
-    heavy = F.when(cells.is_true(F.col("heavy_vehicle")), volume).otherwise(0)
+    weight = "if(volume > 0 AND speed IS NOT NULL, volume, NULL)"
     day = clock.utc_date("read_date").alias("read_day")
+    typed = {"speed": cells.decimal("speed_average"), "is_heavy": cells.is_true("heavy_vehicle")}
     return (
-        with_parsed(counts, speed=cells.decimal(F.col("speed_average")))
+        with_parsed(counts, **typed)
         .groupBy(SENSOR, day, _text("direction"), _text("movement"))
         .agg(
-            F.sum(volume).alias("total_volume"),
-            F.sum(heavy).alias("heavy_volume"),
-            (F.sum(weight * F.col("speed")) / F.sum(weight)).alias("mean_speed"),
+            F.expr("sum(volume) AS total_volume"),
+            F.expr("sum(if(is_heavy, volume, 0)) AS heavy_volume"),
+            F.expr(f"sum({weight} * speed) / sum({weight}) AS mean_speed"),
         )
     )
 
@@ -104,16 +104,10 @@ def peak_hours(counts: DataFrame) -> DataFrame:
             F.sum("window_total_volume").alias("day_volume"),
         )
     )
-    quarters = F.transform(
-        F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: F.coalesce(F.col("totals")[slot], F.lit(0))
-    )
-    hours = F.transform(
-        F.sequence(F.lit(0), F.lit(slots - per_hour)),
-        lambda slot: sum(F.col("quarters")[slot + step] for step in range(per_hour)),
-    )
-    peak_slot = F.array_position("hours", F.array_max("hours")) - 1
-    peak_number = F.unix_date("read_day").cast("long") * slots + peak_slot
-    return with_parsed(days.withColumn("quarters", quarters), hours=hours).select(
+    hour_total = " + ".join(f"coalesce(totals[slot + {step}], 0)" for step in range(per_hour))
+    hours = F.expr(f"transform(sequence(0, {slots - per_hour}), slot -> {hour_total})")
+    peak_number = f"unix_date(read_day) * {slots}L + array_position(hours, array_max(hours)) - 1"
+    return with_parsed(days, hours=hours).select(
         SENSOR,
         "read_day",
         clock.numbered_window_start(peak_number, QUARTER_HOUR).alias("peak_start"),
@@ -123,9 +117,15 @@ def peak_hours(counts: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(counts: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
-    """Quarter-hour totals that are anomalous for their sensor at that hour of the day."""
+    """Quarter-hour totals that are anomalous for their sensor at that hour of the day.
+
+    However hot a sensor is, such a baseline holds only four totals for each day.
+    """
+    volume = "window_total_volume"
     totals = tumbling_totals(counts).withColumn("hour", clock.slot_of_day("window_start", HOUR))
-    return sigma_anomalies(totals, [SENSOR, "hour"], sigmas, "window_total_volume", "window_start")
+    same_hour = Window.partitionBy(SENSOR, "hour")
+    baseline = {"mean": F.avg(volume).over(same_hour), "stddev": F.std(volume).over(same_hour)}
+    return outliers(totals.withColumns(baseline).where("stddev > 0"), volume, sigmas)
 
 
 def speed_percentiles(
@@ -135,26 +135,27 @@ def speed_percentiles(
 
     They are read off a histogram, so only its bins are shuffled and sorted, never the rows.
     """
-    speed = F.col("speed")
     typed = with_parsed(
         rows.where(F.col(SENSOR) != ""),
-        volume=cells.integer(F.col("volume")),
-        speed=cells.decimal(F.col("speed_average")),
+        volume=cells.integer("volume"),
+        speed=cells.decimal("speed_average"),
     )
     bins = (
-        typed.where((F.col("volume") > 0) & speed.isNotNull())
-        .groupBy(SENSOR, _text("direction"), (speed - F.pmod(speed, F.lit(resolution))).alias("bin"))
-        .agg(F.sum("volume").alias("vehicles"), F.min(speed).alias("speed"))
+        typed.where("volume > 0 AND speed IS NOT NULL")
+        .groupBy(SENSOR, _text("direction"), F.expr(f"speed - pmod(speed, {resolution}D) AS bin"))
+        .agg(F.sum("volume").alias("vehicles"), F.min("speed").alias("speed"))
     )
     lane = Window.partitionBy(SENSOR, "direction")
+    frames = {"up_to": lane.orderBy("bin"), "overall": lane}
     running = bins.withColumns(
-        {"up_to": F.sum("vehicles").over(lane.orderBy("bin")), "all": F.sum("vehicles").over(lane)}
-    )
-    up_to, overall = (F.col(name).cast("decimal(19)") for name in ("up_to", "all"))
-    return running.groupBy(SENSOR, "direction").agg(
-        F.sum("vehicles").alias("vehicle_count"),
-        *[F.min(F.when(up_to * 100 >= overall * p, speed)).alias(f"speed_p{p}") for p in percents],
-    )
+        {name: F.sum("vehicles").over(frame).cast("decimal(19)") for name, frame in frames.items()}
+    )
+    percentiles = [
+        F.expr(f"min(speed) FILTER (WHERE up_to * 100 >= overall * {percent}) AS speed_p{percent}")
+        for percent in percents
+    ]
+    vehicles = F.sum("vehicles").alias("vehicle_count")
+    return running.groupBy(SENSOR, "direction").agg(vehicles, *percentiles)
 
 
 def record_versions(counts: DataFrame) -> DataFrame:

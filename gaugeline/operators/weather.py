@@ -14,6 +14,7 @@ from gaugeline.functions import cells, clock
 from gaugeline.functions.clock import HOUR
 from gaugeline.operators.anomalies import SIGMAS, side, with_baseline
 from gaugeline.operators.columns import with_parsed
+from gaugeline.operators.series import series_identity, summarise
 from gaugeline.operators.windows import window_label
 
 MISSING_TAG = "none"
@@ -25,7 +26,7 @@ class Layout:
 
     measurement: str
     time: str
-    parse_time: Callable[[Column], Column]
+    parse_time: Callable[[str], Column]
     tag: str
     headers: Mapping[str, str]
 
@@ -70,91 +71,89 @@ LOCAL_LAYOUT = Layout(
 
 
 def checked_rows(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add the converted cells as the struct ``typed``, and a ``reject_reason`` where one fails."""
-    numbers = [cells.decimal(F.col(name)).alias(name) for name in layout.fields]
-    time = layout.parse_time(F.col(layout.time)).alias(layout.time)
-    failures = {f"bad {c}": F.col("typed")[c].isNull() for c in (layout.time, *layout.fields)}
-    typed = with_parsed(rows, typed=F.struct(time, *numbers))
+    """Add the converted cells, and a ``reject_reason`` where one fails."""
+    numbers = {f"_{name}": cells.decimal(name) for name in layout.fields}
+    typed = with_parsed(rows, **{f"_{layout.time}": layout.parse_time(layout.time)}, **numbers)
+    failures = {f"bad {name}": f"_{name} IS NULL" for name in (layout.time, *layout.fields)}
     return typed.withColumn("reject_reason", cells.first_failure(failures))
 
 
 def _write_columns(layout: Layout) -> list[Column]:
     return [
-        F.col("row_id").alias("write_id"),
+        F.expr("row_id AS write_id"),
         F.lit(layout.measurement).alias("measurement"),
         F.col("site"),
-        cells.text_or(F.col(layout.tag), MISSING_TAG).alias(layout.tag),
-        clock.window_start(F.col("typed")[layout.time], clock.SECOND).alias("point_time"),
-        *[F.col("typed")[name].alias(name) for name in layout.fields],
+        cells.text_or(layout.tag, MISSING_TAG).alias(layout.tag),
+        clock.window_start(f"_{layout.time}", clock.SECOND).alias("point_time"),
+        *[F.expr(f"_{name} AS {name}") for name in layout.fields],
     ]
 
 
 def good_writes(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows whose time and fields all convert, as a write log."""
-    good = checked_rows(rows, layout).where(F.col("reject_reason").isNull())
-    return good.select(*_write_columns(layout))
+    return checked_rows(rows, layout).where("reject_reason IS NULL").select(_write_columns(layout))
 
 
 def reconcile(rows: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
     """Account per site for every source row as bad, duplicate or stored.
 
     ``unexplained_rows`` is what is left over; it is 0 after a sound load. ``conflicting_points``
-    counts the points whose duplicate rows disagree.
+    counts the points whose duplicate rows disagree. Points from other loads are not counted.
     """
-    is_good = F.col("reject_reason").isNull()
-    differs = F.greatest(*[F.min(name) != F.max(name) for name in layout.fields])
-    sent = (
-        checked_rows(rows, layout)
-        .select(*_write_columns(layout), is_good.alias("is_good"))
-        .groupBy(*layout.identity, "is_good")
-        .agg(F.count("*").alias("rows"), differs.alias("differs"))
-    )
-    found = (
-        stored.where(F.col("measurement") == layout.measurement)
+    origin = F.expr("if(reject_reason IS NULL, 'good', 'bad') AS origin")
+    sent = checked_rows(rows, layout).select(*_write_columns(layout), origin)
+    found = stored.where(F.col("measurement") == layout.measurement)
+    found = found.selectExpr(*layout.identity, "'stored' AS origin")
+    of_good = "FILTER (WHERE origin = 'good')"
+    differs = " OR ".join(f"min({f}) {of_good} != max({f}) {of_good}" for f in layout.fields)
+    return (
+        sent.unionByName(found, allowMissingColumns=True)
         .groupBy(*layout.identity)
-        .agg(F.count("*").alias("found"))
-    )
-
-    def total(value: Column, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
-
-    good = F.col("is_good")
-    sites = sent.join(found, layout.identity, "left").groupBy("site").agg(
-        F.sum("rows").alias("source_rows"),
-        total(F.col("rows"), ~good).alias("bad_rows"),
-        total(F.col("rows") - 1, good).alias("duplicate_rows"),
-        total(F.col("found"), good).alias("stored_points"),
-        F.count_if(good & F.col("differs")).alias("conflicting_points"),
+        .agg(
+            *[F.expr(f"count_if(origin = '{of}') AS {of}") for of in ("good", "bad", "stored")],
+            F.expr(f"{differs} AS differs"),
+        )
+        .where("good + bad > 0")
+        .groupBy("site")
+        .agg(
+            F.expr("sum(good + bad) AS source_rows"),
+            F.expr("sum(bad) AS bad_rows"),
+            F.expr("sum(greatest(good - 1, 0)) AS duplicate_rows"),
+            F.expr("sum(if(good > 0, stored, 0)) AS stored_points"),
+            F.expr("count_if(differs) AS conflicting_points"),
+        )
+        .selectExpr(
+            "*", "source_rows - bad_rows - duplicate_rows - stored_points AS unexplained_rows"
+        )
     )
-    explained = F.col("bad_rows") + F.col("duplicate_rows") + F.col("stored_points")
-    return sites.withColumn("unexplained_rows", F.col("source_rows") - explained)
 
 
-def retention_fit(rows: DataFrame, layout: Layout, now: datetime, retention: timedelta) -> DataFrame:
+def retention_fit(
+    rows: DataFrame, layout: Layout, now: datetime, retention: timedelta
+) -> DataFrame:
     """Each site's time span and age, and how many of its rows a retention period would keep."""
-    timed = with_parsed(rows, time=layout.parse_time(F.col(layout.time)))
-    time = clock.window_start("time", clock.SECOND)
-    retained = F.count_if(time >= clock.instant(now - retention))
-    today = clock.utc_date(clock.instant(now))
+    today = F.lit(clock.as_utc(now).date().isoformat()).cast("date")
     return (
-        timed.where(F.col("time").isNotNull())
+        with_parsed(rows, time=layout.parse_time(layout.time))
+        .where("time IS NOT NULL")
+        .withColumn("time", clock.window_start("time", clock.SECOND))
         .groupBy(F.lit(layout.measurement).alias("measurement"), "site")
         .agg(
             F.count("*").alias("row_count"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            F.datediff(today, clock.utc_date(F.max(time))).alias("age_days"),
-            retained.alias("retained_rows"),
-            (retained > 0).alias("fits_retention"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.datediff(today, clock.utc_date("max(time)")).alias("age_days"),
+            F.count_if(clock.in_range("time", now - retention, None)).alias("retained_rows"),
         )
+        .selectExpr("*", "retained_rows > 0 AS fits_retention")
     )
 
 
-def suitability(
-    records: DataFrame, keys: list[str], every: timedelta = HOUR, sigmas: float = SIGMAS
-) -> DataFrame:
+def suitability(records: DataFrame, every: timedelta = HOUR, sigmas: float = SIGMAS) -> DataFrame:
     """Window means beside the window's number of anomalies: both standard queries in one pass."""
-    return with_baseline(records, keys).groupBy(*keys, window_label(every)).agg(
-        F.avg("field_value").alias("mean_value"),
-        F.count_if(side(sigmas=sigmas) != 0).alias("anomaly_count"),
+    return summarise(
+        with_baseline(records, series_identity(records)),
+        [window_label(every)],
+        mean_value=F.avg,
+        anomaly_count=lambda value: F.count_if(side(value, sigmas) != 0),
     )

@@ -1,7 +1,8 @@
-"""Time windows over records: tumbling and sliding means, rollups, gaps and gap filling.
+"""Time windows over series: tumbling and sliding means, rollups, gaps and gap filling.
 
-``keys`` names the columns that tell series apart. No operator sorts a whole series in one task:
-ordered work is cut into blocks of time, and a block also gets the rows just before it.
+``values`` are points or records, and ``keys`` names the columns that tell series of records
+apart. No operator sorts a whole series in one task: ordered work is cut into blocks of time. As
+times are whole seconds, a block's length bounds its size however hot the series is.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
-from gaugeline.functions.clock import HOUR
+from gaugeline.functions.clock import HOUR, SECOND, WEEK
+from gaugeline.operators.series import is_set, series_identity, summarise
 
-STEPS_PER_BLOCK = 1024
+STEPS_PER_BLOCK = 256
 
 
 def window_label(every: timedelta, stop: datetime | None = None, label: str = "end") -> Column:
@@ -27,50 +29,48 @@ def window_label(every: timedelta, stop: datetime | None = None, label: str = "e
 
 
 def window_means(
-    records: DataFrame,
-    keys: Sequence[str],
-    every: timedelta,
-    stop: datetime | None = None,
-    label: str = "end",
+    values: DataFrame, every: timedelta, stop: datetime | None = None, label: str = "end"
 ) -> DataFrame:
     """The ``mean_value`` of each series in tumbling windows. An empty window gives no row."""
-    return records.groupBy(*keys, window_label(every, stop, label)).agg(
-        F.avg("field_value").alias("mean_value")
-    )
+    return summarise(values, [window_label(every, stop, label)], mean_value=F.avg)
 
 
-def calendar_rollup(records: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+def calendar_rollup(values: DataFrame, period: str) -> DataFrame:
     """Count, mean, minimum and maximum of each series per UTC day, month or year."""
-    start = clock.midnight(clock.period_date("point_time", period)).alias("period_start")
-    return records.groupBy(*keys, start).agg(
-        F.count("*").alias("reading_count"),
-        F.avg("field_value").alias("mean_value"),
-        F.min("field_value").alias("min_value"),
-        F.max("field_value").alias("max_value"),
-    )
+    start = clock.period_start("point_time", period).alias("period_start")
+    return summarise(values, [start], mean_value=F.avg, min_value=F.min, max_value=F.max)
 
 
-def coarser_rollup(rollup: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+def coarser_rollup(rollup: DataFrame, period: str) -> DataFrame:
     """Roll a finer rollup up to ``period``. Every original reading keeps the same weight."""
-    start = clock.midnight(clock.period_date("period_start", period)).alias("period_start")
-    total = F.sum(F.col("mean_value") * F.col("reading_count"))
-    return rollup.groupBy(*keys, start).agg(
+    start = clock.period_start("period_start", period).alias("period_start")
+    return rollup.groupBy(*series_identity(rollup), start).agg(
         F.sum("reading_count").alias("reading_count"),
-        (total / F.sum("reading_count")).alias("mean_value"),
+        F.expr("sum(mean_value * reading_count) / sum(reading_count) AS mean_value"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )
 
 
-def _block_of(step: Column, length: int) -> Column:
-    return F.floor(step / length)
-
+def blocked_steps(
+    records: DataFrame, keys: Sequence[str], every: timedelta, lookback: int
+) -> DataFrame:
+    """The ``count`` and ``total`` of each numbered ``step``, partitioned by series and ``block``.
 
-def _in_blocks(steps: DataFrame, length: int, lookback: int) -> DataFrame:
-    """Put each ``step`` in its ``block``, and in the next if that starts within ``lookback``."""
-    step = F.col("step")
-    blocks = F.sequence(_block_of(step, length), _block_of(step + lookback, length))
-    return steps.withColumn("block", F.explode(blocks))
+    A block runs from ``first_step`` to ``last_step``, and also gets the ``lookback`` steps before
+    it. One shuffle serves both the sums and the window functions that follow.
+    """
+    length = max(STEPS_PER_BLOCK, 4 * lookback)
+    blocks = f"sequence(floor(step / {length}), floor((step + {lookback}) / {length}))"
+    return (
+        records.withColumn("step", clock.window_number("point_time", every))
+        .withColumn("block", F.expr(f"explode({blocks})"))
+        .repartition(*keys, "block")
+        .groupBy(*keys, "block", "step")
+        .agg(F.count("*").alias("count"), F.sum("field_value").alias("total"))
+        .withColumn("first_step", F.expr(f"block * {length}"))
+        .withColumn("last_step", F.expr(f"first_step + {length - 1}"))
+    )
 
 
 def sliding_means(
@@ -82,37 +82,30 @@ def sliding_means(
 ) -> DataFrame:
     """Count and mean of the last ``length`` at each multiple of ``every``, up to ``stop``.
 
-    Records are first summed per step, so the shuffle carries a step once, not once for each
-    window that it falls in.
+    The shuffle carries a record once, not once for each window that it falls in.
     """
     width, remainder = divmod(length, every)
     if width < 1 or remainder:
         raise ValueError(f"The length {length} must be a multiple of the step {every}")
-    block_length = max(STEPS_PER_BLOCK, 4 * width)
-    step = F.col("step")
     in_order = Window.partitionBy(*keys, "block").orderBy("step")
-
-    sums = records.groupBy(*keys, clock.window_number("point_time", every).alias("step")).agg(
-        F.count("*").alias("count"), F.sum("field_value").alias("total")
-    )
+    frame = in_order.rangeBetween(1 - width, 0)
     # A step also stands in for the empty steps after it whose windows still reach it.
-    last_covered = F.least(F.lead("step").over(in_order), step + width) - 1
-    grid = (
-        _in_blocks(sums, block_length, width - 1)
-        .withColumns({"observed": step, "last_covered": last_covered})
-        .withColumn("step", F.explode(F.sequence("observed", "last_covered")))
-    )
-    frame, is_observed = in_order.rangeBetween(1 - width, 0), step == F.col("observed")
-    count = F.sum(F.when(is_observed, F.col("count"))).over(frame)
-    total = F.sum(F.when(is_observed, F.col("total"))).over(frame)
+    last_covered = F.least(F.lead("step").over(in_order), F.col("step") + width) - 1
+    sums = {
+        name: F.expr(f"sum(if(step = observed, {name}, NULL))").over(frame)
+        for name in ("count", "total")
+    }
     means = (
-        grid.withColumns({"count": count, "total": total})
-        .where(_block_of(step, block_length) == F.col("block"))
+        blocked_steps(records, keys, every, lookback=width - 1)
+        .withColumns({"observed": F.col("step"), "last_covered": last_covered})
+        .withColumn("step", F.explode(F.sequence("observed", "last_covered")))
+        .withColumns(sums)
+        .where("step BETWEEN first_step AND last_step")
         .select(
             *keys,
-            clock.numbered_window_start(step + 1, every).alias("window_end"),
-            F.col("count").alias("reading_count"),
-            (F.col("total") / F.col("count")).alias("mean_value"),
+            clock.numbered_window_start("step + 1", every).alias("window_end"),
+            F.expr("count AS reading_count"),
+            F.expr("total / count AS mean_value"),
         )
     )
     return means if stop is None else means.where(F.col("window_end") <= clock.instant(stop))
@@ -127,54 +120,57 @@ def fill_gaps(
     stay open, since a line across them would invent data.
     """
     reach = longest_gap + 1
-    block_length = max(STEPS_PER_BLOCK, 4 * reach)
-    step, distance, back = F.col("step"), F.col("distance"), F.col("back")
     in_order = Window.partitionBy(*keys, "block").orderBy("step")
-
-    means = records.groupBy(*keys, clock.window_number("point_time", every).alias("step")).agg(
-        F.avg("field_value").alias("mean")
-    )
     previous = {
-        "distance": step - F.lag("step").over(in_order),
+        "distance": F.col("step") - F.lag("step").over(in_order),
         "previous": F.lag("mean").over(in_order),
     }
-    missing = F.when(distance <= reach, distance - 1).otherwise(0)
-    on_line = F.col("mean") + (F.col("previous") - F.col("mean")) * back / distance
+    missing = f"if(distance <= {reach}, distance - 1, 0)"
     return (
-        _in_blocks(means, block_length, reach)
+        blocked_steps(records, keys, every, lookback=reach)
+        .withColumn("mean", F.expr("total / count"))
         .withColumns(previous)
-        .where(_block_of(step, block_length) == F.col("block"))
-        .withColumn("back", F.explode(F.sequence(F.lit(0), missing)))
+        .where("step >= first_step")
+        .withColumn("back", F.expr(f"explode(sequence(0, {missing}))"))
         .select(
             *keys,
-            clock.numbered_window_start(step - back, every).alias("window_start"),
-            F.when(back > 0, on_line).otherwise(F.col("mean")).alias("mean_value"),
-            (back > 0).alias("is_filled"),
+            clock.numbered_window_start("step - back", every).alias("window_start"),
+            F.expr("if(back > 0, mean + (previous - mean) * back / distance, mean) AS mean_value"),
+            F.expr("back > 0 AS is_filled"),
         )
     )
 
 
-def series_gaps(records: DataFrame, keys: Sequence[str], cadence: timedelta = HOUR) -> DataFrame:
-    """Every pair of consecutive record times that are more than ``cadence`` apart.
+def series_gaps(rows: DataFrame, cadence: timedelta = HOUR) -> DataFrame:
+    """Every pair of a series' consecutive times that are more than ``cadence`` apart.
 
-    No gap fits inside a window of one cadence, so only each window's first and last time are
-    shuffled. Gaps within a block are found there, and gaps between blocks from the blocks' ends.
+    Only times matter, so writes need no compaction first. A week's distinct times are gathered in
+    one row and searched there. Gaps between weeks are then found from the weeks' ends.
     """
-    spans = records.groupBy(*keys, clock.window_number("point_time", cadence).alias("step")).agg(
-        F.min("point_time").alias("first"), F.max("point_time").alias("last")
-    )
-    spans = spans.withColumn("block", _block_of(F.col("step"), STEPS_PER_BLOCK))
-    blocks = spans.groupBy(*keys, "block").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
 
-    def between(rows: DataFrame, *group: str) -> DataFrame:
-        before = F.lag("last").over(Window.partitionBy(*group).orderBy("first"))
-        return rows.select(*keys, before.alias("gap_start"), F.col("first").alias("gap_end"))
+    def seconds(field: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(is_set(field), F.unix_seconds("point_time"))))
 
+    keys, limit = series_identity(rows), cadence // SECOND
+    steps = "transform(seconds, (after, place) -> struct(get(seconds, place - 1) AS before, after))"
+    weeks = (
+        summarise(rows, [clock.window_number("point_time", WEEK).alias("week")], seconds=seconds)
+        .where("size(seconds) > 0")
+        .select(
+            *keys,
+            F.expr("seconds[0] AS after"),
+            F.expr("element_at(seconds, -1) AS last"),
+            F.expr(f"filter({steps}, step -> step.after - step.before > {limit}) AS inner_gaps"),
+        )
+    )
     return (
-        between(spans, *keys, "block")
-        .unionByName(between(blocks, *keys))
-        .where(F.col("gap_end") > clock.shifted("gap_start", cadence))
-        .withColumn("gap_seconds", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
+        weeks.withColumn("before", F.lag("last").over(Window.partitionBy(*keys).orderBy("last")))
+        .select(*keys, F.expr("inline(concat(inner_gaps, array(struct(before, after))))"))
+        .where(f"after - before > {limit}")
+        .select(
+            *keys,
+            F.expr("timestamp_seconds(before) AS gap_start"),
+            F.expr("timestamp_seconds(after) AS gap_end"),
+            F.expr("after - before AS gap_seconds"),
+        )
     )

@@ -14,7 +14,6 @@ from gaugeline.plans.standard import (
     STATION,
     STATION_FIELD,
     TEMPERATURE,
-    climate_records,
     temperatures,
     write_log,
 )
@@ -42,10 +41,9 @@ def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every break of more than an hour in a series. Only times matter, so nothing is compacted."""
-    writes = load_table(spark, data_dir, "climate_points")
-    written = series.select_records(series.written_records(writes), MEASUREMENT, None, SPAN_START, NOW)
-    return windows.series_gaps(written, STATION_FIELD, HOUR)
+    """Every break of more than an hour in a climate series."""
+    gaps = series_queries.find_gaps(spark, write_log(data_dir), MEASUREMENT, SPAN_START, NOW, HOUR)
+    return gaps.drop("measurement")
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +77,22 @@ def most_extreme_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_series_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's temperatures lie outside the first station's thresholds."""
     return anomalies.first_series_counts(temperatures(spark, data_dir), STATION).selectExpr(
-        "station", "baseline.station AS baseline_station", "reading_count", "below_count", "above_count"
+        "station",
+        "baseline.station AS baseline_station",
+        "reading_count",
+        "below_count",
+        "above_count",
     )
 
 
 def seasonal_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures that are unusual for their station in that calendar month."""
     return anomalies.seasonal_anomalies(temperatures(spark, data_dir), STATION).selectExpr(
-        "station", "point_time", "field_value AS temperature_c", "mean AS baseline_mean_c", "z_score"
+        "station",
+        "point_time",
+        "field_value AS temperature_c",
+        "mean AS baseline_mean_c",
+        "z_score",
     )
 
 
@@ -115,15 +121,16 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature and precipitation charts of every dashboard view."""
-    records = series.select_records(load_table(spark, data_dir, "climate_points"), MEASUREMENT)
+    writes = series.select_rows(load_table(spark, data_dir, "climate_points"), MEASUREMENT)
     views = load_table(spark, data_dir, "dashboard_views")
-    return dashboard.view_window_means(records, STATION_FIELD, views)
+    means = dashboard.view_window_means(series.current_points(writes), views)
+    return means.select("view_id", *STATION_FIELD, "window_time", "mean_value")
 
 
 def dashboard_anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly counter of every dashboard view, judged within the view's own range."""
-    writes = load_table(spark, data_dir, "climate_points")
-    records = series.select_records(writes, MEASUREMENT, TEMPERATURE)
+    writes = series.select_rows(load_table(spark, data_dir, "climate_points"), MEASUREMENT)
+    records = series.current_records(writes, TEMPERATURE)
     views = load_table(spark, data_dir, "dashboard_views")
     return dashboard.view_anomaly_counts(records, STATION, views)
 

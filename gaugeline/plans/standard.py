@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.climate_csv import MEASUREMENT
-from gaugeline.operators.series import select_records
+from gaugeline.operators.series import current_records, select_rows
 from gaugeline.sources.catalog import load_table, table_path
 from gaugeline.sources.files import Folder
 from gaugeline.sources.stored_table import period_for
@@ -27,16 +27,12 @@ def write_log(data_dir: str) -> str:
     return table_path(data_dir, "climate_points")
 
 
-def climate_records(spark: SparkSession, data_dir: str, field: str | None = None) -> DataFrame:
-    """The current climate records of the whole observation span."""
-    writes = load_table(spark, data_dir, "climate_points")
-    return select_records(writes, MEASUREMENT, field, SPAN_START, NOW)
-
-
 def temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return climate_records(spark, data_dir, TEMPERATURE)
+    """The current temperature records of the whole observation span."""
+    writes = load_table(spark, data_dir, "climate_points")
+    return current_records(select_rows(writes, MEASUREMENT, SPAN_START, NOW), TEMPERATURE)
 
 
-def store_period(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The partition period for a stored table that is filled from an input table."""
-    return period_for(Folder(spark, table_path(data_dir, table)).size())
+def store_period(spark: SparkSession, source: str) -> str:
+    """The partition period for a stored table that is filled from the files at ``source``."""
+    return period_for(Folder(spark, source).size())

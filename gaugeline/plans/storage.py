@@ -15,7 +15,7 @@ from gaugeline.plans.standard import (
     store_period,
     write_log,
 )
-from gaugeline.sources.catalog import load_table
+from gaugeline.sources.catalog import load_table, table_path
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.workspace import scratch_folder
 
@@ -26,28 +26,30 @@ def climate_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of all sound climate files, read back from the table that they were loaded into."""
-    store = scratch_folder(spark, "points")
-    period = store_period(spark, data_dir, "climate_lines")
-    climate_ingest.load_climate_lines(load_table(spark, data_dir, "climate_lines"), store, period=period)
+    """The points of all sound climate files, read back from the table they were loaded into."""
+    lines, store = load_table(spark, data_dir, "climate_lines"), scratch_folder(spark, "points")
+    period = store_period(spark, table_path(data_dir, "climate_lines"))
+    climate_ingest.load_climate_lines(lines, store, period=period)
     return StoredTable(spark, store).read()
 
 
+def _stored_points(spark: SparkSession, data_dir: str) -> str:
+    source, store = write_log(data_dir), scratch_folder(spark, "points")
+    point_store.store_points(spark, source, store, store_period(spark, source))
+    return store
+
+
 def climate_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after fresh downloads are merged into it, with what happened to each point."""
-    store = scratch_folder(spark, "points")
-    period = store_period(spark, data_dir, "climate_points")
-    point_store.store_points(spark, write_log(data_dir), store, period, load_name="history")
-    lines = load_table(spark, data_dir, "climate_lines")
-    climate_ingest.load_climate_lines(lines, store, load_name="refresh")
-    return point_store.load_outcomes(spark, store, "refresh")
+    lines, store = load_table(spark, data_dir, "climate_lines"), _stored_points(spark, data_dir)
+    climate_ingest.load_climate_lines(lines, store, load_id=1)
+    return point_store.load_outcomes(spark, store, load_id=1)
 
 
 def climate_series_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write log compacted to one stored record per series and time."""
-    store = scratch_folder(spark, "records")
-    period = store_period(spark, data_dir, "climate_points")
-    point_store.store_records(spark, write_log(data_dir), store, period)
+    source, store = write_log(data_dir), scratch_folder(spark, "records")
+    point_store.store_records(spark, source, store, store_period(spark, source))
     return series_queries.read_records(spark, store).select(
         "measurement", *STATION_FIELD, "point_time", "field_value", "write_count"
     )
@@ -61,10 +63,7 @@ def line_protocol_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points of each station stay and go when a 30-day retention is enforced."""
-    store = scratch_folder(spark, "points")
-    period = store_period(spark, data_dir, "climate_points")
-    point_store.store_points(spark, write_log(data_dir), store, period)
-    return point_store.enforce_retention(spark, store, NOW)
+    return point_store.enforce_retention(spark, _stored_points(spark, data_dir), NOW)
 
 
 def _stored_means(spark: SparkSession, table: str) -> DataFrame:
@@ -106,8 +105,9 @@ def downsample_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored day, month and year rollups of every climate series."""
-    tiers = scratch_folder(spark, "tiers")
-    downsample.build_rollup_tiers(spark, write_log(data_dir), tiers, SPAN_START, NOW)
-    return downsample.read_rollup_tiers(spark, tiers).select(
-        *STATION_FIELD, "tier", "period_start", "reading_count", "mean_value", "min_value", "max_value"
-    )
+    source, tiers = write_log(data_dir), scratch_folder(spark, "tiers")
+    period = store_period(spark, source)
+    downsample.build_rollup_tiers(spark, source, tiers, SPAN_START, NOW, period=period)
+    figures = ["reading_count", "mean_value", "min_value", "max_value"]
+    rollups = downsample.read_rollup_tiers(spark, tiers)
+    return rollups.select(*STATION_FIELD, "tier", "period_start", *figures)

@@ -1,93 +1,98 @@
-"""The streaming jobs, each run on its whole archived table in the order of arrival."""
+"""The streaming jobs, each reading its whole table as a stream from a new checkpoint."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.functions import clock
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, STATION_FIELD, store_period, write_log
-from gaugeline.sources.catalog import load_table
+from gaugeline.sources.catalog import table_path
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.streaming import climate, traffic, web
-from gaugeline.streaming.replay import replay
 from gaugeline.workspace import scratch_folder
 
-_ARRIVAL_ORDER = {"climate_points": "write_id", "traffic_messages": "msg_id", "web_link_lines": "file_id"}
+Job = Callable[..., None]
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable, **options) -> str:
-    return replay(load_table(spark, data_dir, table), _ARRIVAL_ORDER[table], job, **options)
+def _topic(data_dir: str) -> str:
+    return table_path(data_dir, "traffic_messages")
 
 
-def _partitioned_result(spark: SparkSession, data_dir: str, table: str, job: Callable) -> DataFrame:
-    target = _replayed(spark, data_dir, table, job, period=store_period(spark, data_dir, table))
-    return StoredTable(spark, target).read()
+def _run(spark: SparkSession, job: Job, source: str, **options: Any) -> str:
+    """Let ``job`` work off all of ``source``, and return the path of its target."""
+    home = scratch_folder(spark, "stream")
+    job(spark, source, f"{home}/target", f"{home}/checkpoint", **options)
+    return f"{home}/target"
+
+
+def _stored_result(spark: SparkSession, job: Job, source: str, **options: Any) -> DataFrame:
+    return StoredTable(spark, _run(spark, job, source, **options)).read()
+
+
+def _partitioned_result(spark: SparkSession, job: Job, source: str) -> DataFrame:
+    return _stored_result(spark, job, source, period=store_period(spark, source))
 
 
 def traffic_stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per sensor in closed 15-minute windows, with 10 seconds of disorder allowed."""
-    sink = _replayed(spark, data_dir, "traffic_messages", traffic.stream_window_totals)
+    sink = _run(spark, traffic.stream_window_totals, _topic(data_dir))
     return traffic.read_window_totals(spark, sink)
 
 
 def traffic_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log, from the typed table if it is good, else from the quarantine."""
-    period = store_period(spark, data_dir, "traffic_messages")
-    target = _replayed(spark, data_dir, "traffic_messages", traffic.stream_decode, period=period)
+    period = store_period(spark, _topic(data_dir))
+    target = _run(spark, traffic.stream_decode, _topic(data_dir), period=period)
     return traffic.read_decoded(spark, target)
 
 
 def traffic_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each window keeps and loses when lateness is judged message by message."""
-    return _partitioned_result(spark, data_dir, "traffic_messages", traffic.stream_lateness)
+    return _partitioned_result(spark, traffic.stream_lateness, _topic(data_dir))
 
 
 def traffic_stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected 15-minute totals, without redeliveries and with late messages."""
-    job = traffic.stream_deduplicated_totals
-    return _partitioned_result(spark, data_dir, "traffic_messages", job).select(
-        "window_start", "atd_device_id", "record_count", "window_total_volume"
-    )
+    totals = _partitioned_result(spark, traffic.stream_deduplicated_totals, _topic(data_dir))
+    return totals.select("window_start", "atd_device_id", "record_count", "window_total_volume")
 
 
 def traffic_stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly flow, sliding every 15 minutes."""
-    return _partitioned_result(spark, data_dir, "traffic_messages", traffic.stream_sliding_totals)
+    return _partitioned_result(spark, traffic.stream_sliding_totals, _topic(data_dir))
 
 
 def traffic_stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's reporting spells; the breaks between them are its outages."""
-    target = _replayed(spark, data_dir, "traffic_messages", traffic.stream_sensor_spells)
-    return StoredTable(spark, target).read()
+    return _stored_result(spark, traffic.stream_sensor_spells, _topic(data_dir))
 
 
 def climate_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that the stream of writes leaves in the store."""
-    return _partitioned_result(spark, data_dir, "climate_points", climate.stream_upsert).select(
+    return _partitioned_result(spark, climate.stream_upsert, write_log(data_dir)).select(
         "measurement", "station", "point_time", "temperature_c", "precipitation_mm", "last_write_id"
     )
 
 
 def climate_stream_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means kept current from the stream of writes, late points and corrections included."""
-    return _partitioned_result(spark, data_dir, "climate_points", climate.stream_downsample).select(
-        *STATION_FIELD, "window_time", "reading_count", "mean_value"
-    )
+    means = _partitioned_result(spark, climate.stream_downsample, write_log(data_dir))
+    return means.select(*STATION_FIELD, "window_time", "reading_count", "mean_value")
 
 
 def climate_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of every series, as live dashboard tiles show it."""
-    target = _replayed(spark, data_dir, "climate_points", climate.stream_latest, now=NOW)
-    return StoredTable(spark, target).read().drop("write_id")
+    latest = _stored_result(spark, climate.stream_latest, write_log(data_dir), now=NOW)
+    return latest.drop("write_id")
 
 
 def climate_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature alerts on the last week's writes, against baselines from all earlier ones."""
-    baselines = scratch_folder(spark, "baselines")
-    climate.store_alert_baselines(spark, write_log(data_dir), baselines, LAST_WEEK_START)
-    writes = load_table(spark, data_dir, "climate_points")
-    live = writes.where(clock.in_range("written_at", LAST_WEEK_START, None))
-    sink = replay(live, "write_id", climate.stream_alerts, baselines=baselines)
+    source, baselines = write_log(data_dir), scratch_folder(spark, "baselines")
+    climate.store_alert_baselines(spark, source, baselines, written_before=LAST_WEEK_START)
+    sink = _run(
+        spark, climate.stream_alerts, source, baselines=baselines, written_from=LAST_WEEK_START
+    )
     return climate.read_alerts(spark, sink).selectExpr(
         "write_id", "station", "point_time", "field_value AS temperature_c", "z_score"
     )
@@ -95,5 +100,5 @@ def climate_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_stream_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degrees kept current as the crawl's edge-list files arrive."""
-    target = _replayed(spark, data_dir, "web_link_lines", web.stream_in_degrees, source_format="parquet")
-    return StoredTable(spark, target).read()
+    source = table_path(data_dir, "web_link_lines")
+    return _stored_result(spark, web.stream_in_degrees, source, source_format="parquet")

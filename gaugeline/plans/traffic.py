@@ -8,9 +8,8 @@ from gaugeline.models.forecasts import backtest_volume_forecast
 from gaugeline.models.sensor_clusters import cluster_sensors
 from gaugeline.operators import feed_health, traffic
 from gaugeline.plans.standard import LAST_EXPORT_DAY, store_period
-from gaugeline.sources.catalog import load_table
+from gaugeline.sources.catalog import load_table, table_path
 from gaugeline.sources.message_log import PARTITIONS
-from gaugeline.streaming.replay import split_in_order
 from gaugeline.workspace import scratch_folder
 
 
@@ -38,10 +37,10 @@ def traffic_csv_to_window_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def traffic_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every record, after the export's pages are merged in order."""
-    store, period = scratch_folder(spark, "records"), store_period(spark, data_dir, "traffic_counts")
-    for number, pages in enumerate(split_in_order(_rows(spark, data_dir), "row_id")):
-        traffic_export.merge_records(pages, store, f"pages-{number}", period=period)
+    """The latest version of every record, after the export's pages are merged into a table."""
+    store = scratch_folder(spark, "records")
+    period = store_period(spark, table_path(data_dir, "traffic_counts"))
+    traffic_export.merge_records(_rows(spark, data_dir), store, delivery="export", period=period)
     return traffic_export.read_records(spark, store)
 
 
@@ -102,9 +101,9 @@ def traffic_earliest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_most_recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 newest rows of the export."""
-    return feed_health.most_recent_rows(_rows(spark, data_dir), limit=5000).selectExpr(
-        "int(recency_no) AS recency_no", "row_id", "record_id", "atd_device_id", "read_time", "volume"
-    )
+    newest = feed_health.most_recent_rows(_rows(spark, data_dir), limit=5000)
+    copied = ["row_id", "record_id", "atd_device_id", "read_time", "volume"]
+    return newest.selectExpr("int(recency_no) AS recency_no", *copied)
 
 
 def traffic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:

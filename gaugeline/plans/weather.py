@@ -6,12 +6,12 @@ from gaugeline.jobs import series_queries, weather_ingest
 from gaugeline.jobs.point_store import RETENTION
 from gaugeline.models.precip_type import classify_precipitation
 from gaugeline.operators import weather
-from gaugeline.operators.series import select_records
+from gaugeline.operators.series import current_records
 from gaugeline.operators.weather import LOCAL_LAYOUT, OFFSET_LAYOUT
 from gaugeline.plans.standard import NOW, store_period
-from gaugeline.sources.catalog import load_table
+from gaugeline.sources.catalog import load_table, table_path
 from gaugeline.sources.stored_table import StoredTable
-from gaugeline.workspace import scratch_folder
+from gaugeline.workspace import scratch_folder, stage
 
 _LAYOUTS = {"weather_offset_rows": OFFSET_LAYOUT, "weather_local_rows": LOCAL_LAYOUT}
 
@@ -19,7 +19,8 @@ _LAYOUTS = {"weather_offset_rows": OFFSET_LAYOUT, "weather_local_rows": LOCAL_LA
 def _load(spark: SparkSession, data_dir: str, *tables: str) -> str:
     store = scratch_folder(spark, "weather")
     datasets = [(load_table(spark, data_dir, table), _LAYOUTS[table]) for table in tables]
-    weather_ingest.load_weather_rows(datasets, store, period=store_period(spark, data_dir, tables[0]))
+    period = store_period(spark, table_path(data_dir, tables[0]))
+    weather_ingest.load_weather_rows(datasets, store, period=period)
     return store
 
 
@@ -61,8 +62,9 @@ def weather_retention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_suitability_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean temperature and anomalies of each tagged series in a candidate dataset."""
     writes = weather.good_writes(load_table(spark, data_dir, "weather_local_rows"), LOCAL_LAYOUT)
-    hours = weather.suitability(select_records(writes, field="temp_c"), ["site", "weather"])
-    return hours.withColumnRenamed("mean_value", "mean_temp_c")
+    return weather.suitability(stage(current_records(writes, "temp_c"))).selectExpr(
+        "site", "weather", "window_time", "mean_value AS mean_temp_c", "anomaly_count"
+    )
 
 
 def precip_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import graph_load
+from gaugeline.jobs import graph_load, graph_reports
 from gaugeline.operators.graph import components, degrees, paths
 from gaugeline.operators.graph.communities import communities
 from gaugeline.operators.graph.edge_list import line_edges
@@ -32,14 +32,14 @@ def web_edge_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages have each number of incoming links."""
     output = scratch_folder(spark, "distribution")
-    graph_load.write_in_degree_distribution(_lines(spark, data_dir), output)
+    graph_reports.write_in_degree_distribution(_lines(spark, data_dir), output)
     return StoredTable(spark, output).read()
 
 
 def web_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most linked pages."""
     output = scratch_folder(spark, "top")
-    graph_load.write_top_destinations(_lines(spark, data_dir), output, limit=50)
+    graph_reports.write_top_destinations(_lines(spark, data_dir), output, limit=50)
     return StoredTable(spark, output).read()
 
 
@@ -69,7 +69,7 @@ def web_hops_from_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_hop_plot_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many ordered pairs of pages lie within 1 to 10 clicks."""
-    return paths.hop_plot(Graph.of(_links(spark, data_dir)), max_hops=10)
+    return paths.hop_plot(_links(spark, data_dir), max_hops=10)
 
 
 def web_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,44 @@
 """Partitioned logs of keyed messages: a folder, or a Kafka topic.
 
 Both are read as ``msg_id``, ``partition_no``, ``msg_key``, ``msg_value`` and ``arrived_at``.
+``arrival`` is a SQL expression that puts all messages of a log in order.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.sources.catalog import SCHEMAS
+from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.files import Folder
 
 PARTITIONS = 3
 KAFKA_SCHEME = "kafka://"
 
+_SCHEMA = SCHEMAS["traffic_messages"]
 _SETTINGS = "_log.json"
 _KAFKA_PARTITION_BITS = 16
 
 
-def _partition_of_key(partitions: int) -> Column:
-    return F.pmod(F.hash("msg_key"), F.lit(partitions))
+@dataclass(frozen=True)
+class Delivery:
+    """Rows to be sent under one name, in a total ``order``.
+
+    ``key`` and ``value`` are evaluated after the sort, so the bulky text is never shuffled.
+    """
+
+    name: str
+    rows: DataFrame
+    order: Sequence[str]
+    key: Column
+    value: Column
+
+    def partition(self, partitions: int) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(partitions))
 
 
 class FolderLog:
@@ -30,31 +48,27 @@ class FolderLog:
     files, so any number of tasks can write to it at once.
     """
 
-    arrival_order = ("msg_id",)
+    arrival = "msg_id"
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
         self.spark = spark
         self._root = Folder(spark, path)
         self._partitions = partitions
 
-    def _open(self, reader):
-        reader = reader.schema(SCHEMAS["traffic_messages"]).option("recursiveFileLookup", "true")
-        return reader.parquet(self._root.path)
-
     def read(self) -> DataFrame:
-        return self._open(self.spark.read)
+        return self.spark.read.schema(_SCHEMA).parquet(self._root.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """The log from its start. A micro-batch takes whole deliveries, so none is reordered."""
-        return self._open(self.spark.readStream)
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The log from its start. With ``in_order``, a micro-batch takes whole deliveries."""
+        return read_file_stream(self.spark, self._root.path, _SCHEMA, in_order=in_order)
 
-    def publish(self, messages: DataFrame, order: Sequence[str], delivery: str) -> int:
-        """Append ``msg_key`` and ``msg_value`` in the given total order; return the number sent.
+    def publish(self, delivery: Delivery) -> int:
+        """Append a delivery and return the number of messages sent.
 
         The log is created if it is absent. A delivery appears whole or not at all, and one whose
         name is already in the log is not sent again.
         """
-        name, present = f"delivery-{delivery}", self._root.names()
+        name, present = f"delivery-{delivery.name}", self._root.names()
         if name in present:
             return 0
         if _SETTINGS in present:
@@ -65,18 +79,20 @@ class FolderLog:
             last_id = 0
         sent, draft = Observation(), self._root.new_name("_draft")
         (
-            messages.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+            delivery.rows.repartitionByRange(*delivery.order)
+            .sortWithinPartitions(*delivery.order)
+            .withColumn("msg_id", F.monotonically_increasing_id() + (last_id + 1))
+            .withColumn("partition", delivery.partition(self._partitions))
+            .observe(sent, F.count("*").alias("messages"))
+            .sortWithinPartitions("partition", "msg_id")
             .select(
-                (F.monotonically_increasing_id() + last_id + 1).alias("msg_id"),
-                _partition_of_key(self._partitions).alias("partition_no"),
-                "msg_key",
-                "msg_value",
+                "msg_id",
+                F.col("partition").alias("partition_no"),
+                delivery.key.alias("msg_key"),
+                delivery.value.alias("msg_value"),
                 F.current_timestamp().alias("arrived_at"),
+                "partition",
             )
-            .withColumn("partition", F.col("partition_no"))
-            .observe(sent, F.count("*").alias("messages"))
-            .sortWithinPartitions("partition", "msg_id")
             .write.partitionBy("partition")
             .parquet(f"{self._root.path}/{draft}")
         )
@@ -89,7 +105,7 @@ class FolderLog:
 class KafkaLog:
     """An existing Kafka topic. It needs Spark's Kafka connector on the class path."""
 
-    arrival_order = ("arrived_at", "msg_id")
+    arrival = "struct(arrived_at, msg_id)"
 
     def __init__(self, spark: SparkSession, address: str, partitions: int = PARTITIONS):
         self.spark = spark
@@ -99,45 +115,48 @@ class KafkaLog:
         self.options = {"kafka.bootstrap.servers": servers}
         self._partitions = partitions
 
-    def _open(self, reader):
+    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {**self.options, "subscribe": self.topic, "startingOffsets": "earliest"}
         return self.from_records(reader.format("kafka").options(**options).load())
 
     def read(self) -> DataFrame:
         return self._open(self.spark.read)
 
-    def stream(self) -> DataFrame:
-        return self._open(self.spark.readStream)
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The topic from its start. With ``in_order``, no partition is read ahead of another."""
+        limit = {} if in_order else {"maxOffsetsPerTrigger": str(10**9)}
+        return self._open(self.spark.readStream.options(**limit))
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        return records.select(
-            (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_id"),
-            F.col("partition").alias("partition_no"),
-            F.col("key").cast("string").alias("msg_key"),
-            F.col("value").cast("string").alias("msg_value"),
-            F.col("timestamp").alias("arrived_at"),
+        return records.selectExpr(
+            f"shiftleft(offset, {_KAFKA_PARTITION_BITS}) + partition AS msg_id",
+            "partition AS partition_no",
+            "string(key) AS msg_key",
+            "string(value) AS msg_value",
+            "timestamp AS arrived_at",
         )
 
-    def to_records(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    def to_records(self, delivery: Delivery) -> DataFrame:
         """Kafka keeps order only per producer, so one task writes each partition of the topic."""
         return (
-            messages.withColumn("partition", _partition_of_key(self._partitions))
+            delivery.rows.withColumn("partition", delivery.partition(self._partitions))
             .repartitionById(self._partitions, "partition")
-            .sortWithinPartitions(*order)
-            .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "partition")
+            .sortWithinPartitions(*delivery.order)
+            .select(delivery.key.alias("key"), delivery.value.alias("value"), "partition")
         )
 
-    def publish(self, messages: DataFrame, order: Sequence[str], delivery: str) -> int:
+    def publish(self, delivery: Delivery) -> int:
         """Send the messages at least once: a topic cannot recognise a repeated delivery."""
         sent = Observation()
-        records = self.to_records(messages, order).observe(sent, F.count("*").alias("messages"))
-        options = {**self.options, "topic": self.topic, "kafka.client.id": f"delivery-{delivery}"}
-        records.write.format("kafka").options(**options).save()
+        records = self.to_records(delivery).observe(sent, F.count("*").alias("messages"))
+        records.write.format("kafka").options(**self.options, topic=self.topic).save()
         return sent.get["messages"]
 
 
-def open_log(spark: SparkSession, address: str, partitions: int = PARTITIONS) -> FolderLog | KafkaLog:
+def open_log(
+    spark: SparkSession, address: str, partitions: int = PARTITIONS
+) -> FolderLog | KafkaLog:
     """The log at a folder path or at ``kafka://<servers>/<topic>``."""
     kind = KafkaLog if str(address).startswith(KAFKA_SCHEME) else FolderLog
     return kind(spark, str(address), partitions)

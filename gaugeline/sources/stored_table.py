@@ -1,8 +1,8 @@
 """Parquet tables that jobs can upsert into and stop writing to at any moment.
 
 Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job dies
-halfway. So a change writes the periods it touches to a new folder, and then publishes a small
-JSON file that names the current folder of every period::
+halfway. So Spark writes the periods that a change touches to a new folder, and a small JSON file
+then names the current folders of every period::
 
     <table>/_versions/000000000007.json
     <table>/write-<id>/period=20260801/*.parquet
@@ -20,17 +20,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.clock import as_utc, in_range, period_date
+from gaugeline.functions.clock import as_utc, in_range, utc_date
 from gaugeline.operators.joins import BROADCAST_ROWS, join_on
 from gaugeline.sources.files import Folder, require_input
+from gaugeline.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-Progress = Mapping[str, int | str]
+Progress = Mapping[str, int | str | None]
+
+# The period of a table that is not partitioned.
+ALL_TIME = "all"
 
 _VERSIONS = "_versions"
-_WHOLE_TABLE = 0
+_NO_DATE = 0
 # Appending to a period that has this many folders rewrites it as one.
 _MAX_FOLDERS_PER_PERIOD = 64
+# The largest table, in bytes, that each period suits. Anything larger is partitioned by day.
+_PERIOD_LIMITS = {ALL_TIME: 2**28, "year": 2**32, "month": 2**37}
 
 
 class StoredTable:
@@ -40,7 +46,7 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, time_column: str | None = None, period: str = "day"
+        self, spark: SparkSession, path: str, time_column: str | None = None, period: str = ALL_TIME
     ):
         self.spark = spark
         self._root = Folder(spark, path)
@@ -49,8 +55,8 @@ class StoredTable:
         self.version: int = saved.get("version", 0)
         self.time_column: str | None = saved.get("time_column", time_column)
         self.period: str = saved.get("period", period)
-        self.progress: dict[str, int | str] = saved.get("progress", {})
-        self._schema = StructType.fromJson(saved["schema"]) if saved else None
+        self.progress: Progress = saved.get("progress", {})
+        self._schema = StructType.fromJson(saved["schema"]) if saved else StructType()
         self._folders = {int(label): names for label, names in saved.get("folders", {}).items()}
         self._just_replaced: list[str] = saved.get("just_replaced", [])
 
@@ -60,8 +66,6 @@ class StoredTable:
 
     def read(self, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
         """The current rows. With a half-open time range, only its periods are opened."""
-        if not self.exists:
-            raise FileNotFoundError(f"No stored table at {self._root.path}")
         if start is None and stop is None:
             return self._read(self._folders)
         labels = [
@@ -70,21 +74,21 @@ class StoredTable:
             if (start is None or label >= self._label_at(start))
             and (stop is None or label <= self._label_at(stop - timedelta.resolution))
         ]
-        return self._read(labels).where(in_range(self.time_column, start, stop))
+        return self._read(labels).where(self._in_range(start, stop))
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods in which ``rows`` have times."""
         return self._read(self._labels_of(rows))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-        """The ``rows`` whose key is not stored yet.
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose key is not stored yet. They are read repeatedly, so cache them.
 
         If they are few, their keys' hashes filter the scan, and the table is never shuffled.
         """
         if not self.exists:
             return rows
         stored = self.read_periods_of(rows)
-        if row_count <= BROADCAST_ROWS:
+        if rows.count() <= BROADCAST_ROWS:
             hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
             stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
         return join_on(rows, stored.select(*keys), keys, "left_anti")
@@ -96,6 +100,14 @@ class StoredTable:
         if crowded:
             self._commit(self._read(crowded), crowded)
 
+    def add_missing(self, rows: DataFrame) -> None:
+        """Add those of the distinct ``rows`` that are not stored yet."""
+        if not self.exists:
+            self.append(rows)
+            return
+        with cached(rows):
+            self.append(self.unseen(rows, rows.columns))
+
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of the table. They may derive from its current rows."""
         self._commit(rows, list(self._folders), progress)
@@ -113,31 +125,30 @@ class StoredTable:
         period, name its key in ``moving_keys``; the periods holding those keys then take part too.
         """
         if not self.exists:
-            self._commit(rows, [], progress)
-        elif self.time_column is None:
-            self._commit(combine(self.read(), rows), [_WHOLE_TABLE], progress)
+            self.replace(rows, progress)
+        elif self.period == ALL_TIME:
+            self.replace(combine(self.read(), rows), progress)
         else:
-            rows = rows.persist()
-            try:
+            with cached(rows):
                 times = rows.select(self.time_column)
                 if moving_keys:
                     homes = join_on(self.read(), rows, moving_keys, "left_semi")
                     times = times.union(homes.select(self.time_column))
                 touched = self._labels_of(times)
                 self._commit(combine(self._read(touched), rows), touched, progress)
-            finally:
-                rows.unpersist()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
+    ) -> None:
         """Store ``rows``, one per key, in place of the stored rows with the same key."""
         self.merge(rows, lambda stored, new: overlay(stored, new, keys), progress)
 
     def expire(self, cutoff: datetime) -> None:
         """Drop the rows before ``cutoff``. Only the period holding the cutoff is rewritten."""
         edge = self._label_at(cutoff)
-        survivors = self._read([edge]).where(in_range(self.time_column, cutoff, None))
+        survivors = self._read([edge]).where(self._in_range(cutoff, None))
         self._commit(survivors, [label for label in self._folders if label <= edge])
-        self._discard(self._just_replaced)
+        self._discard_replaced()
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need and that are still on storage."""
@@ -151,45 +162,50 @@ class StoredTable:
                 unused.append(write)
         return [f"{self._root.path}/{name}" for name in unused]
 
+    def _in_range(self, start: datetime | None, stop: datetime | None) -> Column:
+        if self.time_column is None:
+            raise ValueError(f"The table at {self._root.path} has no time column")
+        return in_range(self.time_column, start, stop)
+
     def _label(self) -> Column:
-        first_day = period_date(self.time_column, self.period)
-        return F.year(first_day).cast("long") * 10000 + F.month(first_day) * 100 + F.day(first_day)
+        day = utc_date(self.time_column, self.period)
+        digits = F.year(day).cast("long") * 10000 + F.month(day) * 100 + F.day(day)
+        return F.coalesce(digits, F.lit(_NO_DATE))
 
     def _label_at(self, moment: datetime) -> int:
-        if self.time_column is None:
-            raise ValueError(f"The table at {self._root.path} is not partitioned by time")
+        if self.period == ALL_TIME:
+            return _NO_DATE
         moment = as_utc(moment)
         month = 1 if self.period == "year" else moment.month
         return moment.year * 10000 + month * 100 + (moment.day if self.period == "day" else 1)
 
     def _labels_of(self, rows: DataFrame) -> list[int]:
         """The periods of ``rows``; the calendar bounds their number."""
-        if self.time_column is None:
-            return [_WHOLE_TABLE]
+        if self.period == ALL_TIME:
+            return [_NO_DATE]
         return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
     def _read(self, labels: Iterable[int]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No stored table at {self._root.path}")
         names = [name for label in labels for name in self._folders.get(label, [])]
-        if not names:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(0).select(*nulls).limit(0)
         paths = [f"{self._root.path}/{name}" for name in names]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _written(self, write: str) -> dict[int, str]:
-        if self.time_column is None:
-            return {_WHOLE_TABLE: write}
+        if self.period == ALL_TIME:
+            return {_NO_DATE: write}
         periods = [name for name in self._root.names(write) if name.startswith("period=")]
         return {int(name.removeprefix("period=")): f"{write}/{name}" for name in periods}
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
         write = self._root.new_name("write")
         writer = rows.write
-        if self.time_column is not None:
+        if self.period != ALL_TIME:
             # Rebalancing gives few files per period, yet spreads a large period over many tasks.
             by_period = rows.withColumn("period", self._label()).hint("rebalance", "period")
-            writer = by_period.sortWithinPartitions("period", self.time_column).write
-            writer = writer.partitionBy("period")
+            in_order = by_period.sortWithinPartitions("period", self.time_column)
+            writer = in_order.write.partitionBy("period")
         writer.parquet(f"{self._root.path}/{write}")
         return self._written(write)
 
@@ -200,8 +216,8 @@ class StoredTable:
         just_replaced = [name for label in replaced for name in folders.pop(label, [])]
         for label, name in self._write(rows).items():
             folders.setdefault(label, []).append(name)
-        known = self._schema or StructType()
-        schema = StructType([*known, *(f for f in rows.schema if f.name not in known.names)])
+        added = [field for field in rows.schema if field.name not in self._schema.names]
+        schema = StructType([*self._schema, *added])
         saved = {
             "version": self.version + 1,
             "time_column": self.time_column,
@@ -214,12 +230,12 @@ class StoredTable:
         self._root.create(_VERSIONS)
         self._root.publish_text(f"{_VERSIONS}/{saved['version']:012d}.json", json.dumps(saved))
         # Folders outlive their replacement by one version, for readers that are still running.
-        self._discard(self._just_replaced)
+        self._discard_replaced()
         self.version, self.progress = saved["version"], saved["progress"]
         self._schema, self._folders, self._just_replaced = schema, folders, just_replaced
 
-    def _discard(self, names: Iterable[str]) -> None:
-        for name in names:
+    def _discard_replaced(self) -> None:
+        for name in self._just_replaced:
             self._root.discard(name)
 
 
@@ -233,7 +249,7 @@ def read_rows(
 ) -> DataFrame:
     """Read a stored table or plain Parquet files.
 
-    The range only spares a partitioned table from opening other periods. Callers still filter.
+    The range applies only to a stored table with a time column.
     """
     table = StoredTable(spark, require_input(spark, path))
     if not table.exists:
@@ -241,6 +257,11 @@ def read_rows(
     return table.read(start, stop) if table.time_column else table.read()
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """List the replaced or expired folders of a stored table, which its owner may delete."""
+    return StoredTable(spark, require_input(spark, path)).unused_folders()
+
+
 def period_for(size_bytes: int) -> str:
     """A partition period for a table of this size: short enough to rewrite, yet no tiny files."""
-    return "year" if size_bytes < 2**30 else "month" if size_bytes < 2**36 else "day"
+    return next((period for period, limit in _PERIOD_LIMITS.items() if size_bytes < limit), "day")

@@ -125,7 +125,7 @@ def read_citation_files(
     )
     rows = _numbered(raw, F.col("citing_text"), F.col("cited_text"))
     return rows.drop("file_id", "line_no").withColumns(
-        {f"{end}_id": cells.integer(F.col(f"{end}_text"), "long") for end in ("citing", "cited")}
+        {f"{end}_id": cells.integer(f"{end}_text", "bigint") for end in ("citing", "cited")}
     )
 
 

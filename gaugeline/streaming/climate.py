@@ -11,10 +11,9 @@ from gaugeline.operators import anomalies, downsampling, series
 from gaugeline.operators.climate_csv import MEASUREMENT
 from gaugeline.operators.joins import join_on, lookup_join
 from gaugeline.sources.catalog import SCHEMAS
-from gaugeline.sources.files import require_input
+from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.stored_table import Progress, StoredTable, read_rows
 from gaugeline.streaming.runner import each_batch_once, holds, run
-from gaugeline.workspace import checkpoint as keep
 
 ALERTS_SCHEMA = """
     write_id bigint, measurement string, station string, point_time timestamp, field_name string,
@@ -22,7 +21,7 @@ ALERTS_SCHEMA = """
 
 
 def _write_stream(spark: SparkSession, source: str) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS["climate_points"]).parquet(require_input(spark, source))
+    return read_file_stream(spark, source, SCHEMAS["climate_points"])
 
 
 def _newest_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def stream_upsert(
     period: str = "day",
     interval: timedelta | None = None,
 ) -> None:
-    """Apply arriving writes to a table of points. Per field, the greatest ``write_id`` wins.
+    """Apply arriving writes to a table of points. Per field, the last write wins.
 
     Points remember which write set each field, so the order of delivery does not matter.
     """
@@ -50,6 +49,14 @@ def stream_upsert(
     run({"upsert": each_batch_once(writes, table, apply)}, checkpoint, interval)
 
 
+def _touched_windows(points: StoredTable, arrived: DataFrame, every: timedelta) -> DataFrame:
+    """The stored points that share their tags and window with one that has just ``arrived``."""
+    window = {"_window": clock.window_number("point_time", every)}
+    keys = [*series.tag_columns(arrived), "_window"]
+    touched = arrived.withColumns(window).select(*keys).distinct()
+    return join_on(points.read_periods_of(arrived).withColumns(window), touched, keys, "left_semi")
+
+
 def stream_downsample(
     spark: SparkSession,
     source: str,
@@ -71,18 +78,13 @@ def stream_downsample(
     means = StoredTable(spark, target, "window_start", period)
 
     def apply(writes: DataFrame, mark: Progress) -> None:
-        arrived = keep(series.versioned_points(writes))
         if not holds(points, mark):
-            points.merge(arrived, _newest_of_both, mark)
-        window = {"_window": clock.window_number("point_time", every)}
-        keys = [*series.tag_columns(arrived), "_window"]
-        touched = arrived.withColumns(window).select(*keys).distinct()
-        stored = points.read_periods_of(arrived).withColumns(window)
-        records = series.select_records(join_on(stored, touched, keys, "left_semi"))
-        revised = downsampling.downsample(records, every)
+            points.merge(series.versioned_points(writes), _newest_of_both, mark)
+        touched = _touched_windows(points, writes, every) if means.exists else points.read()
+        revised = downsampling.downsample(touched, every)
         means.upsert(revised, downsampling.window_identity(revised), mark)
 
-    writes = _write_stream(spark, source).where(F.col("measurement") == measurement)
+    writes = series.select_rows(_write_stream(spark, source), measurement)
     run({"downsample": each_batch_once(writes, means, apply)}, checkpoint, interval)
 
 
@@ -120,12 +122,12 @@ def store_alert_baselines(
     measurement: str = MEASUREMENT,
     field: str = "temperature_c",
 ) -> None:
-    """Fix each series' mean and deviation from stored history, for ``stream_alerts`` to use.
+    """Fix each series' mean and deviation from stored history, for the alert stream to use.
 
     Series without two different values get no baseline, and so raise no alerts.
     """
     rows = read_rows(spark, history).where(clock.in_range("written_at", None, written_before))
-    records = series.select_records(rows, measurement, field)
+    records = series.current_records(series.select_rows(rows, measurement), field)
     baselines = anomalies.baselines(records, series.series_identity(records))
     StoredTable(spark, target).replace(baselines.where(F.col("stddev") > 0))
 
@@ -137,10 +139,15 @@ def stream_alerts(
     checkpoint: str,
     baselines: str,
     sigmas: float = anomalies.SIGMAS,
+    written_from: datetime | None = None,
     interval: timedelta | None = None,
 ) -> None:
-    """Append every arriving write that is anomalous for its series to a Parquet folder."""
-    records = series.written_records(_write_stream(spark, source))
+    """Append every arriving write that is anomalous for its series to a Parquet folder.
+
+    ``written_from`` skips the writes that the baselines were taken from.
+    """
+    writes = _write_stream(spark, source).where(clock.in_range("written_at", written_from, None))
+    records = series.written_records(writes)
     keys = series.series_identity(records)
     judged = lookup_join(records, StoredTable(spark, baselines).read(), keys, spread="write_id")
     alerts = anomalies.outliers(judged, sigmas=sigmas).select(*records.columns, "z_score")

@@ -22,7 +22,9 @@ def duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def run(writers: Mapping[str, DataStreamWriter], checkpoint: str, interval: timedelta | None) -> None:
+def run(
+    writers: Mapping[str, DataStreamWriter], checkpoint: str, interval: timedelta | None
+) -> None:
     """Run the named queries side by side until all have ended. If one fails, all are stopped."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": duration(interval)}
     queries = []

@@ -22,8 +22,7 @@ from gaugeline.operators.traffic import SENSOR
 from gaugeline.sources.message_log import open_log
 from gaugeline.sources.stored_table import Progress, StoredTable
 from gaugeline.streaming.runner import adding, duration, each_batch_once, holds, run
-from gaugeline.workspace import checkpoint as keep
-from gaugeline.workspace import counted, measured
+from gaugeline.workspace import cached
 
 CONSOLE = "console"
 WINDOW_TOTALS_SCHEMA = (
@@ -32,7 +31,7 @@ WINDOW_TOTALS_SCHEMA = (
 
 
 def _bad_messages(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reject_reason").isNotNull()).drop(*COUNT_MEMBERS)
+    return decoded.where("reject_reason IS NOT NULL").drop(*COUNT_MEMBERS)
 
 
 def closing_totals(counts: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
@@ -65,12 +64,12 @@ def stream_window_totals(
     delay: timedelta = WATERMARK_DELAY,
     interval: timedelta | None = None,
 ) -> None:
-    """Append each sensor's window total to a Parquet folder, or ``console``, when it closes.
+    """Append each sensor's window total to a Parquet folder, or the console, when it closes.
 
     Messages for windows already emitted are dropped, and bad messages are quarantined. The
     watermark follows the newest event time of the whole log, so a silent partition stalls nothing.
     """
-    messages = open_log(spark, source).stream()
+    messages = open_log(spark, source).stream(in_order=True)
     totals = closing_totals(telemetry.good_messages(messages), size, delay).writeStream
     if sink == CONSOLE:
         totals, home = totals.format(CONSOLE).option("truncate", "false"), checkpoint
@@ -98,12 +97,12 @@ def stream_decode(
     quarantine = StoredTable(spark, quarantine_path(target, "messages"))
 
     def apply(batch: DataFrame, mark: Progress) -> None:
-        is_good = F.col("reject_reason").isNull()
-        raw_if_bad = F.when(~is_good, F.col("msg_value"))
-        decoded = keep(telemetry.decode(batch).withColumn("msg_value", raw_if_bad))
-        if not holds(quarantine, mark):
-            quarantine.append(_bad_messages(decoded), mark)
-        table.append(decoded.where(is_good).select("msg_id", *COUNT_MEMBERS), mark)
+        raw_if_bad = F.expr("if(reject_reason IS NULL, NULL, msg_value)")
+        with cached(telemetry.decode(batch).withColumn("msg_value", raw_if_bad)) as decoded:
+            if not holds(quarantine, mark):
+                quarantine.append(_bad_messages(decoded), mark)
+            good = decoded.where("reject_reason IS NULL")
+            table.append(good.select("msg_id", *COUNT_MEMBERS), mark)
 
     messages = open_log(spark, source).stream()
     run({"decode": each_batch_once(messages, table, apply)}, checkpoint, interval)
@@ -136,14 +135,14 @@ def stream_lateness(
 
     def apply(batch: DataFrame, mark: Progress) -> None:
         before = F.lit(table.progress.get("newest read")).cast("long")
-        counts, seen = measured(
-            telemetry.good_messages(batch).select(*log.arrival_order, *COUNT_MEMBERS),
-            newest=F.greatest(F.max(F.unix_micros("read_date")), before),
-        )
-        totals = lateness_totals(counts, log.arrival_order, F.timestamp_micros(before), size, delay)
-        table.merge(totals, adding(["window_start", SENSOR]), {**mark, "newest read": seen["newest"]})
+        good = telemetry.good_messages(batch)
+        with cached(good.selectExpr(f"{log.arrival} AS arrival", *COUNT_MEMBERS)) as counts:
+            newest = counts.agg(F.greatest(F.unix_micros(F.max("read_date")), before)).first()[0]
+            totals = lateness_totals(counts, "arrival", F.timestamp_micros(before), size, delay)
+            table.merge(totals, adding(["window_start", SENSOR]), {**mark, "newest read": newest})
 
-    run({"lateness": each_batch_once(log.stream(), table, apply)}, checkpoint, interval)
+    messages = log.stream(in_order=True)
+    run({"lateness": each_batch_once(messages, table, apply)}, checkpoint, interval)
 
 
 def stream_deduplicated_totals(
@@ -166,13 +165,14 @@ def stream_deduplicated_totals(
 
     def apply(batch: DataFrame, mark: Progress) -> None:
         good = telemetry.good_messages(batch, with_record_id=True)
-        own_id = F.when(F.col("record_id").isNull(), F.col("msg_id"))
-        records, count = counted(good.withColumn("msg_id", own_id).select(*identity).distinct())
-        new = keep(seen.unseen(records, identity, count)) if seen.exists else records
-        if not holds(totals, mark):
-            added = traffic.tumbling_totals(new, size).withColumnRenamed("row_count", "record_count")
-            totals.merge(added, adding(["window_start", SENSOR]), mark)
-        seen.append(new, mark)
+        own_id = F.expr("if(record_id IS NULL, msg_id, NULL)")
+        records = good.withColumn("msg_id", own_id).select(*identity).distinct()
+        with cached(records), cached(seen.unseen(records, identity)) as new:
+            if not holds(totals, mark):
+                added = traffic.tumbling_totals(new, size)
+                added = added.withColumnRenamed("row_count", "record_count")
+                totals.merge(added, adding(["window_start", SENSOR]), mark)
+            seen.append(new, mark)
 
     messages = open_log(spark, source).stream()
     run({"deduplicated": each_batch_once(messages, seen, apply)}, checkpoint, interval)

@@ -7,22 +7,20 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import line_edges
 from gaugeline.sources.catalog import SCHEMAS
-from gaugeline.sources.files import require_input
+from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.stored_table import Progress, StoredTable
 from gaugeline.streaming.runner import each_batch_once, holds, run
-from gaugeline.workspace import checkpoint as keep
-from gaugeline.workspace import counted
+from gaugeline.workspace import cached
 
 
 def _line_stream(spark: SparkSession, source: str, source_format: str) -> DataFrame:
-    require_input(spark, source)
     if source_format == "parquet":
-        return spark.readStream.schema(SCHEMAS["web_link_lines"]).parquet(str(source))
+        return read_file_stream(spark, source, SCHEMAS["web_link_lines"])
     if source_format != "text":
         raise ValueError(f"The source format must be 'text' or 'parquet', not {source_format!r}")
     number = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).try_cast("long")
-    lines = spark.readStream.text(str(source))
-    return lines.select(number.alias("file_id"), F.col("value").alias("line_text"))
+    lines = read_file_stream(spark, source, "line_text string", "text")
+    return lines.select(number.alias("file_id"), "line_text")
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -31,6 +29,10 @@ def _degrees(links: DataFrame) -> DataFrame:
     )
 
 
+def _counting(links: DataFrame, weight: int) -> DataFrame:
+    return links.selectExpr("dst AS page_id", f"{weight}L AS in_degree", "first_file_id")
+
+
 def stream_in_degrees(
     spark: SparkSession,
     source: str,
@@ -42,18 +44,19 @@ def stream_in_degrees(
     """Keep every page's in-degree current as files arrive, without counting a link twice.
 
     The source holds text files, whose id is the first number in their name, or Parquet rows of
-    ``file_id`` and ``line_text``. Links seen so far are kept in a table beside the degrees.
+    ``file_id`` and ``line_text``. Links seen so far are kept in a table beside the degrees. A
+    link seen before can still lower ``first_file_id``, so files may arrive in any order.
     """
     degrees, seen = StoredTable(spark, target), StoredTable(spark, f"{target}/_seen")
 
     def apply(lines: DataFrame, mark: Progress) -> None:
         first_file = F.min("file_id").alias("first_file_id")
-        links, count = counted(line_edges(lines, "file_id").groupBy("src", "dst").agg(first_file))
-        new = keep(seen.unseen(links, ["src", "dst"], count)) if seen.exists else links
-        if not holds(degrees, mark):
-            added = _degrees(new.withColumns({"page_id": F.col("dst"), "in_degree": F.lit(1)}))
-            degrees.merge(added, lambda stored, more: _degrees(stored.unionByName(more)), mark)
-        seen.append(new.select("src", "dst"), mark)
+        links = line_edges(lines, "file_id").groupBy("src", "dst").agg(first_file)
+        with cached(links), cached(seen.unseen(links, ["src", "dst"])) as new:
+            if not holds(degrees, mark):
+                added = _degrees(_counting(links, 0).union(_counting(new, 1)))
+                degrees.merge(added, lambda stored, more: _degrees(stored.unionByName(more)), mark)
+            seen.append(new.select("src", "dst"), mark)
 
     lines = _line_stream(spark, source, source_format)
     run({"degrees": each_batch_once(lines, seen, apply)}, checkpoint, interval)

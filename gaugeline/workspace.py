@@ -1,11 +1,11 @@
 """Intermediate results that survive the loss of any executor.
 
-Everything goes to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything written goes to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="gaugeline-")
     if in_use is None:
@@ -53,6 +53,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` inside a ``with`` block. Lineage stays, so lost parts are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def measured(
     rows: DataFrame, keep: Keep = checkpoint, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:
