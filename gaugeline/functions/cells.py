@@ -18,7 +18,7 @@ _MILLIS = r"\.[0-9]{3}"
 INTEGER = r" *+[+-]?[0-9]++ *+"
 DECIMAL = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 # The usual kind of decimal, which is too short to overflow.
-SHORT_DECIMAL = r"-?[0-9]{1,18}+\.?+[0-9]*+"
+SHORT_DECIMAL = r"-?[0-9]{1,18}+(?:\.[0-9]++)?"
 ISO_MINUTE = rf"{_DATE}T{_HOUR}:{_SIXTY}"
 ISO_TIME = rf"{ISO_MINUTE}:{_SIXTY}(?:{_MILLIS})?"
 OFFSET_TIME = rf"{_DATE} {_HOUR}:{_SIXTY}:{_SIXTY}{_MILLIS} [+-]{_HOUR}{_SIXTY}"

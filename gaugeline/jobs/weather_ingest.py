@@ -16,10 +16,12 @@ from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.workspace import measured
 
+LAYOUTS = {"offset": OFFSET_LAYOUT, "local": LOCAL_LAYOUT}
+
 logger = logging.getLogger(__name__)
 
 
-class ReconciliationError(RuntimeError):
+class ReconciliationError(ValueError):
     """Bad rows and duplicates do not explain the gap between source rows and stored points."""
 
 
@@ -73,6 +75,16 @@ def load_weather_rows(
     return reports
 
 
+def reconcile_weather_files(
+    spark: SparkSession, folder: str, layout: str, store: str, multi_line: bool = False
+) -> DataFrame:
+    """Check a finished load against its files, whose layout is offset or local."""
+    if layout not in LAYOUTS:
+        raise ValueError(f"The layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
+    rows = read_weather_files(spark, folder, LAYOUTS[layout], multi_line)
+    return reconcile_load(rows, LAYOUTS[layout], store)
+
+
 def reconcile_load(rows: DataFrame, layout: Layout, store: str) -> DataFrame:
     """Account per site for the rows of a finished load, and fail if any are missing."""
     stored = StoredTable(rows.sparkSession, store).read()

@@ -18,3 +18,16 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> dict[str, str]:
+    """List the named queries and what each returns."""
+    return {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a named query on a folder of the standard tables."""
+    queries = named_queries()
+    if name not in queries:
+        raise ValueError(f"There is no query named {name!r}")
+    return queries[name](spark, data_dir)

@@ -207,7 +207,10 @@ class StoredTable:
             in_order = by_period.sortWithinPartitions("period", self.time_column)
             writer = in_order.write.partitionBy("period")
         writer.parquet(f"{self._root.path}/{write}")
-        return self._written(write)
+        written = self._written(write)
+        if not written:
+            self._root.discard(write)
+        return written
 
     def _commit(
         self, rows: DataFrame, replaced: Sequence[int], progress: Progress | None = None

@@ -3,20 +3,27 @@ from pathlib import Path
 
 import pytest
 
-from gaugeline.session import build_session
+from gaugeline.operators import joins
+from gaugeline.session import build_session, sql_settings
+from gaugeline.sources import stored_table
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with an odd offset and clock changes, which no result may depend on."""
     session = build_session(
         "gaugeline-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "6g",
+            # The jobs here end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.log.level": "ERROR",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.log.level": "FATAL",
         },
     )
     yield session
@@ -24,6 +31,34 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the standard tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def standard_tables() -> str:
+    """The standard tables at a small scale."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    """Small tables full of edge cases and hot keys."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["odd_tables", "standard_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Take the paths meant for lookups that are too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(stored_table, "BROADCAST_ROWS", -1)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Cut even small files into many splits."""
+    settings = {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"}
+    with sql_settings(spark, settings):
+        yield

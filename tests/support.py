@@ -1,17 +1,21 @@
 """Helpers for building small inputs and comparing results."""
 
 import importlib
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from gaugeline.sources.catalog import SCHEMAS
+from gaugeline.sources.files import Folder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,6 +41,27 @@ def write_table(data_dir: Path, name: str, rows: Iterable[tuple | dict]) -> str:
     return str(path)
 
 
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+@contextmanager
+def stopped_at_commit(number: int = 1) -> Iterator[None]:
+    """Expect the job in the block to die with its data written, just before a commit."""
+    publish, commits = Folder.publish, itertools.count(1)
+
+    def publish_or_stop(folder: Folder, draft: str, name: str) -> None:
+        if next(commits) == number:
+            raise RuntimeError("stopped on purpose")
+        publish(folder, draft, name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Folder, "publish", publish_or_stop)
+        yield
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
@@ -50,9 +75,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort by the exact values first, so that rounding cannot change the order."""
+
     def key(row: tuple):
-        exact = [(v is None, "" if v is None else v) for v in row if not isinstance(v, float | None)]
-        return [repr(type(v)) for v in row], exact, [v for v in row if isinstance(v, float)]
+        exact = [value for value in row if not isinstance(value, float | None)]
+        rounded = [value for value in row if isinstance(value, float)]
+        return [type(value).__name__ for value in row], exact, rounded
 
     return sorted(rows, key=key)
 

@@ -4,13 +4,31 @@ from gaugeline.plans.listing import named_queries
 from tests.support import assert_rows, run_sql, sql_of
 
 WITH_SQL = {name: query for name, query in named_queries().items() if sql_of(query)}
+WITH_LOOKUPS = [
+    "temperature_anomalies",
+    "dashboard_window_means",
+    "dashboard_anomaly_count",
+    "climate_csv_ingest",
+    "traffic_stream_late_data",
+    "citation_neighbors",
+    "web_triangles",
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("scale", ["odd"])
-def test_query_matches_its_sql(spark, data_root, scale, name):
-    query, data_dir = WITH_SQL[name], data_root / scale
-    columns, expected = run_sql(data_dir, sql_of(query))
-    result = query(spark, str(data_dir))
+def assert_matches_sql(spark, data_dir, name):
+    columns, expected = run_sql(data_dir, sql_of(WITH_SQL[name]))
+    result = WITH_SQL[name](spark, data_dir)
+    assert expected
     assert result.columns == columns
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, tables, name):
+    assert_matches_sql(spark, tables, name)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_tables, name):
+    assert_matches_sql(spark, odd_tables, name)
