@@ -9,14 +9,15 @@ from gaugeline.jobs.point_store import upsert_points
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import climate_csv
 from gaugeline.sources import text_files
-from gaugeline.workspace import measured
+from gaugeline.workspace import measured, stage
 
 logger = logging.getLogger(__name__)
 
 
 def audit_climate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Check climate CSV files without loading them."""
-    return climate_csv.audit_files(text_files.read_numbered_lines(spark, folder))
+    lines = text_files.read_numbered_lines(spark, folder)
+    return climate_csv.audit_files(climate_csv.parse_lines(lines))
 
 
 def load_climate_files(
@@ -49,11 +50,12 @@ def load_climate_lines(
     A file loads whole or not at all, since one bad line suggests a broken download. Rejected
     files are listed in the target's ``files`` quarantine.
     """
+    parsed = stage(climate_csv.parse_lines(lines))
     audit, sound = measured(
-        climate_csv.audit_files(lines), points="coalesce(sum(if(status = 'ok', data_lines, 0)), 0)"
+        climate_csv.audit_files(parsed), points="coalesce(sum(if(status = 'ok', data_lines, 0)), 0)"
     )
     verdicts = audit.withColumn("reject_reason", F.expr("nullif(status, 'ok')")).drop("status")
     files = set_aside(verdicts, quarantine_path(target, "files"), strict)
-    upsert_points(climate_csv.file_points(lines, audit, files.sent), target, period, load_id)
+    upsert_points(climate_csv.file_points(parsed, audit, files.sent), target, period, load_id)
     logger.info("Sent %d points from %d files to %s", sound["points"], files.sent, target)
     return LoadReport(sent=sound["points"], rejected=files.rejected)

@@ -10,7 +10,6 @@ from gaugeline.models.link_prediction import suggest_links
 from gaugeline.operators.graph import components, degrees, edge_list, paths, routes
 from gaugeline.operators.graph.cocitation import cocited
 from gaugeline.operators.graph.communities import communities
-from gaugeline.operators.graph.iteration import Graph
 from gaugeline.operators.graph.pagerank import pagerank
 from gaugeline.operators.graph.triangles import triangle_counts
 from gaugeline.sources import text_files
@@ -100,7 +99,7 @@ def rank_by_in_degree(spark: SparkSession, edges: str, limit: int = 50) -> DataF
 def find_shortest_path(spark: SparkSession, edges: str, origin: int, target: int) -> DataFrame:
     """Find a shortest path from one vertex to another. Without one there is no row."""
     request = _one_request(spark, origin=origin, target=target)
-    return routes.shortest_paths(Graph.of(read_rows(spark, edges)), request)
+    return routes.shortest_paths(read_rows(spark, edges), request)
 
 
 def analyse_graph(spark: SparkSession, edges: str, analysis: str) -> DataFrame:

@@ -5,13 +5,16 @@ are in columns whose names start with an underscore, and are not quarantined.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugeline.sources.stored_table import StoredTable
-from gaugeline.workspace import checkpoint
+from gaugeline.workspace import checkpoint, measured, stage
+
+_TALLY = {"sent": "count_if(reject_reason IS NULL)", "rejected": "count(reject_reason)"}
 
 logger = logging.getLogger(__name__)
 
@@ -33,22 +36,38 @@ def quarantine_path(target: str, name: str = "rows") -> str:
     return f"{str(target).rstrip('/')}/_quarantine/{name}"
 
 
-def set_aside(checked: DataFrame, quarantine: str, strict: bool = False) -> LoadReport:
-    """Add the bad rows to the quarantine, unless they are there. If ``strict``, then fail.
+def _raw_columns(checked: DataFrame) -> list[str]:
+    return [name for name in checked.columns if not name.startswith("_")]
 
-    This takes a scan of its own, so the good rows need no copy while they wait for the verdict.
-    """
-    tally = Observation()
-    counts = ["count_if(reject_reason IS NULL) AS sent", "count(reject_reason) AS rejected"]
-    raw = [name for name in checked.columns if not name.startswith("_")]
-    tallied = checked.observe(tally, *map(F.expr, counts))
-    bad = checkpoint(tallied.where("reject_reason IS NOT NULL").select(raw))
-    report = LoadReport(**tally.get)
+
+def _record_rejects(bad: DataFrame, report: LoadReport, quarantine: str, strict: bool) -> None:
+    """Add the bad rows to the quarantine, unless they are there. If ``strict``, then fail."""
     if report.rejected:
-        StoredTable(checked.sparkSession, quarantine).add_missing(bad)
+        StoredTable(bad.sparkSession, quarantine).add_missing(bad)
         total = report.sent + report.rejected
         message = f"Rejected {report.rejected} of {total}; see the table at {quarantine}"
         if strict:
             raise BadInputError(message)
         logger.info(message)
+
+
+def set_aside(checked: DataFrame, quarantine: str, strict: bool = False) -> LoadReport:
+    """Quarantine the bad rows in a scan of their own, which suits checks that are cheap."""
+    tally = Observation()
+    tallied = checked.observe(tally, *[F.expr(f"{sql} AS {name}") for name, sql in _TALLY.items()])
+    bad = checkpoint(tallied.where("reject_reason IS NOT NULL").select(_raw_columns(checked)))
+    report = LoadReport(**tally.get)
+    _record_rejects(bad, report, quarantine, strict)
     return report
+
+
+def screen(
+    checked: DataFrame, wanted: Sequence[Column | str], quarantine: str, strict: bool = False
+) -> tuple[DataFrame, LoadReport]:
+    """Quarantine the bad rows and stage the ``wanted`` columns of the good, parsing each once."""
+    if_bad = F.when(F.col("reject_reason").isNotNull(), F.struct(*_raw_columns(checked)))
+    both = checked.select(*wanted, "reject_reason", if_bad.alias("_bad"))
+    staged, tally = measured(both, stage, **_TALLY)
+    report, bad = LoadReport(**tally), staged.where("reject_reason IS NOT NULL").select("_bad.*")
+    _record_rejects(bad, report, quarantine, strict)
+    return staged.where("reject_reason IS NULL").drop("reject_reason", "_bad"), report

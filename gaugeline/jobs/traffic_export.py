@@ -74,7 +74,8 @@ def read_published(spark: SparkSession, log: str) -> DataFrame:
     """Read a log back with its payloads decoded, and each key's messages numbered in order."""
     block = F.shiftright("msg_id", _ID_BLOCK_BITS)
     numbered = with_position(open_log(spark, log).read(), "key_seq", ["msg_key"], block, ["msg_id"])
-    return telemetry.with_payload(numbered.select("msg_key", "key_seq", "partition_no", "msg_value"))
+    messages = numbered.select("msg_key", "key_seq", "partition_no", "msg_value")
+    return telemetry.with_payload(messages)
 
 
 def total_export_windows(

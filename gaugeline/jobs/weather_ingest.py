@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.jobs.point_store import upsert_points
-from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
+from gaugeline.jobs.quarantine import LoadReport, quarantine_path, screen
 from gaugeline.operators import weather
 from gaugeline.operators.series import current_points
 from gaugeline.operators.weather import LOCAL_LAYOUT, OFFSET_LAYOUT, Layout
@@ -61,13 +60,12 @@ def load_weather_rows(
     period: str = "month",
 ) -> dict[str, LoadReport]:
     """Quarantine bad rows, upsert the rest in one commit, and report per measurement."""
-    reports = {
-        layout.measurement: set_aside(
-            weather.checked_rows(rows, layout), quarantine_path(target, layout.measurement), strict
-        )
-        for rows, layout in datasets
-    }
-    points = [current_points(weather.good_writes(rows, layout)) for rows, layout in datasets]
+    reports, points = {}, []
+    for rows, layout in datasets:
+        checked, wanted = weather.checked_rows(rows, layout), weather.write_columns(layout)
+        quarantine = quarantine_path(target, layout.measurement)
+        writes, reports[layout.measurement] = screen(checked, wanted, quarantine, strict)
+        points.append(current_points(writes))
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), points)
     upsert_points(together, target, period)
     for measurement, report in reports.items():

@@ -1,6 +1,5 @@
 """Each series' yearly and daily cycle, fitted by least squares."""
 
-import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 

@@ -16,19 +16,23 @@ MEASUREMENT = "climate"
 FIELDS = ("temperature_c", "precipitation_mm")
 
 _VALUES = ("point_time", *FIELDS)
-_IS_HEADER = """substring_index(line_text, ',', 1) IN ('time', '"time"')"""
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` with its three values, ``is_empty`` and ``is_valid``.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` with its three values, ``is_header``, ``is_empty`` and ``is_valid``.
 
-    No valid cell holds a comma, so a plain split will do.
+    A line is judged on its own, so a file can be parsed in any number of tasks. No valid cell
+    holds a comma, so a plain split will do.
     """
-    split = lines.selectExpr("*", "split(line_text, ',', 4) AS _cells")
+    split = lines.selectExpr(
+        "*",
+        """substring_index(line_text, ',', 1) IN ('time', '"time"') AS is_header""",
+        "line_text = '' AS is_empty",
+        "split(line_text, ',', 4) AS _cells",
+    )
     texts = {name: cells.unquoted(f"get(_cells, {place})") for place, name in enumerate(_VALUES)}
     typed = with_parsed(
         split.withColumns(texts),
-        is_empty=F.expr("line_text = ''"),
         _cells=F.size("_cells"),
         point_time=cells.iso_minute_time("point_time"),
         **{field: cells.decimal(field) for field in FIELDS},
@@ -37,20 +41,19 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return typed.withColumn("is_valid", F.expr(is_valid)).drop("line_text", "_cells")
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
+def audit_files(parsed: DataFrame) -> DataFrame:
     """Per file: where its header is, how many data lines are bad, and its ``status``.
 
-    The status is ``no_header``, ``bad_lines`` or ``ok``. A ``file_path`` column is passed on. A
-    first, cheap scan finds the headers; after that a file's lines can be judged in any order.
+    The status is ``no_header``, ``bad_lines`` or ``ok``. A ``file_path`` column is passed on.
     """
     headers, file_count = counted(
-        lines.where(_IS_HEADER).groupBy("file_id").agg(F.expr("min(line_no) AS header_line"))
+        parsed.where("is_header").groupBy("file_id").agg(F.expr("min(line_no) AS header_line"))
     )
     is_data = "line_no > header_line AND NOT is_empty"
     is_bad = f"{is_data} AND NOT is_valid"
-    file = [name for name in ("file_id", "file_path") if name in lines.columns]
+    file = [name for name in ("file_id", "file_path") if name in parsed.columns]
     counts = (
-        lookup_join(_parsed(lines), headers, ["file_id"], "line_no", "left", file_count * ROW_BYTES)
+        lookup_join(parsed, headers, ["file_id"], "line_no", "left", file_count * ROW_BYTES)
         .groupBy(*file, "header_line")
         .agg(
             F.expr(f"count_if({is_data}) AS data_lines"),
@@ -66,13 +69,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_points(lines: DataFrame, audit: DataFrame, file_count: int) -> DataFrame:
+def file_points(parsed: DataFrame, audit: DataFrame, file_count: int) -> DataFrame:
     """The points of the ``file_count`` files that passed. The last file, then line, wins."""
     accepted = audit.where("status = 'ok'").select("file_id", "header_line")
-    placed = lookup_join(lines, accepted, ["file_id"], "line_no", "inner", file_count * ROW_BYTES)
+    placed = lookup_join(parsed, accepted, ["file_id"], "line_no", "inner", file_count * ROW_BYTES)
     second = clock.window_start("point_time", clock.SECOND).alias("point_time")
     return (
-        _parsed(placed.where("line_no > header_line AND line_text != ''"))
+        placed.where("line_no > header_line AND is_valid")
         .groupBy(second, "station")
         .agg(F.expr(f"max_by(struct({', '.join(FIELDS)}), struct(file_id, line_no)) AS last"))
         .select(F.lit(MEASUREMENT).alias("measurement"), "station", "point_time", "last.*")

@@ -1,7 +1,6 @@
 """Control over where costly column expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:

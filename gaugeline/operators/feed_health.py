@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from gaugeline.operators import telemetry
 from gaugeline.operators.columns import with_parsed
 from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.operators.ordering import first_rows, with_earlier
-from gaugeline.operators.traffic import SENSOR
+from gaugeline.operators.traffic import SENSOR, tumbling_totals
 
 WATERMARK_DELAY = 10 * SECOND
 IDLE_AFTER = 20 * SECOND
@@ -79,6 +80,26 @@ def window_alignment(rows: DataFrame, minutes: Sequence[int] = (10, 15)) -> Data
     )
 
 
+def sensor_outages(counts: DataFrame, size: timedelta = QUARTER_HOUR) -> DataFrame:
+    """Every run of windows without counts between two windows in which the sensor has some.
+
+    Only one row per window is put in order, however many counts a sensor sends.
+    """
+    previous = F.lag("number").over(Window.partitionBy(SENSOR).orderBy("number"))
+    return (
+        tumbling_totals(counts, size)
+        .withColumn("number", clock.window_number("window_start", size))
+        .withColumn("previous", previous)
+        .where("number > previous + 1")
+        .select(
+            SENSOR,
+            clock.numbered_window_start("previous + 1", size).alias("outage_start"),
+            F.expr("window_start AS outage_end"),
+            F.expr("number - previous - 1 AS missing_windows"),
+        )
+    )
+
+
 def _closing_arrivals(
     counts: DataFrame, arrival: str, size: timedelta, delay: timedelta
 ) -> DataFrame:
@@ -132,6 +153,28 @@ def lateness_totals(
     )
 
 
+def watermark_losses(
+    counts: DataFrame, arrival: str, delays: Sequence[timedelta], size: timedelta = QUARTER_HOUR
+) -> DataFrame:
+    """What a per-message watermark loses under each delay. ``counts`` are read repeatedly."""
+    totals = [
+        lateness_totals(counts, arrival, F.lit(None), size, delay).withColumn(
+            "delay_seconds", F.lit(delay // SECOND)
+        )
+        for delay in delays
+    ]
+    return (
+        reduce(DataFrame.union, totals)
+        .groupBy("delay_seconds")
+        .agg(
+            F.expr("sum(late_messages) AS late_messages"),
+            F.expr("sum(late_messages) / sum(late_messages + on_time_messages) AS late_share"),
+            F.expr("sum(late_volume) AS late_volume"),
+            F.expr("count_if(late_messages > 0) AS affected_totals"),
+        )
+    )
+
+
 def partition_lag(
     messages: DataFrame,
     partitions: int,

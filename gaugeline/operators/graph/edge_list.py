@@ -11,6 +11,8 @@ from gaugeline.operators.ordering import first_rows
 IS_EDGE = matches("line_text", r"[ \t]*+[0-9]{1,18}+[ \t]++[0-9]{1,18}+[ \t]*+")
 IS_COMMENT_OR_BLANK = matches("line_text", r"[ \t]*+(?s:#.*+)?")
 
+_IS_COMPLETE = "citing_id IS NOT NULL AND cited_id IS NOT NULL"
+
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Add ``src`` and ``dst``: null unless ``line_text`` is two numbers of up to 18 digits."""
@@ -43,8 +45,37 @@ def checked_citations(rows: DataFrame) -> DataFrame:
 
 def citation_edges(rows: DataFrame, *keep: str) -> DataFrame:
     """One pair, from citing to cited, for each row that has both ids."""
-    complete = rows.where("citing_id IS NOT NULL AND cited_id IS NOT NULL")
-    return complete.selectExpr("citing_id AS src", "cited_id AS dst", *keep)
+    return rows.where(_IS_COMPLETE).selectExpr("citing_id AS src", "cited_id AS dst", *keep)
+
+
+def citation_kinds(rows: DataFrame) -> DataFrame:
+    """Rows and distinct pairs per ``kind`` of citation.
+
+    A sound citation points ``backward``, to a smaller id. The others are ``incomplete``, ``self``,
+    ``mutual`` or ``forward``; they cannot be loaded, or can close a cycle.
+    """
+    kind = """
+        CASE WHEN NOT is_complete THEN 'incomplete' WHEN low = high THEN 'self'
+            WHEN backward AND forward THEN 'mutual' WHEN forward THEN 'forward'
+            ELSE 'backward' END AS kind"""
+    return (
+        rows.groupBy(
+            F.expr("least(citing_id, cited_id) AS low"),
+            F.expr("greatest(citing_id, cited_id) AS high"),
+            F.expr(f"{_IS_COMPLETE} AS is_complete"),
+        )
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("bool_or(citing_id > cited_id) AS backward"),
+            F.expr("bool_or(citing_id < cited_id) AS forward"),
+        )
+        .selectExpr(kind, "row_count")
+        .groupBy("kind")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count_if(kind != 'incomplete') + count_if(kind = 'mutual') AS pair_count"),
+        )
+    )
 
 
 def first_edges(pairs: DataFrame, limit: int) -> DataFrame:

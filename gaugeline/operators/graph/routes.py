@@ -1,8 +1,12 @@
 """Shortest paths between requested pairs of vertices, with no hop limit.
 
 Every search grows from both ends and stops when they meet or either runs out, which visits far
-fewer vertices than a search from one end. All searches advance together. A *visit* is a vertex
-``id`` that one side of a search has reached, with the ``trail`` that led there.
+fewer vertices than a search from one end. All searches advance together. While their frontiers
+fit a broadcast, a pass only scans the edges and never shuffles them.
+
+A *visit* is a vertex ``id`` that a search has reached from its origin (``head``), from its target
+(``tail``), or both. Each is a *way*: the ``trail`` of vertices that led there, its ``hops``, and
+whether it is ``fresh``, that is, yet to be followed further.
 """
 
 from functools import reduce
@@ -11,77 +15,84 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.graph.edge_list import both_ways
-from gaugeline.operators.graph.iteration import Graph, Links, laid_out
-from gaugeline.operators.joins import broadcast_if_small
+from gaugeline.operators.graph.edge_list import both_ways, ends
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.workspace import checkpoint, measured, stage
 
 _SEARCH = ["origin", "target"]
-_IS_OPEN = "path IS NULL AND ahead > 0 AND behind > 0"
+_IS_OPEN = "path IS NULL AND heads > 0 AND tails > 0"
 # One side of a search waits while its frontier is both this large and this many times the other's.
-_LARGE_FRONTIER = 10_000
+_LARGE_FRONTIER = 1000
 _FRONTIER_RATIO = 4
 _PASSES_PER_STAGE = 4
 
 
-def _first_visits(graph: Graph, requests: DataFrame) -> DataFrame:
-    both_ends = "stack(2, false, origin, true, target) AS (backward, id)"
-    ends = requests.select(*_SEARCH).dropna().distinct().selectExpr(*_SEARCH, both_ends)
-    return ends.join(graph.vertices, "id").selectExpr(
-        "*", "cast(array() AS array<bigint>) AS trail", "true AS fresh"
+def _way(trail: str, fresh: str = "true") -> str:
+    return f"struct(size({trail}) AS hops, {trail} AS trail, {fresh} AS fresh) AS way"
+
+
+def _visits(ways: DataFrame) -> DataFrame:
+    return ways.groupBy(*_SEARCH, "id").agg(
+        F.expr("min(way) FILTER (WHERE NOT reversed) AS head"),
+        F.expr("min(way) FILTER (WHERE reversed) AS tail"),
     )
 
 
+def _first_visits(pairs: DataFrame, requests: DataFrame) -> DataFrame:
+    """The two ends of each search, as far as they are vertices of the graph."""
+    both_ends = "stack(2, false, origin, true, target) AS (reversed, id)"
+    wanted = requests.dropna(subset=_SEARCH).selectExpr(*_SEARCH, both_ends)
+    size = 2 * requests.count() * ROW_BYTES
+    known = lookup_join(ends(pairs), wanted, ["id"], "src, dst", lookup_bytes=size)
+    starts = known.select(wanted.columns).distinct()
+    return _visits(starts.selectExpr("*", _way("cast(array() AS array<bigint>)")))
+
+
 def _status(visits: DataFrame) -> DataFrame:
-    """Per search: both frontier sizes, and the shortest ``path`` through a vertex of both sides."""
+    """Per search: the shortest ``path`` known, its frontiers' sizes, and which of them move."""
+    path = "concat(head.trail, array(id), reverse(tail.trail)) AS path"
+    met = "head IS NOT NULL AND tail IS NOT NULL"
+    allowed = f"greatest({_LARGE_FRONTIER}, least(heads, tails) * {_FRONTIER_RATIO})"
     return (
-        visits.groupBy(*_SEARCH, "id")
+        visits.groupBy(*_SEARCH)
         .agg(
-            F.expr("min(if(backward, NULL, trail)) AS head"),
-            F.expr("min(if(backward, trail, NULL)) AS tail"),
-            F.expr("count_if(fresh AND NOT backward) AS ahead"),
-            F.expr("count_if(fresh AND backward) AS behind"),
-        )
-        .withColumn("path", F.expr("concat(head, array(id), reverse(tail))"))
-        .groupBy(*_SEARCH)
-        .agg(
-            F.expr("min(struct(size(path), path)) FILTER (WHERE path IS NOT NULL).path AS path"),
-            F.expr("sum(ahead) AS ahead"),
-            F.expr("sum(behind) AS behind"),
+            F.expr(f"min(if({met}, struct(head.hops + tail.hops, {path}), NULL)).path AS path"),
+            F.expr("count_if(head.fresh) AS heads"),
+            F.expr("count_if(tail.fresh) AS tails"),
         )
+        .selectExpr("*", f"heads <= {allowed} AS heads_move", f"tails <= {allowed} AS tails_move")
     )
 
 
-def _widen(links: Links, visits: DataFrame) -> DataFrame:
-    """Move the frontiers on by a hop, except those much larger than their counterpart."""
-    allowed = f"greatest({_LARGE_FRONTIER}, least(ahead, behind) * {_FRONTIER_RATIO})"
-    moves = f"fresh AND if(backward, behind, ahead) <= {allowed}"
-    key = [*_SEARCH, "backward", "id"]
-    reached = links.send(visits.where(moves)).where("backward = reversed")
-    return (
-        visits.selectExpr(*key, "trail", f"fresh AND NOT ({moves}) AS fresh")
-        .union(reached.selectExpr(*key, "array_append(trail, src)", "true"))
-        .groupBy(*key)
-        .agg(F.expr("min(struct(size(trail), trail, fresh)) AS first"))
-        .select(*key, "first.trail", "first.fresh")
-    )
+def _widen(pairs: DataFrame, visits: DataFrame, frontier_bytes: int) -> DataFrame:
+    """Follow the fresh ways of the sides that move by one more edge."""
+    sides = "stack(2, false, head, heads_move, true, tail, tails_move) AS (reversed, way, moves)"
+    ways = visits.selectExpr(*_SEARCH, "id AS src", sides).where("way IS NOT NULL")
+    frontier, edges = ways.where("way.fresh AND moves"), both_ways(pairs)
+    reached = lookup_join(edges, frontier, ["src", "reversed"], "dst", lookup_bytes=frontier_bytes)
+    old = ["src AS id", _way("way.trail", "way.fresh AND NOT moves")]
+    new = ["dst AS id", _way("array_append(way.trail, src)")]
+    side = [*_SEARCH, "reversed"]
+    return _visits(ways.selectExpr(*side, *old).union(reached.selectExpr(*side, *new)))
 
 
-def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
+def shortest_paths(pairs: DataFrame, requests: DataFrame) -> DataFrame:
     """A shortest ``path`` and its ``hops`` for each distinct ``origin`` and ``target`` with one.
 
-    A vertex of the graph reaches itself in 0 hops.
+    A vertex of the graph reaches itself in 0 hops. ``pairs`` are read once for each pass.
     """
-    visits, found = checkpoint(_first_visits(graph, requests)), []
-    with laid_out(both_ways(graph.edges), 2 * graph.edge_count) as links:
-        for passes in count(1):
-            status, searches = measured(_status(visits), still_open=f"count_if({_IS_OPEN})")
-            found.append(status.where("path IS NOT NULL"))
-            if not searches["still_open"]:
-                break
-            going_on = status.where(_IS_OPEN).drop("path")
-            visits = visits.join(broadcast_if_small(going_on, searches["still_open"]), _SEARCH)
-            # Size estimates multiply at each join and survive checkpoints; Parquet resets them.
-            keep = checkpoint if passes % _PASSES_PER_STAGE else stage
-            visits = keep(_widen(links, visits))
+    pairs = pairs.select("src", "dst")
+    visits, found = checkpoint(_first_visits(pairs, requests)), []
+    moving = "if(heads_move, heads, 0) + if(tails_move, tails, 0)"
+    figures = {"open": f"count_if({_IS_OPEN})", "frontier": f"sum(if({_IS_OPEN}, {moving}, 0))"}
+    for passes in count(1):
+        status, searches = measured(_status(visits), **figures)
+        found.append(status.where("path IS NOT NULL"))
+        if not searches["open"]:
+            break
+        size = searches["open"] * ROW_BYTES
+        visits = lookup_join(visits, status.where(_IS_OPEN), _SEARCH, "id", lookup_bytes=size)
+        # Size estimates multiply at each join and survive checkpoints; Parquet resets them.
+        keep = checkpoint if passes % _PASSES_PER_STAGE else stage
+        visits = keep(_widen(pairs, visits, searches["frontier"] * (ROW_BYTES + 8 * passes)))
     return reduce(DataFrame.union, found).selectExpr(*_SEARCH, "size(path) - 1 AS hops", "path")

@@ -73,9 +73,9 @@ def decode(messages: DataFrame, with_record_id: bool = False) -> DataFrame:
     """
     ids = ["atd_device_id", "record_id"] if with_record_id else ["atd_device_id"]
     members = ", ".join([*(f"{name} variant" for name in ids), "read_date string, volume int"])
-    parsed = with_parsed(messages, _json=json_text.sealed_parse("msg_value", members))
+    parsed = messages.withColumn("_parsed", json_text.sealed_parse("msg_value", members))
     decoded = with_parsed(
-        parsed.withColumn("_json", json_text.whole_object("_json", "msg_value")),
+        parsed.withColumn("_json", json_text.whole_object("_parsed", "msg_value")).drop("_parsed"),
         **{name: json_text.string_member(f"_json.{name}") for name in ids},
         read_date=cells.iso_time("_json.read_date"),
         volume=F.expr("_json.volume"),

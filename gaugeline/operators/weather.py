@@ -78,7 +78,8 @@ def checked_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     return typed.withColumn("reject_reason", cells.first_failure(failures))
 
 
-def _write_columns(layout: Layout) -> list[Column]:
+def write_columns(layout: Layout) -> list[Column]:
+    """The columns that turn a good checked row into a write."""
     return [
         F.expr("row_id AS write_id"),
         F.lit(layout.measurement).alias("measurement"),
@@ -91,7 +92,7 @@ def _write_columns(layout: Layout) -> list[Column]:
 
 def good_writes(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows whose time and fields all convert, as a write log."""
-    return checked_rows(rows, layout).where("reject_reason IS NULL").select(_write_columns(layout))
+    return checked_rows(rows, layout).where("reject_reason IS NULL").select(write_columns(layout))
 
 
 def reconcile(rows: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def reconcile(rows: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
     counts the points whose duplicate rows disagree. Points from other loads are not counted.
     """
     origin = F.expr("if(reject_reason IS NULL, 'good', 'bad') AS origin")
-    sent = checked_rows(rows, layout).select(*_write_columns(layout), origin)
+    sent = checked_rows(rows, layout).select(*write_columns(layout), origin)
     found = stored.where(F.col("measurement") == layout.measurement)
     found = found.selectExpr(*layout.identity, "'stored' AS origin")
     of_good = "FILTER (WHERE origin = 'good')"

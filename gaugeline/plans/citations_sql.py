@@ -7,6 +7,20 @@ complete AS (SELECT * FROM patent_citations WHERE citing_id IS NOT NULL AND cite
 edges AS (SELECT DISTINCT citing_id AS src, cited_id AS dst FROM complete),
 {DEGREES}"""
 
+CITATION_FILE_AUDIT = f"""
+WITH {_GRAPH},
+judged AS (
+    SELECT citing_id, cited_id,
+        CASE WHEN citing_id IS NULL OR cited_id IS NULL THEN 'incomplete'
+            WHEN citing_id = cited_id THEN 'self' WHEN src IS NOT NULL THEN 'mutual'
+            WHEN citing_id < cited_id THEN 'forward' ELSE 'backward' END AS kind
+    FROM patent_citations LEFT JOIN edges ON src = cited_id AND dst = citing_id
+)
+SELECT kind, count(*) AS row_count,
+    count(DISTINCT (citing_id, cited_id)) FILTER (kind <> 'incomplete') AS pair_count
+FROM judged GROUP BY kind
+"""
+
 CITATION_GRAPH_IMPORT = f"""
 WITH {_GRAPH}
 SELECT id AS patent_id, out_degree AS cites_count, in_degree AS cited_by_count FROM degrees

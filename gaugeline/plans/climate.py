@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions.clock import DAY, HOUR
 from gaugeline.jobs import series_queries
 from gaugeline.models import forecasts, seasonal
-from gaugeline.operators import anomalies, dashboard, series, sketches, windows
+from gaugeline.operators import anomalies, dashboard, series, series_health, sketches, windows
 from gaugeline.operators.climate_csv import MEASUREMENT
 from gaugeline.plans.standard import (
     LAST_WEEK_START,
@@ -14,6 +14,7 @@ from gaugeline.plans.standard import (
     STATION,
     STATION_FIELD,
     TEMPERATURE,
+    climate_writes,
     temperatures,
     write_log,
 )
@@ -46,6 +47,17 @@ def climate_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.drop("measurement")
 
 
+def climate_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's hours in which a climate series has a reading."""
+    months = series_health.monthly_completeness(climate_writes(spark, data_dir), stop=NOW)
+    return months.drop("measurement")
+
+
+def climate_write_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each station's writes arrive, and how many of them the daily task misses."""
+    return series_health.write_delays(climate_writes(spark, data_dir), DAY).drop("measurement")
+
+
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures more than two standard deviations from their station's mean."""
     flagged = series_queries.find_anomalies(

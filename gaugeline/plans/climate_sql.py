@@ -42,6 +42,29 @@ SELECT station, field_name,
 FROM readings WHERE {IN_SPAN} QUALIFY gap_seconds > 3600
 """
 
+CLIMATE_MONTHLY_COMPLETENESS = f"""
+WITH {CLIMATE},
+months AS (
+    SELECT station, field_name, date_trunc('month', point_time)::TIMESTAMP AS month_start,
+        count(DISTINCT {_HOUR}) AS observed_hours
+    FROM readings WHERE {IN_SPAN} GROUP BY ALL
+)
+SELECT *,
+    ceil(epoch(least(month_start + INTERVAL 1 MONTH, {NOW}) - month_start) / 3600)::BIGINT
+        AS expected_hours,
+    observed_hours / expected_hours AS completeness
+FROM months
+"""
+
+CLIMATE_WRITE_DELAYS = f"""
+WITH {CLIMATE}
+SELECT station, count(*) AS write_count, count(*) FILTER (delay < 0) AS early_writes,
+    count(*) FILTER (written_at::DATE > point_time::DATE) AS missed_writes,
+    avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM (SELECT *, floor(epoch(written_at) - epoch(point_time))::BIGINT AS delay FROM writes)
+WHERE measurement = 'climate' AND {IN_SPAN} GROUP BY station
+"""
+
 TEMPERATURE_ANOMALIES = f"""
 WITH {_JUDGED}
 SELECT station, point_time, value AS temperature_c FROM judged WHERE is_anomaly

@@ -27,10 +27,13 @@ def write_log(data_dir: str) -> str:
     return table_path(data_dir, "climate_points")
 
 
+def climate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The climate writes of the whole observation span."""
+    return select_rows(load_table(spark, data_dir, "climate_points"), MEASUREMENT, SPAN_START, NOW)
+
+
 def temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current temperature records of the whole observation span."""
-    writes = load_table(spark, data_dir, "climate_points")
-    return current_records(select_rows(writes, MEASUREMENT, SPAN_START, NOW), TEMPERATURE)
+    return current_records(climate_writes(spark, data_dir), TEMPERATURE)
 
 
 def store_period(spark: SparkSession, source: str) -> str:

@@ -21,7 +21,7 @@ def bucket(time: str, seconds: int | str) -> str:
 
 
 def integer(cell: str) -> str:
-    return f"CASE WHEN regexp_full_match({cell}, ' *[+-]?[0-9]+ *') THEN try_cast({cell} AS INT) END"
+    return f"if(regexp_full_match({cell}, ' *[+-]?[0-9]+ *'), try_cast({cell} AS INT), NULL)"
 
 
 def decimal(cell: str) -> str:

@@ -22,7 +22,8 @@ from gaugeline.workspace import scratch_folder
 
 def climate_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each downloaded climate file would load, and where its first bad line is."""
-    return climate_csv.audit_files(load_table(spark, data_dir, "climate_lines"))
+    lines = load_table(spark, data_dir, "climate_lines")
+    return climate_csv.audit_files(climate_csv.parse_lines(lines))
 
 
 def climate_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

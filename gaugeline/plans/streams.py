@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.operators.telemetry import COUNT_MEMBERS
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, STATION_FIELD, store_period, write_log
 from gaugeline.sources.catalog import table_path
 from gaugeline.sources.stored_table import StoredTable
@@ -41,9 +42,10 @@ def traffic_stream_window_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 def traffic_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log, from the typed table if it is good, else from the quarantine."""
-    period = store_period(spark, _topic(data_dir))
-    target = _run(spark, traffic.stream_decode, _topic(data_dir), period=period)
-    return traffic.read_decoded(spark, target)
+    good, bad = traffic.read_decoded(spark, _run(spark, traffic.stream_decode, _topic(data_dir)))
+    return good.selectExpr("msg_id", "true AS is_good", *COUNT_MEMBERS).unionByName(
+        bad.selectExpr("msg_id", "false AS is_good"), allowMissingColumns=True
+    )
 
 
 def traffic_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

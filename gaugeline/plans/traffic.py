@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.functions.clock import QUARTER_HOUR
+from gaugeline.functions.clock import HOUR, MINUTE, QUARTER_HOUR, SECOND
 from gaugeline.jobs import traffic_export
 from gaugeline.models.forecasts import backtest_volume_forecast
 from gaugeline.models.sensor_clusters import cluster_sensors
-from gaugeline.operators import feed_health, traffic
+from gaugeline.operators import feed_health, telemetry, traffic
 from gaugeline.plans.standard import LAST_EXPORT_DAY, store_period
 from gaugeline.sources.catalog import load_table, table_path
 from gaugeline.sources.message_log import PARTITIONS
-from gaugeline.workspace import scratch_folder
+from gaugeline.workspace import scratch_folder, stage
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,11 @@ def traffic_window_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.window_alignment(_rows(spark, data_dir), minutes=(10, 15))
 
 
+def traffic_sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of quarter hours that is missing from a sensor's totals."""
+    return feed_health.sensor_outages(_counts(spark, data_dir), QUARTER_HOUR)
+
+
 def traffic_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, records, sensors and time span of the export, by day and overall."""
     return feed_health.coverage_profile(_rows(spark, data_dir))
@@ -109,3 +114,10 @@ def traffic_most_recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which partitions of the telemetry log are idle, and how they hold back the watermark."""
     return feed_health.partition_lag(load_table(spark, data_dir, "traffic_messages"), PARTITIONS)
+
+
+def traffic_watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the window totals lose to lateness under each of four watermark delays."""
+    good = telemetry.good_messages(load_table(spark, data_dir, "traffic_messages"))
+    counts = stage(good.select("msg_id", *telemetry.COUNT_MEMBERS))
+    return feed_health.watermark_losses(counts, "msg_id", (10 * SECOND, MINUTE, HOUR, 6 * HOUR))

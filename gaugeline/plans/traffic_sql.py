@@ -54,7 +54,9 @@ FROM counts GROUP BY ALL
 
 TRAFFIC_PEAK_HOUR = f"""
 WITH {_COUNTS},
-days AS (SELECT atd_device_id, read_day, sum(vehicles)::BIGINT AS day_volume FROM counts GROUP BY ALL),
+days AS (
+    SELECT atd_device_id, read_day, sum(vehicles)::BIGINT AS day_volume FROM counts GROUP BY ALL
+),
 candidates AS (SELECT *, read_day + to_minutes(15 * unnest(range(93))) AS peak_start FROM days)
 SELECT c.atd_device_id, c.read_day, peak_start,
     coalesce(sum(window_total_volume), 0)::BIGINT AS peak_volume, day_volume
@@ -134,3 +136,30 @@ SELECT *,
     (SELECT min(watermark_time) FROM progress WHERE NOT is_idle) AS active_watermark
 FROM progress
 """
+
+TRAFFIC_SENSOR_OUTAGES = f"""
+WITH {_COUNTS}
+SELECT atd_device_id,
+    lag(window_end) OVER (PARTITION BY atd_device_id ORDER BY window_start) AS outage_start,
+    window_start AS outage_end, date_diff('minute', outage_start, outage_end) // 15
+        AS missing_windows
+FROM totals QUALIFY missing_windows > 0
+"""
+
+TRAFFIC_WATERMARK_LOSSES = f"""
+WITH {MESSAGES},
+arrived AS (
+    SELECT *, unnest([10, 60, 3600, 21600]) AS delay_seconds,
+        max(read_date) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS newest
+    FROM good
+),
+judged AS (
+    SELECT *, (newest >= window_start + to_seconds(900 + delay_seconds)) IS TRUE AS is_late
+    FROM arrived
+)
+SELECT delay_seconds, count(*) FILTER (is_late) AS late_messages,
+    late_messages / count(*) AS late_share, sum(if(is_late, volume, 0))::BIGINT AS late_volume,
+    count(DISTINCT (atd_device_id, window_start)) FILTER (is_late) AS affected_totals
+FROM judged GROUP BY delay_seconds
+"""

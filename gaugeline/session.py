@@ -14,6 +14,12 @@ RECOMMENDED_SETTINGS = {
     # Parquet keeps minimum and maximum values for this type, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Cached rows then get as few partitions, and so as few files, as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Micro-batches and graph passes repeat their plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,7 +9,11 @@ BATCH_BYTES = 2**38
 
 
 def read_file_stream(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", in_order: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    in_order: bool = False,
 ) -> DataFrame:
     """Stream a folder in which files arrive, or a single file, from the start.
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import cells
-from gaugeline.operators.joins import lookup_join
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.sources.files import require_input
-from gaugeline.workspace import stage
+from gaugeline.workspace import measured, stage
 
 MAX_CSV_COLUMNS = 64
 
@@ -35,20 +35,19 @@ def _numbered(rows: DataFrame, *columns: Column) -> DataFrame:
             F.monotonically_increasing_id().alias("_serial"),
         )
     )
-    splits = marked.groupBy("file_path", "_split").agg(
-        F.count("*").alias("size"), F.max("_serial").alias("last")
-    )
-    overall = Window.orderBy("file_path", "_split")
+    split = ["file_path", "_split"]
+    splits = marked.groupBy(*split).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    overall = Window.orderBy(*split)
     in_file = Window.partitionBy("file_path").orderBy("_split")
     offsets = splits.select(
-        "file_path",
-        "_split",
+        *split,
         F.dense_rank().over(Window.orderBy("file_path")).cast("long").alias("file_id"),
         (F.sum("size").over(in_file) - F.col("last")).alias("line_no"),
         (F.sum("size").over(overall) - F.col("last")).alias("row_id"),
     )
+    offsets, size = measured(offsets, bytes=f"sum(octet_length(file_path) + {ROW_BYTES})")
     places = {name: F.col(name) + F.col("_serial") for name in ("line_no", "row_id")}
-    placed = lookup_join(marked, offsets, ["file_path", "_split"], spread="_serial")
+    placed = lookup_join(marked, offsets, split, "_serial", lookup_bytes=size["bytes"])
     return placed.withColumns(places).drop("_split", "_serial")
 
 
@@ -79,6 +78,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(lines, F.col("value").alias("line_text"))
 
 
+def _column_positions(rows: DataFrame, headers: Mapping[str, str]) -> tuple[DataFrame, int]:
+    """Where each ``file_id`` keeps each column, by its first row; and the number of files."""
+    positions = [F.array_position("cells", h).cast("int").alias(c) for h, c in headers.items()]
+    missing = F.array_except(F.lit(list(headers)), "cells").alias("missing")
+    files, figures = measured(
+        rows.where("line_no = 1").select("file_id", "file_path", missing, *positions),
+        count="count(*)",
+        incomplete="min(if(size(missing) > 0, file_path || ' lacks ' || to_json(missing), NULL))",
+    )
+    if figures["incomplete"]:
+        raise ValueError(f"{figures['incomplete']} among its first {MAX_CSV_COLUMNS} columns")
+    return files.drop("file_path", "missing"), figures["count"]
+
+
 def read_csv_by_header(
     spark: SparkSession, path: str, headers: Mapping[str, str], multi_line: bool = False
 ) -> DataFrame:
@@ -91,23 +104,10 @@ def read_csv_by_header(
     places = [f"_c{place}" for place in range(MAX_CSV_COLUMNS)]
     schema = ", ".join(f"{place} string" for place in places)
     raw = _reader(spark).csv(require_input(spark, path), schema, escape='"', multiLine=multi_line)
-    rows = _numbered(raw, F.array(*places).alias("cells"))
-    header_rows = rows.where(F.col("line_no") == 1)
-
-    missing = F.array_except(F.lit(list(headers)), "cells").alias("missing")
-    incomplete = header_rows.select("file_path", missing).where(F.size("missing") > 0).first()
-    if incomplete:
-        raise ValueError(
-            f"{incomplete.file_path} lacks {incomplete.missing} "
-            f"among its first {MAX_CSV_COLUMNS} columns"
-        )
-    positions = [F.array_position("cells", h).cast("int").alias(c) for h, c in headers.items()]
-    bound = lookup_join(
-        rows.where(F.col("line_no") > 1),
-        header_rows.select("file_id", *positions),
-        ["file_id"],
-        spread="line_no",
-    )
+    rows = _numbered(raw, F.expr(f"array({', '.join(places)}) AS cells"))
+    positions, file_count = _column_positions(rows, headers)
+    data, size = rows.where("line_no > 1"), file_count * (ROW_BYTES + 8 * len(headers))
+    bound = lookup_join(data, positions, ["file_id"], "line_no", lookup_bytes=size)
     picked = [F.element_at("cells", F.col(name)).alias(name) for name in headers.values()]
     return bound.select("row_id", "file_path", *picked)
 

@@ -13,7 +13,7 @@ from gaugeline.operators.joins import join_on, lookup_join
 from gaugeline.sources.catalog import SCHEMAS
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.stored_table import Progress, StoredTable, read_rows
-from gaugeline.streaming.runner import each_batch_once, holds, run
+from gaugeline.streaming.runner import each_batch_once, holds, run, to_parquet
 
 ALERTS_SCHEMA = """
     write_id bigint, measurement string, station string, point_time timestamp, field_name string,
@@ -151,8 +151,7 @@ def stream_alerts(
     keys = series.series_identity(records)
     judged = lookup_join(records, StoredTable(spark, baselines).read(), keys, spread="write_id")
     alerts = anomalies.outliers(judged, sigmas=sigmas).select(*records.columns, "z_score")
-    writer = alerts.writeStream.format("parquet").option("path", str(sink))
-    run({"alerts": writer}, checkpoint, interval)
+    run({"alerts": to_parquet(alerts, sink)}, checkpoint, interval)
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:

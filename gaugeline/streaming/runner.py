@@ -25,21 +25,30 @@ def duration(span: timedelta) -> str:
 def run(
     writers: Mapping[str, DataStreamWriter], checkpoint: str, interval: timedelta | None
 ) -> None:
-    """Run the named queries side by side until all have ended. If one fails, all are stopped."""
+    """Run the named queries, of which each may read the output of those before it.
+
+    With an ``interval`` they run side by side, and all are stopped if one fails.
+    """
     trigger = {"availableNow": True} if interval is None else {"processingTime": duration(interval)}
     queries = []
     try:
         for name, writer in writers.items():
             writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
             queries.append(writer.trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            if interval is None:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
     finally:
         for query in queries:
             query.stop()
 
 
+def to_parquet(stream: DataFrame, sink: str) -> DataStreamWriter:
+    """Append to a Parquet folder, whose own log shows each micro-batch to readers exactly once."""
+    return stream.writeStream.format("parquet").option("path", str(sink))
+
+
 def each_batch_once(
     stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, Progress], None]
 ) -> DataStreamWriter:

@@ -11,27 +11,62 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
-from gaugeline.jobs.quarantine import quarantine_path
 from gaugeline.operators import telemetry, traffic
 from gaugeline.operators.feed_health import WATERMARK_DELAY, lateness_totals
 from gaugeline.operators.telemetry import COUNT_MEMBERS
 from gaugeline.operators.traffic import SENSOR
+from gaugeline.sources.file_stream import read_file_stream
+from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import open_log
 from gaugeline.sources.stored_table import Progress, StoredTable
-from gaugeline.streaming.runner import adding, duration, each_batch_once, holds, run
+from gaugeline.streaming.runner import adding, duration, each_batch_once, holds, run, to_parquet
 from gaugeline.workspace import cached
 
 CONSOLE = "console"
 WINDOW_TOTALS_SCHEMA = (
     "window_start timestamp, window_end timestamp, atd_device_id string, window_total_volume bigint"
 )
+COUNTS_SCHEMA = "msg_id bigint, atd_device_id string, read_date timestamp, volume int"
+QUARANTINE_SCHEMA = "msg_key string, msg_value string, reject_reason string"
 
 
-def _bad_messages(decoded: DataFrame) -> DataFrame:
-    return decoded.where("reject_reason IS NOT NULL").drop(*COUNT_MEMBERS)
+def _decoding(messages: DataFrame, target: str) -> DataStreamWriter:
+    """Write typed counts to ``output=counts`` and bad messages to ``output=quarantine``.
+
+    One sink holds both folders, so a message is decoded once and both outputs commit together.
+    """
+    is_good = "reject_reason IS NULL"
+    routed = telemetry.decode(messages).selectExpr(
+        "msg_id",
+        *[f"if({is_good}, {name}, NULL) AS {name}" for name in COUNT_MEMBERS],
+        *[f"if({is_good}, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value")],
+        "reject_reason",
+        f"if({is_good}, 'counts', 'quarantine') AS output",
+    )
+    return to_parquet(routed, target).partitionBy("output")
+
+
+def stream_decode(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    interval: timedelta | None = None,
+) -> None:
+    """Append good messages to a typed table, and bad ones to a quarantine with their raw text."""
+    run({"decode": _decoding(open_log(spark, source).stream(), target)}, checkpoint, interval)
+
+
+def read_decoded(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The two outputs of ``stream_decode``: the typed counts and the quarantined messages."""
+    schema = f"{COUNTS_SCHEMA}, {QUARANTINE_SCHEMA}, output string"
+    outputs = spark.read.schema(schema).parquet(str(target))
+    counts = outputs.where("output = 'counts'").select("msg_id", *COUNT_MEMBERS)
+    return counts, outputs.where("output = 'quarantine'").drop("output", *COUNT_MEMBERS)
 
 
 def closing_totals(counts: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
@@ -66,57 +101,23 @@ def stream_window_totals(
 ) -> None:
     """Append each sensor's window total to a Parquet folder, or the console, when it closes.
 
-    Messages for windows already emitted are dropped, and bad messages are quarantined. The
-    watermark follows the newest event time of the whole log, so a silent partition stalls nothing.
+    The log is first decoded into ``<checkpoint>/decoded``, where bad messages are set aside.
+    Messages for windows already emitted are dropped. The watermark follows the newest event time
+    of the whole log, so a silent partition stalls nothing.
     """
-    messages = open_log(spark, source).stream(in_order=True)
-    totals = closing_totals(telemetry.good_messages(messages), size, delay).writeStream
-    if sink == CONSOLE:
-        totals, home = totals.format(CONSOLE).option("truncate", "false"), checkpoint
-    else:
-        totals, home = totals.format("parquet").option("path", str(sink)), sink
-    quarantine = StoredTable(spark, quarantine_path(home, "messages"))
-    bad = each_batch_once(_bad_messages(telemetry.decode(messages)), quarantine, quarantine.append)
-    run({"totals": totals.outputMode("append"), "quarantine": bad}, checkpoint, interval)
+    messages, decoded = open_log(spark, source).stream(in_order=True), f"{checkpoint}/decoded"
+    Folder(spark, decoded).create()
+    counts = read_file_stream(spark, decoded, COUNTS_SCHEMA, in_order=True).dropna()
+    totals = closing_totals(counts, size, delay)
+    console = totals.writeStream.format(CONSOLE).option("truncate", "false")
+    writer = console if sink == CONSOLE else to_parquet(totals, sink)
+    run({"decode": _decoding(messages, decoded), "totals": writer}, checkpoint, interval)
 
 
 def read_window_totals(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(str(sink))
 
 
-def stream_decode(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    period: str = "day",
-    interval: timedelta | None = None,
-) -> None:
-    """Append good messages to a typed table, and bad ones to its quarantine with their raw text."""
-    table = StoredTable(spark, target, "read_date", period)
-    quarantine = StoredTable(spark, quarantine_path(target, "messages"))
-
-    def apply(batch: DataFrame, mark: Progress) -> None:
-        raw_if_bad = F.expr("if(reject_reason IS NULL, NULL, msg_value)")
-        with cached(telemetry.decode(batch).withColumn("msg_value", raw_if_bad)) as decoded:
-            if not holds(quarantine, mark):
-                quarantine.append(_bad_messages(decoded), mark)
-            good = decoded.where("reject_reason IS NULL")
-            table.append(good.select("msg_id", *COUNT_MEMBERS), mark)
-
-    messages = open_log(spark, source).stream()
-    run({"decode": each_batch_once(messages, table, apply)}, checkpoint, interval)
-
-
-def read_decoded(spark: SparkSession, target: str) -> DataFrame:
-    """Both outputs of ``stream_decode``, told apart by ``is_good``."""
-    good = StoredTable(spark, target).read()
-    bad = StoredTable(spark, quarantine_path(target, "messages")).read()
-    return good.select("msg_id", F.lit(True).alias("is_good"), *COUNT_MEMBERS).unionByName(
-        bad.select("msg_id", F.lit(False).alias("is_good")), allowMissingColumns=True
-    )
-
-
 def stream_lateness(
     spark: SparkSession,
     source: str,

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from gaugeline.operators import joins
 from gaugeline.session import build_session, sql_settings
 from gaugeline.sources import stored_table
 from tests.odd_tables import write_odd_tables
+from tests.support import Result, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The jobs here end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -47,6 +49,27 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark) -> dict[tuple, Future]:
+    """The named queries of all selected tests, run side by side, since small jobs mostly wait."""
+
+    def run(query, data_dir: str) -> Result:
+        frame = query(spark.newSession(), data_dir)
+        return Result(frame.columns, rows_of(frame))
+
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    runs = dict.fromkeys((case["query"], request.getfixturevalue(case["tables"])) for case in cases)
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {key: pool.submit(run, *key) for key in runs}
+
+
+@pytest.fixture
+def result(query_runs, query, tables) -> Result:
+    """What the query that a test ``checks`` returns for the tables."""
+    return query_runs[query, tables].result()
+
+
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
     """Take the paths meant for lookups that are too large to broadcast."""

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +27,16 @@ _ARROW_TYPES = {
 }
 
 
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def checks(*queries):
+    """Name the queries whose ``result`` a test is given."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -100,7 +111,7 @@ def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def run_sql(data_dir: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: Path | str, sql: str) -> Result:
     """Column names and rows of a DuckDB statement over the standard tables of a folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -109,11 +120,11 @@ def run_sql(data_dir: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
-        return result.columns, [tuple(map(_plain, row)) for row in result.fetchall()]
+        return Result(result.columns, [tuple(map(_plain, row)) for row in result.fetchall()])
 
 
 def sql_rows(data_dir: Path | str, sql: str) -> list[tuple]:
-    return run_sql(data_dir, sql)[1]
+    return run_sql(data_dir, sql).rows
 
 
 def sql_of(query) -> str | None:

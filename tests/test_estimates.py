@@ -6,13 +6,14 @@ import pytest
 
 from gaugeline.plans import climate, traffic, web
 from gaugeline.plans.standard_sql import CLIMATE, WEB, decimal, integer
-from tests.support import rows_of, sql_rows
+from tests.support import checks, sql_rows
 
 
-def test_temperature_quantiles_are_readings_of_nearly_the_right_rank(spark, tables):
+@checks(climate.temperature_quantiles_approx)
+def test_temperature_quantiles_are_readings_of_nearly_the_right_rank(tables, result):
     ordered = "SELECT station, list(value ORDER BY value) FROM temperatures GROUP BY station"
     readings = dict(sql_rows(tables, f"WITH {CLIMATE} {ordered}"))
-    rows = rows_of(climate.temperature_quantiles_approx(spark, tables))
+    rows = result.rows
     assert {row[:2] for row in rows} == {(name, len(values)) for name, values in readings.items()}
     for station, count, *estimates in rows:
         for share, estimate in zip((0.025, 0.5, 0.975), estimates):
@@ -21,7 +22,8 @@ def test_temperature_quantiles_are_readings_of_nearly_the_right_rank(spark, tabl
             assert bisect_right(readings[station], estimate) / count >= share - 0.002
 
 
-def test_cardinalities_are_within_five_percent(spark, tables):
+@checks(climate.climate_cardinality_approx)
+def test_cardinalities_are_within_five_percent(tables, result):
     exact = sql_rows(
         tables,
         f"""WITH {CLIMATE}
@@ -30,13 +32,14 @@ def test_cardinalities_are_within_five_percent(spark, tables):
         FROM (SELECT *, unnest([year(point_time)::VARCHAR, 'all']) AS label FROM writes)
         GROUP BY ALL""",
     )
-    rows = rows_of(climate.climate_cardinality_approx(spark, tables))
+    rows = result.rows
     for row, expected in zip(rows, sorted(exact), strict=True):
         assert row[:3] == expected[:3]
         assert row[3:] == pytest.approx(expected[3:], rel=0.05, abs=2)
 
 
-def test_speed_percentiles_are_within_their_resolution(spark, tables):
+@checks(traffic.traffic_speed_percentiles_approx)
+def test_speed_percentiles_are_within_their_resolution(tables, result):
     exact = sql_rows(
         tables,
         f"""
@@ -54,14 +57,15 @@ def test_speed_percentiles_are_within_their_resolution(spark, tables):
             min(speed) FILTER (up_to * 100 >= overall * 85)
         FROM running GROUP BY ALL""",
     )
-    rows = rows_of(traffic.traffic_speed_percentiles_approx(spark, tables))
+    rows = result.rows
     for row, expected in zip(rows, sorted(exact), strict=True):
         assert row[:3] == expected[:3]
         assert row[3:] == pytest.approx(expected[3:], abs=0.25)
 
 
-def test_heavy_destinations_are_found_and_counted(spark, tables):
+@checks(web.web_heavy_destinations_approx)
+def test_heavy_destinations_are_found_and_counted(tables, result):
     counts = dict(sql_rows(tables, f"WITH {WEB} SELECT dst, count(*) FROM links GROUP BY dst"))
     total = sum(counts.values())
     heavy = [(page, count, total) for page, count in counts.items() if count >= 0.002 * total]
-    assert rows_of(web.web_heavy_destinations_approx(spark, tables)) == sorted(heavy)
+    assert result.rows == sorted(heavy)

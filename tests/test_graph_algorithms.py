@@ -9,7 +9,7 @@ from gaugeline.operators.graph.cocitation import cocited
 from gaugeline.operators.graph.iteration import Graph, laid_out
 from gaugeline.plans import citations, web
 from tests import graphs
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, checks, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -17,26 +17,29 @@ def frame(spark):
     return lambda edges: spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
 
 
-def test_pagerank_is_within_one_percent(spark, tables):
-    scores = dict(rows_of(web.web_pagerank(spark, tables)))
+@checks(web.web_pagerank)
+def test_pagerank_is_within_one_percent(tables, result):
+    scores = dict(result.rows)
     assert scores == pytest.approx(graphs.exact_pagerank(graphs.web_edges(tables)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_hops_from_the_top_page_are_least_and_name_a_way_back(spark, tables):
+@checks(web.web_hops_from_top_page)
+def test_hops_from_the_top_page_are_least_and_name_a_way_back(tables, result):
     edges = graphs.web_edges(tables)
     in_degrees = Counter(dst for _, dst in edges)
     top = min(in_degrees, key=lambda page: (-in_degrees[page], page))
     expected = graphs.distances(graphs.successors(edges), top)
-    rows = rows_of(web.web_hops_from_top_page(spark, tables))
+    rows = result.rows
     assert_rows([row[:2] for row in rows], expected.items())
     for page, hops, previous in rows:
         is_way_back = (previous, page) in edges and expected[previous] == hops - 1
         assert is_way_back if hops else previous is None
 
 
-def test_strong_components_and_regions(spark, tables):
-    assert_rows(web.web_strong_components(spark, tables), graphs.bow_tie(graphs.web_edges(tables)))
+@checks(web.web_strong_components)
+def test_strong_components_and_regions(tables, result):
+    assert_rows(result.rows, graphs.bow_tie(graphs.web_edges(tables)))
 
 
 def test_the_core_need_not_hold_the_best_linked_vertex(frame):
@@ -50,9 +53,10 @@ def test_a_long_chain_is_one_weak_component(frame):
     assert_rows(groups, [*((page, 0, 600) for page in range(600)), (700, 700, 1)])
 
 
-def test_communities_are_dense_and_stay_within_islands(spark, tables):
+@checks(web.web_link_communities)
+def test_communities_are_dense_and_stay_within_islands(tables, result):
     edges, members = graphs.web_edges(tables), defaultdict(set)
-    rows = rows_of(web.web_link_communities(spark, tables))
+    rows = result.rows
     for page, community, _ in rows:
         members[community].add(page)
     assert [page for page, _, _ in rows] == sorted(graphs.vertices_of(edges))
@@ -62,13 +66,14 @@ def test_communities_are_dense_and_stay_within_islands(spark, tables):
     assert graphs.modularity(edges, {page: community for page, community, _ in rows}) >= 0.5
 
 
-def test_the_hop_plot_is_within_fifteen_percent(spark, tables):
+@checks(web.web_hop_plot_approx)
+def test_the_hop_plot_is_within_fifteen_percent(tables, result):
     edges = graphs.web_edges(tables)
     following, at_distance = graphs.successors(edges), Counter()
     for page in graphs.vertices_of(edges):
         at_distance.update(graphs.distances(following, page).values())
     exact = {hops: sum(at_distance[near] for near in range(hops + 1)) for hops in range(1, 11)}
-    estimates = dict(rows_of(web.web_hop_plot_approx(spark, tables)))
+    estimates = dict(result.rows)
     assert estimates == pytest.approx(exact, rel=0.15)
     assert list(estimates.values()) == sorted(estimates.values())
 

@@ -31,7 +31,8 @@ def test_a_loaded_edge_list_answers_questions(spark, crawl, target):
 
     neighbors = graph_reports.find_neighbors(spark, target, 1).select("neighbor_id", "incoming")
     assert_rows(neighbors, [(2, False), (3, False), (4, True)])
-    assert_rows(graph_reports.rank_by_in_degree(spark, target, 2), [(1, 4, 3, 0.75), (2, 1, 1, 0.25)])
+    ranking = graph_reports.rank_by_in_degree(spark, target, limit=2)
+    assert_rows(ranking, [(1, 4, 3, 0.75), (2, 1, 1, 0.25)])
     assert_rows(graph_reports.find_shortest_path(spark, target, 5, 2), [(5, 2, 3, [5, 4, 1, 2])])
     assert graph_reports.analyse_graph(spark, target, "degrees").count() == 5
 

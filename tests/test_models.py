@@ -21,10 +21,11 @@ from gaugeline.plans.traffic_sql import TRAFFIC_BATCH_WINDOW_TOTALS
 from gaugeline.plans.weather_sql import WEATHER_INGEST_RECONCILE
 from gaugeline.sources.catalog import load_table
 from tests import graphs
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, checks, rows_of, sql_rows
 
 
-def test_seasonal_fits_equal_least_squares(spark, tables):
+@checks(climate.temperature_seasonal_model)
+def test_seasonal_fits_equal_least_squares(tables, result):
     series = sql_rows(
         tables,
         f"""WITH {CLIMATE}
@@ -42,10 +43,11 @@ def test_seasonal_fits_equal_least_squares(spark, tables):
         amplitudes = math.hypot(*fit[1:3]), math.hypot(*fit[3:])
         expected.append((station, len(values), float(fit[0]), *amplitudes, rmse))
     assert expected
-    assert_rows(climate.temperature_seasonal_model(spark, tables), expected)
+    assert_rows(result.rows, expected)
 
 
-def test_the_temperature_backtest_covers_every_hour_with_a_baseline(spark, tables):
+@checks(climate.temperature_forecast)
+def test_the_temperature_backtest_covers_every_hour_with_a_baseline(tables, result):
     expected = f"""
         WITH {CLIMATE}, hours AS (
             SELECT station, {bucket("point_time", 3600)} AS start, avg(value) AS mean
@@ -53,19 +55,20 @@ def test_the_temperature_backtest_covers_every_hour_with_a_baseline(spark, table
         )
         SELECT later.*, earlier.mean FROM hours AS later JOIN hours AS earlier USING (station)
         WHERE later.start = earlier.start + INTERVAL 6 HOUR AND later.start >= '2026-08-06'"""
-    rows = rows_of(climate.temperature_forecast(spark, tables))
+    rows = result.rows
     assert_rows([row[:-1] for row in rows], sql_rows(tables, expected))
     assert all(math.isfinite(row[-1]) for row in rows)
 
 
-def test_the_volume_backtest_covers_every_total_of_a_known_sensor(spark, tables):
+@checks(traffic.traffic_volume_forecast)
+def test_the_volume_backtest_covers_every_total_of_a_known_sensor(tables, result):
     expected = f"""
         SELECT atd_device_id, window_start, window_total_volume,
             avg(window_total_volume) FILTER (window_start < '2026-07-30')
                 OVER (PARTITION BY atd_device_id) AS baseline
         FROM ({TRAFFIC_BATCH_WINDOW_TOTALS})
         QUALIFY window_start::DATE = '2026-07-30' AND baseline IS NOT NULL"""
-    rows = rows_of(traffic.traffic_volume_forecast(spark, tables))
+    rows = result.rows
     assert_rows([row[:-1] for row in rows], sql_rows(tables, expected))
     assert all(0 <= row[-1] < math.inf for row in rows)
 
@@ -84,7 +87,8 @@ def test_a_temperature_forecast_knows_nothing_of_the_last_six_hours(spark, odd_t
     known_until = LAST_WEEK_START + timedelta(days=2)
     records = temperatures(spark, odd_tables)
     is_known = clock.in_range("point_time", None, known_until)
-    spoiled = records.withColumn("field_value", F.when(is_known, F.col("field_value")).otherwise(99))
+    value = F.when(is_known, F.col("field_value")).otherwise(99)
+    spoiled = records.withColumn("field_value", value)
     honest, misled = (
         forecasts.backtest_hourly_forecast(source, STATION, LAST_WEEK_START)
         .where(clock.in_range("hour_start", None, known_until + timedelta(hours=6)))
@@ -105,7 +109,8 @@ def test_a_volume_forecast_knows_nothing_of_its_day(spark, odd_tables):
     assert_rows(misled, rows_of(honest))
 
 
-def test_sensor_clusters_explain_most_of_the_spread(spark, tables):
+@checks(traffic.traffic_sensor_clusters)
+def test_sensor_clusters_explain_most_of_the_spread(tables, result):
     exact = f"""
         WITH hours AS (
             SELECT atd_device_id, hour(window_start) AS hour, sum(window_total_volume) AS volume
@@ -114,7 +119,7 @@ def test_sensor_clusters_explain_most_of_the_spread(spark, tables):
         SELECT atd_device_id, list(volume ORDER BY hour) FROM hours
         GROUP BY ALL HAVING count(*) = 24 AND sum(volume) > 0"""
     volumes = dict(sorted(sql_rows(tables, exact)))
-    sensors, shares, clusters = zip(*rows_of(traffic.traffic_sensor_clusters(spark, tables)))
+    sensors, shares, clusters = zip(*result.rows)
     shares, clusters = np.array(shares), np.array(clusters)
     assert list(sensors) == list(volumes)
     assert np.allclose(shares, [np.array(hours) / sum(hours) for hours in volumes.values()])
@@ -126,8 +131,9 @@ def test_sensor_clusters_explain_most_of_the_spread(spark, tables):
     assert sum(spread(shares[clusters == number]) for number in set(clusters)) <= spread(shares) / 2
 
 
-def test_precipitation_types_are_right_on_held_out_days(spark, tables):
-    rows = rows_of(weather.precip_type_classifier(spark, tables))
+@checks(weather.precip_type_classifier)
+def test_precipitation_types_are_right_on_held_out_days(tables, result):
+    rows = result.rows
     good_rows = f"SELECT sum(source_rows - bad_rows) FROM ({WEATHER_INGEST_RECONCILE})"
     assert [(len({row[0] for row in rows}),)] == [(len(rows),)] == sql_rows(tables, good_rows)
     source = "SELECT row_id, [formatted_date, precip_type] FROM weather_offset_rows"
@@ -140,10 +146,10 @@ def test_precipitation_types_are_right_on_held_out_days(spark, tables):
     assert mean(known == predicted for _, role, known, predicted in rows if role == "test") >= 0.85
 
 
-def test_suggestions_are_ranked_older_and_not_cited_yet(spark, tables):
+@checks(citations.citation_link_prediction)
+def test_suggestions_are_ranked_older_and_not_cited_yet(tables, result):
     edges, previous = graphs.citation_edges(tables), {}
-    suggestions = citations.citation_link_prediction(spark, tables)
-    rows = suggestions.orderBy("patent_id", "suggestion_rank").collect()
+    rows = sorted(result.rows, key=lambda row: row[-1])
     assert rows
     for patent, suggested, score, via, rank in rows:
         last_rank, last_score = previous.get(patent, (0, 1.0))

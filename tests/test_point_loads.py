@@ -10,7 +10,7 @@ from gaugeline.plans.standard import write_log
 from gaugeline.plans.standard_sql import CLIMATE
 from gaugeline.plans.storage import line_protocol_export
 from gaugeline.sources.stored_table import StoredTable, read_rows
-from tests.support import assert_rows, at, rows_of, sql_rows, stopped_at_commit, write_lines
+from tests.support import assert_rows, at, checks, rows_of, sql_rows, stopped_at_commit, write_lines
 
 HEADER = "time,temperature (°C),precipitation (mm)"
 OFFSET_FILE = [
@@ -150,7 +150,8 @@ def parse_protocol_line(line: str) -> tuple:
     )
 
 
-def test_exported_lines_read_back_as_exactly_the_points(spark, tables, tmp_path):
+@checks(line_protocol_export)
+def test_exported_lines_read_back_as_exactly_the_points(spark, tables, result, tmp_path):
     point_store.export_line_protocol(spark, write_log(tables), tmp_path / "lines")
     files = (tmp_path / "lines").glob("part-*")
     written = [line for file in files for line in file.read_text("utf-8").splitlines()]
@@ -163,6 +164,6 @@ def test_exported_lines_read_back_as_exactly_the_points(spark, tables, tmp_path)
     assert len(written) == len(points)
     assert set(map(parse_protocol_line, written)) == set(points)
     assert_rows(
-        line_protocol_export(spark, tables).select("series_key", "epoch_seconds", "line_text"),
+        [row[-3:] for row in result.rows],
         [(line.rsplit(" ", 2)[0], int(line.split()[-1]), line) for line in written],
     )

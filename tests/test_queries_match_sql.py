@@ -1,9 +1,8 @@
 import pytest
 
 from gaugeline.plans.listing import named_queries
-from tests.support import assert_rows, run_sql, sql_of
+from tests.support import assert_rows, checks, run_sql, sql_of, sql_rows
 
-WITH_SQL = {name: query for name, query in named_queries().items() if sql_of(query)}
 WITH_LOOKUPS = [
     "temperature_anomalies",
     "dashboard_window_means",
@@ -15,20 +14,16 @@ WITH_LOOKUPS = [
 ]
 
 
-def assert_matches_sql(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, sql_of(WITH_SQL[name]))
-    result = WITH_SQL[name](spark, data_dir)
-    assert expected
-    assert result.columns == columns
-    assert_rows(result, expected)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(spark, tables, name)
+@checks(*filter(sql_of, named_queries().values()))
+def test_query_matches_its_sql(query, tables, result):
+    expected = run_sql(tables, sql_of(query))
+    assert expected.rows
+    assert result.columns == expected.columns
+    assert_rows(result.rows, expected.rows)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_tables, name):
-    assert_matches_sql(spark, odd_tables, name)
+    query = named_queries()[name]
+    assert_rows(query(spark, odd_tables), sql_rows(odd_tables, sql_of(query)))

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugeline.jobs.quarantine import quarantine_path
 from gaugeline.plans import streams_sql
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, write_log
 from gaugeline.plans.standard_sql import MESSAGES
@@ -20,6 +19,7 @@ from gaugeline.streaming import climate, traffic, web
 from tests.support import (
     assert_rows,
     at,
+    checks,
     rows_of,
     run_sql,
     sql_rows,
@@ -28,17 +28,17 @@ from tests.support import (
     write_table,
 )
 
+MESSAGE_LOG, WRITE_LOG, LINES = "traffic_messages", "climate_points", "web_link_lines"
 # Per statement: the job, its table, its options and the number of commits of one micro-batch.
 JOBS = {
-    "TRAFFIC_STREAM_DECODE": (traffic.stream_decode, "traffic_messages", {}, 2),
-    "TRAFFIC_STREAM_LATE_DATA": (traffic.stream_lateness, "traffic_messages", {}, 1),
-    "TRAFFIC_STREAM_DEDUP_TOTALS": (traffic.stream_deduplicated_totals, "traffic_messages", {}, 2),
-    "TRAFFIC_STREAM_SLIDING_TOTALS": (traffic.stream_sliding_totals, "traffic_messages", {}, 1),
-    "TRAFFIC_STREAM_SENSOR_SESSIONS": (traffic.stream_sensor_spells, "traffic_messages", {}, 1),
-    "CLIMATE_STREAM_UPSERT": (climate.stream_upsert, "climate_points", {"period": "month"}, 1),
-    "CLIMATE_STREAM_DOWNSAMPLE": (climate.stream_downsample, "climate_points", {"period": "year"}, 2),
-    "CLIMATE_STREAM_LATEST": (climate.stream_latest, "climate_points", {"now": NOW}, 1),
-    "WEB_STREAM_IN_DEGREE": (web.stream_in_degrees, "web_link_lines", {"source_format": "parquet"}, 2),
+    "TRAFFIC_STREAM_LATE_DATA": (traffic.stream_lateness, MESSAGE_LOG, {}, 1),
+    "TRAFFIC_STREAM_DEDUP_TOTALS": (traffic.stream_deduplicated_totals, MESSAGE_LOG, {}, 2),
+    "TRAFFIC_STREAM_SLIDING_TOTALS": (traffic.stream_sliding_totals, MESSAGE_LOG, {}, 1),
+    "TRAFFIC_STREAM_SENSOR_SESSIONS": (traffic.stream_sensor_spells, MESSAGE_LOG, {}, 1),
+    "CLIMATE_STREAM_UPSERT": (climate.stream_upsert, WRITE_LOG, {"period": "year"}, 1),
+    "CLIMATE_STREAM_DOWNSAMPLE": (climate.stream_downsample, WRITE_LOG, {"period": "year"}, 2),
+    "CLIMATE_STREAM_LATEST": (climate.stream_latest, WRITE_LOG, {"now": NOW}, 1),
+    "WEB_STREAM_IN_DEGREE": (web.stream_in_degrees, LINES, {"source_format": "parquet"}, 2),
 }
 
 
@@ -93,9 +93,20 @@ def test_stops_and_batch_boundaries_do_not_change_the_table(spark, odd_tables, f
     feed.deliver(table, third)
     feed.run(job, **options)
 
-    read = traffic.read_decoded if job is traffic.stream_decode else read_rows
     columns, expected = run_sql(odd_tables, getattr(streams_sql, statement))
-    assert_rows(read(spark, feed.target).select(columns), expected)
+    assert_rows(read_rows(spark, feed.target).select(columns), expected)
+
+
+def test_each_message_is_typed_or_quarantined_once(spark, odd_tables, feed):
+    for messages in thirds(odd_tables, MESSAGE_LOG):
+        feed.deliver(MESSAGE_LOG, messages)
+        feed.run(traffic.stream_decode)
+        feed.forget_last_batch()
+    counts, quarantined = traffic.read_decoded(spark, feed.target)
+    good = "SELECT msg_id, atd_device_id, read_date, volume FROM good"
+    bad = "SELECT msg_id, msg_key, msg_value FROM traffic_messages ANTI JOIN good USING (msg_id)"
+    assert_rows(counts, sql_rows(odd_tables, f"WITH {MESSAGES} {good}"))
+    assert_rows(quarantined.drop("reject_reason"), sql_rows(odd_tables, f"WITH {MESSAGES} {bad}"))
 
 
 def test_each_alert_is_appended_once(spark, odd_tables, feed):
@@ -127,18 +138,19 @@ def test_a_window_is_emitted_once_and_then_takes_no_more(spark, feed):
     assert send(("12:31:00", 2), ("12:45:10", 8)) == [(first, 3)]
     feed.forget_last_batch()
     assert send(("12:32:00", 16), ("13:00:10", 32)) == [(first, 3), (second, 12)]
-    rejected = read_rows(spark, quarantine_path(feed.target, "messages"))
+    _, rejected = traffic.read_decoded(spark, f"{feed.home}/checkpoint/decoded")
     assert_rows(rejected.select("msg_id", "reject_reason"), [(2, "bad read_date")])
 
 
-def test_closed_windows_of_a_backlog_hold_all_its_messages(spark, tables):
+@checks(traffic_stream_window_totals)
+def test_closed_windows_of_a_backlog_hold_all_its_messages(tables, result):
     expected = f"""
         WITH {MESSAGES}
         SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, atd_device_id,
             sum(volume)::BIGINT
         FROM good WHERE window_end <= (SELECT max(read_date) - INTERVAL 10 SECOND FROM good)
         GROUP BY ALL"""
-    assert_rows(traffic_stream_window_totals(spark, tables), sql_rows(tables, expected))
+    assert_rows(result.rows, sql_rows(tables, expected))
 
 
 def test_in_degrees_follow_text_files(spark, feed):

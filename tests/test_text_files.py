@@ -37,7 +37,7 @@ def test_quoted_line_breaks_can_be_allowed(spark, tmp_path):
 
 def test_a_missing_column_is_named(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", ["Name,Size", "x,1"])
-    with pytest.raises(ValueError, match=r"a\.csv lacks \['Size \(m\)'\]"):
+    with pytest.raises(ValueError, match=r'a\.csv lacks \["Size \(m\)"\]'):
         text_files.read_csv_by_header(spark, path, HEADERS)
 
 

@@ -13,7 +13,7 @@ from gaugeline.plans.standard_sql import decimal, integer
 from gaugeline.plans.traffic import traffic_publish_messages
 from gaugeline.sources.message_log import Delivery, open_log
 from gaugeline.sources.stored_table import read_rows
-from tests.support import assert_rows, at, rows_of, sql_rows, stopped_at_commit, write_lines
+from tests.support import assert_rows, at, checks, rows_of, sql_rows, stopped_at_commit, write_lines
 
 
 def write_export(path, *counts):
@@ -71,7 +71,8 @@ def test_strict_publishing_sends_nothing(spark, tmp_path, export, log):
     assert not list(tmp_path.glob("log/delivery-*"))
 
 
-def test_published_messages_read_back_as_the_typed_rows(spark, tables):
+@checks(traffic_publish_messages)
+def test_published_messages_read_back_as_the_typed_rows(tables, result):
     texts = [f"coalesce({name}, '') AS {name}" for name in PAYLOAD]
     expected = sql_rows(
         tables,
@@ -85,10 +86,9 @@ def test_published_messages_read_back_as_the_typed_rows(spark, tables):
         WHERE vehicles IS NOT NULL AND seconds IS NOT NULL
             AND (speed IS NOT NULL OR speed_average = '')""",
     )
-    published = traffic_publish_messages(spark, tables)
-    assert_rows(published.drop("partition_no"), expected)
+    assert_rows([row[:2] + row[3:] for row in result.rows], expected)
     partitions = defaultdict(set)
-    for key, partition in rows_of(published.select("msg_key", "partition_no")):
+    for key, _, partition, *_ in result.rows:
         partitions[key].add(partition)
     assert all(used in ({0}, {1}, {2}) for used in partitions.values())
 
@@ -106,7 +106,9 @@ def test_a_later_export_closes_the_windows_that_the_first_left_open(spark, tmp_p
 
 def test_a_revised_record_may_move_to_another_day(spark, tmp_path):
     first = write_export(
-        tmp_path / "1.csv", ("a", "7", "2024-07-08T12:30:00", 1), ("b", "7", "2024-07-08T12:45:00", 2)
+        tmp_path / "1.csv",
+        ("a", "7", "2024-07-08T12:30:00", 1),
+        ("b", "7", "2024-07-08T12:45:00", 2),
     )
     second = write_export(
         tmp_path / "2.csv", ("a", "8", "2024-07-09T00:00:00", 5), ("b", "7", "not a time", 9)
