@@ -43,12 +43,14 @@ def most_recent_rows(rows: DataFrame, limit: int) -> DataFrame:
 def coverage_profile(rows: DataFrame) -> DataFrame:
     """Rows, distinct records and sensors, and time span: per day, ``undated`` and ``all``."""
     day = F.coalesce(clock.utc_date("read_time").cast("string"), F.lit("undated"))
+    even_if_empty = rows.sparkSession.sql("SELECT 'all' AS period_label")
     return (
         _with_read_time(rows)
         .withColumn("period_label", F.explode(F.array(day, F.lit("all"))))
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period_label")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("row_id").alias("row_count"),
             F.count_distinct(cells.non_empty("record_id")).alias("record_count"),
             F.count_distinct(cells.non_empty(SENSOR)).alias("sensor_count"),
             F.min("read_time").alias("first_read"),
