@@ -7,22 +7,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that take a backslash in a measurement, and in a tag or a field's name.
-MEASUREMENT_SPECIALS = "([, ])"
-NAME_SPECIALS = "([,= ])"
+MEASUREMENT_SPECIALS = ", "
+NAME_SPECIALS = ",= "
 
 
-def _escaped(column: str, specials: str) -> Column:
-    return F.regexp_replace(column, specials, r"\\$1")
+def _escaped(text: Column, specials: str) -> Column:
+    for special in specials:
+        text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
+    return text
 
 
 def _assignment(name: str, value: Column) -> Column:
-    return F.concat(F.lit(re.sub(NAME_SPECIALS, r"\\\1", name) + "="), value)
+    key = re.sub(f"[{NAME_SPECIALS}]", r"\\\g<0>", name)
+    return F.concat(F.lit(f"{key}="), value)
 
 
 def series_key(measurement: str, tags: Sequence[str]) -> Column:
     """The measurement and its non-null tags, in the order of their names."""
-    assignments = [_assignment(tag, _escaped(tag, NAME_SPECIALS)) for tag in sorted(tags)]
-    return F.concat_ws(",", _escaped(measurement, MEASUREMENT_SPECIALS), *assignments)
+    assignments = [_assignment(tag, _escaped(F.col(tag), NAME_SPECIALS)) for tag in sorted(tags)]
+    return F.concat_ws(",", _escaped(F.col(measurement), MEASUREMENT_SPECIALS), *assignments)
 
 
 def field_set(fields: Sequence[str]) -> Column:

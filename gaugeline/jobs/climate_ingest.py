@@ -9,7 +9,7 @@ from gaugeline.jobs.point_store import upsert_points
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import climate_csv
 from gaugeline.sources import text_files
-from gaugeline.workspace import measured, stage
+from gaugeline.workspace import measured
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def load_climate_lines(
     A file loads whole or not at all, since one bad line suggests a broken download. Rejected
     files are listed in the target's ``files`` quarantine.
     """
-    parsed = stage(climate_csv.parse_lines(lines))
+    parsed = climate_csv.parse_lines(lines)
     audit, sound = measured(
         climate_csv.audit_files(parsed), points="coalesce(sum(if(status = 'ok', data_lines, 0)), 0)"
     )

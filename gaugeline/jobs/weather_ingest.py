@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs.point_store import upsert_points
-from gaugeline.jobs.quarantine import LoadReport, quarantine_path, screen
+from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import weather
 from gaugeline.operators.series import current_points
 from gaugeline.operators.weather import LOCAL_LAYOUT, OFFSET_LAYOUT, Layout
@@ -62,10 +62,10 @@ def load_weather_rows(
     """Quarantine bad rows, upsert the rest in one commit, and report per measurement."""
     reports, points = {}, []
     for rows, layout in datasets:
-        checked, wanted = weather.checked_rows(rows, layout), weather.write_columns(layout)
         quarantine = quarantine_path(target, layout.measurement)
-        writes, reports[layout.measurement] = screen(checked, wanted, quarantine, strict)
-        points.append(current_points(writes))
+        checked = weather.checked_rows(rows, layout)
+        reports[layout.measurement] = set_aside(checked, quarantine, strict)
+        points.append(current_points(weather.good_writes(rows, layout)))
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), points)
     upsert_points(together, target, period)
     for measurement, report in reports.items():

@@ -4,36 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import ends
-from gaugeline.operators.graph.iteration import Graph, laid_out, own, repeat
+from gaugeline.operators.graph.iteration import PASSES_PER_CHECKPOINT, Graph, laid_out, own, repeat
 from gaugeline.workspace import checkpoint, measured
 
-_PASSES_PER_CHECK = 10
 _INFLOW = "sum(if(stay, 0, term * share))"
-_UPDATE = {"share": own("share"), "term": _INFLOW, "total": f"{own('total')} + {_INFLOW}"}
+_UPDATE = {
+    "share": own("share"),
+    "term": _INFLOW,
+    "total": f"{own('total')} + {_INFLOW}",
+    "earlier_totals": own("earlier_totals + total"),
+}
 
 
 def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The ``score`` of every vertex. Scores add up to 1; dead ends share theirs with everyone.
 
-    The scores are proportional to the sum over k of M^k applied to all ones, where M follows an
+    The scores are proportional to the sum over j of M^j applied to all ones, where M follows an
     edge with damping. Sharing the dead ends' score only rescales that sum, so no pass needs a
-    global total. If after k terms the last is at most a share s of every vertex's sum, all
-    further terms add at most k * s of its true value, which gives the stopping rule.
+    global total.
+
+    The stopping rule: let the last of k terms be at most a share s of every vertex's total.
+    Applying the sum of all powers of M to that inequality shows that a vertex lacks at most
+    s * w / (1 - s * k) of its true value, where w is k less its earlier totals over its total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be in [0, 1) and the tolerance above 0")
     graph = Graph.of(pairs)
     share = F.expr(f"try_divide({damping}D, sum(1 - is_dst)) AS share")
     pages = checkpoint(ends(graph.edges).groupBy("id").agg(share))
-    state, terms = pages.selectExpr("*", "1D AS term", "1D AS total"), 1
+    state, terms = pages.selectExpr("*", "1D AS term", "1D AS total", "0D AS earlier_totals"), 1
     with laid_out(graph.edges, graph.edge_count, stays=pages.select("id")) as links:
         step = links.step(_UPDATE)
         while True:
-            state, figures = measured(
-                repeat(state, step, _PASSES_PER_CHECK),
-                last_share="coalesce(max(term / total), 0)",
+            terms += PASSES_PER_CHECKPOINT
+            state, found = measured(
+                repeat(state, step),
+                s="coalesce(max(term / total), 0)",
+                w=f"coalesce({terms} - min(earlier_totals / total), 0)",
                 total="sum(total)",
             )
-            terms += _PASSES_PER_CHECK
-            if terms * figures["last_share"] <= tolerance / (1 + tolerance):
-                return state.select("id", (F.col("total") / figures["total"]).alias("score"))
+            if found["s"] * found["w"] <= (1 - found["s"] * terms) * tolerance / (1 + tolerance):
+                return state.select("id", (F.col("total") / found["total"]).alias("score"))

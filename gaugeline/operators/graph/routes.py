@@ -20,7 +20,7 @@ from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.workspace import checkpoint, measured, stage
 
 _SEARCH = ["origin", "target"]
-_IS_OPEN = "path IS NULL AND heads > 0 AND tails > 0"
+_IS_MEETING = "head IS NOT NULL AND tail IS NOT NULL"
 # One side of a search waits while its frontier is both this large and this many times the other's.
 _LARGE_FRONTIER = 1000
 _FRONTIER_RATIO = 4
@@ -31,49 +31,41 @@ def _way(trail: str, fresh: str = "true") -> str:
     return f"struct(size({trail}) AS hops, {trail} AS trail, {fresh} AS fresh) AS way"
 
 
-def _visits(ways: DataFrame) -> DataFrame:
-    return ways.groupBy(*_SEARCH, "id").agg(
-        F.expr("min(way) FILTER (WHERE NOT reversed) AS head"),
-        F.expr("min(way) FILTER (WHERE reversed) AS tail"),
-    )
-
-
-def _first_visits(pairs: DataFrame, requests: DataFrame) -> DataFrame:
+def _first_ways(pairs: DataFrame, requests: DataFrame, request_bytes: int) -> DataFrame:
     """The two ends of each search, as far as they are vertices of the graph."""
     both_ends = "stack(2, false, origin, true, target) AS (reversed, id)"
     wanted = requests.dropna(subset=_SEARCH).selectExpr(*_SEARCH, both_ends)
-    size = 2 * requests.count() * ROW_BYTES
-    known = lookup_join(ends(pairs), wanted, ["id"], "src, dst", lookup_bytes=size)
-    starts = known.select(wanted.columns).distinct()
-    return _visits(starts.selectExpr("*", _way("cast(array() AS array<bigint>)")))
-
-
-def _status(visits: DataFrame) -> DataFrame:
-    """Per search: the shortest ``path`` known, its frontiers' sizes, and which of them move."""
-    path = "concat(head.trail, array(id), reverse(tail.trail)) AS path"
-    met = "head IS NOT NULL AND tail IS NOT NULL"
-    allowed = f"greatest({_LARGE_FRONTIER}, least(heads, tails) * {_FRONTIER_RATIO})"
-    return (
-        visits.groupBy(*_SEARCH)
-        .agg(
-            F.expr(f"min(if({met}, struct(head.hops + tail.hops, {path}), NULL)).path AS path"),
-            F.expr("count_if(head.fresh) AS heads"),
-            F.expr("count_if(tail.fresh) AS tails"),
-        )
-        .selectExpr("*", f"heads <= {allowed} AS heads_move", f"tails <= {allowed} AS tails_move")
+    known = lookup_join(ends(pairs), wanted, ["id"], "src, dst", lookup_bytes=2 * request_bytes)
+    return known.selectExpr(*wanted.columns, _way("cast(array() AS array<bigint>)"))
+
+
+def _visits(ways: DataFrame, request_bytes: int) -> DataFrame:
+    """The visits of open searches, with which sides move next, and the meetings of the others."""
+    visits = ways.groupBy("id", *_SEARCH).agg(
+        F.expr("min(way) FILTER (WHERE NOT reversed) AS head"),
+        F.expr("min(way) FILTER (WHERE reversed) AS tail"),
     )
+    heads, tails = "count_if(head.fresh)", "count_if(tail.fresh)"
+    allowed = f"greatest({_LARGE_FRONTIER}, least({heads}, {tails}) * {_FRONTIER_RATIO})"
+    searches = visits.groupBy(*_SEARCH).agg(
+        F.expr(f"count_if({_IS_MEETING}) = 0 AND least({heads}, {tails}) > 0 AS is_open"),
+        F.expr(f"{heads} <= {allowed} AS heads_move"),
+        F.expr(f"{tails} <= {allowed} AS tails_move"),
+    )
+    judged = lookup_join(visits, searches, _SEARCH, "id", lookup_bytes=request_bytes)
+    return judged.where(f"is_open OR {_IS_MEETING}")
 
 
 def _widen(pairs: DataFrame, visits: DataFrame, frontier_bytes: int) -> DataFrame:
-    """Follow the fresh ways of the sides that move by one more edge."""
+    """The ways of open searches, after the fresh ones of each moving side take one more edge."""
     sides = "stack(2, false, head, heads_move, true, tail, tails_move) AS (reversed, way, moves)"
-    ways = visits.selectExpr(*_SEARCH, "id AS src", sides).where("way IS NOT NULL")
+    ways = visits.where("is_open").selectExpr(*_SEARCH, "id AS src", sides).where("way IS NOT NULL")
     frontier, edges = ways.where("way.fresh AND moves"), both_ways(pairs)
     reached = lookup_join(edges, frontier, ["src", "reversed"], "dst", lookup_bytes=frontier_bytes)
     old = ["src AS id", _way("way.trail", "way.fresh AND NOT moves")]
     new = ["dst AS id", _way("array_append(way.trail, src)")]
     side = [*_SEARCH, "reversed"]
-    return _visits(ways.selectExpr(*side, *old).union(reached.selectExpr(*side, *new)))
+    return ways.selectExpr(*side, *old).union(reached.selectExpr(*side, *new))
 
 
 def shortest_paths(pairs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -81,18 +73,19 @@ def shortest_paths(pairs: DataFrame, requests: DataFrame) -> DataFrame:
 
     A vertex of the graph reaches itself in 0 hops. ``pairs`` are read once for each pass.
     """
-    pairs = pairs.select("src", "dst")
-    visits, found = checkpoint(_first_visits(pairs, requests)), []
-    moving = "if(heads_move, heads, 0) + if(tails_move, tails, 0)"
-    figures = {"open": f"count_if({_IS_OPEN})", "frontier": f"sum(if({_IS_OPEN}, {moving}, 0))"}
+    pairs, request_bytes = pairs.select("src", "dst"), requests.count() * ROW_BYTES
+    ways, meetings = _first_ways(pairs, requests, request_bytes), []
+    moving = [f"count_if(is_open AND {side}.fresh AND {side}s_move)" for side in ("head", "tail")]
+    figures = {"frontier": " + ".join(moving), "meetings": f"count_if({_IS_MEETING})"}
     for passes in count(1):
-        status, searches = measured(_status(visits), **figures)
-        found.append(status.where("path IS NOT NULL"))
-        if not searches["open"]:
-            break
-        size = searches["open"] * ROW_BYTES
-        visits = lookup_join(visits, status.where(_IS_OPEN), _SEARCH, "id", lookup_bytes=size)
         # Size estimates multiply at each join and survive checkpoints; Parquet resets them.
         keep = checkpoint if passes % _PASSES_PER_STAGE else stage
-        visits = keep(_widen(pairs, visits, searches["frontier"] * (ROW_BYTES + 8 * passes)))
-    return reduce(DataFrame.union, found).selectExpr(*_SEARCH, "size(path) - 1 AS hops", "path")
+        visits, found = measured(_visits(ways, request_bytes), keep, **figures)
+        if found["meetings"] or not meetings:
+            meetings.append(visits.where(_IS_MEETING))
+        if not found["frontier"]:
+            break
+        ways = _widen(pairs, visits, found["frontier"] * (ROW_BYTES + 8 * passes))
+    path = "concat(head.trail, array(id), reverse(tail.trail))"
+    best = F.expr(f"min(struct(head.hops + tail.hops AS hops, {path} AS path)) AS best")
+    return reduce(DataFrame.union, meetings).groupBy(*_SEARCH).agg(best).select(*_SEARCH, "best.*")

@@ -183,11 +183,15 @@ def written_records(writes: DataFrame) -> DataFrame:
     return records.where(is_set("field_value"))
 
 
-def newest_written(records: DataFrame) -> DataFrame:
-    """Of written records, each series' one with the greatest time, then the greatest write."""
-    keys = series_identity(records)
-    newest = F.max(F.struct("point_time", "write_id", "field_value")).alias("newest")
-    return records.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+def newest_written(rows: DataFrame) -> DataFrame:
+    """Of writes or written records, each series' one with the greatest time, then write id."""
+
+    def newest(field: str) -> Column:
+        record = F.struct("point_time", "write_id", F.col(field).alias("field_value"))
+        return F.max(F.when(is_set(field), record))
+
+    found = summarise(rows, [], newest=newest).where("newest IS NOT NULL")
+    return found.select(*series_identity(rows), "newest.*")
 
 
 def latest_records(records: DataFrame) -> DataFrame:

@@ -105,10 +105,8 @@ def stream_latest(
 
     def apply(writes: DataFrame, mark: Progress) -> None:
         limit = F.current_timestamp() if now is None else clock.instant(now)
-        records = series.written_records(writes.where(F.col("point_time") < limit))
-        if table.exists:
-            records = records.unionByName(table.read())
-        table.replace(series.newest_written(records), mark)
+        newest = series.newest_written(writes.where(F.col("point_time") < limit))
+        table.merge(newest, lambda old, new: series.newest_written(old.unionByName(new)), mark)
 
     writes = _write_stream(spark, source)
     run({"latest": each_batch_once(writes, table, apply)}, checkpoint, interval)

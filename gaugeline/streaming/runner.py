@@ -60,7 +60,9 @@ def each_batch_once(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        mark = {f"stream {query_id}": batch_id}
+        if table.progress.get("stream", query_id) != query_id:
+            raise ValueError("The target was filled from another checkpoint and would count twice")
+        mark = {"stream": query_id, "batch": batch_id}
         if not holds(table, mark):
             apply(batch, mark)
 
@@ -69,7 +71,7 @@ def each_batch_once(
 
 def holds(table: StoredTable, mark: Progress) -> bool:
     """Whether the micro-batch with this mark has been committed to ``table``."""
-    return all(table.progress.get(stream, -1) >= batch_id for stream, batch_id in mark.items())
+    return table.progress.get("batch", -1) >= mark["batch"]
 
 
 def adding(keys: Sequence[str]) -> Combine:

@@ -19,6 +19,7 @@ from gaugeline.operators import telemetry, traffic
 from gaugeline.operators.feed_health import WATERMARK_DELAY, lateness_totals
 from gaugeline.operators.telemetry import COUNT_MEMBERS
 from gaugeline.operators.traffic import SENSOR
+from gaugeline.session import sql_settings
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import open_log
@@ -97,13 +98,15 @@ def stream_window_totals(
     checkpoint: str,
     size: timedelta = QUARTER_HOUR,
     delay: timedelta = WATERMARK_DELAY,
+    state_partitions: int | None = None,
     interval: timedelta | None = None,
 ) -> None:
     """Append each sensor's window total to a Parquet folder, or the console, when it closes.
 
     The log is first decoded into ``<checkpoint>/decoded``, where bad messages are set aside.
     Messages for windows already emitted are dropped. The watermark follows the newest event time
-    of the whole log, so a silent partition stalls nothing.
+    of the whole log, so a silent partition stalls nothing. The first run fixes the number of
+    ``state_partitions`` for good; by default there is one for each core.
     """
     messages, decoded = open_log(spark, source).stream(in_order=True), f"{checkpoint}/decoded"
     Folder(spark, decoded).create()
@@ -111,7 +114,9 @@ def stream_window_totals(
     totals = closing_totals(counts, size, delay)
     console = totals.writeStream.format(CONSOLE).option("truncate", "false")
     writer = console if sink == CONSOLE else to_parquet(totals, sink)
-    run({"decode": _decoding(messages, decoded), "totals": writer}, checkpoint, interval)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        run({"decode": _decoding(messages, decoded), "totals": writer}, checkpoint, interval)
 
 
 def read_window_totals(spark: SparkSession, sink: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Streaming jobs fed in several deliveries, with stops and repeated micro-batches in between."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from gaugeline.functions.clock import SECOND
 from gaugeline.plans import streams_sql
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, write_log
 from gaugeline.plans.standard_sql import MESSAGES
@@ -55,7 +59,13 @@ class Feed:
         return str(self.home / "target")
 
     def deliver(self, table: str, rows: list) -> None:
-        write_table(self.home / "source" / str(next(self.numbers)), table, rows)
+        """Add a file to the source. It appears whole, as a running job requires."""
+        (self.home / "source").mkdir(exist_ok=True)
+        draft = Path(write_table(self.home, table, rows))
+        draft.rename(self.home / "source" / f"{next(self.numbers)}.parquet")
+
+    def closed_volumes(self) -> list[int]:
+        return [row[-1] for row in rows_of(traffic.read_window_totals(self.spark, self.target))]
 
     def run(self, job, **options) -> None:
         job(self.spark, f"{self.home}/source", self.target, f"{self.home}/checkpoint", **options)
@@ -120,15 +130,16 @@ def test_each_alert_is_appended_once(spark, odd_tables, feed):
     assert_rows(alerts, sql_rows(odd_tables, streams_sql.CLIMATE_STREAM_ALERTS))
 
 
+def message(msg_id: int, time: str, volume: int) -> tuple:
+    members = {"atd_device_id": "7", "read_date": f"2024-07-08T{time}", "volume": volume}
+    return msg_id, 0, "7", json.dumps(members), NOW
+
+
 def test_a_window_is_emitted_once_and_then_takes_no_more(spark, feed):
     ids = count()
 
     def send(*counts: tuple[str, int]) -> list[tuple]:
-        values = [
-            json.dumps({"atd_device_id": "7", "read_date": f"2024-07-08T{time}", "volume": volume})
-            for time, volume in counts
-        ]
-        feed.deliver("traffic_messages", [(next(ids), 0, "7", value, NOW) for value in values])
+        feed.deliver(MESSAGE_LOG, [message(next(ids), time, volume) for time, volume in counts])
         feed.run(traffic.stream_window_totals)
         totals = traffic.read_window_totals(spark, feed.target)
         return rows_of(totals.select("window_start", "window_total_volume"))
@@ -153,6 +164,44 @@ def test_closed_windows_of_a_backlog_hold_all_its_messages(tables, result):
     assert_rows(result.rows, sql_rows(tables, expected))
 
 
+def test_a_job_with_an_interval_keeps_taking_what_arrives(spark, feed):
+    def wait_until(condition) -> None:
+        deadline = monotonic() + 120
+        while not condition():
+            assert monotonic() < deadline and not job.done()
+            sleep(0.5)
+
+    (feed.home / "source").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(feed.run, traffic.stream_window_totals, interval=SECOND)
+        try:
+            wait_until(lambda: sum(bool(query.lastProgress) for query in spark.streams.active) == 2)
+            feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5), message(2, "12:50:00", 1)])
+            wait_until(feed.closed_volumes)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    job.result()
+    assert feed.closed_volumes() == [5]
+
+
+def test_files_of_a_failed_decoding_task_are_never_counted(feed):
+    feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5)])
+    feed.run(traffic.stream_window_totals)
+    (written,) = feed.home.glob("checkpoint/decoded/output=counts/*.parquet")
+    written.with_name("part-uncommitted.parquet").write_bytes(written.read_bytes())
+    feed.deliver(MESSAGE_LOG, [message(2, "12:50:00", 1)])
+    feed.run(traffic.stream_window_totals)
+    assert feed.closed_volumes() == [5]
+
+
+def test_a_target_refuses_a_second_checkpoint(spark, feed):
+    feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5)])
+    feed.run(traffic.stream_sensor_spells)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        traffic.stream_sensor_spells(spark, f"{feed.home}/source", feed.target, f"{feed.home}/new")
+
+
 def test_in_degrees_follow_text_files(spark, feed):
     write_lines(feed.home / "source" / "crawl-2.txt", ["# links", "1\t9", "1\t9", "9\t9"])
     feed.run(web.stream_in_degrees)
