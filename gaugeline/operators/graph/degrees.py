@@ -1,12 +1,13 @@
 """Degrees, their distribution, and direct neighbours. Repeated pairs count as one edge."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import both_ways, ends
-from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.operators.ordering import first_rows
 
 
@@ -80,19 +81,17 @@ def power_law_fit(
 
 
 def heavy_destinations(pairs: DataFrame, share: float = 0.002) -> DataFrame:
-    """The destinations of at least ``share`` of all pairs, without shuffling the long tail.
+    """The destinations of at least ``share`` of all pairs, from one scan and no shuffle of pairs.
 
-    A Misra-Gries summary of ``2 / share`` counters names every candidate. A second scan counts
-    the candidates exactly and all other pairs as one group.
+    A frequent-items sketch never counts too few, so none is missed. It is sized to count too many
+    by less than a quarter of ``share``.
     """
-    summary = pairs.select("dst").stat.freqItems(["dst"], share / 2)
-    candidates = summary.select(F.explode("dst_freqItems").alias("id"))
+    most, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    sketch = F.expr(f"approx_top_k(dst, {most}, {tracked}) AS top")
     return (
-        pairs.join(broadcast_if_small(candidates, int(2 / share)), F.expr("dst = id"), "left")
-        .groupBy("id")
-        .agg(F.count("*").alias("pair_count"))
-        .withColumn("total_pairs", F.expr("sum(pair_count) OVER ()"))
-        .where(f"id IS NOT NULL AND pair_count / total_pairs >= {share}D")
+        pairs.agg(sketch, F.count("*").alias("total_pairs"))
+        .selectExpr("inline(top) AS (id, pair_count)", "total_pairs")
+        .where(F.expr("pair_count / total_pairs") >= share)
     )
 
 

@@ -47,8 +47,3 @@ def lookup_join(
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast for rows of a few numbers that have been counted and are few."""
-    return F.broadcast(rows) if row_count * ROW_BYTES <= BROADCAST_BYTES else rows

@@ -22,7 +22,10 @@ from gaugeline.sources.catalog import load_table
 
 
 def hourly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's mean temperature per clock hour, labelled with the hour's end."""
+    """Each station's mean temperature per clock hour, labelled with the hour's end.
+
+    This puts stations that report at different rates on one time axis. Empty hours give no row.
+    """
     means = series_queries.window_means(
         spark, write_log(data_dir), MEASUREMENT, TEMPERATURE, SPAN_START, NOW, every=HOUR
     )
@@ -30,19 +33,28 @@ def hourly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's mean temperature of the last 24 hours, at every whole hour."""
+    """Each station's mean temperature of the last 24 hours, at every whole hour.
+
+    The mean smooths out the daily cycle. Rows go on into an outage until the window is empty.
+    """
     means = windows.sliding_means(temperatures(spark, data_dir), STATION, DAY, HOUR, stop=NOW)
     return means.withColumnRenamed("mean_value", "mean_temperature_c")
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly temperatures on a regular grid, with outages of up to six hours interpolated."""
+    """Hourly temperatures on a regular grid, with outages of up to six hours interpolated.
+
+    Charts and models need even steps. Filled hours are marked, and longer outages stay open.
+    """
     grid = windows.fill_gaps(temperatures(spark, data_dir), STATION, HOUR, longest_gap=6)
     return grid.toDF("station", "hour_start", "temperature_c", "is_filled")
 
 
 def climate_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every break of more than an hour in a climate series."""
+    """Every break of more than an hour in a climate series.
+
+    Each field is judged on its own, and a late write closes the gap that it falls in.
+    """
     gaps = series_queries.find_gaps(spark, write_log(data_dir), MEASUREMENT, SPAN_START, NOW, HOUR)
     return gaps.drop("measurement")
 
@@ -59,7 +71,10 @@ def climate_write_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperatures more than two standard deviations from their station's mean."""
+    """The temperatures more than two standard deviations from their station's mean.
+
+    Mean and deviation cover the whole span, outliers included. A constant station has none.
+    """
     flagged = series_queries.find_anomalies(
         spark, write_log(data_dir), MEASUREMENT, TEMPERATURE, SPAN_START, NOW
     )
@@ -67,7 +82,10 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's mean, deviation, thresholds and share of anomalous temperatures."""
+    """Each station's mean, deviation, thresholds and share of anomalous temperatures.
+
+    A share far from the usual few percent shows where the two-sigma rule does not suit a station.
+    """
     return anomalies.anomaly_summary(temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "reading_count",
@@ -87,7 +105,11 @@ def most_extreme_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_series_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each station's temperatures lie outside the first station's thresholds."""
+    """How many of each station's temperatures lie outside the first station's thresholds.
+
+    One shared baseline, that of the first station by name, shows how differently stations are
+    sited.
+    """
     return anomalies.first_series_counts(temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "baseline.station AS baseline_station",
@@ -98,7 +120,10 @@ def first_series_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataF
 
 
 def seasonal_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperatures that are unusual for their station in that calendar month."""
+    """The temperatures that are unusual for their station in that calendar month.
+
+    A baseline over all seasons misses a warm day in winter; one per month finds it.
+    """
     return anomalies.seasonal_anomalies(temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "point_time",
@@ -109,7 +134,11 @@ def seasonal_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def trailing_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperatures that depart from their station's previous 30 days."""
+    """The temperatures that depart from their station's previous 30 days.
+
+    No later reading is used, so this is what a live monitor would have flagged. A baseline needs 24
+    readings.
+    """
     return anomalies.trailing_anomalies(temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "point_time",
@@ -120,7 +149,10 @@ def trailing_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cold snaps and heat spells: unbroken runs of anomalous temperatures."""
+    """Cold snaps and heat spells: unbroken runs of anomalous temperatures.
+
+    One row per event, with its peak, is easier to review than one per flagged hour.
+    """
     return anomalies.anomaly_episodes(temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "if(side < 0, 'cold', 'warm') AS side",
@@ -132,7 +164,10 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature and precipitation charts of every dashboard view."""
+    """The temperature and precipitation charts of every dashboard view.
+
+    Each view gets window means at its own width, from the readings inside its range alone.
+    """
     writes = series.select_rows(load_table(spark, data_dir, "climate_points"), MEASUREMENT)
     views = load_table(spark, data_dir, "dashboard_views")
     means = dashboard.view_window_means(series.current_points(writes), views)
@@ -148,7 +183,11 @@ def dashboard_anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's newest temperature of the last six hours."""
+    """Each station's newest temperature of the last six hours.
+
+    Newest is by the time of observation. A station that has gone silent shows nothing, not a stale
+    value.
+    """
     latest = series_queries.latest_values(spark, write_log(data_dir), MEASUREMENT, NOW, TEMPERATURE)
     return latest.selectExpr("station", "point_time", "field_value AS temperature_c")
 
@@ -160,13 +199,20 @@ def temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def climate_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many points and stations the write log holds, per measurement and year."""
+    """About how many points and stations the write log holds, per measurement and year.
+
+    The estimates, good to a percent or two, are for sizing storage and retention.
+    """
     estimates = sketches.cardinalities(load_table(spark, data_dir, "climate_points"))
     return estimates.withColumnRenamed("approx_tag_sets", "approx_stations")
 
 
 def temperature_seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's level and its yearly and daily temperature swing."""
+    """Each station's level and its yearly and daily temperature swing.
+
+    The fit gives an expected value for any time, and its error says how closely a station follows
+    it.
+    """
     return seasonal.fit_cycles(temperatures(spark, data_dir), STATION).toDF(
         "station", "reading_count", "level_c", "yearly_amplitude_c", "daily_amplitude_c", "rmse_c"
     )

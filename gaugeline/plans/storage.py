@@ -27,7 +27,11 @@ def climate_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of all sound climate files, read back from the table they were loaded into."""
+    """The points of all sound climate files, read back from the table they were loaded into.
+
+    Preambles are skipped and points keep their own times. Where files overlap, the later download
+    wins.
+    """
     lines, store = load_table(spark, data_dir, "climate_lines"), scratch_folder(spark, "points")
     period = store_period(spark, table_path(data_dir, "climate_lines"))
     climate_ingest.load_climate_lines(lines, store, period=period)
@@ -41,14 +45,20 @@ def _stored_points(spark: SparkSession, data_dir: str) -> str:
 
 
 def climate_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after fresh downloads are merged into it, with what happened to each point."""
+    """The store after fresh downloads are merged into it, with what happened to each point.
+
+    Downloads overlap the store and carry revised values, so a loaded value beats a stored one.
+    """
     lines, store = load_table(spark, data_dir, "climate_lines"), _stored_points(spark, data_dir)
     climate_ingest.load_climate_lines(lines, store, load_id=1)
     return point_store.load_outcomes(spark, store, load_id=1)
 
 
 def climate_series_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The write log compacted to one stored record per series and time."""
+    """The write log compacted to one stored record per series and time.
+
+    Readers of this table need not resolve repeated and corrected writes again.
+    """
     source, store = write_log(data_dir), scratch_folder(spark, "records")
     point_store.store_records(spark, source, store, store_period(spark, source))
     return series_queries.read_records(spark, store).select(
@@ -57,13 +67,19 @@ def climate_series_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_protocol_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point as the line-protocol line that was written for it."""
+    """Every point as the line-protocol line that was written for it.
+
+    The text files are for loading into another time-series system.
+    """
     folder = f"{scratch_folder(spark, 'export')}/lines"
     return point_store.export_line_protocol(spark, write_log(data_dir), folder)
 
 
 def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many points of each station stay and go when a 30-day retention is enforced."""
+    """How many points of each station stay and go when a 30-day retention is enforced.
+
+    The points are first stored, and the kept figures are counted in the table after the expiry.
+    """
     return point_store.enforce_retention(spark, _stored_points(spark, data_dir), NOW)
 
 
@@ -72,14 +88,22 @@ def _stored_means(spark: SparkSession, table: str) -> DataFrame:
 
 
 def daily_downsample_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily means that a backfill of the whole span leaves in a 30-day table."""
+    """The daily means that a backfill of the whole span leaves in a 30-day table.
+
+    A backfill gives a new table its history at once. The unfinished day is labelled with the
+    present time.
+    """
     table = scratch_folder(spark, "daily")
     downsample.backfill_means(spark, write_log(data_dir), table, SPAN_START, NOW)
     return _stored_means(spark, table)
 
 
 def daily_downsample_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of the daily task: one run, then a second start that makes up the six since."""
+    """A week of the daily task: one run, then a second start that makes up the six since.
+
+    Each run averages the day before from what had been written by then, and never revises an
+    earlier run.
+    """
     table = scratch_folder(spark, "daily")
     for run_time in (LAST_WEEK_START, NOW):
         downsample.run_downsample_task(spark, write_log(data_dir), table, run_time)
@@ -96,7 +120,10 @@ def dashboard_recent_daily_means(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def downsample_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily means of the last 30 days that late writes made stale, before and after repair."""
+    """The daily means of the last 30 days that late writes made stale, before and after repair.
+
+    The daily task looks at each day only once, so corrections that arrive later need this job.
+    """
     table, source = scratch_folder(spark, "daily"), write_log(data_dir)
     downsample.run_downsample_task(spark, source, table, NOW, first_run=NOW - RETENTION)
     return downsample.repair_late_means(spark, source, table, NOW).select(
@@ -105,7 +132,10 @@ def downsample_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored day, month and year rollups of every climate series."""
+    """Stored day, month and year rollups of every climate series.
+
+    Questions about long ranges can be answered from these without reading raw points.
+    """
     source, tiers = write_log(data_dir), scratch_folder(spark, "tiers")
     period = store_period(spark, source)
     downsample.build_rollup_tiers(spark, source, tiers, SPAN_START, NOW, period=period)

@@ -35,7 +35,10 @@ def _partitioned_result(spark: SparkSession, job: Job, source: str) -> DataFrame
 
 
 def traffic_stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles per sensor in closed 15-minute windows, with 10 seconds of disorder allowed."""
+    """Vehicles per sensor in closed 15-minute windows, with 10 seconds of disorder allowed.
+
+    Each window is appended once, when it closes. Bad messages are set aside.
+    """
     sink = _run(spark, traffic.stream_window_totals, _topic(data_dir))
     return traffic.read_window_totals(spark, sink)
 
@@ -49,7 +52,10 @@ def traffic_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each window keeps and loses when lateness is judged message by message."""
+    """What each window keeps and loses when lateness is judged message by message.
+
+    A message is late if an earlier one was already 10 seconds past the end of its window.
+    """
     return _partitioned_result(spark, traffic.stream_lateness, _topic(data_dir))
 
 
@@ -70,7 +76,10 @@ def traffic_stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def climate_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that the stream of writes leaves in the store."""
+    """The points that the stream of writes leaves in the store.
+
+    Per field the last write wins, in whichever order the writes are delivered.
+    """
     return _partitioned_result(spark, climate.stream_upsert, write_log(data_dir)).select(
         "measurement", "station", "point_time", "temperature_c", "precipitation_mm", "last_write_id"
     )
@@ -83,7 +92,10 @@ def climate_stream_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest value of every series, as live dashboard tiles show it."""
+    """The newest value of every series, as live dashboard tiles show it.
+
+    A late write for an older time never moves a series back.
+    """
     latest = _stored_result(spark, climate.stream_latest, write_log(data_dir), now=NOW)
     return latest.drop("write_id")
 

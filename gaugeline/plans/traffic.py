@@ -22,14 +22,21 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export as keyed JSON messages, read back from a three-partition log."""
+    """The export as keyed JSON messages, read back from a three-partition log.
+
+    Messages are keyed by sensor and sent in time order, so that consumers' watermarks only move
+    forward.
+    """
     log = scratch_folder(spark, "log")
     traffic_export.publish_rows(_rows(spark, data_dir), log, delivery="export")
     return traffic_export.read_published(spark, log)
 
 
 def traffic_csv_to_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed 15-minute totals after the export has gone through the log and the stream."""
+    """The closed 15-minute totals after the export has gone through the log and the stream.
+
+    The newest windows stay open, since no later message has closed them.
+    """
     home = scratch_folder(spark, "totals")
     return traffic_export.total_row_windows(
         _rows(spark, data_dir), "export", f"{home}/log", f"{home}/sink", f"{home}/checkpoint"
@@ -37,7 +44,10 @@ def traffic_csv_to_window_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def traffic_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every record, after the export's pages are merged into a table."""
+    """The latest version of every record, after the export's pages are merged into a table.
+
+    Pages of the export overlap and revise each other; the usable row that comes last holds.
+    """
     store = scratch_folder(spark, "records")
     period = store_period(spark, table_path(data_dir, "traffic_counts"))
     traffic_export.merge_records(_rows(spark, data_dir), store, delivery="export", period=period)
@@ -45,7 +55,10 @@ def traffic_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_batch_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles per sensor and quarter hour over the whole export."""
+    """Vehicles per sensor and quarter hour over the whole export.
+
+    This is the backfill for the stream and a check on it. Repeats and negative volumes count.
+    """
     totals = traffic.tumbling_totals(_counts(spark, data_dir), QUARTER_HOUR)
     return traffic.with_window_end(totals, QUARTER_HOUR)
 
@@ -56,12 +69,19 @@ def traffic_turning_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's busiest hour of each day."""
+    """Each sensor's busiest hour of each day.
+
+    Signal timing is planned for this hour. It may start at any quarter hour, and ties go to the
+    earliest.
+    """
     return traffic.peak_hours(_counts(spark, data_dir))
 
 
 def traffic_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter-hour totals that are unusual for their sensor at that hour."""
+    """The quarter-hour totals that are unusual for their sensor at that hour.
+
+    Comparing like hours keeps the rush hour from being flagged, and leaves incidents and faults.
+    """
     return traffic.volume_anomalies(_counts(spark, data_dir)).selectExpr(
         "atd_device_id", "window_start", "window_total_volume", "mean AS baseline_mean", "z_score"
     )
@@ -78,12 +98,18 @@ def traffic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_sensor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors in four groups by the shape of their daily traffic."""
+    """Sensors in four groups by the shape of their daily traffic.
+
+    Hourly shares are compared, not volumes, so a quiet and a busy commuter road belong together.
+    """
     return cluster_sensors(_counts(spark, data_dir), clusters=4)
 
 
 def traffic_window_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How 10-minute and 15-minute windows fit each sensor's reporting cadence."""
+    """How 10-minute and 15-minute windows fit each sensor's reporting cadence.
+
+    On 15-minute bins, a third of all 10-minute windows are empty although no data is missing.
+    """
     return feed_health.window_alignment(_rows(spark, data_dir), minutes=(10, 15))
 
 
@@ -112,7 +138,10 @@ def traffic_most_recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which partitions of the telemetry log are idle, and how they hold back the watermark."""
+    """Which partitions of the telemetry log are idle, and how they hold back the watermark.
+
+    Look here first when a consumer receives messages but closes no windows.
+    """
     return feed_health.partition_lag(load_table(spark, data_dir, "traffic_messages"), PARTITIONS)
 
 

@@ -25,33 +25,49 @@ def _load(spark: SparkSession, data_dir: str, *tables: str) -> str:
 
 
 def weather_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored points of the layout whose times carry a UTC offset."""
+    """The stored points of the layout whose times carry a UTC offset.
+
+    One instant written under two offsets is one point, and the later row wins.
+    """
     store = _load(spark, data_dir, "weather_offset_rows")
     return StoredTable(spark, store).read().drop("measurement")
 
 
 def weather_local_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored points of the layout with month-first dates."""
+    """The stored points of the layout with month-first dates.
+
+    Its times have no zone and are taken as UTC. Units are not converted.
+    """
     store = _load(spark, data_dir, "weather_local_rows")
     return StoredTable(spark, store).read().drop("measurement")
 
 
 def weather_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both layouts loaded into one table, read back as one record per field."""
+    """Both layouts loaded into one table, read back as one record per field.
+
+    The layouts have different tags and fields, so each one's tag is null in the other's records.
+    """
     return series_queries.read_records(spark, _load(spark, data_dir, *_LAYOUTS)).select(
         "measurement", "site", "precip_type", "weather", "point_time", "field_name", "field_value"
     )
 
 
 def weather_ingest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each site has fewer stored points than source rows."""
+    """Why each site has fewer stored points than source rows.
+
+    Every row must be bad, a duplicate or stored; otherwise the load has lost data and this fails.
+    """
     store = _load(spark, data_dir, "weather_offset_rows")
     rows = load_table(spark, data_dir, "weather_offset_rows")
     return weather_ingest.reconcile_load(rows, OFFSET_LAYOUT, store)
 
 
 def weather_retention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate site's span and age, and whether a 30-day retention would keep any of it."""
+    """Each candidate site's span and age, and whether a 30-day retention would keep any of it.
+
+    Retention goes by the time of observation, so an old dataset would vanish as soon as it was
+    loaded.
+    """
     offset, local = (
         weather.retention_fit(load_table(spark, data_dir, table), layout, NOW, RETENTION)
         for table, layout in _LAYOUTS.items()
@@ -60,7 +76,10 @@ def weather_retention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_suitability_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly mean temperature and anomalies of each tagged series in a candidate dataset."""
+    """Hourly mean temperature and anomalies of each tagged series in a candidate dataset.
+
+    This shows whether the two standard queries give useful results before the dataset is adopted.
+    """
     writes = weather.good_writes(load_table(spark, data_dir, "weather_local_rows"), LOCAL_LAYOUT)
     return weather.suitability(stage(current_records(writes, "temp_c"))).selectExpr(
         "site", "weather", "window_time", "mean_value AS mean_temp_c", "anomaly_count"

@@ -30,7 +30,10 @@ def web_edge_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pages have each number of incoming links."""
+    """How many pages have each number of incoming links.
+
+    Repeated lines count as one link, and pages that only link out have in-degree 0.
+    """
     output = scratch_folder(spark, "distribution")
     graph_reports.write_in_degree_distribution(_lines(spark, data_dir), output)
     return StoredTable(spark, output).read()
@@ -55,7 +58,10 @@ def web_in_degree_power_law(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_heavy_destinations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that at least 0.2% of all raw link lines point to."""
+    """The pages that at least 0.2% of all raw link lines point to.
+
+    One cheap scan shows which pages dominate a crawl before the exact ranking is built.
+    """
     heavy = degrees.heavy_destinations(_links(spark, data_dir), share=0.002)
     return heavy.toDF("page_id", "approx_lines", "total_lines")
 
@@ -68,12 +74,18 @@ def web_hops_from_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_hop_plot_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many ordered pairs of pages lie within 1 to 10 clicks."""
+    """About how many ordered pairs of pages lie within 1 to 10 clicks.
+
+    Where the curve flattens is the crawl's effective diameter.
+    """
     return paths.hop_plot(_links(spark, data_dir), max_hops=10)
 
 
 def web_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's PageRank, within 1%."""
+    """Every page's PageRank, within 1%.
+
+    Unlike a count of incoming links, it weighs each link by the rank of its source.
+    """
     return pagerank(_links(spark, data_dir)).withColumnRenamed("id", "page_id")
 
 

@@ -112,7 +112,7 @@ def stream_window_totals(
     Folder(spark, decoded).create()
     counts = read_file_stream(spark, decoded, COUNTS_SCHEMA, in_order=True).dropna()
     totals = closing_totals(counts, size, delay)
-    console = totals.writeStream.format(CONSOLE).option("truncate", "false")
+    console = totals.writeStream.format(CONSOLE).options(truncate=False, numRows=10**9)
     writer = console if sink == CONSOLE else to_parquet(totals, sink)
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     with sql_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):

@@ -7,8 +7,9 @@ import pytest
 from gaugeline.operators import joins
 from gaugeline.session import build_session, sql_settings
 from gaugeline.sources import stored_table
+from gaugeline.sources.catalog import SCHEMAS
 from tests.odd_tables import write_odd_tables
-from tests.support import Result, rows_of
+from tests.support import Result, rows_of, write_table
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,14 @@ def odd_tables(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    data_dir = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(data_dir, name, [])
+    return str(data_dir)
+
+
 @pytest.fixture(params=["odd_tables", "standard_tables"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)

@@ -4,9 +4,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from gaugeline.operators.graph.degrees import heavy_destinations
 from gaugeline.plans import climate, traffic, web
 from gaugeline.plans.standard_sql import CLIMATE, WEB, decimal, integer
-from tests.support import checks, sql_rows
+from tests.support import checks, rows_of, sql_rows
 
 
 @checks(climate.temperature_quantiles_approx)
@@ -69,3 +70,10 @@ def test_heavy_destinations_are_found_and_counted(tables, result):
     total = sum(counts.values())
     heavy = [(page, count, total) for page, count in counts.items() if count >= 0.002 * total]
     assert result.rows == sorted(heavy)
+
+
+def test_heavy_destinations_stand_out_from_more_pages_than_the_sketch_holds(spark):
+    destination = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1000 = 1 THEN -2 ELSE id END AS dst"
+    pairs = spark.range(0, 500_000, numPartitions=7).selectExpr(destination)
+    ((page, count, total),) = rows_of(heavy_destinations(pairs, share=0.002))
+    assert (page, total) == (-1, 500_000) and 1000 <= count <= 1250

@@ -8,6 +8,7 @@ from gaugeline.operators.graph import components, iteration, paths, routes
 from gaugeline.operators.graph.cocitation import cocited
 from gaugeline.operators.graph.iteration import Graph, laid_out
 from gaugeline.plans import citations, web
+from gaugeline.workspace import checkpoint
 from tests import graphs
 from tests.support import assert_rows, checks, rows_of, sql_rows
 
@@ -121,6 +122,16 @@ def test_the_edges_of_a_hub_are_spread_and_all_followed(spark, frame, monkeypatc
     assert_rows(reached, graphs.distances(graphs.successors(edges), 0).items())
 
 
+def test_an_iteration_survives_the_loss_of_its_cached_edges(spark, frame):
+    graph = Graph.of(frame(pairwise(range(5))))
+    with laid_out(graph.edges, graph.edge_count, graph.vertices) as links:
+        step = links.step({"hops": "min(if(stay, hops, hops + 1))"})
+        state = checkpoint(step(spark.range(1).selectExpr("id", "0 AS hops")))
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        assert_rows(step(state), [(0, 0), (1, 1), (2, 2)])
+
+
 @pytest.mark.parametrize("long_list", [0, 6])
 def test_cocitation_is_exact_whichever_lists_count_as_long(frame, long_list):
     random = Random(long_list)

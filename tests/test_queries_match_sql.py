@@ -22,6 +22,12 @@ def test_query_matches_its_sql(query, tables, result):
     assert_rows(result.rows, expected.rows)
 
 
+@checks(*named_queries().values())
+@pytest.mark.parametrize("tables", ["empty_tables"], indirect=True)
+def test_query_copes_with_empty_tables(query, tables, result):
+    assert_rows(result.rows, sql_rows(tables, sql_of(query)) if sql_of(query) else [])
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_tables, name):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import workspace
+from gaugeline.operators.anomalies import sigma_anomalies
 from gaugeline.operators.joins import lookup_join, lookup_size
 from gaugeline.plans import climate, traffic, web
 from gaugeline.session import sql_settings
@@ -62,6 +63,22 @@ def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_large(spark):
     assert sum(sizes) == 1000 and max(sizes) < 500
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_adaptive_execution_can_split_a_hot_series_beyond_its_salts(spark):
+    records = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 997)) AS station",
+        "timestamp_seconds(id) AS point_time",
+        "double(id) AS field_value",
+    )
+    settings = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with sql_settings(spark, settings):
+        assert "skew=true" in final_plan(sigma_anomalies(records, ["station"]))
+
+
 def test_long_keys_count_towards_the_size_of_a_lookup(spark):
     rows = spark.range(10).selectExpr("repeat(string(id % 2), 1000) AS key")
     assert 2000 < lookup_size(rows, ["key"]) < 3000
