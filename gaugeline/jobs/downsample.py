@@ -26,13 +26,9 @@ def _store_means(
     table: StoredTable, means: DataFrame, cutoff: datetime, progress: Progress | None = None
 ) -> None:
     """Upsert and expire in one commit. The retention keeps the table small enough to rewrite."""
-    keys = downsampling.window_identity(means)
-    retained = clock.in_range("window_time", cutoff, None)
-    table.merge(
-        means.where(retained),
-        lambda stored, new: overlay(stored.where(retained), new, keys),
-        progress,
-    )
+    if table.exists:
+        means = overlay(table.read(), means, downsampling.window_identity(means))
+    table.replace(means.where(clock.in_range("window_time", cutoff, None)), progress)
 
 
 def backfill_means(

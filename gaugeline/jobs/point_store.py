@@ -30,7 +30,7 @@ def upsert_points(
     if load_id is not None:
         points = series.with_load_id(points, load_id)
     table = StoredTable(points.sparkSession, target, "point_time", period)
-    table.merge(points, series.overwrite_fields)
+    table.merge(points, series.point_identity(points), series.overwrite_fields)
 
 
 def load_outcomes(spark: SparkSession, store: str, load_id: int) -> DataFrame:

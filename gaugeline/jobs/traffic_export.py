@@ -119,9 +119,9 @@ def merge_records(
     last_row_id = max(rows.agg(F.max("row_id")).first()[0] or 0, table.progress.get("last row", 0))
     table.merge(
         traffic.record_versions(traffic.usable_counts(rows, required)),
+        ["record_id"],
         lambda stored, new: traffic.latest_versions(stored.unionByName(new)),
         {mark: report.sent, "last row": last_row_id},
-        moving_keys=["record_id"],
     )
     return report
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import clock
 from gaugeline.functions.clock import HOUR
 from gaugeline.operators.traffic import SENSOR
-from gaugeline.workspace import counted
+from gaugeline.workspace import measured
 
 _HOURS = 24
 
@@ -29,8 +29,8 @@ def hour_shares(counts: DataFrame) -> DataFrame:
 
 def cluster_sensors(counts: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
     """Add a ``cluster_no`` to the ``hour_shares``, from the best of several k-means fits."""
-    profiles, profile_count = counted(hour_shares(counts))
-    if not profile_count:
+    profiles, seen = measured(hour_shares(counts), differ="min(hour_shares) < max(hour_shares)")
+    if not seen["differ"]:
         return profiles.withColumn("cluster_no", F.lit(0))
     features = profiles.withColumn("features", array_to_vector("hour_shares"))
     fits = [

@@ -26,12 +26,15 @@ def _moments() -> list[Column]:
     return [
         F.expr("count(*) AS reading_count"),
         F.expr(f"if({constant}, min(field_value), avg(field_value)) AS mean"),
-        F.expr("stddev_samp(field_value) AS stddev"),
+        F.expr(f"if({constant}, 0, 1) * stddev_samp(field_value) AS stddev"),
     ]
 
 
 def baselines(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``reading_count``, ``mean`` and ``stddev`` per key. A constant's mean is that constant."""
+    """``reading_count``, ``mean`` and ``stddev`` per key.
+
+    A constant series has exactly its value as mean and 0 as deviation, with no rounding noise.
+    """
     return records.groupBy(*keys).agg(*_moments())
 
 

@@ -16,11 +16,11 @@ from gaugeline.operators.graph.iteration import Links, laid_out, own
 from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.workspace import measured, stage
 
-_MAX_SWEEPS = 8
-# A level ends when fewer than this share of its vertices could still gain by moving.
+_MAX_SWEEPS = 4
+# A level ends early when less than this share of its vertices has moved in a sweep.
 _SETTLED_SHARE = 0.05
-# Neighbours that all move at once can swap places for ever, so each sweep one in this many waits.
-_ONE_WAITS_IN = 4
+# Gains within this share of each other are decided by a fixed, random rank of the communities.
+_NEAR_TIE = 0.1
 
 
 @dataclass(frozen=True)
@@ -59,49 +59,48 @@ class _Level:
 
 
 def _sweep(level: _Level, links: Links, state: DataFrame) -> DataFrame:
-    """Move vertices to the neighbouring community that raises modularity most.
+    """Move vertices to the neighbouring community that raises modularity most, if it is larger.
 
-    A community's ``volume`` is the sum of its degrees. ``luck`` is drawn anew in every sweep.
+    Size is ``volume``, the sum of degrees, and then rank. As all moves go one way in that order,
+    neighbours that move at once cannot swap places. Rank also lets them agree on near ties.
     """
     volumes = state.groupBy("label").agg(F.expr("sum(degree) AS volume"))
     ties = (
-        links.send(state.drop("degree"))
+        links.send(state.select("id", "label"))
         .groupBy("id", "label")
         .agg(
             F.expr("coalesce(sum(weight), 0) AS weight"),
             F.expr("max(degree) AS degree"),
             F.expr("bool_or(stay) AS stay"),
-            F.expr(f"{own('luck')} AS luck"),
         )
     )
+    rank = "(xxhash64(label) / pow(2, 64) + 0.5D)"
     gain = f"weight - degree * ((volume - if(stay, degree, 0)) / {level.total_weight})"
-    # Gains that differ do so by a multiple of 1 / total_weight, so this only settles ties.
-    nudge = f"if(stay, 0.9D, pmod(xxhash64(label), 1000000) / 2e6) / {level.total_weight}"
-    best, current = f"max_by(label, {gain} + {nudge})", own("label")
+    moves = f"max_by(size, appeal) > {own('size')}"
     return (
         lookup_join(ties, volumes, ["label"], "id", lookup_bytes=level.vertex_count * ROW_BYTES)
+        .selectExpr("*", f"({gain}) * (1 + {_NEAR_TIE}D * {rank}) AS appeal")
+        .selectExpr("*", f"volume + {rank} AS size")
         .groupBy("id")
         .agg(
-            F.expr(f"if(pmod(max(luck), {_ONE_WAITS_IN}) = 0, {current}, {best}) AS label"),
+            F.expr(f"if({moves}, max_by(label, appeal), {own('label')}) AS label"),
             F.expr("max(degree) AS degree"),
-            F.expr("xxhash64(max(luck)) AS luck"),
-            F.expr(f"{best} != {current} AS restless"),
+            F.expr(f"{moves} AS moved"),
         )
     )
 
 
 def _improved_labels(level: _Level) -> DataFrame:
-    """Start with every vertex on its own, and sweep until few want to move."""
+    """Start with every vertex on its own, and sweep until few move."""
     size = level.vertex_count * ROW_BYTES
     of_destination = level.degrees.toDF("dst", "degree")
     edges = level.edges.where("src != dst")
     edges = lookup_join(edges, of_destination, ["dst"], "src", lookup_bytes=size)
-    state = level.degrees.selectExpr("id", "id AS label", "degree", "xxhash64(id, degree) AS luck")
+    state = level.degrees.selectExpr("*", "id AS label")
     with laid_out(stage(edges), level.edge_count, stays=level.degrees) as links:
         for _ in range(_MAX_SWEEPS):
-            swept, moves = measured(_sweep(level, links, state), share="avg(int(restless))")
-            state = swept.drop("restless")
-            if moves["share"] < _SETTLED_SHARE:
+            state, moved = measured(_sweep(level, links, state), share="avg(int(moved))")
+            if moved["share"] < _SETTLED_SHARE:
                 break
     return state.select("id", "label")
 

@@ -47,3 +47,16 @@ def lookup_join(
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those that may share their key with ``others``, and those that do not.
+
+    If ``others`` are few, their keys' hashes are broadcast, so only the first part needs to enter
+    a later shuffle. If they are many, all rows may match. ``others`` should be cheap to count.
+    """
+    if others.count() * ROW_BYTES > BROADCAST_BYTES:
+        return rows, rows.limit(0)
+    hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_hash")))
+    same = F.xxhash64(*keys) == F.col("_hash")
+    return rows.join(hashes, same, "left_semi"), rows.join(hashes, same, "left_anti")

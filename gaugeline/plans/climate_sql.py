@@ -164,3 +164,29 @@ SELECT station, point_time, value AS temperature_c
 FROM temperatures WHERE point_time >= {NOW} - INTERVAL 6 HOUR
 QUALIFY point_time = max(point_time) OVER (PARTITION BY station)
 """
+
+# The exact figures that the estimates and models are judged against.
+
+SORTED_TEMPERATURES = f"""
+WITH {CLIMATE}
+SELECT station, list(value ORDER BY value) FROM temperatures GROUP BY station
+"""
+
+EXACT_CARDINALITIES = f"""
+WITH {CLIMATE}
+SELECT measurement, label, count(*), count(DISTINCT (station, point_time)), count(DISTINCT station)
+FROM (SELECT *, unnest([year(point_time)::VARCHAR, 'all']) AS label FROM writes) GROUP BY ALL
+"""
+
+ALL_YEAR_TEMPERATURES = f"""
+WITH {CLIMATE}
+SELECT station, list([epoch(point_time), value]) FROM temperatures GROUP BY station
+HAVING count(DISTINCT month(point_time)) = 12 AND count(DISTINCT hour(point_time)) = 24
+"""
+
+LAST_WEEK_MEANS_WITH_BASELINES = f"""
+WITH {CLIMATE},
+hours AS (SELECT station, {_HOUR} AS start, avg(value) AS mean FROM temperatures GROUP BY ALL)
+SELECT later.*, earlier.mean FROM hours AS later JOIN hours AS earlier USING (station)
+WHERE later.start = earlier.start + INTERVAL 6 HOUR AND later.start >= '2026-08-06'
+"""

@@ -125,3 +125,10 @@ SELECT station, field_name, tier, date_trunc(tier, point_time)::TIMESTAMP AS per
 FROM (SELECT *, unnest(['day', 'month', 'year']) AS tier FROM readings WHERE {IN_SPAN})
 GROUP BY ALL
 """
+
+# What the exported line-protocol lines must read back as.
+POINTS_WITH_A_FIELD = f"""
+WITH {CLIMATE}
+SELECT measurement, station, epoch(point_time)::BIGINT, temperature_c, precipitation_mm
+FROM points WHERE coalesce(temperature_c, precipitation_mm) IS NOT NULL
+"""

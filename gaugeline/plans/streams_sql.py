@@ -2,6 +2,14 @@
 
 from gaugeline.plans.standard_sql import CLIMATE, MESSAGES, NOW, WEB, bucket
 
+# No window is emitted before the backlog has been read, so none of its messages is dropped.
+TRAFFIC_STREAM_WINDOW_TOTALS = f"""
+WITH {MESSAGES}
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, atd_device_id,
+    sum(volume)::BIGINT AS window_total_volume
+FROM good WHERE window_end <= (SELECT max(read_date) - INTERVAL 10 SECOND FROM good) GROUP BY ALL
+"""
+
 TRAFFIC_STREAM_DECODE = f"""
 WITH {MESSAGES}
 SELECT msg_id, is_good, if(is_good, atd_device_id, NULL) AS atd_device_id,

@@ -1,5 +1,6 @@
 """The results of the batch traffic queries, stated in DuckDB's SQL."""
 
+from gaugeline.operators.telemetry import PAYLOAD
 from gaugeline.plans.standard_sql import MESSAGES, bucket, decimal, integer, iso_time, judged
 
 _COUNTS = f"""
@@ -163,3 +164,46 @@ SELECT delay_seconds, count(*) FILTER (is_late) AS late_messages,
     count(DISTINCT (atd_device_id, window_start)) FILTER (is_late) AS affected_totals
 FROM judged GROUP BY delay_seconds
 """
+
+# What the published messages, the estimates and the models are judged against.
+
+_TEXT_CELLS = ", ".join(f"coalesce({name}, '') AS {name}" for name in PAYLOAD)
+
+NUMBERED_PAYLOADS = f"""
+SELECT atd_device_id, row_number() OVER (PARTITION BY atd_device_id ORDER BY read_date, row_id),
+    record_id, atd_device_id, read_date, intersection_name, direction, movement,
+    lower(heavy_vehicle) = 'true', {integer("volume")} AS vehicles,
+    {decimal("speed_average")} AS speed, {integer("bin_duration")} AS seconds
+FROM (SELECT row_id, {_TEXT_CELLS} FROM traffic_counts)
+WHERE vehicles IS NOT NULL AND seconds IS NOT NULL AND (speed IS NOT NULL OR speed_average = '')
+"""
+
+EXACT_SPEED_PERCENTILES = f"""
+WITH {_COUNTS},
+running AS (
+    SELECT atd_device_id, coalesce(direction, '') AS lane, speed,
+        sum(vehicles) OVER (PARTITION BY atd_device_id, lane ORDER BY speed) AS up_to,
+        sum(vehicles) OVER (PARTITION BY atd_device_id, lane) AS overall
+    FROM typed WHERE atd_device_id <> '' AND vehicles > 0 AND speed IS NOT NULL
+)
+SELECT atd_device_id, lane, overall::BIGINT, min(speed) FILTER (up_to * 2 >= overall),
+    min(speed) FILTER (up_to * 100 >= overall * 85)
+FROM running GROUP BY ALL
+"""
+
+LAST_DAY_TOTALS_WITH_BASELINES = f"""
+WITH {_COUNTS}
+SELECT atd_device_id, window_start, window_total_volume,
+    avg(window_total_volume) FILTER (window_start < '2026-07-30') OVER sensor AS baseline
+FROM totals WINDOW sensor AS (PARTITION BY atd_device_id)
+QUALIFY window_start::DATE = '2026-07-30' AND baseline IS NOT NULL
+"""
+
+VOLUMES_BY_HOUR_OF_DAY = f"""
+WITH {_COUNTS},
+hours AS (
+    SELECT atd_device_id, hour(read_time) AS hour, sum(vehicles) AS total FROM counts GROUP BY ALL
+)
+SELECT atd_device_id, list(total ORDER BY hour) FROM hours
+GROUP BY ALL HAVING count(*) = 24 AND sum(total) > 0
+"""

@@ -78,3 +78,6 @@ labels(id, label) USING KEY (id) AS (
 SELECT id AS page_id, label AS component_id, count(*) OVER (PARTITION BY label) AS component_size
 FROM labels
 """
+
+# The exact counts that the heavy destinations are judged against.
+LINES_PER_DESTINATION = f"WITH {WEB} SELECT dst, count(*) FROM links GROUP BY dst"

@@ -42,7 +42,7 @@ class Delivery:
 
 
 class FolderLog:
-    """A log kept as ``<log>/delivery-<name>/partition=<n>/*.parquet``.
+    """A log kept as ``<log>/delivery-<last id>-<name>/partition=<n>/*.parquet``.
 
     ``msg_id`` gives the order of the whole log, and has gaps. A partition is a set of sorted
     files, so any number of tasks can write to it at once.
@@ -62,28 +62,31 @@ class FolderLog:
         """The log from its start. With ``in_order``, a micro-batch takes whole deliveries."""
         return read_file_stream(self.spark, self._root.path, _SCHEMA, in_order=in_order)
 
+    def _last_ids(self) -> dict[str, int]:
+        """The greatest ``msg_id`` up to each delivery, by the delivery's name."""
+        parts = [name.split("-", 2) for name in self._root.names() if name.startswith("delivery-")]
+        return {name: int(last_id) for _, last_id, name in parts}
+
     def publish(self, delivery: Delivery) -> int:
         """Append a delivery and return the number of messages sent.
 
         The log is created if it is absent. A delivery appears whole or not at all, and one whose
         name is already in the log is not sent again.
         """
-        name, present = f"delivery-{delivery.name}", self._root.names()
-        if name in present:
-            return 0
-        if _SETTINGS in present:
-            self._partitions = json.loads(self._root.read_text(_SETTINGS))["partitions"]
-            last_id = self.read().agg(F.max("msg_id")).first()[0] or 0
-        else:
+        if not self._root.exists(_SETTINGS):
             self._root.publish_text(_SETTINGS, json.dumps({"partitions": self._partitions}))
-            last_id = 0
+        partitions = json.loads(self._root.read_text(_SETTINGS))["partitions"]
+        delivered = self._last_ids()
+        if delivery.name in delivered:
+            return 0
+        last_id = max(delivered.values(), default=0)
         sent, draft = Observation(), self._root.new_name("_draft")
         (
             delivery.rows.repartitionByRange(*delivery.order)
             .sortWithinPartitions(*delivery.order)
             .withColumn("msg_id", F.monotonically_increasing_id() + (last_id + 1))
-            .withColumn("partition", delivery.partition(self._partitions))
-            .observe(sent, F.count("*").alias("messages"))
+            .withColumn("partition", delivery.partition(partitions))
+            .observe(sent, F.count("*").alias("messages"), F.max("msg_id").alias("last_id"))
             .sortWithinPartitions("partition", "msg_id")
             .select(
                 "msg_id",
@@ -96,9 +99,9 @@ class FolderLog:
             .write.partitionBy("partition")
             .parquet(f"{self._root.path}/{draft}")
         )
-        for number in range(self._partitions):
+        for number in range(partitions):
             self._root.create(f"{draft}/partition={number}")
-        self._root.publish(draft, name)
+        self._root.publish(draft, f"delivery-{sent.get['last_id'] or last_id}-{delivery.name}")
         return sent.get["messages"]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.clock import as_utc, in_range, utc_date
-from gaugeline.operators.joins import BROADCAST_ROWS, join_on
+from gaugeline.operators.joins import join_on, sift
 from gaugeline.sources.files import Folder, require_input
 from gaugeline.workspace import cached
 
@@ -81,17 +81,11 @@ class StoredTable:
         return self._read(self._labels_of(rows))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose key is not stored yet. They are read repeatedly, so cache them.
-
-        If they are few, their keys' hashes filter the scan, and the table is never shuffled.
-        """
+        """The ``rows`` whose key is not stored yet. They are read repeatedly, so cache them."""
         if not self.exists:
             return rows
-        stored = self.read_periods_of(rows)
-        if rows.count() <= BROADCAST_ROWS:
-            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
-            stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-        return join_on(rows, stored.select(*keys), keys, "left_anti")
+        candidates, _ = sift(self.read_periods_of(rows), rows, keys)
+        return join_on(rows, candidates.select(*keys), keys, "left_anti")
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` without reading the table."""
@@ -115,33 +109,33 @@ class StoredTable:
     def merge(
         self,
         rows: DataFrame,
+        keys: Sequence[str],
         combine: Combine,
         progress: Progress | None = None,
-        moving_keys: Sequence[str] = (),
     ) -> None:
-        """Replace the periods that ``rows`` touch with ``combine(stored, rows)``.
+        """Join ``rows`` to the stored rows of the same ``keys`` with ``combine(stored, rows)``.
 
-        The first rows of a table are stored as they are. If an update can move a row to another
-        period, name its key in ``moving_keys``; the periods holding those keys then take part too.
+        Only the periods touched are rewritten. If time is not among the keys, an update can move a
+        row, so all periods are searched for them. The first rows of a table are stored as they are.
         """
         if not self.exists:
             self.replace(rows, progress)
-        elif self.period == ALL_TIME:
-            self.replace(combine(self.read(), rows), progress)
-        else:
-            with cached(rows):
-                times = rows.select(self.time_column)
-                if moving_keys:
-                    homes = join_on(self.read(), rows, moving_keys, "left_semi")
-                    times = times.union(homes.select(self.time_column))
-                touched = self._labels_of(times)
-                self._commit(combine(self._read(touched), rows), touched, progress)
+            return
+        keys = [key for key in keys if key in self._schema.names]
+        with cached(rows):
+            touched = set(self._labels_of(rows))
+            if self.period != ALL_TIME and self.time_column not in keys:
+                candidates, _ = sift(self.read(), rows, keys)
+                touched.update(self._labels_of(join_on(candidates, rows, keys, "left_semi")))
+            candidates, rest = sift(self._read(touched), rows, keys)
+            merged = rest.unionByName(combine(candidates, rows), allowMissingColumns=True)
+            self._commit(merged, touched, progress)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
     ) -> None:
         """Store ``rows``, one per key, in place of the stored rows with the same key."""
-        self.merge(rows, lambda stored, new: overlay(stored, new, keys), progress)
+        self.merge(rows, keys, lambda stored, new: overlay(stored, new, keys), progress)
 
     def expire(self, cutoff: datetime) -> None:
         """Drop the rows before ``cutoff``. Only the period holding the cutoff is rewritten."""
@@ -213,7 +207,7 @@ class StoredTable:
         return written
 
     def _commit(
-        self, rows: DataFrame, replaced: Sequence[int], progress: Progress | None = None
+        self, rows: DataFrame, replaced: Iterable[int], progress: Progress | None = None
     ) -> None:
         folders = {label: list(names) for label, names in self._folders.items()}
         just_replaced = [name for label in replaced for name in folders.pop(label, [])]

@@ -1,6 +1,7 @@
 """Streaming jobs on the climate write log. ``source`` is a folder that Parquet files arrive in."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from gaugeline.operators.joins import join_on, lookup_join
 from gaugeline.sources.catalog import SCHEMAS
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.stored_table import Progress, StoredTable, read_rows
-from gaugeline.streaming.runner import each_batch_once, holds, run, to_parquet
+from gaugeline.streaming.runner import each_batch_once, fold_into, holds, run, to_parquet
 
 ALERTS_SCHEMA = """
     write_id bigint, measurement string, station string, point_time timestamp, field_name string,
@@ -24,8 +25,9 @@ def _write_stream(spark: SparkSession, source: str) -> DataFrame:
     return read_file_stream(spark, source, SCHEMAS["climate_points"])
 
 
-def _newest_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return series.newest_versions(stored.unionByName(new))
+def _apply_writes(table: StoredTable, writes: DataFrame, mark: Progress) -> None:
+    points = series.versioned_points(writes)
+    fold_into(table, points, series.point_identity(points), series.newest_versions, mark)
 
 
 def stream_upsert(
@@ -41,12 +43,8 @@ def stream_upsert(
     Points remember which write set each field, so the order of delivery does not matter.
     """
     table = StoredTable(spark, target, "point_time", period)
-
-    def apply(writes: DataFrame, mark: Progress) -> None:
-        table.merge(series.versioned_points(writes), _newest_of_both, mark)
-
-    writes = _write_stream(spark, source)
-    run({"upsert": each_batch_once(writes, table, apply)}, checkpoint, interval)
+    writer = each_batch_once(_write_stream(spark, source), table, partial(_apply_writes, table))
+    run({"upsert": writer}, checkpoint, interval)
 
 
 def _touched_windows(points: StoredTable, arrived: DataFrame, every: timedelta) -> DataFrame:
@@ -79,7 +77,7 @@ def stream_downsample(
 
     def apply(writes: DataFrame, mark: Progress) -> None:
         if not holds(points, mark):
-            points.merge(series.versioned_points(writes), _newest_of_both, mark)
+            _apply_writes(points, writes, mark)
         touched = _touched_windows(points, writes, every) if means.exists else points.read()
         revised = downsampling.downsample(touched, every)
         means.upsert(revised, downsampling.window_identity(revised), mark)
@@ -106,7 +104,7 @@ def stream_latest(
     def apply(writes: DataFrame, mark: Progress) -> None:
         limit = F.current_timestamp() if now is None else clock.instant(now)
         newest = series.newest_written(writes.where(F.col("point_time") < limit))
-        table.merge(newest, lambda old, new: series.newest_written(old.unionByName(new)), mark)
+        fold_into(table, newest, series.series_identity(newest), series.newest_written, mark)
 
     writes = _write_stream(spark, source)
     run({"latest": each_batch_once(writes, table, apply)}, checkpoint, interval)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.clock import micros
-from gaugeline.sources.stored_table import Combine, Progress, StoredTable
+from gaugeline.sources.stored_table import Progress, StoredTable
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -74,11 +74,18 @@ def holds(table: StoredTable, mark: Progress) -> bool:
     return table.progress.get("batch", -1) >= mark["batch"]
 
 
-def adding(keys: Sequence[str]) -> Combine:
-    """A merge rule for running totals: all columns but ``keys`` add up."""
+def fold_into(
+    table: StoredTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    mark: Progress,
+) -> None:
+    """Merge a micro-batch's ``rows`` into ``table``. ``reduce`` joins rows of the same keys."""
+    table.merge(rows, keys, lambda stored, new: reduce(stored.unionByName(new)), mark)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in new.columns if name not in keys]
-        return stored.unionByName(new).groupBy(*keys).agg(*totals)
 
-    return combine
+def add_into(table: StoredTable, rows: DataFrame, keys: Sequence[str], mark: Progress) -> None:
+    """Add ``rows`` to running totals: all columns but ``keys`` add up."""
+    totals = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    fold_into(table, rows, keys, lambda both: both.groupBy(*keys).agg(*totals), mark)

@@ -8,6 +8,7 @@ micro-batch touches just the periods that it has messages for.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,15 @@ from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import open_log
 from gaugeline.sources.stored_table import Progress, StoredTable
-from gaugeline.streaming.runner import adding, duration, each_batch_once, holds, run, to_parquet
+from gaugeline.streaming.runner import (
+    add_into,
+    duration,
+    each_batch_once,
+    fold_into,
+    holds,
+    run,
+    to_parquet,
+)
 from gaugeline.workspace import cached
 
 CONSOLE = "console"
@@ -145,7 +154,7 @@ def stream_lateness(
         with cached(good.selectExpr(f"{log.arrival} AS arrival", *COUNT_MEMBERS)) as counts:
             newest = counts.agg(F.greatest(F.unix_micros(F.max("read_date")), before)).first()[0]
             totals = lateness_totals(counts, "arrival", F.timestamp_micros(before), size, delay)
-            table.merge(totals, adding(["window_start", SENSOR]), {**mark, "newest read": newest})
+            add_into(table, totals, ["window_start", SENSOR], {**mark, "newest read": newest})
 
     messages = log.stream(in_order=True)
     run({"lateness": each_batch_once(messages, table, apply)}, checkpoint, interval)
@@ -177,7 +186,7 @@ def stream_deduplicated_totals(
             if not holds(totals, mark):
                 added = traffic.tumbling_totals(new, size)
                 added = added.withColumnRenamed("row_count", "record_count")
-                totals.merge(added, adding(["window_start", SENSOR]), mark)
+                add_into(totals, added, ["window_start", SENSOR], mark)
             seen.append(new, mark)
 
     messages = open_log(spark, source).stream()
@@ -199,7 +208,7 @@ def stream_sliding_totals(
 
     def apply(batch: DataFrame, mark: Progress) -> None:
         added = traffic.sliding_totals(telemetry.good_messages(batch), size, slide)
-        table.merge(added, adding(["window_start", "window_end", SENSOR]), mark)
+        add_into(table, added, ["window_start", "window_end", SENSOR], mark)
 
     messages = open_log(spark, source).stream()
     run({"sliding": each_batch_once(messages, table, apply)}, checkpoint, interval)
@@ -217,13 +226,11 @@ def stream_sensor_spells(
 
     The table has one row per outage, not per message, so it is rewritten whole.
     """
-    table = StoredTable(spark, target)
+    table, merged = StoredTable(spark, target), partial(traffic.merge_spells, max_step=max_step)
 
     def apply(batch: DataFrame, mark: Progress) -> None:
         spans = traffic.count_spans(telemetry.good_messages(batch), max_step)
-        if table.exists:
-            spans = spans.unionByName(table.read())
-        table.replace(traffic.merge_spells(spans, max_step), mark)
+        fold_into(table, merged(spans), [SENSOR], merged, mark)
 
     messages = open_log(spark, source).stream()
     run({"spells": each_batch_once(messages, table, apply)}, checkpoint, interval)

@@ -9,7 +9,7 @@ from gaugeline.operators.graph.edge_list import line_edges
 from gaugeline.sources.catalog import SCHEMAS
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.stored_table import Progress, StoredTable
-from gaugeline.streaming.runner import each_batch_once, holds, run
+from gaugeline.streaming.runner import each_batch_once, fold_into, holds, run
 from gaugeline.workspace import cached
 
 
@@ -55,7 +55,7 @@ def stream_in_degrees(
         with cached(links), cached(seen.unseen(links, ["src", "dst"])) as new:
             if not holds(degrees, mark):
                 added = _degrees(_counting(links, 0).union(_counting(new, 1)))
-                degrees.merge(added, lambda stored, more: _degrees(stored.unionByName(more)), mark)
+                fold_into(degrees, added, ["page_id"], _degrees, mark)
             seen.append(new.select("src", "dst"), mark)
 
     lines = _line_stream(spark, source, source_format)

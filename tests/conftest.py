@@ -6,7 +6,6 @@ import pytest
 
 from gaugeline.operators import joins
 from gaugeline.session import build_session, sql_settings
-from gaugeline.sources import stored_table
 from gaugeline.sources.catalog import SCHEMAS
 from tests.odd_tables import write_odd_tables
 from tests.support import Result, rows_of, write_table
@@ -83,7 +82,6 @@ def result(query_runs, query, tables) -> Result:
 def no_broadcasts(spark, monkeypatch):
     """Take the paths meant for lookups that are too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(stored_table, "BROADCAST_ROWS", -1)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -5,15 +5,13 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from gaugeline.operators.graph.degrees import heavy_destinations
-from gaugeline.plans import climate, traffic, web
-from gaugeline.plans.standard_sql import CLIMATE, WEB, decimal, integer
+from gaugeline.plans import climate, climate_sql, traffic, traffic_sql, web, web_sql
 from tests.support import checks, rows_of, sql_rows
 
 
 @checks(climate.temperature_quantiles_approx)
 def test_temperature_quantiles_are_readings_of_nearly_the_right_rank(tables, result):
-    ordered = "SELECT station, list(value ORDER BY value) FROM temperatures GROUP BY station"
-    readings = dict(sql_rows(tables, f"WITH {CLIMATE} {ordered}"))
+    readings = dict(sql_rows(tables, climate_sql.SORTED_TEMPERATURES))
     rows = result.rows
     assert {row[:2] for row in rows} == {(name, len(values)) for name, values in readings.items()}
     for station, count, *estimates in rows:
@@ -25,14 +23,7 @@ def test_temperature_quantiles_are_readings_of_nearly_the_right_rank(tables, res
 
 @checks(climate.climate_cardinality_approx)
 def test_cardinalities_are_within_five_percent(tables, result):
-    exact = sql_rows(
-        tables,
-        f"""WITH {CLIMATE}
-        SELECT measurement, label, count(*), count(DISTINCT (station, point_time)),
-            count(DISTINCT station)
-        FROM (SELECT *, unnest([year(point_time)::VARCHAR, 'all']) AS label FROM writes)
-        GROUP BY ALL""",
-    )
+    exact = sql_rows(tables, climate_sql.EXACT_CARDINALITIES)
     rows = result.rows
     for row, expected in zip(rows, sorted(exact), strict=True):
         assert row[:3] == expected[:3]
@@ -41,23 +32,7 @@ def test_cardinalities_are_within_five_percent(tables, result):
 
 @checks(traffic.traffic_speed_percentiles_approx)
 def test_speed_percentiles_are_within_their_resolution(tables, result):
-    exact = sql_rows(
-        tables,
-        f"""
-        WITH typed AS (
-            SELECT atd_device_id, coalesce(direction, '') AS lane, {integer("volume")} AS vehicles,
-                {decimal("speed_average")} AS speed
-            FROM traffic_counts WHERE atd_device_id <> '' AND vehicles > 0 AND speed IS NOT NULL
-        ),
-        running AS (
-            SELECT *, sum(vehicles) OVER (PARTITION BY atd_device_id, lane ORDER BY speed) AS up_to,
-                sum(vehicles) OVER (PARTITION BY atd_device_id, lane) AS overall
-            FROM typed
-        )
-        SELECT atd_device_id, lane, overall::BIGINT, min(speed) FILTER (up_to * 2 >= overall),
-            min(speed) FILTER (up_to * 100 >= overall * 85)
-        FROM running GROUP BY ALL""",
-    )
+    exact = sql_rows(tables, traffic_sql.EXACT_SPEED_PERCENTILES)
     rows = result.rows
     for row, expected in zip(rows, sorted(exact), strict=True):
         assert row[:3] == expected[:3]
@@ -66,7 +41,7 @@ def test_speed_percentiles_are_within_their_resolution(tables, result):
 
 @checks(web.web_heavy_destinations_approx)
 def test_heavy_destinations_are_found_and_counted(tables, result):
-    counts = dict(sql_rows(tables, f"WITH {WEB} SELECT dst, count(*) FROM links GROUP BY dst"))
+    counts = dict(sql_rows(tables, web_sql.LINES_PER_DESTINATION))
     total = sum(counts.values())
     heavy = [(page, count, total) for page, count in counts.items() if count >= 0.002 * total]
     assert result.rows == sorted(heavy)

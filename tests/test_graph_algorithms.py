@@ -6,6 +6,7 @@ import pytest
 
 from gaugeline.operators.graph import components, iteration, paths, routes
 from gaugeline.operators.graph.cocitation import cocited
+from gaugeline.operators.graph.communities import communities
 from gaugeline.operators.graph.iteration import Graph, laid_out
 from gaugeline.plans import citations, web
 from gaugeline.workspace import checkpoint
@@ -67,6 +68,11 @@ def test_communities_are_dense_and_stay_within_islands(tables, result):
     assert graphs.modularity(edges, {page: community for page, community, _ in rows}) >= 0.5
 
 
+def test_two_linked_pages_end_in_one_community_instead_of_swapping(frame):
+    groups = communities(frame({(page, page + 1) for page in range(0, 400, 2)}))
+    assert_rows(groups, [(page, page - page % 2, 2) for page in range(400)])
+
+
 @checks(web.web_hop_plot_approx)
 def test_the_hop_plot_is_within_fifteen_percent(tables, result):
     edges = graphs.web_edges(tables)
@@ -79,24 +85,36 @@ def test_the_hop_plot_is_within_fifteen_percent(tables, result):
     assert list(estimates.values()) == sorted(estimates.values())
 
 
-@pytest.mark.parametrize("large_frontier", [1, 10_000])
-def test_requested_paths_are_shortest_and_real(spark, odd_tables, monkeypatch, large_frontier):
-    monkeypatch.setattr(routes, "_LARGE_FRONTIER", large_frontier)
-    edges = graphs.citation_edges(odd_tables)
-    following, patents = graphs.successors(edges), graphs.vertices_of(edges)
-    lookups = sql_rows(odd_tables, "SELECT lookup_id, patent_id, target_id FROM patent_lookups")
-    expected = [
-        (lookup, origin, target, hops[target])
-        for lookup, origin, target in lookups
-        if origin in patents and target in (hops := graphs.distances(following, origin))
-    ]
-    rows = rows_of(citations.citation_shortest_paths(spark, odd_tables))
-    assert_rows([row[:4] for row in rows], expected)
-    for _, origin, target, length, path in rows:
+def assert_shortest(found: list[tuple], requests: list[tuple], edges: graphs.Edges) -> None:
+    """Each request ends with its origin and target; a row adds the hops and the path to it."""
+    following, known, expected = graphs.successors(edges), graphs.vertices_of(edges), []
+    for *others, origin, target in requests:
+        hops = graphs.distances(following, origin)
+        if origin in known and target in hops:
+            expected.append((*others, origin, target, hops[target]))
+    assert_rows([row[:-1] for row in found], expected)
+    for *_, origin, target, length, path in found:
         assert (path[0], path[-1], len(path)) == (origin, target, length + 1)
         assert set(pairwise(path)) <= edges
 
 
+@checks(citations.citation_shortest_paths)
+def test_requested_paths_are_shortest_and_real(tables, result):
+    lookups = sql_rows(tables, "SELECT lookup_id, patent_id, target_id FROM patent_lookups")
+    assert_shortest(result.rows, lookups, graphs.citation_edges(tables))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_paths_are_shortest_when_large_frontiers_wait_and_are_shuffled(frame, monkeypatch):
+    monkeypatch.setattr(routes, "_LARGE_FRONTIER", 1)
+    monkeypatch.setattr(routes, "_FRONTIER_RATIO", 1)
+    random = Random(2)
+    edges = {(random.randrange(25), random.randrange(25)) for _ in range(70)}
+    requests = list(permutations(range(25), 2))
+    found = routes.shortest_paths(frame(edges), frame(requests).toDF("origin", "target"))
+    assert_shortest(rows_of(found), requests, edges)
+
+
 def test_reach_is_counted_for_more_origins_than_one_mask_holds(spark, frame):
     random = Random(1)
     edges = {(random.randrange(150), random.randrange(150)) for _ in range(400)}

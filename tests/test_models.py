@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions import clock
 from gaugeline.models import forecasts
 from gaugeline.models.link_prediction import suggest_links
+from gaugeline.models.sensor_clusters import cluster_sensors
 from gaugeline.operators.traffic import usable_counts
-from gaugeline.plans import citations, climate, traffic, weather
+from gaugeline.plans import citations, climate, climate_sql, traffic, traffic_sql, weather
 from gaugeline.plans.standard import LAST_EXPORT_DAY, LAST_WEEK_START, STATION, temperatures
-from gaugeline.plans.standard_sql import CLIMATE, bucket
-from gaugeline.plans.traffic_sql import TRAFFIC_BATCH_WINDOW_TOTALS
 from gaugeline.plans.weather_sql import WEATHER_INGEST_RECONCILE
 from gaugeline.sources.catalog import load_table
 from tests import graphs
@@ -26,12 +25,7 @@ from tests.support import assert_rows, checks, rows_of, sql_rows
 
 @checks(climate.temperature_seasonal_model)
 def test_seasonal_fits_equal_least_squares(tables, result):
-    series = sql_rows(
-        tables,
-        f"""WITH {CLIMATE}
-        SELECT station, list([epoch(point_time), value]) FROM temperatures GROUP BY station
-        HAVING count(DISTINCT month(point_time)) = 12 AND count(DISTINCT hour(point_time)) = 24""",
-    )
+    series = sql_rows(tables, climate_sql.ALL_YEAR_TEMPERATURES)
     expected = []
     for station, readings in series:
         seconds, values = np.array(readings).T
@@ -48,13 +42,7 @@ def test_seasonal_fits_equal_least_squares(tables, result):
 
 @checks(climate.temperature_forecast)
 def test_the_temperature_backtest_covers_every_hour_with_a_baseline(tables, result):
-    expected = f"""
-        WITH {CLIMATE}, hours AS (
-            SELECT station, {bucket("point_time", 3600)} AS start, avg(value) AS mean
-            FROM temperatures GROUP BY ALL
-        )
-        SELECT later.*, earlier.mean FROM hours AS later JOIN hours AS earlier USING (station)
-        WHERE later.start = earlier.start + INTERVAL 6 HOUR AND later.start >= '2026-08-06'"""
+    expected = climate_sql.LAST_WEEK_MEANS_WITH_BASELINES
     rows = result.rows
     assert_rows([row[:-1] for row in rows], sql_rows(tables, expected))
     assert all(math.isfinite(row[-1]) for row in rows)
@@ -62,12 +50,7 @@ def test_the_temperature_backtest_covers_every_hour_with_a_baseline(tables, resu
 
 @checks(traffic.traffic_volume_forecast)
 def test_the_volume_backtest_covers_every_total_of_a_known_sensor(tables, result):
-    expected = f"""
-        SELECT atd_device_id, window_start, window_total_volume,
-            avg(window_total_volume) FILTER (window_start < '2026-07-30')
-                OVER (PARTITION BY atd_device_id) AS baseline
-        FROM ({TRAFFIC_BATCH_WINDOW_TOTALS})
-        QUALIFY window_start::DATE = '2026-07-30' AND baseline IS NOT NULL"""
+    expected = traffic_sql.LAST_DAY_TOTALS_WITH_BASELINES
     rows = result.rows
     assert_rows([row[:-1] for row in rows], sql_rows(tables, expected))
     assert all(0 <= row[-1] < math.inf for row in rows)
@@ -111,14 +94,7 @@ def test_a_volume_forecast_knows_nothing_of_its_day(spark, odd_tables):
 
 @checks(traffic.traffic_sensor_clusters)
 def test_sensor_clusters_explain_most_of_the_spread(tables, result):
-    exact = f"""
-        WITH hours AS (
-            SELECT atd_device_id, hour(window_start) AS hour, sum(window_total_volume) AS volume
-            FROM ({TRAFFIC_BATCH_WINDOW_TOTALS}) GROUP BY ALL
-        )
-        SELECT atd_device_id, list(volume ORDER BY hour) FROM hours
-        GROUP BY ALL HAVING count(*) = 24 AND sum(volume) > 0"""
-    volumes = dict(sorted(sql_rows(tables, exact)))
+    volumes = dict(sorted(sql_rows(tables, traffic_sql.VOLUMES_BY_HOUR_OF_DAY)))
     sensors, shares, clusters = zip(*result.rows)
     shares, clusters = np.array(shares), np.array(clusters)
     assert list(sensors) == list(volumes)
@@ -131,6 +107,15 @@ def test_sensor_clusters_explain_most_of_the_spread(tables, result):
     assert sum(spread(shares[clusters == number]) for number in set(clusters)) <= spread(shares) / 2
 
 
+def test_equal_profiles_form_one_cluster(spark):
+    counts = spark.range(48).selectExpr(
+        "string(id div 24) AS atd_device_id",
+        "timestamp_seconds(id * 3600) AS read_date",
+        "1 + id div 24 AS volume",
+    )
+    assert_rows(cluster_sensors(counts).drop("hour_shares"), [("0", 0), ("1", 0)])
+
+
 @checks(weather.precip_type_classifier)
 def test_precipitation_types_are_right_on_held_out_days(tables, result):
     rows = result.rows

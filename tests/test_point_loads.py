@@ -7,8 +7,8 @@ import pytest
 from gaugeline.jobs import climate_ingest, point_store, series_queries, weather_ingest
 from gaugeline.jobs.quarantine import BadInputError, LoadReport, quarantine_path
 from gaugeline.plans.standard import write_log
-from gaugeline.plans.standard_sql import CLIMATE
 from gaugeline.plans.storage import line_protocol_export
+from gaugeline.plans.storage_sql import POINTS_WITH_A_FIELD
 from gaugeline.sources.stored_table import StoredTable, read_rows
 from tests.support import assert_rows, at, checks, rows_of, sql_rows, stopped_at_commit, write_lines
 
@@ -155,12 +155,7 @@ def test_exported_lines_read_back_as_exactly_the_points(spark, tables, result, t
     point_store.export_line_protocol(spark, write_log(tables), tmp_path / "lines")
     files = (tmp_path / "lines").glob("part-*")
     written = [line for file in files for line in file.read_text("utf-8").splitlines()]
-    points = sql_rows(
-        tables,
-        f"""WITH {CLIMATE}
-        SELECT measurement, station, epoch(point_time)::BIGINT, temperature_c, precipitation_mm
-        FROM points WHERE coalesce(temperature_c, precipitation_mm) IS NOT NULL""",
-    )
+    points = sql_rows(tables, POINTS_WITH_A_FIELD)
     assert len(written) == len(points)
     assert set(map(parse_protocol_line, written)) == set(points)
     assert_rows(

@@ -58,6 +58,14 @@ def test_anomalies_lie_strictly_outside_two_sample_deviations(records, values, f
     assert_rows(found.select("field_value"), [(value,) for value in flagged])
 
 
+def test_a_constant_series_has_no_deviation_however_it_is_partitioned(spark):
+    rows = spark.range(0, 997, numPartitions=7).selectExpr(
+        "id % 50 AS station", "(id % 50) / 10 AS field_value"
+    )
+    found = anomalies.baselines(rows, STATION).collect()
+    assert {(row.mean, row.stddev) for row in found} == {(tenths / 10, 0) for tenths in range(50)}
+
+
 def test_of_equally_extreme_anomalies_the_earliest_is_chosen(records):
     extreme = anomalies.most_extreme(records(hourly([0] * 30 + [9, -9, 9, -9])), STATION)
     assert_rows(extreme.select("point_time", "field_value"), [(START + 30 * HOUR, 9.0)])

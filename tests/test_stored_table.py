@@ -79,9 +79,12 @@ def test_adding_missing_rows_adds_only_those(table, frame):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_unseen_rows_are_found_without_a_broadcast(table, frame):
+def test_rows_are_found_and_merged_without_a_broadcast(table, frame):
     extra = ("z", JANUARY[1], 5)
     assert_rows(table.unseen(frame(JANUARY, MARCH, extra), ["key"]), [extra])
+    moved = ("a", MARCH[1], 9)
+    table.upsert(frame(moved), ["key"])
+    assert_rows(table.read(), [moved, FEBRUARY, MARCH])
 
 
 def test_many_appends_are_compacted(table, frame, monkeypatch):

@@ -16,14 +16,12 @@ from gaugeline.functions.clock import SECOND
 from gaugeline.plans import streams_sql
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, write_log
 from gaugeline.plans.standard_sql import MESSAGES
-from gaugeline.plans.streams import traffic_stream_window_totals
 from gaugeline.sources.catalog import table_path
 from gaugeline.sources.stored_table import read_rows
 from gaugeline.streaming import climate, traffic, web
 from tests.support import (
     assert_rows,
     at,
-    checks,
     rows_of,
     run_sql,
     sql_rows,
@@ -153,17 +151,6 @@ def test_a_window_is_emitted_once_and_then_takes_no_more(spark, feed):
     assert_rows(rejected.select("msg_id", "reject_reason"), [(2, "bad read_date")])
 
 
-@checks(traffic_stream_window_totals)
-def test_closed_windows_of_a_backlog_hold_all_its_messages(tables, result):
-    expected = f"""
-        WITH {MESSAGES}
-        SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, atd_device_id,
-            sum(volume)::BIGINT
-        FROM good WHERE window_end <= (SELECT max(read_date) - INTERVAL 10 SECOND FROM good)
-        GROUP BY ALL"""
-    assert_rows(result.rows, sql_rows(tables, expected))
-
-
 def test_a_job_with_an_interval_keeps_taking_what_arrives(spark, feed):
     def wait_until(condition) -> None:
         deadline = monotonic() + 120

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gaugeline.jobs import traffic_export
 from gaugeline.jobs.quarantine import BadInputError, LoadReport, quarantine_path
 from gaugeline.operators.telemetry import PAYLOAD
-from gaugeline.plans.standard_sql import decimal, integer
 from gaugeline.plans.traffic import traffic_publish_messages
+from gaugeline.plans.traffic_sql import NUMBERED_PAYLOADS
 from gaugeline.sources.message_log import Delivery, open_log
 from gaugeline.sources.stored_table import read_rows
 from tests.support import assert_rows, at, checks, rows_of, sql_rows, stopped_at_commit, write_lines
@@ -73,19 +73,7 @@ def test_strict_publishing_sends_nothing(spark, tmp_path, export, log):
 
 @checks(traffic_publish_messages)
 def test_published_messages_read_back_as_the_typed_rows(tables, result):
-    texts = [f"coalesce({name}, '') AS {name}" for name in PAYLOAD]
-    expected = sql_rows(
-        tables,
-        f"""
-        SELECT atd_device_id,
-            row_number() OVER (PARTITION BY atd_device_id ORDER BY read_date, row_id),
-            record_id, atd_device_id, read_date, intersection_name, direction, movement,
-            lower(heavy_vehicle) = 'true', {integer("volume")} AS vehicles,
-            {decimal("speed_average")} AS speed, {integer("bin_duration")} AS seconds
-        FROM (SELECT row_id, {", ".join(texts)} FROM traffic_counts)
-        WHERE vehicles IS NOT NULL AND seconds IS NOT NULL
-            AND (speed IS NOT NULL OR speed_average = '')""",
-    )
+    expected = sql_rows(tables, NUMBERED_PAYLOADS)
     assert_rows([row[:2] + row[3:] for row in result.rows], expected)
     partitions = defaultdict(set)
     for key, _, partition, *_ in result.rows:
@@ -102,6 +90,7 @@ def test_a_later_export_closes_the_windows_that_the_first_left_open(spark, tmp_p
     later = write_export(tmp_path / "later.csv", ("e", "9", "2024-07-08T14:00:00", 1))
     totals = traffic_export.total_export_windows(spark, later, *places)
     assert_rows(totals.drop("window_end"), [*closed, (at("2024-07-08T13:00"), "7", 8)])
+    assert [payload["record_id"] for payload in payloads_in_order(spark, log)] == list("abcde")
 
 
 def test_a_revised_record_may_move_to_another_day(spark, tmp_path):
