@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import vertices
-from gaugeline.operators.joins import BROADCAST_ROWS
 from gaugeline.session import sql_settings
 from gaugeline.workspace import cached, counted, measured
 
 MIN_EDGES_PER_TASK = 50_000
 MAX_EDGES_PER_TASK = 5_000_000
+MAX_PARTITIONS = 2**16
 PASSES_PER_CHECKPOINT = 8
 
 Step = Callable[[DataFrame], DataFrame]
@@ -79,9 +79,15 @@ def _with_shard_count(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hubs), "src", "left").fillna({"shards": 1})
 
 
+def _partition_count(edge_count: int, cores: int) -> int:
+    """Enough to use all cores and keep tasks small, but no more than a shuffle can handle."""
+    busy_cores = min(math.ceil(edge_count / MIN_EDGES_PER_TASK), cores)
+    return min(max(2, busy_cores, math.ceil(edge_count / MAX_EDGES_PER_TASK)), MAX_PARTITIONS)
+
+
 def _find_hubs(edges: DataFrame, edge_count: int, partitions: int) -> DataFrame | None:
-    """The sources with more edges than a task's share. That share bounds their number."""
-    share = max(MIN_EDGES_PER_TASK, math.ceil(edge_count / min(partitions, BROADCAST_ROWS)))
+    """The sources with more edges than a task's share. They are fewer than the partitions."""
+    share = max(MIN_EDGES_PER_TASK, math.ceil(edge_count / partitions))
     if edge_count <= share:
         return None
     shards = F.expr(f"int(ceil(count(*) / {share})) AS shards")
@@ -99,8 +105,7 @@ def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None)
     again, since the cache is rebuilt from them if an executor is lost.
     """
     spark = edges.sparkSession
-    spread = min(math.ceil(edge_count / MIN_EDGES_PER_TASK), spark.sparkContext.defaultParallelism)
-    partitions = max(2, spread, math.ceil(edge_count / MAX_EDGES_PER_TASK))
+    partitions = _partition_count(edge_count, spark.sparkContext.defaultParallelism)
     hubs, keys = _find_hubs(edges, edge_count, partitions), ["src"]
     edges = edges.withColumnRenamed("dst", "id")
     if stays is not None:

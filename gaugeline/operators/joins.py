@@ -9,7 +9,6 @@ SALTS = 8
 BROADCAST_BYTES = 64 * 2**20
 # What a row of a few numbers takes in a join's hash table.
 ROW_BYTES = 128
-BROADCAST_ROWS = BROADCAST_BYTES // ROW_BYTES
 
 
 def join_on(

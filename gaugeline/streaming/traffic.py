@@ -100,6 +100,17 @@ def closing_totals(counts: DataFrame, size: timedelta, delay: timedelta) -> Data
     )
 
 
+def _with_opening_batch(stream: DataFrame, folder: str) -> DataFrame:
+    """Make this run begin with a micro-batch, by way of an empty file in a second source.
+
+    After a restart Spark waits for new input, even if windows closed just before the stop.
+    """
+    starts = Folder(stream.sparkSession, folder)
+    starts.publish_text(starts.new_name("start"), "")
+    no_rows = read_file_stream(stream.sparkSession, folder, "start string", "text", in_order=True)
+    return stream.unionByName(no_rows, allowMissingColumns=True).drop("start")
+
+
 def stream_window_totals(
     spark: SparkSession,
     source: str,
@@ -120,7 +131,7 @@ def stream_window_totals(
     messages, decoded = open_log(spark, source).stream(in_order=True), f"{checkpoint}/decoded"
     Folder(spark, decoded).create()
     counts = read_file_stream(spark, decoded, COUNTS_SCHEMA, in_order=True).dropna()
-    totals = closing_totals(counts, size, delay)
+    totals = closing_totals(_with_opening_batch(counts, f"{checkpoint}/starts"), size, delay)
     console = totals.writeStream.format(CONSOLE).options(truncate=False, numRows=10**9)
     writer = console if sink == CONSOLE else to_parquet(totals, sink)
     partitions = state_partitions or spark.sparkContext.defaultParallelism

@@ -24,8 +24,7 @@ def test_temperature_quantiles_are_readings_of_nearly_the_right_rank(tables, res
 @checks(climate.climate_cardinality_approx)
 def test_cardinalities_are_within_five_percent(tables, result):
     exact = sql_rows(tables, climate_sql.EXACT_CARDINALITIES)
-    rows = result.rows
-    for row, expected in zip(rows, sorted(exact), strict=True):
+    for row, expected in zip(result.rows, sorted(exact), strict=True):
         assert row[:3] == expected[:3]
         assert row[3:] == pytest.approx(expected[3:], rel=0.05, abs=2)
 
@@ -33,8 +32,7 @@ def test_cardinalities_are_within_five_percent(tables, result):
 @checks(traffic.traffic_speed_percentiles_approx)
 def test_speed_percentiles_are_within_their_resolution(tables, result):
     exact = sql_rows(tables, traffic_sql.EXACT_SPEED_PERCENTILES)
-    rows = result.rows
-    for row, expected in zip(rows, sorted(exact), strict=True):
+    for row, expected in zip(result.rows, sorted(exact), strict=True):
         assert row[:3] == expected[:3]
         assert row[3:] == pytest.approx(expected[3:], abs=0.25)
 

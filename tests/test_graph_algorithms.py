@@ -32,9 +32,8 @@ def test_hops_from_the_top_page_are_least_and_name_a_way_back(tables, result):
     in_degrees = Counter(dst for _, dst in edges)
     top = min(in_degrees, key=lambda page: (-in_degrees[page], page))
     expected = graphs.distances(graphs.successors(edges), top)
-    rows = result.rows
-    assert_rows([row[:2] for row in rows], expected.items())
-    for page, hops, previous in rows:
+    assert_rows([row[:2] for row in result.rows], expected.items())
+    for page, hops, previous in result.rows:
         is_way_back = (previous, page) in edges and expected[previous] == hops - 1
         assert is_way_back if hops else previous is None
 

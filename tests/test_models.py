@@ -43,17 +43,15 @@ def test_seasonal_fits_equal_least_squares(tables, result):
 @checks(climate.temperature_forecast)
 def test_the_temperature_backtest_covers_every_hour_with_a_baseline(tables, result):
     expected = climate_sql.LAST_WEEK_MEANS_WITH_BASELINES
-    rows = result.rows
-    assert_rows([row[:-1] for row in rows], sql_rows(tables, expected))
-    assert all(math.isfinite(row[-1]) for row in rows)
+    assert_rows([row[:-1] for row in result.rows], sql_rows(tables, expected))
+    assert all(math.isfinite(row[-1]) for row in result.rows)
 
 
 @checks(traffic.traffic_volume_forecast)
 def test_the_volume_backtest_covers_every_total_of_a_known_sensor(tables, result):
     expected = traffic_sql.LAST_DAY_TOTALS_WITH_BASELINES
-    rows = result.rows
-    assert_rows([row[:-1] for row in rows], sql_rows(tables, expected))
-    assert all(0 <= row[-1] < math.inf for row in rows)
+    assert_rows([row[:-1] for row in result.rows], sql_rows(tables, expected))
+    assert all(0 <= row[-1] < math.inf for row in result.rows)
 
 
 @pytest.mark.parametrize(

@@ -16,6 +16,7 @@ from gaugeline.functions.clock import SECOND
 from gaugeline.plans import streams_sql
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, write_log
 from gaugeline.plans.standard_sql import MESSAGES
+from gaugeline.session import sql_settings
 from gaugeline.sources.catalog import table_path
 from gaugeline.sources.stored_table import read_rows
 from gaugeline.streaming import climate, traffic, web
@@ -172,6 +173,15 @@ def test_a_job_with_an_interval_keeps_taking_what_arrives(spark, feed):
     assert feed.closed_volumes() == [5]
 
 
+def test_windows_closed_just_before_a_stop_are_emitted_without_new_messages(spark, feed):
+    feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5), message(2, "12:50:00", 1)])
+    with sql_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        feed.run(traffic.stream_window_totals)
+    assert feed.closed_volumes() == []
+    feed.run(traffic.stream_window_totals)
+    assert feed.closed_volumes() == [5]
+
+
 def test_files_of_a_failed_decoding_task_are_never_counted(feed):
     feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5)])
     feed.run(traffic.stream_window_totals)
