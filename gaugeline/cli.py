@@ -22,6 +22,7 @@ from gaugeline.jobs import (
     point_store,
     series_queries,
     traffic_export,
+    traffic_reports,
     weather_ingest,
 )
 from gaugeline.plans import listing
@@ -32,6 +33,7 @@ from gaugeline.streaming import climate, traffic, web
 COMMANDS: dict[str, Callable[..., Any]] = {
     "audit-climate": climate_ingest.audit_climate_files,
     "load-climate": climate_ingest.load_climate_files,
+    "check-weather": weather_ingest.check_retention_fit,
     "load-weather": weather_ingest.load_weather_files,
     "reconcile-weather": weather_ingest.reconcile_weather_files,
     "store-points": point_store.store_points,
@@ -44,6 +46,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "anomalies": series_queries.find_anomalies,
     "gaps": series_queries.find_gaps,
     "latest": series_queries.latest_values,
+    "analyse-series": series_queries.analyse_series,
     "downsample-backfill": downsample.backfill_means,
     "downsample-task": downsample.run_downsample_task,
     "downsample-repair": downsample.repair_late_means,
@@ -51,6 +54,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "publish-traffic": traffic_export.publish_export,
     "total-traffic": traffic_export.total_export_windows,
     "merge-traffic": traffic_export.merge_export_records,
+    "analyse-traffic": traffic_reports.analyse_export,
+    "extract-traffic": traffic_reports.extract_rows,
+    "partition-lag": traffic_reports.report_partition_lag,
     "stream-window-totals": traffic.stream_window_totals,
     "stream-decode": traffic.stream_decode,
     "stream-lateness": traffic.stream_lateness,

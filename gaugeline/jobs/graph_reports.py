@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.jobs.choices import choose
 from gaugeline.models.link_prediction import suggest_links
 from gaugeline.operators.graph import components, degrees, edge_list, paths, routes
 from gaugeline.operators.graph.cocitation import cocited
@@ -104,6 +105,4 @@ def find_shortest_path(spark: SparkSession, edges: str, origin: int, target: int
 
 def analyse_graph(spark: SparkSession, edges: str, analysis: str) -> DataFrame:
     """Run an analysis of the whole graph, such as pagerank or communities."""
-    if analysis not in ANALYSES:
-        raise ValueError(f"The analysis must be one of {', '.join(ANALYSES)}, not {analysis!r}")
-    return ANALYSES[analysis](read_rows(spark, edges).select("src", "dst"))
+    return choose(ANALYSES, analysis)(read_rows(spark, edges).select("src", "dst"))

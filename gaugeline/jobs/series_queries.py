@@ -5,14 +5,30 @@ Ranges include ``start`` and exclude ``stop``. Every combination of tags is its
 """
 
 import math
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.functions.clock import HOUR, SECOND
-from gaugeline.operators import anomalies, series, windows
+from gaugeline.functions.clock import DAY, HOUR, SECOND
+from gaugeline.jobs.choices import choose
+from gaugeline.models.seasonal import fit_cycles
+from gaugeline.operators import anomalies, series, sketches, windows
 from gaugeline.sources.stored_table import read_rows
 
+ANALYSES: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
+    "sliding-means": partial(windows.sliding_means, length=DAY),
+    "filled-gaps": windows.fill_gaps,
+    "anomaly-summary": anomalies.anomaly_summary,
+    "most-extreme": anomalies.most_extreme,
+    "episodes": anomalies.anomaly_episodes,
+    "seasonal-anomalies": anomalies.seasonal_anomalies,
+    "trailing-anomalies": anomalies.trailing_anomalies,
+    "quantiles": partial(sketches.quantiles, shares={"low": 0.025, "median": 0.5, "high": 0.975}),
+    "cycles": fit_cycles,
+}
+
 
 def read_range(
     spark: SparkSession,
@@ -103,3 +119,17 @@ def latest_values(
     """Find each series' newest record within the lookback. Silent series give no row."""
     records = read_records(spark, store, measurement, field, now - lookback, now)
     return series.latest_records(records)
+
+
+def analyse_series(
+    spark: SparkSession,
+    store: str,
+    measurement: str,
+    field: str,
+    analysis: str,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+) -> DataFrame:
+    """Run an analysis of every series of one field, such as episodes or filled-gaps."""
+    records = read_records(spark, store, measurement, field, start, stop)
+    return choose(ANALYSES, analysis)(records, series.tag_columns(records))

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs.point_store import upsert_points
+from gaugeline.jobs.choices import choose
+from gaugeline.jobs.point_store import RETENTION, upsert_points
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import weather
 from gaugeline.operators.series import current_points
@@ -32,6 +34,20 @@ def read_weather_files(
     return rows.withColumn("site", text_files.file_stem())
 
 
+def check_retention_fit(
+    spark: SparkSession,
+    folder: str,
+    layout: str,
+    now: datetime,
+    retention: timedelta = RETENTION,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Check before a load what a retention would keep of files, whose layout is offset or local."""
+    chosen = choose(LAYOUTS, layout)
+    rows = read_weather_files(spark, folder, chosen, multi_line)
+    return weather.retention_fit(rows, chosen, now, retention)
+
+
 def load_weather_files(
     spark: SparkSession,
     target: str,
@@ -77,10 +93,8 @@ def reconcile_weather_files(
     spark: SparkSession, folder: str, layout: str, store: str, multi_line: bool = False
 ) -> DataFrame:
     """Check a finished load against its files, whose layout is offset or local."""
-    if layout not in LAYOUTS:
-        raise ValueError(f"The layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
-    rows = read_weather_files(spark, folder, LAYOUTS[layout], multi_line)
-    return reconcile_load(rows, LAYOUTS[layout], store)
+    chosen = choose(LAYOUTS, layout)
+    return reconcile_load(read_weather_files(spark, folder, chosen, multi_line), chosen, store)
 
 
 def reconcile_load(rows: DataFrame, layout: Layout, store: str) -> DataFrame:

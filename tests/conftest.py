@@ -68,7 +68,7 @@ def query_runs(request, spark) -> dict[tuple, Future]:
     tests = request.session.items
     cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
     runs = dict.fromkeys((case["query"], request.getfixturevalue(case["tables"])) for case in cases)
-    with ThreadPoolExecutor(os.cpu_count()) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         return {key: pool.submit(run, *key) for key in runs}
 
 

@@ -42,6 +42,18 @@ def distances(following: dict[int, set[int]], start: int) -> dict[int, int]:
     return found
 
 
+def pairs_within(edges: Edges, max_hops: int) -> dict[int, int]:
+    """The number of ordered pairs at most so many hops apart. A set of vertices is a bit mask."""
+    reached = {vertex: 1 << place for place, vertex in enumerate(vertices_of(edges))}
+    pairs = {}
+    for hops in range(1, max_hops + 1):
+        before = dict(reached)
+        for src, dst in edges:
+            reached[src] |= before[dst]
+        pairs[hops] = sum(mask.bit_count() for mask in reached.values())
+    return pairs
+
+
 def bow_tie(edges: Edges) -> list[tuple]:
     """Each vertex with the smallest id and the size of its strong component, and its region."""
     forward, backward, component = successors(edges), successors(reverse(edges)), {}

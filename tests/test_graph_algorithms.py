@@ -74,11 +74,7 @@ def test_two_linked_pages_end_in_one_community_instead_of_swapping(frame):
 
 @checks(web.web_hop_plot_approx)
 def test_the_hop_plot_is_within_fifteen_percent(tables, result):
-    edges = graphs.web_edges(tables)
-    following, at_distance = graphs.successors(edges), Counter()
-    for page in graphs.vertices_of(edges):
-        at_distance.update(graphs.distances(following, page).values())
-    exact = {hops: sum(at_distance[near] for near in range(hops + 1)) for hops in range(1, 11)}
+    exact = graphs.pairs_within(graphs.web_edges(tables), max_hops=10)
     estimates = dict(result.rows)
     assert estimates == pytest.approx(exact, rel=0.15)
     assert list(estimates.values()) == sorted(estimates.values())

@@ -97,6 +97,18 @@ def test_both_weather_layouts_share_one_store(spark, tmp_path, store):
     assert_rows(rejected.select("temperature_c", "reject_reason"), [("warm", "bad temperature_c")])
 
 
+def test_an_old_dataset_does_not_fit_the_retention(spark, tmp_path):
+    path = write_lines(tmp_path / "coast.csv", LOCAL_FILE)
+    fit = weather_ingest.check_retention_fit(spark, path, "local", now=at("2012-02-02"))
+    assert_rows(fit.select("site", "age_days", "fits_retention"), [("coast", 31, False)])
+
+
+def test_a_series_analysis_runs_on_any_store_and_field(spark, odd_tables):
+    question = (write_log(odd_tables), "climate", "precipitation_mm", "quantiles")
+    quantiles = series_queries.analyse_series(spark, *question)
+    assert_rows(quantiles.where("station = 'Alpha'").select("low", "high"), [(0.0, 1.0)])
+
+
 def test_a_strict_weather_load_stores_nothing(spark, tmp_path, store):
     offset = write_lines(tmp_path / "plain.csv", OFFSET_FILE)
     with pytest.raises(BadInputError):

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import traffic_export
+from gaugeline.jobs import traffic_export, traffic_reports
 from gaugeline.jobs.quarantine import BadInputError, LoadReport, quarantine_path
 from gaugeline.operators.telemetry import PAYLOAD
 from gaugeline.plans.traffic import traffic_publish_messages
@@ -63,6 +63,8 @@ def test_an_export_is_published_once_and_in_time_order(spark, tmp_path, export,
 def test_a_limit_publishes_only_the_earliest_rows(spark, export, log):
     assert traffic_export.publish_export(spark, export, log, limit=3).sent == 3
     assert [payload["record_id"] for payload in payloads_in_order(spark, log)] == ["a", "b", "c"]
+    partitions = traffic_reports.report_partition_lag(spark, log).collect()
+    assert len(partitions) == 3 == sum(partition.message_count for partition in partitions)
 
 
 def test_strict_publishing_sends_nothing(spark, tmp_path, export, log):
@@ -110,6 +112,18 @@ def test_a_revised_record_may_move_to_another_day(spark, tmp_path):
     )
 
 
+def test_reports_run_straight_from_the_export(spark, export):
+    peaks = traffic_reports.analyse_export(spark, export, "peak-hours")
+    assert_rows(
+        peaks.select("atd_device_id", "peak_start", "peak_volume"),
+        [("07", at("2024-07-08T12:00"), 4), ("7", at("2024-07-08T12:15"), 11)],
+    )
+    numbered = traffic_reports.extract_rows(spark, export).select("replay_no", "record_id")
+    assert_rows(numbered, enumerate("xabcd", 1))
+    with pytest.raises(ValueError, match="one of window-totals"):
+        traffic_reports.analyse_export(spark, export, "peaks")
+
+
 def test_kafka_records_keep_each_key_in_one_partition_and_in_order(spark):
     topic = open_log(spark, "kafka://broker.invalid:9092/counts")
     rows = spark.range(60).selectExpr("string(id % 7) AS sensor", "-id AS time")
