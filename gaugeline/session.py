@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     # Parquet keeps minimum and maximum values for this type, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Compressed text holds many rows in few bytes, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
     # Cached rows then get as few partitions, and so as few files, as their size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Micro-batches and graph passes repeat their plans, which then need not be compiled again.
