@@ -20,6 +20,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
 
 
+def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Hint a broadcast if ``row_count`` narrow rows are few enough. Otherwise the join shuffles."""
+    return F.broadcast(lookup) if row_count * ROW_BYTES <= BROADCAST_BYTES else lookup
+
+
 def lookup_size(rows: DataFrame, keys: Sequence[str]) -> int:
     """Measure the bytes of a lookup that holds a few numbers for each key of ``rows``."""
     row_bytes = F.octet_length(F.concat_ws("", *keys)) + ROW_BYTES
