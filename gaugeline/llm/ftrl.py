@@ -43,21 +43,23 @@ Featurizer = Callable[[pa.Array, np.ndarray], SparseRows]
 class Training:
     """The settings of a fit.
 
-    ``max_rows`` and ``max_bytes`` bound the labelled sample. A gram enters the model if its
-    likelihood-ratio statistic against the label reaches ``min_evidence`` and its bucket is among
-    the ``max_buckets`` with the most evidence. ``alpha`` and ``beta`` set the per-coordinate
-    learning rates, and ``l1`` and ``l2`` the penalties. The sample is gone through as often as it
-    takes to make about ``updates`` updates, from 2 to 30 times.
+    ``max_rows`` and ``max_bytes`` bound the labelled sample. A gram enters the model if its bucket
+    is among the ``max_buckets`` with the most evidence, and its likelihood-ratio statistic against
+    the label reaches ``min_evidence`` times the logarithm of the sample's size, as in the Bayesian
+    information criterion. ``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1``
+    and ``l2`` the penalties. Every update leaves out a random share of its grams, ``dropout``. The
+    sample is gone through as often as it takes to make about ``updates``, from 2 to 30 times.
     """
 
     max_rows: int = 50_000
     max_bytes: int = 256 * 2**20
     max_buckets: int = 2**15
-    min_evidence: float = 14.0
+    min_evidence: float = 1.5
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.01
+    dropout: float = 0.0
     updates: int = 100_000
 
 
@@ -108,10 +110,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training)
 
 
 def _evidence(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """The G statistic of each row of counts per class, against the classes' sizes."""
+    """The G statistic of each row of counts per class, over the logarithm of the sample's size."""
     expected = counts.sum(axis=1, keepdims=True) * class_sizes / max(class_sizes.sum(), 1)
     ratios = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    return 2 * (counts * np.log(ratios)).sum(axis=1)
+    return 2 * (counts * np.log(ratios)).sum(axis=1) / np.log(class_sizes.sum() + 2)
 
 
 def _promising_buckets(sample: DataFrame, featurize: Featurizer, training: Training) -> np.ndarray:
@@ -159,8 +161,8 @@ def _vectors(featurize: Featurizer, buckets: np.ndarray) -> Column:
 def follow_regularised_leader(
     examples: Sequence[tuple[np.ndarray, np.ndarray, int]], dimension: int, training: Training
 ) -> np.ndarray:
-    """Fit weights to examples of distinct coordinates, their values and a label."""
-    pull, squares = np.zeros(dimension), np.zeros(dimension)
+    """Fit weights, and a bias after them, to examples of coordinates, their values and a label."""
+    pull, squares = np.zeros(dimension + 1), np.zeros(dimension + 1)
 
     def weights_for(pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
         beyond_penalty = pulls.clip(-training.l1, training.l1) - pulls
@@ -170,6 +172,9 @@ def follow_regularised_leader(
     for _ in range(min(max(training.updates // max(len(examples), 1), 2), 30)):
         for number in random.permutation(len(examples)):
             coordinates, values, label = examples[number]
+            kept = random.random(len(values)) >= training.dropout
+            coordinates = np.append(coordinates[kept], dimension)
+            values = np.append(values[kept], 1.0)
             roots = np.sqrt(squares[coordinates])
             weights = weights_for(pull[coordinates], roots)
             gradient = (_sigmoid(weights @ values) - label) * values
@@ -202,12 +207,10 @@ def fit(
 
     admitted = telling[columns]
     cuts = np.searchsorted(rows[admitted], np.arange(1, len(outcomes)))
-    per_text = zip(np.split(columns[admitted], cuts), np.split(values[admitted], cuts), outcomes)
-    bias = len(keys)
-    examples = [(np.append(at, bias), np.append(x, 1.0), int(y)) for at, x, y in per_text]
-    weights = follow_regularised_leader(examples, bias + 1, training)
-    used = np.flatnonzero(weights[:bias])
-    return LinearModel(featurize, keys[used], weights[used], float(weights[bias]))
+    examples = zip(np.split(columns[admitted], cuts), np.split(values[admitted], cuts), outcomes)
+    weights = follow_regularised_leader(list(examples), len(keys), training)
+    used = np.flatnonzero(weights[:-1])
+    return LinearModel(featurize, keys[used], weights[used], float(weights[-1]))
 
 
 def classify(documents: DataFrame, model: LinearModel, threshold: float, text: str) -> DataFrame:

@@ -15,7 +15,8 @@ from gaugeline.llm.words import ALPHANUMERICS, split_words
 
 # Single words, bigrams, and pairs that skip one or two words.
 GRAM_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
-TRAINING = Training()
+# Toxic examples mostly hold many insults. Dropout teaches the model that a few are enough.
+TRAINING = Training(dropout=0.3)
 THRESHOLD = 0.7
 
 # Spaces, quotes and dashes beyond ASCII, which would otherwise stick to a word.
