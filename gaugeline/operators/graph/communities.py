@@ -16,8 +16,7 @@ from gaugeline.operators.graph.iteration import Links, laid_out, own
 from gaugeline.operators.joins import ROW_BYTES, lookup_join
 from gaugeline.workspace import measured, stage
 
-_MAX_SWEEPS = 4
-# A level ends early when less than this share of its vertices has moved in a sweep.
+# A level ends when less than this share of its vertices has moved in a sweep.
 _SETTLED_SHARE = 0.05
 # Gains within this share of each other are decided by a fixed, random rank of the communities.
 _NEAR_TIE = 0.1
@@ -91,18 +90,20 @@ def _sweep(level: _Level, links: Links, state: DataFrame) -> DataFrame:
 
 
 def _improved_labels(level: _Level) -> DataFrame:
-    """Start with every vertex on its own, and sweep until few move."""
+    """Start with every vertex on its own, and sweep until few move.
+
+    That comes about, because the largest community that a sweep changes can only grow.
+    """
     size = level.vertex_count * ROW_BYTES
     of_destination = level.degrees.toDF("dst", "degree")
     edges = level.edges.where("src != dst")
     edges = lookup_join(edges, of_destination, ["dst"], "src", lookup_bytes=size)
     state = level.degrees.selectExpr("*", "id AS label")
     with laid_out(stage(edges), level.edge_count, stays=level.degrees) as links:
-        for _ in range(_MAX_SWEEPS):
+        while True:
             state, moved = measured(_sweep(level, links, state), share="avg(int(moved))")
             if moved["share"] < _SETTLED_SHARE:
-                break
-    return state.select("id", "label")
+                return links.result(state).select("id", "label")
 
 
 def communities(pairs: DataFrame, min_gain: float = 0.01) -> DataFrame:

@@ -46,7 +46,8 @@ def _merge_nearby(graph: Graph) -> tuple[DataFrame, Graph]:
         labels = checkpoint(repeat(alone, step, _PASSES_PER_MERGE))
         heard = links.send(labels).selectExpr("id", "label AS src").distinct()
         touching = lookup_join(heard, labels.toDF("id", "dst"), ["id"], spread="src")
-        return labels, Graph(*counted(connections(touching.where("src != dst"))))
+        merged, edge_count = counted(connections(touching.where("src != dst")))
+        return links.result(labels), Graph(links.result(merged), edge_count)
 
 
 def weak_components(pairs: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _spread_both_ways(graph: Graph, seeds: DataFrame) -> DataFrame:
     )
     with laid_out(both_ways(graph.edges), 2 * graph.edge_count, graph.vertices) as links:
         step = links.step({"above": above, "below": below, "changed": changed}, sending="changed")
-        return settle(state, step, "changed")
+        return links.result(settle(state, step, "changed"))
 
 
 def _decided(marks: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import vertices
-from gaugeline.session import sql_settings
+from gaugeline.session import moved_to, own_session
 from gaugeline.workspace import cached, counted, measured
 
 MIN_EDGES_PER_TASK = 50_000
@@ -48,6 +48,11 @@ class Links:
 
     edges: DataFrame
     hubs: DataFrame | None
+    caller: SparkSession
+
+    def result(self, state: DataFrame) -> DataFrame:
+        """Hand a checkpointed state back to the caller's session."""
+        return moved_to(self.caller, state)
 
     def send(self, state: DataFrame) -> DataFrame:
         """Pair each edge with the state of its ``src``. The edge's destination becomes ``id``."""
@@ -99,10 +104,10 @@ def _find_hubs(edges: DataFrame, edge_count: int, partitions: int) -> DataFrame
 def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None) -> Iterator[Links]:
     """Lay out ``edges``, plus a stay for each ``id`` in ``stays``, inside a ``with`` block.
 
-    In the block every shuffle of the session uses the edges' partition count, and adaptive
-    execution is off: coalescing would undo the shared partitioning, and hubs are split here
-    already. Results must be checkpointed before the block ends. ``edges`` should be cheap to read
-    again, since the cache is rebuilt from them if an executor is lost.
+    The passes run in a session of their own. There every shuffle uses the edges' partition count,
+    and adaptive execution is off: coalescing would undo the shared partitioning, and hubs are split
+    here already. Results must be checkpointed before the block ends. ``edges`` should be cheap to
+    read again, since the cache is rebuilt from them if an executor is lost.
     """
     spark = edges.sparkSession
     partitions = _partition_count(edge_count, spark.sparkContext.defaultParallelism)
@@ -124,9 +129,9 @@ def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None)
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    placed = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
-    with sql_settings(spark, settings), cached(placed):
-        yield Links(placed, hubs)
+    edges = moved_to(own_session(spark, settings), edges)
+    with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as placed:
+        yield Links(placed, hubs, spark)
 
 
 def repeat(state: DataFrame, step: Step, passes: int = PASSES_PER_CHECKPOINT) -> DataFrame:

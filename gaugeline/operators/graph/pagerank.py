@@ -44,4 +44,5 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
                 total="sum(total)",
             )
             if found["s"] * found["w"] <= (1 - found["s"] * terms) * tolerance / (1 + tolerance):
-                return state.select("id", (F.col("total") / found["total"]).alias("score"))
+                score = F.col("total") / found["total"]
+                return links.result(state).select("id", score.alias("score"))

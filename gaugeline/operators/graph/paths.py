@@ -36,7 +36,7 @@ def hops_from(graph: Graph, starts: DataFrame) -> DataFrame:
         starts.selectExpr("id", "0 AS hops", "bigint(NULL) AS previous_id", "true AS fresh")
     )
     with laid_out(graph.edges, graph.edge_count, graph.vertices) as links:
-        return settle(state, links.step(update, sending="fresh"), "fresh")
+        return links.result(settle(state, links.step(update, sending="fresh"), "fresh"))
 
 
 def _arrival_masks(graph: Graph, lanes: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _arrival_masks(graph: Graph, lanes: DataFrame) -> DataFrame:
             levels.append(aged.selectExpr("word", f"{passes} - age AS hops", "mask"))
             if not last["frontier"]:
                 break
-    return reduce(DataFrame.union, levels).where("mask != 0")
+    return links.result(reduce(DataFrame.union, levels)).where("mask != 0")
 
 
 def reach_counts(graph: Graph, origins: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def chain_depths(pairs: DataFrame) -> DataFrame:
     update = {"depth": depth, "grew": f"{depth} > {own('depth')}"}
     with laid_out(upward, graph.edge_count, ids) as links:
         state = ids.selectExpr("id", "0 AS depth", "true AS grew")
-        return settle(state, links.step(update, sending="grew"), "grew")
+        return links.result(settle(state, links.step(update, sending="grew"), "grew"))
 
 
 def hop_plot(pairs: DataFrame, max_hops: int = 10, log2_registers: int = 10) -> DataFrame:
@@ -102,13 +102,18 @@ def hop_plot(pairs: DataFrame, max_hops: int = 10, log2_registers: int = 10) ->
     """
     graph = Graph.of(pairs)
     ids = checkpoint(graph.vertices)
-    size = f"greatest(hll_sketch_estimate(hll_union_agg(sketch)), {own('size')})"
-    update = {"sketch": "hll_union_agg(sketch)", "size": size, "grew": f"{size} > {own('size')}"}
+    merged = "hll_union_agg(sketch)"
+    update = {
+        "sketch": merged,
+        "size": f"greatest(hll_sketch_estimate({merged}), {own('size')})",
+        "changed": f"{merged} != {own('sketch')}",
+    }
     state = ids.groupBy("id").agg(F.hll_sketch_agg("id", log2_registers).alias("sketch"))
-    state, sizes = state.selectExpr("*", "1L AS size", "true AS grew"), []
+    state, sizes = state.selectExpr("*", "1L AS size", "true AS changed"), []
     with laid_out(graph.edges, graph.edge_count, ids) as links:
-        step = links.step(update, sending="grew")
+        step = links.step(update, sending="changed")
         for hops in range(1, max_hops + 1):
             state = checkpoint(step(state))
             sizes.append(state.selectExpr(f"{hops} AS hops", "size"))
-    return reduce(DataFrame.union, sizes).groupBy("hops").agg(F.sum("size").alias("approx_pairs"))
+    by_vertex = links.result(reduce(DataFrame.union, sizes))
+    return by_vertex.groupBy("hops").agg(F.sum("size").alias("approx_pairs"))

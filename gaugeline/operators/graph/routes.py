@@ -1,91 +1,122 @@
 """Shortest paths between requested pairs of vertices, with no hop limit.
 
 Every search grows from both ends and stops when they meet or either runs out, which visits far
-fewer vertices than a search from one end. All searches advance together. While their frontiers
-fit a broadcast, a pass only scans the edges and never shuffles them.
+fewer vertices than a search from one end. All searches advance together. The edges are read and
+partitioned once, so a pass shuffles only visits, and writes only the new ones.
 
-A *visit* is a vertex ``id`` that a search has reached from its origin (``head``), from its target
-(``tail``), or both. Each is a *way*: the ``trail`` of vertices that led there, its ``hops``, and
-whether it is ``fresh``, that is, yet to be followed further.
+A *visit* is a vertex ``id`` that a search has reached from its origin or, ``backward``, from its
+target, in so many ``hops``. It knows only the ``previous`` vertex, and an end is its own. If the
+other side has been there too, ``length`` is that of the path through it. Only the paths found are
+put together, by walking back from where the sides met.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.graph.edge_list import both_ways, ends
-from gaugeline.operators.joins import ROW_BYTES, lookup_join
-from gaugeline.workspace import checkpoint, measured, stage
+from gaugeline.operators.graph.edge_list import both_ways
+from gaugeline.operators.graph.iteration import PASSES_PER_CHECKPOINT, Graph, Links, laid_out
+from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
+from gaugeline.workspace import checkpoint, counted, measured, stage
 
 _SEARCH = ["origin", "target"]
-_IS_MEETING = "head IS NOT NULL AND tail IS NOT NULL"
+_SIDE = [*_SEARCH, "backward"]
 # One side of a search waits while its frontier is both this large and this many times the other's.
 _LARGE_FRONTIER = 1000
 _FRONTIER_RATIO = 4
-_PASSES_PER_STAGE = 4
+_PASSES_PER_STAGE = 6
 
 
-def _way(trail: str, fresh: str = "true") -> str:
-    return f"struct(size({trail}) AS hops, {trail} AS trail, {fresh} AS fresh) AS way"
+def _ends(links: Links, searches: DataFrame) -> DataFrame:
+    """The first visits: the two ends of each search, as far as they are vertices of the graph."""
+    wanted = searches.selectExpr("*", "stack(2, false, origin, true, target) AS (backward, id)")
+    known = links.send(wanted).selectExpr(*_SIDE, "src AS id").distinct()
+    length = "if(origin = target, 0, NULL) AS length"
+    return known.selectExpr("*", "0 AS hops", "id AS previous", length)
 
 
-def _first_ways(pairs: DataFrame, requests: DataFrame, request_bytes: int) -> DataFrame:
-    """The two ends of each search, as far as they are vertices of the graph."""
-    both_ends = "stack(2, false, origin, true, target) AS (reversed, id)"
-    wanted = requests.dropna(subset=_SEARCH).selectExpr(*_SEARCH, both_ends)
-    known = lookup_join(ends(pairs), wanted, ["id"], "src, dst", lookup_bytes=2 * request_bytes)
-    return known.selectExpr(*wanted.columns, _way("cast(array() AS array<bigint>)"))
-
-
-def _visits(ways: DataFrame, request_bytes: int) -> DataFrame:
-    """The visits of open searches, with which sides move next, and the meetings of the others."""
-    visits = ways.groupBy("id", *_SEARCH).agg(
-        F.expr("min(way) FILTER (WHERE NOT reversed) AS head"),
-        F.expr("min(way) FILTER (WHERE reversed) AS tail"),
-    )
-    heads, tails = "count_if(head.fresh)", "count_if(tail.fresh)"
+def _open_searches(frontier: DataFrame) -> DataFrame:
+    """The searches whose sides have neither met nor run out, and which of their sides move next."""
+    heads, tails = "count_if(NOT backward)", "count_if(backward)"
     allowed = f"greatest({_LARGE_FRONTIER}, least({heads}, {tails}) * {_FRONTIER_RATIO})"
-    searches = visits.groupBy(*_SEARCH).agg(
-        F.expr(f"count_if({_IS_MEETING}) = 0 AND least({heads}, {tails}) > 0 AS is_open"),
+    searches = frontier.groupBy(*_SEARCH).agg(
+        F.expr(f"count(length) = 0 AND least({heads}, {tails}) > 0 AS is_open"),
         F.expr(f"{heads} <= {allowed} AS heads_move"),
         F.expr(f"{tails} <= {allowed} AS tails_move"),
     )
-    judged = lookup_join(visits, searches, _SEARCH, "id", lookup_bytes=request_bytes)
-    return judged.where(f"is_open OR {_IS_MEETING}")
+    return searches.where("is_open").drop("is_open")
 
 
-def _widen(pairs: DataFrame, visits: DataFrame, frontier_bytes: int) -> DataFrame:
-    """The ways of open searches, after the fresh ones of each moving side take one more edge."""
-    sides = "stack(2, false, head, heads_move, true, tail, tails_move) AS (reversed, way, moves)"
-    ways = visits.where("is_open").selectExpr(*_SEARCH, "id AS src", sides).where("way IS NOT NULL")
-    frontier, edges = ways.where("way.fresh AND moves"), both_ways(pairs)
-    reached = lookup_join(edges, frontier, ["src", "reversed"], "dst", lookup_bytes=frontier_bytes)
-    old = ["src AS id", _way("way.trail", "way.fresh AND NOT moves")]
-    new = ["dst AS id", _way("array_append(way.trail, src)")]
-    side = [*_SEARCH, "reversed"]
-    return ways.selectExpr(*side, *old).union(reached.selectExpr(*side, *new))
+def _next_frontier(links: Links, frontier: DataFrame, visits: DataFrame, size: int) -> DataFrame:
+    """The vertices that moving sides reach for the first time, and the frontiers that wait.
 
+    Those are among the ``visits`` already, and are passed on without a ``previous``.
+    """
+    searches, moves = _open_searches(frontier), F.expr("if(backward, tails_move, heads_move)")
+    known = lookup_join(visits, searches, _SEARCH, "id", lookup_bytes=size)
+    active = lookup_join(frontier, searches, _SEARCH, "id", lookup_bytes=size)
+    reached = (
+        links.send(active.where(moves))
+        .where("reversed = backward")
+        .selectExpr(*_SIDE, "id", "hops + 1 AS hops", "src AS previous")
+        .union(known.selectExpr(*_SIDE, "id", "hops", "NULL"))
+    )
+    sides = [
+        f"""struct(
+            {backward} AS backward,
+            min(hops) FILTER (WHERE backward = {backward}) AS hops,
+            min(previous) FILTER (WHERE backward = {backward}) AS previous,
+            every(previous IS NOT NULL) FILTER (WHERE backward = {backward}) AS is_new)"""
+        for backward in ("false", "true")
+    ]
+    return (
+        reached.groupBy(*_SEARCH, "id")
+        .agg(F.expr(f"array({', '.join(sides)}) AS sides"))
+        .selectExpr(*_SEARCH, "id", "sides[0].hops + sides[1].hops AS length", "inline(sides)")
+        .where("is_new")
+        .select(frontier.columns)
+        .union(active.where(~moves).selectExpr(*_SIDE, "id", "hops", "NULL", "length"))
+    )
 
-def shortest_paths(pairs: DataFrame, requests: DataFrame) -> DataFrame:
-    """A shortest ``path`` and its ``hops`` for each distinct ``origin`` and ``target`` with one.
 
-    A vertex of the graph reaches itself in 0 hops. ``pairs`` are read once for each pass.
-    """
-    pairs, request_bytes = pairs.select("src", "dst"), requests.count() * ROW_BYTES
-    ways, meetings = _first_ways(pairs, requests, request_bytes), []
-    moving = [f"count_if(is_open AND {side}.fresh AND {side}s_move)" for side in ("head", "tail")]
-    figures = {"frontier": " + ".join(moving), "meetings": f"count_if({_IS_MEETING})"}
+def _visits(links: Links, searches: DataFrame, search_count: int) -> DataFrame:
+    visits = frontier = checkpoint(_ends(links, searches))
     for passes in count(1):
         # Size estimates multiply at each join and survive checkpoints; Parquet resets them.
         keep = checkpoint if passes % _PASSES_PER_STAGE else stage
-        visits, found = measured(_visits(ways, request_bytes), keep, **figures)
-        if found["meetings"] or not meetings:
-            meetings.append(visits.where(_IS_MEETING))
-        if not found["frontier"]:
-            break
-        ways = _widen(pairs, visits, found["frontier"] * (ROW_BYTES + 8 * passes))
-    path = "concat(head.trail, array(id), reverse(tail.trail))"
-    best = F.expr(f"min(struct(head.hops + tail.hops AS hops, {path} AS path)) AS best")
-    return reduce(DataFrame.union, meetings).groupBy(*_SEARCH).agg(best).select(*_SEARCH, "best.*")
+        reached = _next_frontier(links, frontier, visits, search_count * ROW_BYTES)
+        frontier, frontier_size = counted(reached, keep)
+        if not frontier_size:
+            return links.result(visits.where("previous IS NOT NULL"))
+        visits = (visits if passes % (3 * _PASSES_PER_STAGE) else stage(visits)).union(frontier)
+
+
+def _paths(visits: DataFrame) -> DataFrame:
+    """Walk from each search's best meeting to both of its ends."""
+    best = F.expr("min(struct(length, id, hops)) AS best")
+    meetings = visits.where("length IS NOT NULL").groupBy(*_SEARCH).agg(best)
+    walkers, found = measured(
+        meetings.selectExpr(*_SEARCH, "explode(array(false, true)) AS backward", "best.*"),
+        count="count(*)",
+        steps="coalesce(max(greatest(hops, length - hops)), 0)",
+    )
+    walkers = walkers.selectExpr(*_SIDE, "id", "array(id) AS trail")
+    for step in range(1, found["steps"] + 1):
+        placed = visits.join(broadcast_if_small(walkers, found["count"]), [*_SIDE, "id"])
+        walkers = placed.selectExpr(*_SIDE, "previous AS id", "array_append(trail, previous) trail")
+        walkers = walkers if step % PASSES_PER_CHECKPOINT else stage(walkers)
+    halves = "reverse(max(trail) FILTER (WHERE NOT backward)), max(trail) FILTER (WHERE backward)"
+    paths = walkers.groupBy(*_SEARCH).agg(F.expr(f"array_distinct(concat({halves})) AS path"))
+    return paths.selectExpr(*_SEARCH, "size(path) - 1 AS hops", "path")
+
+
+def shortest_paths(pairs: DataFrame, requests: DataFrame) -> DataFrame:
+    """A shortest ``path`` and its ``hops`` for each distinct ``origin`` and ``target`` with one.
+
+    A vertex of the graph reaches itself in 0 hops.
+    """
+    graph = Graph.of(pairs)
+    searches, search_count = counted(requests.select(_SEARCH).dropna().distinct())
+    with laid_out(both_ways(graph.edges), 2 * graph.edge_count) as links:
+        return _paths(_visits(links, searches, search_count))

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from gaugeline.operators import ordering
 from gaugeline.operators.graph import components, iteration, paths, routes
 from gaugeline.operators.graph.cocitation import cocited
 from gaugeline.operators.graph.communities import communities
@@ -135,6 +136,19 @@ def test_the_edges_of_a_hub_are_spread_and_all_followed(spark, frame, monkeypatc
     assert_rows(reached, graphs.distances(graphs.successors(edges), 0).items())
 
 
+def test_an_iteration_leaves_the_callers_session_alone(spark, frame):
+    graph, settings = Graph.of(frame(pairwise(range(5)))), spark.conf.getAll
+    with laid_out(graph.edges, graph.edge_count):
+        assert spark.conf.getAll == settings
+    assert paths.hops_from(graph, spark.range(1)).sparkSession is spark
+
+
+def test_a_path_may_be_far_longer_than_a_checkpoint_interval(frame):
+    requests = frame([(0, 45)]).toDF("origin", "target")
+    found = routes.shortest_paths(frame(pairwise(range(50))), requests)
+    assert_rows(found, [(0, 45, 45, list(range(46)))])
+
+
 def test_an_iteration_survives_the_loss_of_its_cached_edges(spark, frame):
     graph = Graph.of(frame(pairwise(range(5))))
     with laid_out(graph.edges, graph.edge_count, graph.vertices) as links:
@@ -146,7 +160,9 @@ def test_an_iteration_survives_the_loss_of_its_cached_edges(spark, frame):
 
 
 @pytest.mark.parametrize("long_list", [0, 6])
-def test_cocitation_is_exact_whichever_lists_count_as_long(frame, long_list):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_cocitation_is_exact_whichever_lists_count_as_long(frame, long_list, monkeypatch):
+    monkeypatch.setattr(ordering, "SHORT_LIST", 2)
     random = Random(long_list)
     lists = {100 + n: random.sample(range(40), random.choice([2, 4, 6, 9, 30])) for n in range(25)}
     shared = Counter(pair for cited in lists.values() for pair in permutations(cited, 2))
