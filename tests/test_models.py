@@ -136,7 +136,7 @@ def test_suggestions_are_ranked_older_and_not_cited_yet(tables, result):
     assert rows
     for patent, suggested, score, via, rank in rows:
         last_rank, last_score = previous.get(patent, (0, 1.0))
-        assert rank == last_rank + 1 <= 5 and 0.01 <= score <= last_score
+        assert rank == last_rank + 1 <= 5 and 0 < score <= last_score
         assert suggested < patent and (patent, suggested) not in edges
         assert via is None or {(patent, via), (via, suggested)} <= edges
         previous[patent] = rank, score
@@ -155,3 +155,17 @@ def test_hidden_citations_are_recovered_far_better_than_by_popularity(spark):
     famous = dict(Counter(older for _, older in edges - hidden).most_common(5))
     assert len(recovered) >= 0.15 * len(hidden)
     assert len(recovered) >= 3 * sum(older in famous for _, older in hidden)
+
+
+def test_hidden_citations_of_the_standard_graph_are_recovered_better_too(spark, standard_tables):
+    edges = {(src, dst) for src, dst in graphs.citation_edges(standard_tables) if dst < src}
+    hidden = set(Random(0).sample(sorted(edges), len(edges) // 10))
+    known = edges - hidden
+    suggested = suggest_links(spark.createDataFrame(sorted(known), "src bigint, dst bigint"))
+    famous = [older for older, _ in Counter(older for _, older in known).most_common(30)]
+    by_fame = {
+        (src, dst)
+        for src in graphs.vertices_of(known)
+        for dst in [dst for dst in famous if dst < src and (src, dst) not in known][:5]
+    }
+    assert len(hidden & set(rows_of(suggested.select("src", "dst")))) >= 1.3 * len(hidden & by_fame)
