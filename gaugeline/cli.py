@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions.clock import as_utc
 from gaugeline.jobs import (
     climate_ingest,
+    dashboard_refresh,
     downsample,
     graph_load,
     graph_reports,
@@ -40,11 +41,15 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "store-records": point_store.store_records,
     "expire": point_store.enforce_retention,
     "export-lines": point_store.export_line_protocol,
+    "import-lines": point_store.import_line_protocol,
+    "refresh-dashboard": dashboard_refresh.refresh_dashboard,
     "records": series_queries.read_records,
     "window-means": series_queries.window_means,
     "chart-means": series_queries.chart_means,
     "anomalies": series_queries.find_anomalies,
     "gaps": series_queries.find_gaps,
+    "completeness": series_queries.report_completeness,
+    "write-delays": series_queries.report_write_delays,
     "latest": series_queries.latest_values,
     "analyse-series": series_queries.analyse_series,
     "downsample-backfill": downsample.backfill_means,
@@ -57,7 +62,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "analyse-traffic": traffic_reports.analyse_export,
     "extract-traffic": traffic_reports.extract_rows,
     "partition-lag": traffic_reports.report_partition_lag,
+    "watermark-losses": traffic_reports.report_watermark_losses,
     "stream-window-totals": traffic.stream_window_totals,
+    "rejected-messages": traffic.read_rejected_messages,
     "stream-decode": traffic.stream_decode,
     "stream-lateness": traffic.stream_lateness,
     "stream-deduplicated-totals": traffic.stream_deduplicated_totals,
@@ -69,7 +76,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "alert-baselines": climate.store_alert_baselines,
     "stream-alerts": climate.stream_alerts,
     "stream-in-degrees": web.stream_in_degrees,
+    "in-degrees": web.read_in_degrees,
     "load-edges": graph_load.load_edge_list,
+    "audit-citations": graph_load.audit_citation_files,
     "import-citations": graph_load.import_citation_files,
     "trial-graph": graph_load.cut_trial_graph_from_files,
     "in-degree-distribution": graph_reports.report_in_degree_distribution,
@@ -79,7 +88,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "shortest-path": graph_reports.find_shortest_path,
     "analyse-graph": graph_reports.analyse_graph,
     "read-table": stored_table.read_rows,
-    "unused-folders": stored_table.unused_folders,
+    "unused-paths": stored_table.unused_paths,
     "query": listing.run_query,
     "list-queries": listing.describe_queries,
 }
@@ -133,6 +142,10 @@ def _present(result: Any, output: str | None) -> None:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
+    elif isinstance(result, tuple):
+        for name, part in result._asdict().items():
+            print(f"{name}:")
+            _present(part, None)
     elif result is not None:
         print(json.dumps(result, default=dataclasses.asdict, indent=2))
 

@@ -16,7 +16,8 @@ _SIXTY = r"[0-5][0-9]"
 _MILLIS = r"\.[0-9]{3}"
 
 INTEGER = r" *+[+-]?[0-9]++ *+"
-DECIMAL = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DECIMAL = rf" *+{NUMBER} *+"
 # The usual kind of decimal, which is too short to overflow.
 SHORT_DECIMAL = r"-?[0-9]{1,18}+(?:\.[0-9]++)?"
 ISO_MINUTE = rf"{_DATE}T{_HOUR}:{_SIXTY}"

@@ -17,6 +17,13 @@ def _escaped(text: Column, specials: str) -> Column:
     return text
 
 
+def unescaped(text: Column, specials: str) -> Column:
+    """The text without the backslashes that stand before ``specials``."""
+    for special in specials:
+        text = F.replace(text, F.lit(f"\\{special}"), F.lit(special))
+    return text
+
+
 def _assignment(name: str, value: Column) -> Column:
     key = re.sub(f"[{NAME_SPECIALS}]", r"\\\g<0>", name)
     return F.concat(F.lit(f"{key}="), value)

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.jobs.point_store import upsert_points
+from gaugeline.jobs.point_store import RAW_PERIOD, upsert_points
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import climate_csv
 from gaugeline.sources import text_files
-from gaugeline.workspace import measured
+from gaugeline.workspace import measured, staged
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def load_climate_files(
     target: str,
     station: str | None = None,
     strict: bool = False,
-    period: str = "month",
+    period: str = RAW_PERIOD,
     load_id: int | None = None,
 ) -> LoadReport:
     """Load a folder of climate CSV files under the observations' own times.
@@ -42,7 +42,7 @@ def load_climate_lines(
     lines: DataFrame,
     target: str,
     strict: bool = False,
-    period: str = "month",
+    period: str = RAW_PERIOD,
     load_id: int | None = None,
 ) -> LoadReport:
     """Validate every line, upsert the sound files, and report points sent and files rejected.
@@ -50,12 +50,11 @@ def load_climate_lines(
     A file loads whole or not at all, since one bad line suggests a broken download. Rejected
     files are listed in the target's ``files`` quarantine.
     """
-    parsed = climate_csv.parse_lines(lines)
-    audit, sound = measured(
-        climate_csv.audit_files(parsed), points="coalesce(sum(if(status = 'ok', data_lines, 0)), 0)"
-    )
-    verdicts = audit.withColumn("reject_reason", F.expr("nullif(status, 'ok')")).drop("status")
-    files = set_aside(verdicts, quarantine_path(target, "files"), strict)
-    upsert_points(climate_csv.file_points(parsed, audit, files.sent), target, period, load_id)
+    with staged(climate_csv.parse_lines(lines)) as parsed:
+        sent = "coalesce(sum(if(status = 'ok', data_lines, 0)), 0)"
+        audit, sound = measured(climate_csv.audit_files(parsed), points=sent)
+        verdicts = audit.withColumn("reject_reason", F.expr("nullif(status, 'ok')")).drop("status")
+        files = set_aside(verdicts, quarantine_path(target, "files"), strict)
+        upsert_points(climate_csv.file_points(parsed, audit, files.sent), target, period, load_id)
     logger.info("Sent %d points from %d files to %s", sound["points"], files.sent, target)
     return LoadReport(sent=sound["points"], rejected=files.rejected)

@@ -22,6 +22,10 @@ from gaugeline.sources.stored_table import ALL_TIME, Progress, StoredTable, over
 from gaugeline.workspace import checkpoint
 
 
+def _last_run_mark(measurement: str) -> str:
+    return f"last run for {measurement}"
+
+
 def _store_means(
     table: StoredTable, means: DataFrame, cutoff: datetime, progress: Progress | None = None
 ) -> None:
@@ -40,15 +44,26 @@ def backfill_means(
     retention: timedelta = RETENTION,
     measurement: str = MEASUREMENT,
     every: timedelta = DAY,
+    written_before: datetime | None = None,
 ) -> None:
     """Downsample everything from ``start`` to ``now`` into a table that keeps only ``retention``.
 
-    Windows that would expire at once are not read in the first place.
+    Windows that would expire at once are not read in the first place. The recurring task goes on
+    from the last window that the backfill finished. ``written_before`` replays an earlier run, by
+    hiding what a write log gained since.
     """
-    cutoff = now - retention
+    table, cutoff, mark = StoredTable(spark, target), now - retention, _last_run_mark(measurement)
+    last_run = table.progress.get(mark)
+    # A backfill that does not reach back to the task's last run leaves the gap to the task.
+    takes_over = last_run is None or (
+        clock.as_utc(start) <= datetime.fromisoformat(last_run) < clock.as_utc(now)
+    )
+    progress = {mark: clock.floor_time(now, every).isoformat()} if takes_over else None
+
     start = max(clock.as_utc(start), clock.ceil_time(cutoff, every) - every)
-    values = current_values(read_range(spark, source, measurement, start, now))
-    _store_means(StoredTable(spark, target), downsampling.downsample(values, every, now), cutoff)
+    rows = read_range(spark, source, measurement, start, now)
+    values = current_values(rows.where(clock.in_range("written_at", None, written_before)))
+    _store_means(table, downsampling.downsample(values, every, now), cutoff, progress)
 
 
 def run_downsample_task(
@@ -63,10 +78,10 @@ def run_downsample_task(
 ) -> int:
     """Average the window that ended at or before ``run_time``; return the number of runs made.
 
-    The table remembers the last run. Runs missed since then, or since ``first_run`` for a new
-    table, are made up with what each would have seen. Repeating a run does nothing.
+    The table remembers the last run or backfill. Runs missed since then, or since ``first_run`` for
+    a new table, are made up with what each would have seen. Repeating a run does nothing.
     """
-    table, mark = StoredTable(spark, target), f"last run for {measurement}"
+    table, mark = StoredTable(spark, target), _last_run_mark(measurement)
     last = clock.floor_time(run_time, every)
     if mark in table.progress:
         first = datetime.fromisoformat(table.progress[mark]) + every

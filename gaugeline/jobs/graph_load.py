@@ -30,16 +30,20 @@ def graph_tables(spark: SparkSession, location: str) -> tuple[StoredTable, Store
     return StoredTable(spark, f"{location}/vertices"), StoredTable(spark, f"{location}/edges")
 
 
+def audit_citation_files(spark: SparkSession, csv_path: str, separator: str = ",") -> DataFrame:
+    """Count the sound, incomplete and cycle-forming rows of citation files before an import."""
+    return edge_list.citation_kinds(text_files.read_citation_files(spark, csv_path, separator))
+
+
 def import_citation_files(
     spark: SparkSession,
     csv_path: str,
     location: str,
     separator: str = ",",
-    header: bool = True,
     strict: bool = False,
 ) -> LoadReport:
     """Import citation files into the stored graph at a location."""
-    rows = text_files.read_citation_files(spark, csv_path, separator, header)
+    rows = text_files.read_citation_files(spark, csv_path, separator)
     return import_citations(rows, location, strict)
 
 
@@ -62,10 +66,9 @@ def cut_trial_graph_from_files(
     location: str,
     limit: int = 5000,
     separator: str = ",",
-    header: bool = True,
 ) -> None:
     """Store a small graph, made of the first citations in the files, to try queries on."""
-    rows = text_files.read_citation_files(spark, csv_path, separator, header)
+    rows = text_files.read_citation_files(spark, csv_path, separator)
     cut_trial_graph(rows, location, limit)
 
 

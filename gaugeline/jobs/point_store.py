@@ -1,36 +1,68 @@
 """Jobs that fill, compact, expire and export tables of points.
 
 A ``source`` is the path of a stored table or of Parquet files, holding writes or points.
+
+Loads and streams share one *raw store*: a stored table by month, clustered by tags, in which every
+field carries the id of the write that set it. A load takes its place just after the greatest write
+id that the store has seen. So it beats all earlier writes and loads, and yields to later ones.
 """
 
-import logging
 from datetime import datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY
-from gaugeline.operators import series
-from gaugeline.sources.stored_table import StoredTable, read_rows
-from gaugeline.workspace import checkpoint, stage
+from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
+from gaugeline.operators import protocol_dump, series
+from gaugeline.sources import text_files
+from gaugeline.sources.stored_table import Progress, StoredTable, read_rows
+from gaugeline.workspace import checkpoint, stage, staged
 
 RETENTION = 30 * DAY
+RAW_PERIOD = "month"
+
+_LAST_WRITE = "last write"
+_BEFORE_ALL_WRITES = -(2**63)
+
+
+class RetentionReport(NamedTuple):
+    """What stayed and went per series, and the paths that the table's owner has to delete."""
+
+    series: DataFrame
+    left_on_storage: list[str]
+
 
-logger = logging.getLogger(__name__)
+def raw_store(points: DataFrame, path: str, period: str = RAW_PERIOD) -> StoredTable:
+    """The raw store at ``path``. A new one is laid out for the tags of ``points``."""
+    return StoredTable(points.sparkSession, path, "point_time", period, series.tag_columns(points))
 
 
 def upsert_points(
-    points: DataFrame, target: str, period: str = "month", load_id: int | None = None
+    points: DataFrame, target: str, period: str = RAW_PERIOD, load_id: int | None = None
 ) -> None:
-    """Merge points, one per identity, into a table. Their non-null fields beat stored ones.
+    """Merge points, one per identity, into a raw store. Their non-null fields beat stored ones.
 
     With a ``load_id``, each point records the first and the last load that wrote it.
-    ``period`` is the partitioning of a new table; only the periods touched are rewritten.
     """
+    store = raw_store(points, target, period)
+    last_write = F.lit(store.progress.get(_LAST_WRITE, _BEFORE_ALL_WRITES)).cast("long")
+    points = series.with_versions(points, last_write)
     if load_id is not None:
         points = series.with_load_id(points, load_id)
-    table = StoredTable(points.sparkSession, target, "point_time", period)
-    table.merge(points, series.point_identity(points), series.overwrite_fields)
+    combine = partial(series.merge_points, new_wins_ties=True)
+    store.merge(points, series.point_identity(points), combine)
+
+
+def apply_writes(store: StoredTable, writes: DataFrame, progress: Progress | None = None) -> None:
+    """Merge writes into a raw store. Their order does not matter, and nor do repeats."""
+    before = F.lit(store.progress.get(_LAST_WRITE, _BEFORE_ALL_WRITES))
+    mark = {_LAST_WRITE: writes.agg(F.greatest(F.max("write_id"), before)).first()[0]}
+    points = series.versioned_points(writes)
+    combine = partial(series.merge_points, new_wins_ties=False)
+    store.merge(points, series.point_identity(points), combine, {**mark, **(progress or {})})
 
 
 def load_outcomes(spark: SparkSession, store: str, load_id: int) -> DataFrame:
@@ -41,15 +73,20 @@ def load_outcomes(spark: SparkSession, store: str, load_id: int) -> DataFrame:
         .otherwise("kept")
     )
     points = StoredTable(spark, store).read()
-    return points.withColumn("outcome", outcome).drop("_first_load", "_last_load")
+    shown = [name for name in points.columns if not name.startswith("_")]
+    return points.select(*shown, outcome.alias("outcome"))
 
 
-def store_points(spark: SparkSession, source: str, target: str, period: str = "month") -> None:
-    """Compact a write log into a table of points."""
-    upsert_points(series.current_points(read_rows(spark, source)), target, period)
+def store_points(spark: SparkSession, source: str, target: str, period: str = RAW_PERIOD) -> None:
+    """Compact a write log, or copy points, into a raw store."""
+    rows = read_rows(spark, source)
+    if "write_id" in rows.columns:
+        apply_writes(raw_store(rows, target, period), rows)
+    else:
+        upsert_points(rows, target, period)
 
 
-def store_records(spark: SparkSession, source: str, target: str, period: str = "month") -> None:
+def store_records(spark: SparkSession, source: str, target: str, period: str = RAW_PERIOD) -> None:
     """Compact a whole write log into the read shape: one record per series and time."""
     records = series.audited_records(read_rows(spark, source)).drop("written_at")
     StoredTable(spark, target, "point_time", period).replace(records)
@@ -57,19 +94,18 @@ def store_records(spark: SparkSession, source: str, target: str, period: str = "
 
 def enforce_retention(
     spark: SparkSession, store: str, now: datetime, retention: timedelta = RETENTION
-) -> DataFrame:
+) -> RetentionReport:
     """Expire the points older than the retention, and report per series what stayed and went.
 
-    Age is judged by the observation's time, not by when it was written.
+    Age is judged by the observation's time, not by when it was written. Files that this run wrote
+    are deleted. Those of earlier runs only leave the table, and are named as ``left_on_storage``.
     """
     table, cutoff = StoredTable(spark, store), now - retention
     old = table.read(stop=cutoff)
     keys = ["measurement", *series.tag_columns(old)]
     expired = checkpoint(old.groupBy(*keys).agg(F.count("*").alias("expired_points")))
     table.expire(cutoff)
-    if left_over := table.unused_folders():
-        logger.warning("%d folders that earlier runs wrote to %s are unused", len(left_over), store)
-    return (
+    counts = (
         table.read()
         .unionByName(expired, allowMissingColumns=True)
         .groupBy(*keys)
@@ -79,6 +115,7 @@ def enforce_retention(
             F.expr("min(point_time) AS oldest_kept"),
         )
     )
+    return RetentionReport(counts, table.unused_paths())
 
 
 def export_line_protocol(spark: SparkSession, source: str, folder: str) -> DataFrame:
@@ -86,3 +123,19 @@ def export_line_protocol(spark: SparkSession, source: str, folder: str) -> DataF
     lines = series.protocol_lines(stage(series.current_points(read_rows(spark, source))))
     lines.select("line_text").write.text(str(folder))
     return lines
+
+
+def import_line_protocol(
+    spark: SparkSession, folder: str, target: str, ticks_per_second: int = 1, strict: bool = False
+) -> LoadReport:
+    """Upsert a dump of line-protocol files into a raw store, and quarantine its bad lines.
+
+    Files count in the order of their names, and per field the last line wins. Comments and blank
+    lines are skipped. Times are cut to seconds; one in nanoseconds has a billion ticks per second.
+    """
+    lines = text_files.read_numbered_lines(spark, folder)
+    with staged(protocol_dump.checked_lines(lines, ticks_per_second)) as checked:
+        report = set_aside(checked, quarantine_path(target, "lines"), strict)
+        if report.sent:
+            upsert_points(series.current_points(protocol_dump.good_writes(checked)), target)
+    return report

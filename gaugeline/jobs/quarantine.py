@@ -41,6 +41,9 @@ def set_aside(checked: DataFrame, quarantine: str, strict: bool = False) -> Load
     tally = Observation()
     counts = ["count_if(reject_reason IS NULL) AS sent", "count(reject_reason) AS rejected"]
     raw = [name for name in checked.columns if not name.startswith("_")]
+    if "file_path" in raw:
+        # These depend on which other files are loaded along, so they would make old rows look new.
+        raw = [name for name in raw if name not in ("row_id", "file_id")]
     tallied = checked.observe(tally, *map(F.expr, counts))
     bad = checkpoint(tallied.where("reject_reason IS NOT NULL").select(raw))
     report = LoadReport(**tally.get)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions.clock import DAY, HOUR, SECOND
 from gaugeline.jobs.choices import choose
 from gaugeline.models.seasonal import fit_cycles
-from gaugeline.operators import anomalies, series, sketches, windows
+from gaugeline.operators import anomalies, series, series_health, sketches, windows
 from gaugeline.sources.stored_table import read_rows
 
 ANALYSES: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
@@ -108,6 +108,26 @@ def find_gaps(
     return windows.series_gaps(read_range(spark, store, measurement, start, stop), cadence)
 
 
+def report_completeness(
+    spark: SparkSession, store: str, measurement: str, stop: datetime, start: datetime | None = None
+) -> DataFrame:
+    """Report the share of each month's hours in which a series has a reading."""
+    rows = read_range(spark, store, measurement, start, stop)
+    return series_health.monthly_completeness(rows, stop)
+
+
+def report_write_delays(
+    spark: SparkSession,
+    log: str,
+    measurement: str,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+    every: timedelta = DAY,
+) -> DataFrame:
+    """Report how late the writes of a log arrive, and how many a recurring task would miss."""
+    return series_health.write_delays(read_range(spark, log, measurement, start, stop), every)
+
+
 def latest_values(
     spark: SparkSession,
     store: str,

@@ -1,6 +1,11 @@
-"""Jobs that start from the traffic CSV export: publishing it, and keeping its latest records."""
+"""Jobs that start from the traffic CSV export: publishing it, and keeping its latest records.
+
+Each may be run again and again on a folder that gains files. It takes only those whose content it
+has not delivered to the same place before.
+"""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +16,32 @@ from gaugeline.operators.feed_health import REPLAY_ORDER
 from gaugeline.operators.ordering import first_rows, with_position
 from gaugeline.operators.traffic import SENSOR
 from gaugeline.sources import text_files
+from gaugeline.sources.file_ledger import claim_new_files
+from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import KAFKA_SCHEME, PARTITIONS, Delivery, open_log
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.streaming.traffic import read_window_totals, stream_window_totals
+from gaugeline.workspace import staged
 
 logger = logging.getLogger(__name__)
 
 # Message ids are unique, so a block of ids holds at most two to this power of messages.
 _ID_BLOCK_BITS = 20
+_NOTHING_NEW = LoadReport(sent=0, rejected=0)
 
 
-def read_export(spark: SparkSession, csv_path: str, multi_line: bool = False) -> DataFrame:
+def read_export(
+    spark: SparkSession, csv_path: str, multi_line: bool = False, only: list[str] | None = None
+) -> DataFrame:
     """Read the export's ten columns by header name, as text, with ``row_id`` in file order."""
     headers = {name: name for name in telemetry.PAYLOAD}
-    return text_files.read_csv_by_header(spark, csv_path, headers, multi_line)
+    return text_files.read_csv_by_header(spark, csv_path, headers, multi_line, only)
+
+
+def _state_folder(log: str, state: str | None) -> str:
+    if state is None and str(log).startswith(KAFKA_SCHEME):
+        raise ValueError("Publishing to a topic needs a folder for its state")
+    return str(state or log)
 
 
 def publish_export(
@@ -33,17 +50,25 @@ def publish_export(
     log: str,
     limit: int | None = None,
     strict: bool = False,
-    quarantine: str | None = None,
+    state: str | None = None,
     partitions: int = PARTITIONS,
     multi_line: bool = False,
 ) -> LoadReport:
-    """Publish CSV files as JSON messages, keyed by sensor and in time order.
+    """Publish the new CSV files as JSON messages, keyed by sensor and in time order.
 
-    ``limit`` sends only the earliest rows. A folder log takes the same files only once.
+    The quarantine and the list of published files lie in the folder ``state``, by default the
+    log's. ``limit`` makes a trial run with the earliest rows, which does not count as publishing
+    their files.
     """
-    delivery = f"{text_files.fingerprint(spark, csv_path)}-{limit or 'all'}"
-    rows = read_export(spark, csv_path, multi_line)
-    return publish_rows(rows, log, delivery, limit, strict, quarantine, partitions)
+    state, extent = _state_folder(log, state), limit or "all"
+    target = open_log(spark, log, partitions, state)
+    ledger = f"{state}/_files/{extent}"
+    new = claim_new_files(spark, csv_path, ledger, lambda name: target.holds(f"{name}-{extent}"))
+    if new is None:
+        target.create()
+        return _NOTHING_NEW
+    rows = read_export(spark, csv_path, multi_line, new.paths)
+    return publish_rows(rows, log, f"{new.name}-{extent}", limit, strict, state, partitions)
 
 
 def publish_rows(
@@ -52,56 +77,75 @@ def publish_rows(
     delivery: str,
     limit: int | None = None,
     strict: bool = False,
-    quarantine: str | None = None,
+    state: str | None = None,
     partitions: int = PARTITIONS,
 ) -> LoadReport:
     """Quarantine the rows that cannot be typed, and publish the others as one named delivery."""
-    if quarantine is None and str(log).startswith(KAFKA_SCHEME):
-        raise ValueError("Publishing to a topic needs a path for the quarantine")
-    checked = telemetry.checked_payloads(rows)
-    screened = set_aside(checked, quarantine or quarantine_path(log), strict)
-    payloads = telemetry.payloads(checked)
-    if limit:
-        payloads = first_rows(payloads, REPLAY_ORDER, limit, "replay_no")
-    sent = open_log(rows.sparkSession, log, partitions).publish(
-        Delivery(delivery, payloads, REPLAY_ORDER, F.col(SENSOR), telemetry.encoded_payload())
-    )
+    state = _state_folder(log, state)
+    with staged(telemetry.checked_payloads(rows)) as checked:
+        screened = set_aside(checked, quarantine_path(state), strict)
+        payloads = telemetry.payloads(checked)
+        if limit:
+            payloads = first_rows(payloads, REPLAY_ORDER, limit, "replay_no")
+        sent = open_log(rows.sparkSession, log, partitions, state).publish(
+            Delivery(delivery, payloads, REPLAY_ORDER, F.col(SENSOR), telemetry.encoded_payload())
+        )
     logger.info("Sent %d messages to %s", sent, log)
     return LoadReport(sent=sent, rejected=screened.rejected)
 
 
 def read_published(spark: SparkSession, log: str) -> DataFrame:
     """Read a log back with its payloads decoded, and each key's messages numbered in order."""
+    messages = telemetry.with_payload(open_log(spark, log).read())
     block = F.shiftright("msg_id", _ID_BLOCK_BITS)
-    numbered = with_position(open_log(spark, log).read(), "key_seq", ["msg_key"], block, ["msg_id"])
-    messages = numbered.select("msg_key", "key_seq", "partition_no", "msg_value")
-    return telemetry.with_payload(messages)
+    numbered = with_position(messages, "key_seq", ["msg_key"], block, ["msg_id"])
+    return numbered.select("msg_key", "key_seq", "partition_no", *telemetry.PAYLOAD)
 
 
 def total_export_windows(
-    spark: SparkSession, csv_path: str, log: str, sink: str, checkpoint: str, strict: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    log: str,
+    sink: str,
+    checkpoint: str,
+    strict: bool = False,
+    state: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Go from CSV files through the log and the stream to the sink of closed 15-minute totals."""
-    delivery = f"{text_files.fingerprint(spark, csv_path)}-all"
-    return total_row_windows(read_export(spark, csv_path), delivery, log, sink, checkpoint, strict)
+    """Go from new CSV files through the log and the stream to the sink of closed 15-minute totals.
+
+    Open windows carry over to the next run. After a stop, each half resumes on its own.
+    """
+    publish_export(spark, csv_path, log, strict=strict, state=state, multi_line=multi_line)
+    stream_window_totals(spark, log, sink, checkpoint)
+    return read_window_totals(spark, sink)
 
 
 def total_row_windows(
     rows: DataFrame, delivery: str, log: str, sink: str, checkpoint: str, strict: bool = False
 ) -> DataFrame:
-    """Publish rows and consume the log to its end. After a stop, each half resumes on its own."""
-    publish_rows(rows, log, delivery, strict=strict, quarantine=quarantine_path(sink))
+    """Like ``total_export_windows``, for one named delivery of rows that are read already."""
+    publish_rows(rows, log, delivery, strict=strict)
     stream_window_totals(rows.sparkSession, log, sink, checkpoint)
     return read_window_totals(rows.sparkSession, sink)
 
 
+def _has_merged(spark: SparkSession, target: str, delivery: str) -> bool:
+    """The table's own progress names its last delivery. Each earlier one has left a receipt."""
+    last = StoredTable(spark, target).progress.get("delivery")
+    return delivery == last or Folder(spark, target).exists(f"_merged/{delivery}")
+
+
 def merge_export_records(
     spark: SparkSession, csv_path: str, target: str, strict: bool = False, period: str = "day"
 ) -> LoadReport:
-    """Merge newly exported pages into the table of records, as later than all before."""
-    last_row_id = StoredTable(spark, target).progress.get("last row", 0)
-    rows = read_export(spark, csv_path).withColumn("row_id", F.col("row_id") + last_row_id)
-    return merge_records(rows, target, text_files.fingerprint(spark, csv_path), strict, period)
+    """Merge the new pages of the export into the table of records, as later than all before."""
+    new = claim_new_files(spark, csv_path, f"{target}/_files", partial(_has_merged, spark, target))
+    if new is None:
+        return _NOTHING_NEW
+    later = F.col("row_id") + StoredTable(spark, target).progress.get("last row", 0)
+    rows = read_export(spark, csv_path, only=new.paths).withColumn("row_id", later)
+    return merge_records(rows, target, new.name, strict, period)
 
 
 def merge_records(
@@ -109,19 +153,22 @@ def merge_records(
 ) -> LoadReport:
     """Upsert one named delivery by ``record_id``. The greatest ``row_id`` wins.
 
-    The table notes each delivery in the same commit as its rows, so a repeated one is skipped.
+    The table notes the delivery in the same commit as its rows, so a repeated one is skipped.
     """
-    table = StoredTable(rows.sparkSession, target, "read_time", period)
-    mark, required = f"delivery {delivery}", ("record_id", SENSOR)
-    if mark in table.progress:
-        return LoadReport(sent=0, rejected=0)
+    spark, required = rows.sparkSession, ("record_id", SENSOR)
+    if _has_merged(spark, target, delivery):
+        return _NOTHING_NEW
+    table, folder = StoredTable(spark, target, "read_time", period), Folder(spark, target)
+    if (last := table.progress.get("delivery")) and not folder.exists(f"_merged/{last}"):
+        folder.create("_merged")
+        folder.publish_text(f"_merged/{last}", "")
     report = set_aside(traffic.checked_counts(rows, required), quarantine_path(target), strict)
     last_row_id = max(rows.agg(F.max("row_id")).first()[0] or 0, table.progress.get("last row", 0))
     table.merge(
         traffic.record_versions(traffic.usable_counts(rows, required)),
         ["record_id"],
         lambda stored, new: traffic.latest_versions(stored.unionByName(new)),
-        {mark: report.sent, "last row": last_row_id},
+        {"delivery": delivery, "last row": last_row_id},
     )
     return report
 

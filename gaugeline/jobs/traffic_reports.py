@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.jobs.choices import choose
 from gaugeline.jobs.traffic_export import read_export
 from gaugeline.models.sensor_clusters import cluster_sensors
-from gaugeline.operators import feed_health, traffic
+from gaugeline.operators import feed_health, telemetry, traffic
 from gaugeline.sources.message_log import PARTITIONS, open_log
+from gaugeline.workspace import stage
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -53,3 +54,13 @@ def report_partition_lag(
 ) -> DataFrame:
     """Show which partitions of a log are idle and hold back the watermark."""
     return feed_health.partition_lag(open_log(spark, log).read(), partitions, delay, idle_after)
+
+
+def report_watermark_losses(
+    spark: SparkSession, log: str, delay: timedelta = feed_health.WATERMARK_DELAY
+) -> DataFrame:
+    """Show what the window totals of a log would lose to lateness under a watermark delay."""
+    source = open_log(spark, log)
+    good = telemetry.good_messages(source.read())
+    counts = stage(good.selectExpr(f"{source.arrival} AS arrival", *telemetry.COUNT_MEMBERS))
+    return feed_health.watermark_losses(counts, "arrival", [delay])

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs.choices import choose
-from gaugeline.jobs.point_store import RETENTION, upsert_points
+from gaugeline.jobs.point_store import RAW_PERIOD, RETENTION, upsert_points
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import weather
 from gaugeline.operators.series import current_points
@@ -54,7 +54,7 @@ def load_weather_files(
     offset_folder: str | None = None,
     local_folder: str | None = None,
     strict: bool = False,
-    period: str = "month",
+    period: str = RAW_PERIOD,
     multi_line: bool = False,
 ) -> dict[str, LoadReport]:
     """Load the weather files with UTC offsets, those with month-first dates, or both."""
@@ -73,7 +73,7 @@ def load_weather_rows(
     datasets: Sequence[tuple[DataFrame, Layout]],
     target: str,
     strict: bool = False,
-    period: str = "month",
+    period: str = RAW_PERIOD,
 ) -> dict[str, LoadReport]:
     """Quarantine bad rows, upsert the rest in one commit, and report per measurement."""
     reports, points = {}, []

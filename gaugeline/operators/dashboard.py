@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
-from gaugeline.functions.clock import DAY
+from gaugeline.functions.clock import DAY, HOUR
 from gaugeline.operators.anomalies import SIGMAS, baselines, outliers
 from gaugeline.operators.joins import ROW_BYTES, lookup_join, lookup_size
 from gaugeline.operators.series import summarise
@@ -79,12 +79,25 @@ def view_anomaly_counts(
     size = ranges.view_count * lookup_size(records, keys)
     judged = lookup_join(records, by_view, keys, "point_time", lookup_bytes=size)
     flagged = outliers(judged.where(_in_view("point_time")), sigmas=sigmas)
-    return flagged.groupBy("view_id", *keys).agg(F.count("*").alias("anomaly_count"))
+    return flagged.groupBy("view_id", "range_stop", *keys).agg(F.count("*").alias("anomaly_count"))
+
+
+def _looking_back(views: DataFrame, lookback: timedelta) -> _Ranges:
+    return _Ranges.of(views.withColumn("range_start", clock.shifted("range_stop", -lookback)))
+
+
+def view_latest(
+    records: DataFrame, keys: Sequence[str], views: DataFrame, lookback: timedelta = 6 * HOUR
+) -> DataFrame:
+    """Each series' newest record within ``lookback`` of each view's stop."""
+    newest = F.max_by("field_value", "point_time").alias("field_value")
+    by_view = _looking_back(views, lookback).paired(records).groupBy("view_id", *keys)
+    return by_view.agg(F.max("point_time").alias("point_time"), newest)
 
 
 def view_recent_means(
     means: DataFrame, views: DataFrame, lookback: timedelta = 31 * DAY
 ) -> DataFrame:
     """The stored window means within ``lookback`` of each view's stop, not averaged again."""
-    recent = views.withColumn("range_start", clock.shifted("range_stop", -lookback))
-    return _Ranges.of(recent).paired(means, "window_time").select("view_id", *means.columns)
+    recent = _looking_back(views, lookback).paired(means, "window_time")
+    return recent.select("view_id", *means.columns)

@@ -62,40 +62,54 @@ def current_points(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*point_identity(rows)).agg(*latest)
 
 
-def versioned_points(writes: DataFrame) -> DataFrame:
-    """Compact writes, remembering which write set each field, so more can merge in any order."""
-    versions = {f"_{name}_write_id": write_id_if_set(name) for name in field_columns(writes)}
-    return newest_versions(writes.withColumns({**versions, "last_write_id": F.col("write_id")}))
+def _version(field: str) -> str:
+    return f"_{field}_write_id"
 
 
-def newest_versions(points: DataFrame) -> DataFrame:
-    """Reduce versioned points with the same identity to one."""
+def with_versions(points: DataFrame, write_id: Column) -> DataFrame:
+    """Note ``write_id`` as the version of every field that is set."""
     fields = field_columns(points)
-    return points.groupBy(*point_identity(points)).agg(
-        *[F.max_by(name, f"_{name}_write_id").alias(name) for name in fields],
-        *[F.max(f"_{name}_write_id").alias(f"_{name}_write_id") for name in fields],
-        F.max("last_write_id").alias("last_write_id"),
+    return points.withColumns({_version(name): F.when(is_set(name), write_id) for name in fields})
+
+
+def versioned_points(writes: DataFrame) -> DataFrame:
+    """Compact writes, remembering which write set each field, so more can merge in any order."""
+    fields = field_columns(writes)
+    return writes.groupBy(*point_identity(writes)).agg(
+        *[_last_value(name).alias(name) for name in fields],
+        *[F.max(write_id_if_set(name)).alias(_version(name)) for name in fields],
+        F.max("write_id").alias("_last_write_id"),
     )
 
 
 def with_load_id(points: DataFrame, load_id: int) -> DataFrame:
-    """Mark points as first and last written by this load."""
+    """Mark points as first and last written by this load. Later loads have greater ids."""
     load = F.lit(load_id).cast("long")
     return points.withColumns({"_first_load": load, "_last_load": load})
 
 
-def overwrite_fields(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Merge two sets of points. A loaded value beats a stored one; a missing one erases nothing.
+def merge_points(stored: DataFrame, new: DataFrame, new_wins_ties: bool) -> DataFrame:
+    """Merge versioned points. Per field the greater version wins; a missing value erases nothing.
 
-    Either side may have tags, fields and load ids that the other lacks.
+    Either side may have tags, fields and bookkeeping columns that the other lacks.
     """
-    writes = stored.withColumn("write_id", F.lit(0)).unionByName(
-        loaded.withColumn("write_id", F.lit(1)), allowMissingColumns=True
+    unversioned = [name for name in field_columns(stored) if _version(name) not in stored.columns]
+    if unversioned:
+        raise ValueError(f"The target is no raw store: it has no versions of {unversioned}")
+    both = stored.withColumn("_is_new", F.lit(False)).unionByName(
+        new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
-    loads = {"_first_load": F.min_by, "_last_load": F.max_by}
-    return writes.groupBy(*point_identity(writes)).agg(
-        *[_last_value(name).alias(name) for name in field_columns(writes)],
-        *[loads[name](name, "write_id").alias(name) for name in writes.columns if name in loads],
+    fields, favoured = field_columns(both), f"int(_is_new = {new_wins_ties})"
+    bookkeeping = {
+        "_first_load": F.min_by("_first_load", "_is_new"),
+        "_last_load": F.max("_last_load"),
+        "_last_write_id": F.max("_last_write_id"),
+    }
+    ranks = {name: F.expr(f"2BD * `{_version(name)}` + {favoured}") for name in fields}
+    return both.groupBy(*point_identity(both)).agg(
+        *[F.max_by(name, ranks[name]).alias(name) for name in fields],
+        *[F.max(_version(name)).alias(_version(name)) for name in fields],
+        *[bookkeeping[name].alias(name) for name in both.columns if name in bookkeeping],
     )
 
 

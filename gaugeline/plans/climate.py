@@ -179,7 +179,7 @@ def dashboard_anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = series.select_rows(load_table(spark, data_dir, "climate_points"), MEASUREMENT)
     records = series.current_records(writes, TEMPERATURE)
     views = load_table(spark, data_dir, "dashboard_views")
-    return dashboard.view_anomaly_counts(records, STATION, views)
+    return dashboard.view_anomaly_counts(records, STATION, views).drop("range_stop")
 
 
 def dashboard_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.operators.climate_csv import MEASUREMENT
 from gaugeline.operators.series import current_records, select_rows
 from gaugeline.sources.catalog import load_table, table_path
-from gaugeline.sources.files import Folder
-from gaugeline.sources.stored_table import period_for
 
 # The moment at which the standard tables were taken, and the start of their observation span.
 NOW = datetime(2026, 8, 12, 14, 20, tzinfo=UTC)
@@ -34,8 +32,3 @@ def climate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_records(climate_writes(spark, data_dir), TEMPERATURE)
-
-
-def store_period(spark: SparkSession, source: str) -> str:
-    """The partition period for a stored table that is filled from the files at ``source``."""
-    return period_for(Folder(spark, source).size())

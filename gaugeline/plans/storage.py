@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import DAY, WEEK
 from gaugeline.jobs import climate_ingest, downsample, point_store, series_queries
+from gaugeline.jobs.dashboard_refresh import refresh_dashboard
 from gaugeline.jobs.point_store import RETENTION
 from gaugeline.operators import climate_csv, dashboard
 from gaugeline.plans.standard import (
@@ -12,11 +14,10 @@ from gaugeline.plans.standard import (
     SPAN_START,
     STATION_FIELD,
     TEMPERATURE,
-    store_period,
     write_log,
 )
 from gaugeline.sources.catalog import load_table, table_path
-from gaugeline.sources.stored_table import StoredTable
+from gaugeline.sources.stored_table import StoredTable, read_rows
 from gaugeline.workspace import scratch_folder
 
 
@@ -33,14 +34,13 @@ def climate_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wins.
     """
     lines, store = load_table(spark, data_dir, "climate_lines"), scratch_folder(spark, "points")
-    period = store_period(spark, table_path(data_dir, "climate_lines"))
-    climate_ingest.load_climate_lines(lines, store, period=period)
-    return StoredTable(spark, store).read()
+    climate_ingest.load_climate_lines(lines, store)
+    return read_rows(spark, store)
 
 
 def _stored_points(spark: SparkSession, data_dir: str) -> str:
     source, store = write_log(data_dir), scratch_folder(spark, "points")
-    point_store.store_points(spark, source, store, store_period(spark, source))
+    point_store.store_points(spark, source, store)
     return store
 
 
@@ -60,7 +60,7 @@ def climate_series_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Readers of this table need not resolve repeated and corrected writes again.
     """
     source, store = write_log(data_dir), scratch_folder(spark, "records")
-    point_store.store_records(spark, source, store, store_period(spark, source))
+    point_store.store_records(spark, source, store)
     return series_queries.read_records(spark, store).select(
         "measurement", *STATION_FIELD, "point_time", "field_value", "write_count"
     )
@@ -80,7 +80,7 @@ def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The points are first stored, and the kept figures are counted in the table after the expiry.
     """
-    return point_store.enforce_retention(spark, _stored_points(spark, data_dir), NOW)
+    return point_store.enforce_retention(spark, _stored_points(spark, data_dir), NOW).series
 
 
 def _stored_means(spark: SparkSession, table: str) -> DataFrame:
@@ -110,6 +110,26 @@ def daily_downsample_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_means(spark, table)
 
 
+def downsample_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-day table after a midday backfill, and a daily task that first starts days later.
+
+    The task makes up every day since the backfill, and replaces the backfill's unfinished one.
+    """
+    source, table, week_ago = write_log(data_dir), scratch_folder(spark, "daily"), NOW - WEEK
+    downsample.backfill_means(spark, source, table, SPAN_START, week_ago, written_before=week_ago)
+    for days_ago in (3, 2, 1, 0):
+        downsample.run_downsample_task(spark, source, table, NOW - days_ago * DAY)
+    return _stored_means(spark, table)
+
+
+def dashboard_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five dashboard panels of every view, from a raw store and a table of daily means."""
+    store, daily = _stored_points(spark, data_dir), scratch_folder(spark, "daily")
+    downsample.backfill_means(spark, store, daily, SPAN_START, NOW)
+    views, panels = table_path(data_dir, "dashboard_views"), scratch_folder(spark, "panels")
+    return refresh_dashboard(spark, store, daily, views, NOW, panels)
+
+
 def dashboard_recent_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-day temperature chart of every dashboard view, served from the stored daily means."""
     means = daily_downsample_backfill(spark, data_dir).where(F.col("field_name") == TEMPERATURE)
@@ -137,8 +157,7 @@ def climate_rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     Questions about long ranges can be answered from these without reading raw points.
     """
     source, tiers = write_log(data_dir), scratch_folder(spark, "tiers")
-    period = store_period(spark, source)
-    downsample.build_rollup_tiers(spark, source, tiers, SPAN_START, NOW, period=period)
+    downsample.build_rollup_tiers(spark, source, tiers, SPAN_START, NOW)
     figures = ["reading_count", "mean_value", "min_value", "max_value"]
     rollups = downsample.read_rollup_tiers(spark, tiers)
     return rollups.select(*STATION_FIELD, "tier", "period_start", *figures)

@@ -1,5 +1,6 @@
 """The results of the climate store's jobs, stated in DuckDB's SQL."""
 
+from gaugeline.plans import climate_sql
 from gaugeline.plans.standard_sql import (
     CLIMATE,
     DATE,
@@ -105,6 +106,37 @@ WITH {_TASK_MEANS}
 SELECT * FROM task_means WHERE window_time BETWEEN '2026-08-06' AND '2026-08-12'
 """
 
+DOWNSAMPLE_HANDOVER = f"""
+WITH {_TASK_MEANS},
+seen_by_backfill AS (
+    SELECT station, field_name, point_time, {_DAY_END} AS window_time,
+        arg_max(value, write_id) AS value
+    FROM field_writes WHERE measurement = 'climate' AND written_at < '2026-08-05 14:20:00'
+    GROUP BY ALL
+)
+SELECT station, field_name, window_time, avg(value) AS mean_value FROM seen_by_backfill
+WHERE window_time BETWEEN '2026-07-13' AND '2026-08-05' GROUP BY ALL
+UNION ALL
+SELECT * FROM task_means WHERE window_time BETWEEN '2026-08-06' AND '2026-08-12'
+"""
+
+DASHBOARD_FROM_STORE = f"""
+WITH {CLIMATE}, {VIEWS}
+SELECT view_id, station, split_part(field_name, '_', 1) AS panel, window_time AS panel_time,
+    mean_value AS panel_value
+FROM ({climate_sql.DASHBOARD_WINDOW_MEANS})
+UNION ALL
+SELECT view_id, station, 'anomalies', range_stop, anomaly_count
+FROM ({climate_sql.DASHBOARD_ANOMALY_COUNT}) JOIN views USING (view_id)
+UNION ALL
+SELECT view_id, station, 'latest', max(point_time), arg_max(value, point_time)
+FROM readings JOIN views ON point_time >= range_stop - INTERVAL 6 HOUR AND point_time < range_stop
+WHERE field_name = 'temperature_c' GROUP BY view_id, station
+UNION ALL
+SELECT view_id, station, 'daily', window_time, mean_temperature_c
+FROM ({DASHBOARD_RECENT_DAILY_MEANS})
+"""
+
 DOWNSAMPLE_LATE_REPAIR = f"""
 WITH {_TASK_MEANS},
 repaired AS (

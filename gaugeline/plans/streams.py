@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.telemetry import COUNT_MEMBERS
-from gaugeline.plans.standard import LAST_WEEK_START, NOW, STATION_FIELD, store_period, write_log
+from gaugeline.plans.standard import LAST_WEEK_START, NOW, STATION_FIELD, write_log
 from gaugeline.sources.catalog import table_path
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.streaming import climate, traffic, web
@@ -30,10 +30,6 @@ def _stored_result(spark: SparkSession, job: Job, source: str, **options: Any) -
     return StoredTable(spark, _run(spark, job, source, **options)).read()
 
 
-def _partitioned_result(spark: SparkSession, job: Job, source: str) -> DataFrame:
-    return _stored_result(spark, job, source, period=store_period(spark, source))
-
-
 def traffic_stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per sensor in closed 15-minute windows, with 10 seconds of disorder allowed.
 
@@ -56,18 +52,18 @@ def traffic_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A message is late if an earlier one was already 10 seconds past the end of its window.
     """
-    return _partitioned_result(spark, traffic.stream_lateness, _topic(data_dir))
+    return _stored_result(spark, traffic.stream_lateness, _topic(data_dir))
 
 
 def traffic_stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected 15-minute totals, without redeliveries and with late messages."""
-    totals = _partitioned_result(spark, traffic.stream_deduplicated_totals, _topic(data_dir))
+    totals = _stored_result(spark, traffic.stream_deduplicated_totals, _topic(data_dir))
     return totals.select("window_start", "atd_device_id", "record_count", "window_total_volume")
 
 
 def traffic_stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly flow, sliding every 15 minutes."""
-    return _partitioned_result(spark, traffic.stream_sliding_totals, _topic(data_dir))
+    return _stored_result(spark, traffic.stream_sliding_totals, _topic(data_dir))
 
 
 def traffic_stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +76,13 @@ def climate_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per field the last write wins, in whichever order the writes are delivered.
     """
-    return _partitioned_result(spark, climate.stream_upsert, write_log(data_dir)).select(
-        "measurement", "station", "point_time", "temperature_c", "precipitation_mm", "last_write_id"
-    )
+    store = _run(spark, climate.stream_upsert, write_log(data_dir))
+    return climate.read_streamed_points(spark, store)
 
 
 def climate_stream_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means kept current from the stream of writes, late points and corrections included."""
-    means = _partitioned_result(spark, climate.stream_downsample, write_log(data_dir))
+    means = _stored_result(spark, climate.stream_downsample, write_log(data_dir))
     return means.select(*STATION_FIELD, "window_time", "reading_count", "mean_value")
 
 
@@ -115,4 +110,5 @@ def climate_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_stream_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degrees kept current as the crawl's edge-list files arrive."""
     source = table_path(data_dir, "web_link_lines")
-    return _stored_result(spark, web.stream_in_degrees, source, source_format="parquet")
+    table = _run(spark, web.stream_in_degrees, source, source_format="parquet")
+    return web.read_in_degrees(spark, table)

@@ -7,8 +7,8 @@ from gaugeline.jobs import traffic_export
 from gaugeline.models.forecasts import backtest_volume_forecast
 from gaugeline.models.sensor_clusters import cluster_sensors
 from gaugeline.operators import feed_health, telemetry, traffic
-from gaugeline.plans.standard import LAST_EXPORT_DAY, store_period
-from gaugeline.sources.catalog import load_table, table_path
+from gaugeline.plans.standard import LAST_EXPORT_DAY
+from gaugeline.sources.catalog import load_table
 from gaugeline.sources.message_log import PARTITIONS
 from gaugeline.workspace import scratch_folder, stage
 
@@ -49,8 +49,7 @@ def traffic_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages of the export overlap and revise each other; the usable row that comes last holds.
     """
     store = scratch_folder(spark, "records")
-    period = store_period(spark, table_path(data_dir, "traffic_counts"))
-    traffic_export.merge_records(_rows(spark, data_dir), store, delivery="export", period=period)
+    traffic_export.merge_records(_rows(spark, data_dir), store, delivery="export")
     return traffic_export.read_records(spark, store)
 
 

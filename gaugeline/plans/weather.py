@@ -8,9 +8,9 @@ from gaugeline.models.precip_type import classify_precipitation
 from gaugeline.operators import weather
 from gaugeline.operators.series import current_records
 from gaugeline.operators.weather import LOCAL_LAYOUT, OFFSET_LAYOUT
-from gaugeline.plans.standard import NOW, store_period
-from gaugeline.sources.catalog import load_table, table_path
-from gaugeline.sources.stored_table import StoredTable
+from gaugeline.plans.standard import NOW
+from gaugeline.sources.catalog import load_table
+from gaugeline.sources.stored_table import read_rows
 from gaugeline.workspace import scratch_folder, stage
 
 _LAYOUTS = {"weather_offset_rows": OFFSET_LAYOUT, "weather_local_rows": LOCAL_LAYOUT}
@@ -19,8 +19,7 @@ _LAYOUTS = {"weather_offset_rows": OFFSET_LAYOUT, "weather_local_rows": LOCAL_LA
 def _load(spark: SparkSession, data_dir: str, *tables: str) -> str:
     store = scratch_folder(spark, "weather")
     datasets = [(load_table(spark, data_dir, table), _LAYOUTS[table]) for table in tables]
-    period = store_period(spark, table_path(data_dir, tables[0]))
-    weather_ingest.load_weather_rows(datasets, store, period=period)
+    weather_ingest.load_weather_rows(datasets, store)
     return store
 
 
@@ -30,7 +29,7 @@ def weather_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     One instant written under two offsets is one point, and the later row wins.
     """
     store = _load(spark, data_dir, "weather_offset_rows")
-    return StoredTable(spark, store).read().drop("measurement")
+    return read_rows(spark, store).drop("measurement")
 
 
 def weather_local_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def weather_local_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Its times have no zone and are taken as UTC. Units are not converted.
     """
     store = _load(spark, data_dir, "weather_local_rows")
-    return StoredTable(spark, store).read().drop("measurement")
+    return read_rows(spark, store).drop("measurement")
 
 
 def weather_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:

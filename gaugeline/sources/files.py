@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can read (HDFS, object stores, local)."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +35,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
-    def size(self) -> int:
-        """Bytes stored at or below the path."""
-        return self._fs.getContentSummary(self._at("")).getLength()
+    def size(self, name: str = "") -> int:
+        """Bytes stored at or below the path or an entry."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def hidden_files(self) -> Iterator[str]:
+        """The files below the folder that Spark skips, for a name that starts with _ or a dot."""
+        level = ""
+        while self._fs.globStatus(self._at(f"{level}*")):
+            for entry in self._fs.globStatus(self._at(f"{level}[_.]*")):
+                files = self._fs.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    yield files.next().getPath().toString()
+            level += "*/"
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -1,17 +1,19 @@
 """Partitioned logs of keyed messages: a folder, or a Kafka topic.
 
 Both are read as ``msg_id``, ``partition_no``, ``msg_key``, ``msg_value`` and ``arrived_at``.
-``arrival`` is a SQL expression that puts all messages of a log in order.
+``arrival`` is a SQL expression that puts all messages of a log in order, and ``position`` a number
+that never falls along that order.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from gaugeline.operators.ordering import in_even_blocks
 from gaugeline.sources.catalog import SCHEMAS
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.files import Folder
@@ -48,7 +50,7 @@ class FolderLog:
     files, so any number of tasks can write to it at once.
     """
 
-    arrival = "msg_id"
+    arrival = position = "msg_id"
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
         self.spark = spark
@@ -67,14 +69,20 @@ class FolderLog:
         parts = [name.split("-", 2) for name in self._root.names() if name.startswith("delivery-")]
         return {name: int(last_id) for _, last_id, name in parts}
 
+    def create(self) -> None:
+        if not self._root.exists(_SETTINGS):
+            self._root.publish_text(_SETTINGS, json.dumps({"partitions": self._partitions}))
+
+    def holds(self, name: str) -> bool:
+        return name in self._last_ids()
+
     def publish(self, delivery: Delivery) -> int:
         """Append a delivery and return the number of messages sent.
 
         The log is created if it is absent. A delivery appears whole or not at all, and one whose
         name is already in the log is not sent again.
         """
-        if not self._root.exists(_SETTINGS):
-            self._root.publish_text(_SETTINGS, json.dumps({"partitions": self._partitions}))
+        self.create()
         partitions = json.loads(self._root.read_text(_SETTINGS))["partitions"]
         delivered = self._last_ids()
         if delivery.name in delivered:
@@ -106,12 +114,23 @@ class FolderLog:
 
 
 class KafkaLog:
-    """An existing Kafka topic. It needs Spark's Kafka connector on the class path."""
+    """An existing Kafka topic. It needs Spark's Kafka connector on the class path.
 
-    arrival = "struct(arrived_at, msg_id)"
+    A topic cannot tell which deliveries it holds, so publishing notes them in a folder, ``state``.
+    """
 
-    def __init__(self, spark: SparkSession, address: str, partitions: int = PARTITIONS):
+    arrival = "struct(arrived_at, msg_id)"
+    position = "unix_micros(arrived_at)"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        address: str,
+        partitions: int = PARTITIONS,
+        state: str | None = None,
+    ):
         self.spark = spark
+        self._state = state
         servers, _, self.topic = address.removeprefix(KAFKA_SCHEME).partition("/")
         if not servers or not self.topic:
             raise ValueError(f"Expected {KAFKA_SCHEME}<servers>/<topic>, not {address!r}")
@@ -149,17 +168,43 @@ class KafkaLog:
             .select(delivery.key.alias("key"), delivery.value.alias("value"), "partition")
         )
 
+    def slices(self, delivery: Delivery) -> list[DataFrame]:
+        """The records in runs that follow each other. The whole cluster sorts them by range."""
+        rows = in_even_blocks(delivery.rows, delivery.order, "_slice")
+        numbers = sorted(number for (number,) in rows.select("_slice").distinct().collect())
+        parts = (rows.where(F.col("_slice") == number) for number in numbers)
+        return [self.to_records(replace(delivery, rows=part)) for part in parts]
+
+    def _receipts(self) -> Folder:
+        if self._state is None:
+            raise ValueError("Publishing to a topic needs a folder for its state")
+        return Folder(self.spark, f"{self._state}/_sent")
+
+    def create(self) -> None:
+        """Only the state is created. The topic is its owner's business."""
+        self._receipts().create()
+
+    def holds(self, name: str) -> bool:
+        return self._receipts().exists(name)
+
     def publish(self, delivery: Delivery) -> int:
-        """Send the messages at least once: a topic cannot recognise a repeated delivery."""
-        sent = Observation()
-        records = self.to_records(delivery).observe(sent, F.count("*").alias("messages"))
-        records.write.format("kafka").options(**self.options, topic=self.topic).save()
-        return sent.get["messages"]
+        """Send a delivery that was not sent before. A stop halfway repeats it: at least once."""
+        if self.holds(delivery.name):
+            return 0
+        total = 0
+        for records in self.slices(delivery):
+            sent = Observation()
+            writer = records.observe(sent, F.count("*").alias("messages")).write
+            writer.format("kafka").options(**self.options, topic=self.topic).save()
+            total += sent.get["messages"]
+        self._receipts().publish_text(delivery.name, "")
+        return total
 
 
 def open_log(
-    spark: SparkSession, address: str, partitions: int = PARTITIONS
+    spark: SparkSession, address: str, partitions: int = PARTITIONS, state: str | None = None
 ) -> FolderLog | KafkaLog:
     """The log at a folder path or at ``kafka://<servers>/<topic>``."""
-    kind = KafkaLog if str(address).startswith(KAFKA_SCHEME) else FolderLog
-    return kind(spark, str(address), partitions)
+    if str(address).startswith(KAFKA_SCHEME):
+        return KafkaLog(spark, str(address), partitions, state)
+    return FolderLog(spark, str(address), partitions)

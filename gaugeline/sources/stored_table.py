@@ -1,18 +1,20 @@
 """Parquet tables that jobs can upsert into and stop writing to at any moment.
 
 Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job dies
-halfway. So Spark writes the periods that a change touches to a new folder, and a small JSON file
-then names the current folders of every period::
+halfway. So Spark writes the rows of the files that a change touches to a new folder, and a small
+JSON file then names the current *parts* of every period, each a folder or a single file::
 
     <table>/_versions/000000000007.json
     <table>/write-<id>/period=20260801/*.parquet
 
 The same file records how far each job has come, so data and progress change together. A table
-has one writer at a time. Replaced folders are removed only by the run that wrote them;
-``unused_folders`` lists the rest for the table's owner.
+has one writer at a time. Replaced parts are removed only by the run that wrote them;
+``unused_paths`` lists the rest for the table's owner.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
@@ -21,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.clock import as_utc, in_range, utc_date
-from gaugeline.operators.joins import join_on, sift
+from gaugeline.operators.joins import broadcast_if_small, join_on, sift
 from gaugeline.sources.files import Folder, require_input
 from gaugeline.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Reduce = Callable[[DataFrame], DataFrame]
 Progress = Mapping[str, int | str | None]
 
 # The period of a table that is not partitioned.
@@ -33,31 +36,35 @@ ALL_TIME = "all"
 
 _VERSIONS = "_versions"
 _NO_DATE = 0
-# Appending to a period that has this many folders rewrites it as one.
+# A period that is spread over more folders than this has the smaller ones rewritten as one.
 _MAX_FOLDERS_PER_PERIOD = 64
-# The largest table, in bytes, that each period suits. Anything larger is partitioned by day.
-_PERIOD_LIMITS = {ALL_TIME: 2**28, "year": 2**32, "month": 2**37}
 
 
 class StoredTable:
     """The table at ``path``, optionally partitioned by the day, month or year of a time column.
 
-    An existing table keeps the partitioning that it was created with.
+    Within a period, each file holds a range of the columns ``cluster_by``, so a change to a few of
+    their values touches few files. An existing table keeps the layout that it was created with.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, time_column: str | None = None, period: str = ALL_TIME
+        self,
+        spark: SparkSession,
+        path: str,
+        time_column: str | None = None,
+        period: str = ALL_TIME,
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self._root = Folder(spark, path)
-        versions = self._root.names(_VERSIONS)
-        saved = json.loads(self._root.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else {}
-        self.version: int = saved.get("version", 0)
+        self.version = self._latest_version()
+        saved = json.loads(self._root.read_text(_version_file(self.version))) if self.exists else {}
         self.time_column: str | None = saved.get("time_column", time_column)
         self.period: str = saved.get("period", period)
+        self.cluster_by: list[str] = saved.get("cluster_by", list(cluster_by))
         self.progress: Progress = saved.get("progress", {})
         self._schema = StructType.fromJson(saved["schema"]) if saved else StructType()
-        self._folders = {int(label): names for label, names in saved.get("folders", {}).items()}
+        self._parts = {int(label): names for label, names in saved.get("folders", {}).items()}
         self._just_replaced: list[str] = saved.get("just_replaced", [])
 
     @property
@@ -67,32 +74,35 @@ class StoredTable:
     def read(self, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
         """The current rows. With a half-open time range, only its periods are opened."""
         if start is None and stop is None:
-            return self._read(self._folders)
+            return self._read(self._parts_in(self._parts))
         labels = [
             label
-            for label in self._folders
+            for label in self._parts
             if (start is None or label >= self._label_at(start))
             and (stop is None or label <= self._label_at(stop - timedelta.resolution))
         ]
-        return self._read(labels).where(self._in_range(start, stop))
+        return self._read(self._parts_in(labels)).where(self._in_range(start, stop))
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods in which ``rows`` have times."""
-        return self._read(self._labels_of(rows))
+        return self._read(self._parts_in(self._labels_of(rows)))
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
+        """The ``rows`` whose key is not stored yet. They are read repeatedly, so cache them.
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose key is not stored yet. They are read repeatedly, so cache them."""
+        Only the stored rows that meet the condition ``among`` are searched.
+        """
         if not self.exists:
             return rows
-        candidates, _ = sift(self.read_periods_of(rows), rows, keys)
+        candidates, _ = sift(self.read_periods_of(rows).where(among), rows, keys)
         return join_on(rows, candidates.select(*keys), keys, "left_anti")
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add ``rows`` without reading the table."""
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, reduce: Reduce | None = None
+    ) -> None:
+        """Add ``rows`` without reading the table. ``reduce`` shrinks rows as they are compacted."""
         self._commit(rows, [], progress)
-        crowded = [k for k, names in self._folders.items() if len(names) > _MAX_FOLDERS_PER_PERIOD]
-        if crowded:
-            self._commit(self._read(crowded), crowded)
+        self._compact(reduce)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Add those of the distinct ``rows`` that are not stored yet."""
@@ -104,7 +114,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of the table. They may derive from its current rows."""
-        self._commit(rows, list(self._folders), progress)
+        self._commit(rows, self._parts_in(self._parts), progress)
 
     def merge(
         self,
@@ -115,21 +125,22 @@ class StoredTable:
     ) -> None:
         """Join ``rows`` to the stored rows of the same ``keys`` with ``combine(stored, rows)``.
 
-        Only the periods touched are rewritten. If time is not among the keys, an update can move a
-        row, so all periods are searched for them. The first rows of a table are stored as they are.
+        Only the files that hold one of the keys are rewritten. If time is not among the keys, an
+        update can move a row, so all periods are searched. First rows are stored as given.
         """
         if not self.exists:
             self.replace(rows, progress)
             return
         keys = [key for key in keys if key in self._schema.names]
         with cached(rows):
-            touched = set(self._labels_of(rows))
-            if self.period != ALL_TIME and self.time_column not in keys:
-                candidates, _ = sift(self.read(), rows, keys)
-                touched.update(self._labels_of(join_on(candidates, rows, keys, "left_semi")))
+            labels = self._labels_of(rows) if self.time_column in keys else list(self._parts)
+            hashes = broadcast_if_small(rows.select(F.xxhash64(*keys).alias("_hash")), rows.count())
+            same = F.xxhash64(*keys) == F.col("_hash")
+            touched = self._single_out(self._read_with_files(labels).join(hashes, same, "semi"))
             candidates, rest = sift(self._read(touched), rows, keys)
             merged = rest.unionByName(combine(candidates, rows), allowMissingColumns=True)
             self._commit(merged, touched, progress)
+        self._compact()
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
@@ -138,23 +149,51 @@ class StoredTable:
         self.merge(rows, keys, lambda stored, new: overlay(stored, new, keys), progress)
 
     def expire(self, cutoff: datetime) -> None:
-        """Drop the rows before ``cutoff``. Only the period holding the cutoff is rewritten."""
-        edge = self._label_at(cutoff)
-        survivors = self._read([edge]).where(self._in_range(cutoff, None))
-        self._commit(survivors, [label for label in self._folders if label <= edge])
+        """Drop the rows before ``cutoff``. Only files of the cutoff's period are rewritten."""
+        edge, is_kept = self._label_at(cutoff), self._in_range(cutoff, None)
+        touched = self._single_out(self._read_with_files([edge]).where(~is_kept))
+        older = self._parts_in(label for label in self._parts if label < edge)
+        if touched or older:
+            self._commit(self._read(touched).where(is_kept), [*touched, *older])
         self._discard_replaced()
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not need and that are still on storage."""
-        used = {name for names in self._folders.values() for name in names}
-        used_writes = {name.split("/")[0] for name in used}
-        unused = []
-        for write in self._root.names():
-            if write in used_writes:
-                unused += [name for name in self._written(write).values() if name not in used]
-            elif write.startswith("write-"):
-                unused.append(write)
-        return [f"{self._root.path}/{name}" for name in unused]
+    def unused_paths(self) -> list[str]:
+        """Data folders and files that the current version does not need, yet are on storage."""
+        used = set(self._parts_in(self._parts))
+        partly_used = {part.rsplit("/", up)[0] for part in used for up in (1, 2)}
+
+        def unused_in(name: str) -> list[str]:
+            if name in used:
+                return []
+            if name in partly_used:
+                return [path for entry in self._data_in(name) for path in unused_in(entry)]
+            return [f"{self._root.path}/{name}"] if self._root.size(name) else []
+
+        writes = [name for name in self._root.names() if name.startswith("write-")]
+        return [path for write in writes for path in unused_in(write)]
+
+    def _latest_version(self) -> int:
+        """Versions count up from 1, so the latest is found without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._root.exists(_version_file(version))
+
+        beyond = next(2**power for power in range(64) if is_free(2**power))
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_free)
+
+    def _compact(self, reduce: Reduce | None = None) -> None:
+        """Merge the folders of crowded periods, but for any that outweigh all smaller ones."""
+        merged = []
+        for parts in self._parts.values():
+            if len(set(map(_write_of, parts))) > _MAX_FOLDERS_PER_PERIOD:
+                sizes: Counter[str] = Counter()
+                for part in parts:
+                    sizes[_write_of(part)] += self._root.size(part)
+                while 2 * max(sizes.values()) > sizes.total() and len(sizes) > 2:
+                    del sizes[max(sizes, key=sizes.get)]
+                merged += [part for part in parts if _write_of(part) in sizes]
+        if merged:
+            self._commit(reduce(self._read(merged)) if reduce else self._read(merged), merged)
 
     def _in_range(self, start: datetime | None, stop: datetime | None) -> Column:
         if self.time_column is None:
@@ -179,63 +218,89 @@ class StoredTable:
             return [_NO_DATE]
         return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
-    def _read(self, labels: Iterable[int]) -> DataFrame:
+    def _parts_in(self, labels: Iterable[int]) -> list[str]:
+        return [part for label in labels for part in self._parts.get(label, [])]
+
+    def _data_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._root.names(folder) if name[0] not in "_."]
+
+    def _read(self, parts: Iterable[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No stored table at {self._root.path}")
-        names = [name for label in labels for name in self._folders.get(label, [])]
-        paths = [f"{self._root.path}/{name}" for name in names]
+        paths = [f"{self._root.path}/{part}" for part in parts]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _written(self, write: str) -> dict[int, str]:
-        if self.period == ALL_TIME:
-            return {_NO_DATE: write}
-        periods = [name for name in self._root.names(write) if name.startswith("period=")]
-        return {int(name.removeprefix("period=")): f"{write}/{name}" for name in periods}
+    def _read_with_files(self, labels: Iterable[int]) -> DataFrame:
+        depth = 2 if self.period == ALL_TIME else 3
+        file = F.substring_index("_metadata.file_path", "/", -depth)
+        return self._read(self._parts_in(labels)).withColumn("_file", file)
+
+    def _single_out(self, rows: DataFrame) -> list[str]:
+        """The files that ``rows`` come from. From now on, their folders are listed file by file."""
+        files = [file for (file,) in rows.select("_file").distinct().collect()]
+        opened = {folder: self._data_in(folder) for folder in {f.rsplit("/", 1)[0] for f in files}}
+        for label, parts in self._parts.items():
+            self._parts[label] = [file for part in parts for file in opened.get(part, [part])]
+        return files
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
-        write = self._root.new_name("write")
-        writer = rows.write
+        write, by_period = self._root.new_name("write"), []
         if self.period != ALL_TIME:
-            # Rebalancing gives few files per period, yet spreads a large period over many tasks.
-            by_period = rows.withColumn("period", self._label()).hint("rebalance", "period")
-            in_order = by_period.sortWithinPartitions("period", self.time_column)
-            writer = in_order.write.partitionBy("period")
-        writer.parquet(f"{self._root.path}/{write}")
-        written = self._written(write)
+            rows, by_period = rows.withColumn("period", self._label()), ["period"]
+        order = [*by_period, *self.cluster_by, *filter(None, [self.time_column])]
+        # Either way a period gets few files, yet a large one is spread over many tasks.
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif by_period:
+            rows = rows.hint("rebalance", "period").sortWithinPartitions(*order)
+        rows.write.parquet(f"{self._root.path}/{write}", partitionBy=by_period)
+        if not by_period:
+            return {_NO_DATE: write}
+        written = {int(part.rpartition("=")[2]): part for part in self._data_in(write)}
         if not written:
             self._root.discard(write)
         return written
 
     def _commit(
-        self, rows: DataFrame, replaced: Iterable[int], progress: Progress | None = None
+        self, rows: DataFrame, replaced: Sequence[str], progress: Progress | None = None
     ) -> None:
-        folders = {label: list(names) for label, names in self._folders.items()}
-        just_replaced = [name for label in replaced for name in folders.pop(label, [])]
+        gone = set(replaced)
+        parts = {label: [p for p in old if p not in gone] for label, old in self._parts.items()}
         for label, name in self._write(rows).items():
-            folders.setdefault(label, []).append(name)
+            parts.setdefault(label, []).append(name)
+        parts = {label: names for label, names in parts.items() if names}
         added = [field for field in rows.schema if field.name not in self._schema.names]
         schema = StructType([*self._schema, *added])
         saved = {
             "version": self.version + 1,
             "time_column": self.time_column,
             "period": self.period,
+            "cluster_by": self.cluster_by,
             "progress": {**self.progress, **(progress or {})},
             "schema": schema.jsonValue(),
-            "folders": folders,
-            "just_replaced": just_replaced,
+            "folders": parts,
+            "just_replaced": replaced,
         }
         self._root.create(_VERSIONS)
-        self._root.publish_text(f"{_VERSIONS}/{saved['version']:012d}.json", json.dumps(saved))
+        self._root.publish_text(_version_file(saved["version"]), json.dumps(saved))
         # Folders outlive their replacement by one version, for readers that are still running.
         self._discard_replaced()
         self.version, self.progress = saved["version"], saved["progress"]
-        self._schema, self._folders, self._just_replaced = schema, folders, just_replaced
+        self._schema, self._parts, self._just_replaced = schema, parts, list(replaced)
 
     def _discard_replaced(self) -> None:
         for name in self._just_replaced:
             self._root.discard(name)
 
 
+def _version_file(version: int) -> str:
+    return f"{_VERSIONS}/{version:012d}.json"
+
+
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def overlay(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``new`` rows, and the ``stored`` rows whose key is not among them."""
     return join_on(stored, new, keys, "left_anti").unionByName(new, allowMissingColumns=True)
@@ -246,19 +311,16 @@ def read_rows(
 ) -> DataFrame:
     """Read a stored table or plain Parquet files.
 
-    The range applies only to a stored table with a time column.
+    The range applies only to a stored table with a time column. A stored table's bookkeeping
+    columns, whose names start with an underscore, are left out.
     """
     table = StoredTable(spark, require_input(spark, path))
     if not table.exists:
         return spark.read.parquet(str(path))
-    return table.read(start, stop) if table.time_column else table.read()
-
-
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """List the replaced or expired folders of a stored table, which its owner may delete."""
-    return StoredTable(spark, require_input(spark, path)).unused_folders()
+    rows = table.read(start, stop) if table.time_column else table.read()
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
-def period_for(size_bytes: int) -> str:
-    """A partition period for a table of this size: short enough to rewrite, yet no tiny files."""
-    return next((period for period, limit in _PERIOD_LIMITS.items() if size_bytes < limit), "day")
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """List the replaced or expired data of a stored table, which its owner may delete."""
+    return StoredTable(spark, require_input(spark, path)).unused_paths()

@@ -1,40 +1,63 @@
 """Readers for CSV and other text files. A path may be one file or a folder tree.
 
 Where order matters, files are taken in the order of their paths, so date-stamped names load
-oldest first and the result never depends on modification times.
+oldest first and the result never depends on modification times. A CSV file that Spark would skip
+without a word makes a reader fail.
 """
 
-from collections.abc import Mapping
+import os
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import cells
 from gaugeline.operators.joins import ROW_BYTES, lookup_join
-from gaugeline.sources.files import require_input
+from gaugeline.sources.files import Folder, require_input
 from gaugeline.workspace import measured, stage
 
-MAX_CSV_COLUMNS = 64
+_CSV_NAME = r"(?i)\.csv(\.\w+)?$"
+# Checksums, resource forks and unfinished Spark output, which are hidden for a good reason.
+_NO_DATA = r"\.crc$|/\._[^/]*$|/_temporary/"
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", "true")
+def _require_all_visible(spark: SparkSession, path: str) -> None:
+    for file in Folder(spark, path).hidden_files():
+        if re.search(_CSV_NAME, file) and not re.search(_NO_DATA, file):
+            raise ValueError(f"Spark would skip {file}: no name in it may start with _ or a dot")
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        for folder, _, names in os.walk(path):
+            if names and not "".join([folder, *names]).isascii():
+                raise ValueError(f"Java sees the files in {folder} only under a UTF-8 locale")
 
 
-def _numbered(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Select ``columns`` from a file scan, with each row's place in its file and in all files.
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    _require_all_visible(spark, require_input(spark, path))
+    return spark.read.options(recursiveFileLookup="true", path=str(path))
 
-    Adds ``file_path``, ``file_id``, ``line_no`` and ``row_id``, numbered from 1. Files are still
-    read in parallel splits: only the splits' row counts are put in order, one row per split.
+
+def _marked(scan: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Add to a file scan the ``file_path``, and the marks by which ``_numbered`` orders it.
+
+    ``only`` has the values of ``file_path`` to be read. The other files are not opened.
     """
-    marked = stage(
-        rows.select(
-            *columns,
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
+    file_path = F.col("_metadata.file_path")
+    return (scan if only is None else scan.where(file_path.isin(*only))).select(
+        "*",
+        file_path,
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_serial"),
     )
+
+
+def _numbered(marked: DataFrame) -> DataFrame:
+    """Give marked rows their place in their file and in all files.
+
+    Adds ``file_id``, ``line_no`` and ``row_id``, numbered from 1. Files are still read in parallel
+    splits: only the splits' row counts are put in order, one row per split.
+    """
+    marked = stage(marked)
     split = ["file_path", "_split"]
     splits = marked.groupBy(*split).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     overall = Window.orderBy(*split)
@@ -58,7 +81,7 @@ def _path_part(place: int) -> Column:
 
 def file_stem() -> Column:
     """The name in ``file_path``, without ``.csv`` and any compression suffix."""
-    return F.regexp_replace(_path_part(-1), r"(?i)\.csv(\.\w+)?$", "")
+    return F.regexp_replace(_path_part(-1), _CSV_NAME, "")
 
 
 def parent_folder() -> Column:
@@ -68,69 +91,88 @@ def parent_folder() -> Column:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``line_text``, with its ``file_path``."""
-    lines = _reader(spark).text(require_input(spark, path))
+    lines = _reader(spark, path).load(format="text")
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``line_text``, with ``file_path``, ``file_id``, ``line_no`` and ``row_id``."""
-    lines = _reader(spark).text(require_input(spark, path))
-    return _numbered(lines, F.col("value").alias("line_text"))
-
-
-def _column_positions(rows: DataFrame, headers: Mapping[str, str]) -> tuple[DataFrame, int]:
-    """Where each ``file_id`` keeps each column, by its first row; and the number of files."""
-    positions = [F.array_position("cells", h).cast("int").alias(c) for h, c in headers.items()]
-    missing = F.array_except(F.lit(list(headers)), "cells").alias("missing")
-    files, figures = measured(
-        rows.where("line_no = 1").select("file_id", "file_path", missing, *positions),
-        count="count(*)",
-        incomplete="min(if(size(missing) > 0, file_path || ' lacks ' || to_json(missing), NULL))",
+    return _numbered(_marked(_reader(spark, path).load(format="text", schema="line_text string")))
+
+
+def _header_cells(spark: SparkSession, path: str, only: Sequence[str] | None) -> DataFrame:
+    """The ``cells`` of the first line, other than a blank one, of each ``file_path``."""
+    first_splits = _reader(spark, path).load(format="text").where("_metadata.file_block_start = 0")
+    lines = _marked(first_splits, only).where("trim(value) != ''")
+    headers, most = measured(
+        lines.groupBy("file_path").agg(F.min_by("value", "_serial").alias("value")),
+        cells="coalesce(max(size(split(value, ','))), 1)",
     )
-    if figures["incomplete"]:
-        raise ValueError(f"{figures['incomplete']} among its first {MAX_CSV_COLUMNS} columns")
-    return files.drop("file_path", "missing"), figures["count"]
+    row = F.from_csv("value", _text_columns(most["cells"]), {"escape": '"'})
+    return headers.withColumn("row", row).selectExpr("file_path", "array(row.*) AS cells")
+
+
+def _text_columns(count: int) -> str:
+    return ", ".join(f"_c{place} string" for place in range(1, count + 1))
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, headers: Mapping[str, str], multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    multi_line: bool = False,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read the text cells under ``{header: column name}``, with ``row_id`` and ``file_path``.
+    """Read the text cells under ``{header: column name}``, numbered as lines are.
 
-    Each file is bound by its own header, so files may order their columns differently; other
-    columns are ignored. ``multi_line`` allows line breaks inside quotes, at the price that a
-    single file can no longer be split.
+    Each file is bound by its own header line, so files may have any number of columns in any
+    order. Unused columns are skipped by the parser. ``multi_line`` allows line breaks inside the
+    quotes of data rows, at the price that a single file can no longer be split. ``only`` limits the
+    read to the files with these values of ``file_path``.
     """
-    places = [f"_c{place}" for place in range(MAX_CSV_COLUMNS)]
-    schema = ", ".join(f"{place} string" for place in places)
-    raw = _reader(spark).csv(require_input(spark, path), schema, escape='"', multiLine=multi_line)
-    rows = _numbered(raw, F.expr(f"array({', '.join(places)}) AS cells"))
-    positions, file_count = _column_positions(rows, headers)
-    data, size = rows.where("line_no > 1"), file_count * (ROW_BYTES + 8 * len(headers))
-    bound = lookup_join(data, positions, ["file_id"], "line_no", lookup_bytes=size)
-    picked = [F.element_at("cells", F.col(name)).alias(name) for name in headers.values()]
-    return bound.select("row_id", "file_path", *picked)
-
-
-def read_citation_files(
-    spark: SparkSession, path: str, separator: str = ",", header: bool = True
-) -> DataFrame:
-    """Read two-column citation files. An unreadable id is null; ``#`` starts a comment line."""
-    raw = _reader(spark).csv(
-        require_input(spark, path),
-        "citing_text string, cited_text string",
-        sep=separator,
-        header=header,
-        comment="#",
+    positions = {name: F.array_position("cells", header) for header, name in headers.items()}
+    missing = F.array_except(F.lit(list(headers)), "cells")
+    files, found = measured(
+        _header_cells(spark, path, only).withColumns({**positions, "_missing": missing}),
+        size=f"sum(octet_length(file_path) + {ROW_BYTES + 8 * len(headers)})",
+        layouts=f"collect_set(array({', '.join(positions)}))",
+        lacking="min(if(size(_missing) > 0, file_path || ' lacks ' || to_json(_missing), NULL))",
     )
-    rows = _numbered(raw, F.col("citing_text"), F.col("cited_text"))
-    return rows.drop("file_id", "line_no").withColumns(
-        {f"{end}_id": cells.integer(f"{end}_text", "bigint") for end in ("citing", "cited")}
+    if found["lacking"]:
+        raise ValueError(found["lacking"])
+    used = sorted({place for layout in found["layouts"] for place in layout}) or [1]
+    raw = _reader(spark, path).load(
+        format="csv", schema=_text_columns(used[-1]), escape='"', multiLine=multi_line
     )
+    files = files.select("file_path", *positions)
+    bound = lookup_join(_marked(raw, only), files, ["file_path"], "_serial", "inner", found["size"])
+    cases = " ".join(f"WHEN {place} THEN _c{place}" for place in used)
+    picked = [f"CASE {name} {cases} END AS {name}" for name in positions]
+    rows = _numbered(bound.selectExpr("file_path", "_split", "_serial", *picked))
+    return rows.where("line_no > 1").select("row_id", "file_path", "line_no", *positions)
+
+
+def read_citation_files(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read two-column citation files. An unreadable id is null; ``#`` starts a comment line.
+
+    A file's first line is taken for a header only if neither of its cells is an id.
+    """
+    raw = _reader(spark, path).load(
+        format="csv", schema="citing_text string, cited_text string", sep=separator, comment="#"
+    )
+    ids = {f"{end}_id": cells.integer(f"{end}_text", "bigint") for end in ("citing", "cited")}
+    rows = _numbered(_marked(raw)).drop("file_id").withColumns(ids)
+    return rows.where("line_no > 1 OR coalesce(citing_id, cited_id) IS NOT NULL")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``file_size`` and ``file_modification_time``, without opening any file."""
+    files = _reader(spark, path).load(format="binaryFile").select("_metadata.*")
+    return files.select("file_path", "file_size", "file_modification_time")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A name for this very set of files, from their paths, sizes and modification times."""
-    files = _reader(spark).format("binaryFile").load(require_input(spark, path))
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0].lower()
+def content_digests(spark: SparkSession, path: str, only: Sequence[str]) -> DataFrame:
+    """A ``digest`` of the lines of each ``file_path``, in whatever order and splits they lie."""
+    lines = _marked(_reader(spark, path).load(format="text"), only)
+    halves = (F.sum(F.xxhash64(F.lit(seed), "value").cast("decimal(20)")) for seed in (1, 2))
+    return lines.groupBy("file_path").agg(F.md5(F.concat_ws(" ", *halves)).alias("digest"))

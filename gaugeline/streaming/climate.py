@@ -1,13 +1,13 @@
 """Streaming jobs on the climate write log. ``source`` is a folder that Parquet files arrive in."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY
+from gaugeline.jobs.point_store import RAW_PERIOD, apply_writes, raw_store
 from gaugeline.operators import anomalies, downsampling, series
 from gaugeline.operators.climate_csv import MEASUREMENT
 from gaugeline.operators.joins import join_on, lookup_join
@@ -25,26 +25,31 @@ def _write_stream(spark: SparkSession, source: str) -> DataFrame:
     return read_file_stream(spark, source, SCHEMAS["climate_points"])
 
 
-def _apply_writes(table: StoredTable, writes: DataFrame, mark: Progress) -> None:
-    points = series.versioned_points(writes)
-    fold_into(table, points, series.point_identity(points), series.newest_versions, mark)
-
-
 def stream_upsert(
     spark: SparkSession,
     source: str,
     target: str,
     checkpoint: str,
-    period: str = "day",
+    period: str = RAW_PERIOD,
     interval: timedelta | None = None,
 ) -> None:
-    """Apply arriving writes to a table of points. Per field, the last write wins.
+    """Apply arriving writes to a raw store, which loads may share. Per field, the last write wins.
 
     Points remember which write set each field, so the order of delivery does not matter.
     """
-    table = StoredTable(spark, target, "point_time", period)
-    writer = each_batch_once(_write_stream(spark, source), table, partial(_apply_writes, table))
-    run({"upsert": writer}, checkpoint, interval)
+
+    def apply(writes: DataFrame, _: int) -> None:
+        # The store is opened anew, as a load may have changed it. A repeated batch changes nothing.
+        apply_writes(raw_store(writes, target, period), writes)
+
+    writer = _write_stream(spark, source).writeStream.foreachBatch(apply)
+    run("upsert", writer, checkpoint, interval)
+
+
+def read_streamed_points(spark: SparkSession, store: str) -> DataFrame:
+    """The points of a raw store with ``last_write_id``, which is null if they were only loaded."""
+    points = StoredTable(spark, store).read().withColumnRenamed("_last_write_id", "last_write_id")
+    return points.drop(*(name for name in points.columns if name.startswith("_")))
 
 
 def _touched_windows(points: StoredTable, arrived: DataFrame, every: timedelta) -> DataFrame:
@@ -62,7 +67,7 @@ def stream_downsample(
     checkpoint: str,
     measurement: str = MEASUREMENT,
     every: timedelta = DAY,
-    period: str = "day",
+    period: str = RAW_PERIOD,
     interval: timedelta | None = None,
 ) -> None:
     """Keep a long-term table of means current, revising windows that late writes touch.
@@ -72,18 +77,18 @@ def stream_downsample(
     """
     if DAY % every:
         raise ValueError(f"Windows must not cross midnight, so {every} must divide a day")
-    points = StoredTable(spark, f"{target}/_points", "point_time", period)
-    means = StoredTable(spark, target, "window_start", period)
+    stream = series.select_rows(_write_stream(spark, source), measurement)
+    points = raw_store(stream, f"{target}/_points", period)
+    means = StoredTable(spark, target, "window_start", "year", points.cluster_by)
 
     def apply(writes: DataFrame, mark: Progress) -> None:
         if not holds(points, mark):
-            _apply_writes(points, writes, mark)
+            apply_writes(points, writes, mark)
         touched = _touched_windows(points, writes, every) if means.exists else points.read()
         revised = downsampling.downsample(touched, every)
         means.upsert(revised, downsampling.window_identity(revised), mark)
 
-    writes = series.select_rows(_write_stream(spark, source), measurement)
-    run({"downsample": each_batch_once(writes, means, apply)}, checkpoint, interval)
+    run("downsample", each_batch_once(stream, means, apply), checkpoint, interval)
 
 
 def stream_latest(
@@ -107,7 +112,7 @@ def stream_latest(
         fold_into(table, newest, series.series_identity(newest), series.newest_written, mark)
 
     writes = _write_stream(spark, source)
-    run({"latest": each_batch_once(writes, table, apply)}, checkpoint, interval)
+    run("latest", each_batch_once(writes, table, apply), checkpoint, interval)
 
 
 def store_alert_baselines(
@@ -147,7 +152,7 @@ def stream_alerts(
     keys = series.series_identity(records)
     judged = lookup_join(records, StoredTable(spark, baselines).read(), keys, spread="write_id")
     alerts = anomalies.outliers(judged, sigmas=sigmas).select(*records.columns, "z_score")
-    run({"alerts": to_parquet(alerts, sink)}, checkpoint, interval)
+    run("alerts", to_parquet(alerts, sink), checkpoint, interval)
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:

@@ -4,12 +4,13 @@ Every streaming job takes an ``interval``. Without one it processes what has arr
 which suits a scheduler. With one it keeps running and starts a micro-batch that often.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.clock import micros
 from gaugeline.sources.stored_table import Progress, StoredTable
@@ -22,26 +23,21 @@ def duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def run(
-    writers: Mapping[str, DataStreamWriter], checkpoint: str, interval: timedelta | None
-) -> None:
-    """Run the named queries, of which each may read the output of those before it.
-
-    With an ``interval`` they run side by side, and all are stopped if one fails.
-    """
+def run(name: str, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None) -> None:
+    """Run a query, with its checkpoint under ``name``, until it ends, fails or is stopped."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": duration(interval)}
-    queries = []
+    with started(name, writer.trigger(**trigger), checkpoint) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def started(name: str, writer: DataStreamWriter, checkpoint: str) -> Iterator[StreamingQuery]:
+    """Keep a query running inside a ``with`` block."""
+    query = writer.option("checkpointLocation", f"{checkpoint}/{name}").start()
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
-            queries.append(writer.trigger(**trigger).start())
-            if interval is None:
-                queries[-1].awaitTermination()
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
+        yield query
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def to_parquet(stream: DataFrame, sink: str) -> DataStreamWriter:

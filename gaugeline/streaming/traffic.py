@@ -7,10 +7,11 @@ other jobs accept messages however late they are. Their totals live in stored ta
 micro-batch touches just the periods that it has messages for.
 """
 
+import math
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +21,7 @@ from gaugeline.operators import telemetry, traffic
 from gaugeline.operators.feed_health import WATERMARK_DELAY, lateness_totals
 from gaugeline.operators.telemetry import COUNT_MEMBERS
 from gaugeline.operators.traffic import SENSOR
-from gaugeline.session import sql_settings
+from gaugeline.session import own_session
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import open_log
@@ -32,17 +33,30 @@ from gaugeline.streaming.runner import (
     fold_into,
     holds,
     run,
+    started,
     to_parquet,
 )
-from gaugeline.workspace import cached
+from gaugeline.workspace import cached, staged
 
-CONSOLE = "console"
+SLICE_MESSAGES = 10**8
+STATE_PARTITIONS = 8
 WINDOW_TOTALS_SCHEMA = (
     "window_start timestamp, window_end timestamp, atd_device_id string, window_total_volume bigint"
 )
 COUNTS_SCHEMA = "msg_id bigint, atd_device_id string, read_date timestamp, volume int"
 QUARANTINE_SCHEMA = "msg_key string, msg_value string, reject_reason string"
 
+_SLICE_SCHEMA = "atd_device_id string, read_date timestamp, volume bigint"
+_RAW_MESSAGE = ("msg_id", "msg_key", "msg_value")
+_REJECTED = "rejected"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
+}
+
 
 def _decoding(messages: DataFrame, target: str) -> DataStreamWriter:
     """Write typed counts to ``output=counts`` and bad messages to ``output=quarantine``.
@@ -68,7 +82,7 @@ def stream_decode(
     interval: timedelta | None = None,
 ) -> None:
     """Append good messages to a typed table, and bad ones to a quarantine with their raw text."""
-    run({"decode": _decoding(open_log(spark, source).stream(), target)}, checkpoint, interval)
+    run("decode", _decoding(open_log(spark, source).stream(), target), checkpoint, interval)
 
 
 def read_decoded(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
@@ -111,6 +125,45 @@ def _with_opening_batch(stream: DataFrame, folder: str) -> DataFrame:
     return stream.unionByName(no_rows, allowMissingColumns=True).drop("start")
 
 
+def _slice_number(messages: DataFrame, position: str, slice_messages: int) -> Column:
+    """Cuts the messages, in the order of their ``position``, into slices of about equal size."""
+    slices = math.ceil(messages.count() / slice_messages)
+    if slices <= 1:
+        return F.lit(0)
+    shares = [number / slices for number in range(1, slices)]
+    cuts = messages.agg(F.percentile_approx(F.expr(position), shares, 100 * slices)).first()[0]
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        earlier = F.expr(position) <= cuts[middle]
+        return F.when(earlier, search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(cuts))
+
+
+def _partial_totals(messages: DataFrame, slice_number: Column, size: timedelta) -> DataFrame:
+    """Per ``slice``, sensor and window, the volume and the newest time. Bad messages stay whole.
+
+    Such a row moves totals and watermark just as its messages would, and a hot sensor makes no
+    more of them than any other.
+    """
+    is_good = F.isnull("reject_reason")
+    return (
+        telemetry.decode(messages)
+        .groupBy(
+            F.when(is_good, slice_number.cast("string")).otherwise(_REJECTED).alias("slice"),
+            F.when(is_good, F.col(SENSOR)).alias(SENSOR),
+            F.when(is_good, clock.window_number("read_date", size)).alias("window"),
+            *[F.when(~is_good, F.col(name)).alias(name) for name in _RAW_MESSAGE],
+            "reject_reason",
+        )
+        .agg(F.max("read_date").alias("read_date"), F.sum("volume").alias("volume"))
+        .drop("window")
+    )
+
+
 def stream_window_totals(
     spark: SparkSession,
     source: str,
@@ -118,31 +171,64 @@ def stream_window_totals(
     checkpoint: str,
     size: timedelta = QUARTER_HOUR,
     delay: timedelta = WATERMARK_DELAY,
-    state_partitions: int | None = None,
+    slice_messages: int = SLICE_MESSAGES,
+    state_partitions: int = STATE_PARTITIONS,
     interval: timedelta | None = None,
+    preview: int = 0,
 ) -> None:
-    """Append each sensor's window total to a Parquet folder, or the console, when it closes.
+    """Append each sensor's window total to a Parquet folder when the window closes.
+
+    One query, without state, decodes what has arrived, sets bad messages aside and sums the others
+    in slices of about ``slice_messages``. It hands these in log order to a second, which closes
+    windows after each slice. Its RocksDB state thus holds only the open windows, however long the
+    backlog. The first run fixes ``size`` and ``state_partitions`` for good.
 
-    The log is first decoded into ``<checkpoint>/decoded``, where bad messages are set aside.
     Messages for windows already emitted are dropped. The watermark follows the newest event time
-    of the whole log, so a silent partition stalls nothing. The first run fixes the number of
-    ``state_partitions`` for good; by default there is one for each core.
+    of the whole log, so a silent partition stalls nothing. ``preview`` prints that many of the
+    newest totals whenever the job has caught up.
     """
-    messages, decoded = open_log(spark, source).stream(in_order=True), f"{checkpoint}/decoded"
-    Folder(spark, decoded).create()
-    counts = read_file_stream(spark, decoded, COUNTS_SCHEMA, in_order=True).dropna()
-    totals = closing_totals(_with_opening_batch(counts, f"{checkpoint}/starts"), size, delay)
-    console = totals.writeStream.format(CONSOLE).options(truncate=False, numRows=10**9)
-    writer = console if sink == CONSOLE else to_parquet(totals, sink)
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with sql_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        run({"decode": _decoding(messages, decoded), "totals": writer}, checkpoint, interval)
+    log, work = open_log(spark, source), Folder(spark, checkpoint)
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(state_partitions)}
+    work.create("slices")
+    work.create("decoded")
+    slices = read_file_stream(
+        own_session(spark, settings), f"{work.path}/slices", _SLICE_SCHEMA, in_order=True
+    )
+    totals = closing_totals(_with_opening_batch(slices, f"{work.path}/starts"), size, delay)
+
+    def hand_over(messages: DataFrame, batch_id: int) -> None:
+        batch = f"decoded/batch={batch_id}"
+        if not work.exists(batch):
+            slice_number = _slice_number(messages, log.position, slice_messages)
+            sums, draft = _partial_totals(messages, slice_number, size), work.new_name("_draft")
+            sums.write.parquet(f"{work.path}/{draft}", partitionBy="slice")
+            work.publish(draft, batch)
+        waiting = [name.removeprefix("slice=") for name in work.names(batch)]
+        for number in sorted(map(int, filter(str.isdigit, waiting))):
+            closing.processAllAvailable()
+            work.publish(f"{batch}/slice={number}", f"slices/{batch_id}-{number}")
+        closing.processAllAvailable()
+        if preview:
+            newest = read_window_totals(spark, sink).orderBy(F.desc("window_start"), SENSOR)
+            newest.show(preview, truncate=False)
+
+    with started("totals", to_parquet(totals, sink), checkpoint) as closing:
+        decoding = log.stream(in_order=True).writeStream.foreachBatch(hand_over)
+        run("decode", decoding, checkpoint, interval)
+        closing.processAllAvailable()
 
 
 def read_window_totals(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(str(sink))
 
 
+def read_rejected_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """List the bad messages that the stream of window totals has set aside, with the reasons."""
+    schema = f"msg_id bigint, {QUARANTINE_SCHEMA}, slice string"
+    decoded = spark.read.schema(schema).parquet(f"{checkpoint}/decoded")
+    return decoded.where(F.col("slice") == _REJECTED).select(*_RAW_MESSAGE, "reject_reason")
+
+
 def stream_lateness(
     spark: SparkSession,
     source: str,
@@ -162,13 +248,13 @@ def stream_lateness(
     def apply(batch: DataFrame, mark: Progress) -> None:
         before = F.lit(table.progress.get("newest read")).cast("long")
         good = telemetry.good_messages(batch)
-        with cached(good.selectExpr(f"{log.arrival} AS arrival", *COUNT_MEMBERS)) as counts:
+        with staged(good.selectExpr(f"{log.arrival} AS arrival", *COUNT_MEMBERS)) as counts:
             newest = counts.agg(F.greatest(F.unix_micros(F.max("read_date")), before)).first()[0]
             totals = lateness_totals(counts, "arrival", F.timestamp_micros(before), size, delay)
             add_into(table, totals, ["window_start", SENSOR], {**mark, "newest read": newest})
 
     messages = log.stream(in_order=True)
-    run({"lateness": each_batch_once(messages, table, apply)}, checkpoint, interval)
+    run("lateness", each_batch_once(messages, table, apply), checkpoint, interval)
 
 
 def stream_deduplicated_totals(
@@ -201,7 +287,7 @@ def stream_deduplicated_totals(
             seen.append(new, mark)
 
     messages = open_log(spark, source).stream()
-    run({"deduplicated": each_batch_once(messages, seen, apply)}, checkpoint, interval)
+    run("deduplicated", each_batch_once(messages, seen, apply), checkpoint, interval)
 
 
 def stream_sliding_totals(
@@ -222,7 +308,7 @@ def stream_sliding_totals(
         add_into(table, added, ["window_start", "window_end", SENSOR], mark)
 
     messages = open_log(spark, source).stream()
-    run({"sliding": each_batch_once(messages, table, apply)}, checkpoint, interval)
+    run("sliding", each_batch_once(messages, table, apply), checkpoint, interval)
 
 
 def stream_sensor_spells(
@@ -244,4 +330,4 @@ def stream_sensor_spells(
         fold_into(table, merged(spans), [SENSOR], merged, mark)
 
     messages = open_log(spark, source).stream()
-    run({"spells": each_batch_once(messages, table, apply)}, checkpoint, interval)
+    run("spells", each_batch_once(messages, table, apply), checkpoint, interval)

@@ -9,9 +9,11 @@ from gaugeline.operators.graph.edge_list import line_edges
 from gaugeline.sources.catalog import SCHEMAS
 from gaugeline.sources.file_stream import read_file_stream
 from gaugeline.sources.stored_table import Progress, StoredTable
-from gaugeline.streaming.runner import each_batch_once, fold_into, holds, run
+from gaugeline.streaming.runner import each_batch_once, holds, run
 from gaugeline.workspace import cached
 
+_BUCKETS = 2**14
+
 
 def _line_stream(spark: SparkSession, source: str, source_format: str) -> DataFrame:
     if source_format == "parquet":
@@ -44,19 +46,32 @@ def stream_in_degrees(
     """Keep every page's in-degree current as files arrive, without counting a link twice.
 
     The source holds text files, whose id is the first number in their name, or Parquet rows of
-    ``file_id`` and ``line_text``. Links seen so far are kept in a table beside the degrees. A
-    link seen before can still lower ``first_file_id``, so files may arrive in any order.
+    ``file_id`` and ``line_text``. A link seen before can still lower ``first_file_id``, so files
+    may arrive in any order.
+
+    A micro-batch appends its changes to the degrees, which are added up now and then and by
+    ``read_in_degrees``. The links seen so far lie beside them, in order of a bucket of their
+    destination, and a micro-batch searches only the buckets that it has links for.
     """
-    degrees, seen = StoredTable(spark, target), StoredTable(spark, f"{target}/_seen")
+    degrees = StoredTable(spark, target)
+    seen = StoredTable(spark, f"{target}/_seen", cluster_by=["bucket", "dst", "src"])
 
     def apply(lines: DataFrame, mark: Progress) -> None:
         first_file = F.min("file_id").alias("first_file_id")
         links = line_edges(lines, "file_id").groupBy("src", "dst").agg(first_file)
-        with cached(links), cached(seen.unseen(links, ["src", "dst"])) as new:
-            if not holds(degrees, mark):
-                added = _degrees(_counting(links, 0).union(_counting(new, 1)))
-                fold_into(degrees, added, ["page_id"], _degrees, mark)
-            seen.append(new.select("src", "dst"), mark)
+        with cached(links.withColumn("bucket", F.pmod(F.hash("dst"), F.lit(_BUCKETS)))) as links:
+            buckets = [str(bucket) for (bucket,) in links.select("bucket").distinct().collect()]
+            among = f"bucket IN ({', '.join(buckets) or 'NULL'})"
+            with cached(seen.unseen(links, ["src", "dst"], among)) as new:
+                if not holds(degrees, mark):
+                    changes = _degrees(_counting(links, 0).union(_counting(new, 1)))
+                    degrees.append(changes, mark, reduce=_degrees)
+                seen.append(new.select("bucket", "dst", "src"), mark)
 
     lines = _line_stream(spark, source, source_format)
-    run({"degrees": each_batch_once(lines, seen, apply)}, checkpoint, interval)
+    run("degrees", each_batch_once(lines, seen, apply), checkpoint, interval)
+
+
+def read_in_degrees(spark: SparkSession, path: str) -> DataFrame:
+    """List every page's current in-degree, from the table that the stream keeps."""
+    return _degrees(StoredTable(spark, path).read())

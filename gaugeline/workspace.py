@@ -48,7 +48,21 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The planner also learns the true size, whereas a checkpoint inherits an estimate.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but the table is removed at the end of the ``with`` block."""
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = shared.new_name("gaugeline-stage")
+    try:
+        yield _through_parquet(rows, f"{shared.path}/{name}")
+    finally:
+        shared.discard(name)
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

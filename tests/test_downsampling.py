@@ -66,3 +66,13 @@ def test_rollups_refreshed_in_steps_equal_those_built_at_once(spark, source, tmp
     expected = rows_of(downsample.read_rollup_tiers(spark, f"{tmp_path}/once"))
     assert len(expected) == 4 + 2 + 1
     assert_rows(downsample.read_rollup_tiers(spark, f"{tmp_path}/steps"), expected)
+
+
+def test_a_late_first_task_goes_on_where_the_backfill_ended(spark, source, target):
+    noon = START + 1.5 * DAY
+    downsample.backfill_means(spark, source, target, START, noon, written_before=noon)
+    assert_means(spark, target, {1: 1.0, 1.5: 2.0})
+    with stopped_at_commit():
+        downsample.run_downsample_task(spark, source, target, START + 2 * DAY)
+    assert downsample.run_downsample_task(spark, source, target, START + 4 * DAY) == 3
+    assert_means(spark, target, {1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0})

@@ -62,7 +62,7 @@ def test_imports_add_only_what_is_new_also_after_a_stop(spark, tmp_path, target)
 
 def test_a_trial_graph_holds_the_first_complete_citations(spark, tmp_path, target):
     path = write_lines(tmp_path / "all.txt", ["# citing cited", "8\t7", "6\t", "8\t7", "5\t4"])
-    graph_load.cut_trial_graph_from_files(spark, path, target, 2, separator="\t", header=False)
+    graph_load.cut_trial_graph_from_files(spark, path, target, 2, separator="\t")
     vertices, edges = graph_load.graph_tables(spark, target)
     assert_rows(vertices.read(), [(7,), (8,)])
     assert_rows(edges.read(), [(8, 7, 1, 2)])

@@ -9,6 +9,7 @@ from gaugeline.jobs.quarantine import BadInputError, LoadReport, quarantine_path
 from gaugeline.plans.standard import write_log
 from gaugeline.plans.storage import line_protocol_export
 from gaugeline.plans.storage_sql import POINTS_WITH_A_FIELD
+from gaugeline.sources import files
 from gaugeline.sources.stored_table import StoredTable, read_rows
 from tests.support import assert_rows, at, checks, rows_of, sql_rows, stopped_at_commit, write_lines
 
@@ -133,10 +134,47 @@ def test_retention_can_be_stopped_and_repeated(spark, odd_tables, store):
     with stopped_at_commit():
         point_store.enforce_retention(spark, store, now)
     point_store.enforce_retention(spark, store, now)
-    assert point_store.enforce_retention(spark, store, now).where("expired_points > 0").isEmpty()
+    report = point_store.enforce_retention(spark, store, now)
+    assert report.series.where("expired_points > 0").isEmpty()
     assert_rows(read_rows(spark, store), kept)
 
 
+def test_retention_names_the_expired_data_of_an_earlier_run(spark, downloads, store, monkeypatch):
+    climate_ingest.load_climate_files(spark, downloads, store)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    report = point_store.enforce_retention(spark, store, now=at("2015-02-15"))
+    left = spark.read.parquet(*report.left_on_storage)
+    assert_rows(left.select(read_rows(spark, store).columns), LOADED[:1])
+    assert_rows(read_rows(spark, store), LOADED[1:])
+
+
+def test_a_dump_is_loaded_by_field_and_its_bad_lines_are_set_aside(spark, tmp_path, store):
+    bad = {
+        "m,s=a 5": "no fields",
+        "m,s= t=1 5": "bad series key",
+        'm,s=a t="text" 5': "bad fields",
+        "m,s=a t=1e999 5": "bad fields",
+        "m,s=a t=1": "bad time",
+    }
+    key = r"air\ \,=x,site=é\ \=\,b"
+    write_lines(tmp_path / "dump" / "2.txt", [f"{key} t=3i -1500", "plain rain=.5 2000", *bad])
+    write_lines(tmp_path / "dump" / "1.txt", ["# t=9 0", " ", f"{key} t=1,rain=-2e1 -2000"])
+    with stopped_at_commit(2):
+        point_store.import_line_protocol(spark, tmp_path / "dump", store, ticks_per_second=1000)
+    for _ in range(2):
+        report = point_store.import_line_protocol(spark, tmp_path / "dump", store, 1000)
+        assert report == LoadReport(sent=3, rejected=5)
+    assert_rows(
+        read_rows(spark, store),
+        [
+            ("air ,=x", "é =,b", at("1969-12-31T23:59:58"), -20.0, 3.0),
+            ("plain", None, at("1970-01-01T00:00:02"), 0.5, None),
+        ],
+    )
+    rejected = read_rows(spark, quarantine_path(store, "lines"))
+    assert_rows(rejected.select("line_text", "reject_reason"), bad.items())
+
+
 @pytest.mark.parametrize("compact", [point_store.store_points, point_store.store_records])
 def test_a_compacted_store_gives_the_same_answers_as_its_log(spark, odd_tables, store, compact):
     compact(spark, write_log(odd_tables), store, period="year")
@@ -165,8 +203,8 @@ def parse_protocol_line(line: str) -> tuple:
 @checks(line_protocol_export)
 def test_exported_lines_read_back_as_exactly_the_points(spark, tables, result, tmp_path):
     point_store.export_line_protocol(spark, write_log(tables), tmp_path / "lines")
-    files = (tmp_path / "lines").glob("part-*")
-    written = [line for file in files for line in file.read_text("utf-8").splitlines()]
+    parts = (tmp_path / "lines").glob("part-*")
+    written = [line for file in parts for line in file.read_text("utf-8").splitlines()]
     points = sql_rows(tables, POINTS_WITH_A_FIELD)
     assert len(written) == len(points)
     assert set(map(parse_protocol_line, written)) == set(points)

@@ -2,9 +2,11 @@ from pathlib import Path
 
 import pytest
 
+from gaugeline.functions.clock import DAY
+from gaugeline.session import sql_settings
 from gaugeline.sources import files, stored_table
-from gaugeline.sources.stored_table import ALL_TIME, StoredTable, period_for
-from tests.support import assert_rows, at, stopped_at_commit
+from gaugeline.sources.stored_table import ALL_TIME, StoredTable
+from tests.support import assert_rows, at, rows_of, stopped_at_commit
 
 JANUARY = ("a", at("2024-01-31T23:59:59"), 1)
 FEBRUARY = ("b", at("2024-02-01"), 2)
@@ -32,7 +34,7 @@ def test_only_the_periods_touched_are_rewritten_or_opened(spark, tmp_path, frame
     table = StoredTable(spark, tmp_path, "time", "month")
     table.append(frame(JANUARY, FEBRUARY, MARCH))
     before = set(table.read().inputFiles())
-    table.upsert(frame(("c", MARCH[1], 4)), ["key"])
+    table.upsert(frame(("c", JANUARY[1] + DAY, 4), (None, MARCH[1], 5)), ["key"])
     rewritten = before - set(table.read().inputFiles())
     assert {Path(name).parent.name for name in rewritten} == {"period=20240301"}
     january = table.read(at("2024-01-01"), at("2024-02-01"))
@@ -41,13 +43,31 @@ def test_only_the_periods_touched_are_rewritten_or_opened(spark, tmp_path, frame
     assert_rows(table.read(at("2030-01-01")), [])
 
 
+def test_a_change_to_one_key_rewrites_only_the_files_that_hold_it(spark, tmp_path, monkeypatch):
+    rows = spark.range(800).selectExpr(
+        "string(id % 8) AS key", "timestamp_seconds(id * 3600) AS time", "0 AS value"
+    )
+    table = StoredTable(spark, tmp_path, "time", "month", cluster_by=["key"])
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append(rows)
+    before = set(table.read().inputFiles())
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    revised = rows.selectExpr("key", "time", "int(key = '3') AS value")
+    table.upsert(revised.where("key = '3'"), ["key", "time"])
+    rewritten = before - set(StoredTable(spark, tmp_path).read().inputFiles())
+    assert 2 <= len(rewritten) <= 3 < len(before) / 2
+    assert {f"file://{path}" for path in table.unused_paths() if ".parquet" in path} <= rewritten
+    assert len(table.unused_paths()) == len(rewritten)
+    assert_rows(StoredTable(spark, tmp_path).read(), rows_of(revised))
+
+
 def test_a_stop_changes_neither_rows_nor_progress(spark, tmp_path, table, frame):
     with stopped_at_commit():
         table.upsert(frame(("a", JANUARY[1], 10)), ["key"], {"step": 1})
     reopened = StoredTable(spark, tmp_path)
     assert_rows(reopened.read(), [JANUARY, FEBRUARY, MARCH])
     assert reopened.progress == {}
-    assert len(reopened.unused_folders()) == 1
+    assert len(reopened.unused_paths()) == 1
 
 
 def test_a_second_writer_is_refused(spark, tmp_path, table, frame):
@@ -68,8 +88,8 @@ def test_folders_of_an_earlier_run_are_listed_but_never_removed(table, monkeypat
     monkeypatch.setattr(files, "_made_in_this_run", set())
     table.expire(at("2030-01-01"))
     assert_rows(table.read(), [])
-    assert table.unused_folders()
-    assert all(list(Path(folder).rglob("*.parquet")) for folder in table.unused_folders())
+    assert table.unused_paths()
+    assert all(list(Path(folder).rglob("*.parquet")) for folder in table.unused_paths())
 
 
 def test_adding_missing_rows_adds_only_those(table, frame):
@@ -100,6 +120,8 @@ def test_a_missing_table_cannot_be_read(spark, tmp_path):
         StoredTable(spark, tmp_path).read()
 
 
-def test_larger_tables_get_shorter_periods():
-    sizes = [10**6, 10**9, 10**11, 10**14]
-    assert [period_for(size) for size in sizes] == [ALL_TIME, "year", "month", "day"]
+def test_the_latest_of_many_versions_is_found(spark, tmp_path, frame):
+    for version in range(10):
+        table = StoredTable(spark, tmp_path)
+        assert table.version == version
+        table.replace(frame())

@@ -13,10 +13,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from gaugeline.functions.clock import SECOND
+from gaugeline.jobs.climate_ingest import load_climate_files
 from gaugeline.plans import streams_sql
 from gaugeline.plans.standard import LAST_WEEK_START, NOW, write_log
 from gaugeline.plans.standard_sql import MESSAGES
 from gaugeline.session import sql_settings
+from gaugeline.sources import stored_table
 from gaugeline.sources.catalog import table_path
 from gaugeline.sources.stored_table import read_rows
 from gaugeline.streaming import climate, traffic, web
@@ -43,6 +45,10 @@ JOBS = {
     "CLIMATE_STREAM_LATEST": (climate.stream_latest, WRITE_LOG, {"now": NOW}, 1),
     "WEB_STREAM_IN_DEGREE": (web.stream_in_degrees, LINES, {"source_format": "parquet"}, 2),
 }
+READERS = {
+    climate.stream_upsert: climate.read_streamed_points,
+    web.stream_in_degrees: web.read_in_degrees,
+}
 
 
 @dataclass
@@ -103,7 +109,28 @@ def test_stops_and_batch_boundaries_do_not_change_the_table(spark, odd_tables, f
     feed.run(job, **options)
 
     columns, expected = run_sql(odd_tables, getattr(streams_sql, statement))
-    assert_rows(read_rows(spark, feed.target).select(columns), expected)
+    assert_rows(READERS.get(job, read_rows)(spark, feed.target).select(columns), expected)
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_the_stream_and_loads_share_one_store(spark, feed, stream_first):
+    def stream(write_id: int, temperature: float | None, precipitation: float | None) -> None:
+        feed.deliver(WRITE_LOG, [(write_id, "climate", "s", NOW, temperature, precipitation, NOW)])
+        feed.run(climate.stream_upsert)
+
+    def load(temperature: int, precipitation: int) -> None:
+        lines = ["time,t,p", f"{NOW:%Y-%m-%dT%H:%M},{temperature},{precipitation}"]
+        load_climate_files(spark, write_lines(feed.home / "s" / "1.csv", lines), feed.target)
+
+    if stream_first:
+        stream(7, 2.0, 0.0)
+    load(5, 1)
+    if stream_first:
+        stream(7, 2.0, 0.0)
+    stream(8, None, 9.0)
+    assert_rows(read_rows(spark, feed.target), [("climate", "s", NOW, 5.0, 9.0)])
+    load(6, 3)
+    assert_rows(read_rows(spark, feed.target), [("climate", "s", NOW, 6.0, 3.0)])
 
 
 def test_each_message_is_typed_or_quarantined_once(spark, odd_tables, feed):
@@ -148,7 +175,7 @@ def test_a_window_is_emitted_once_and_then_takes_no_more(spark, feed):
     assert send(("12:31:00", 2), ("12:45:10", 8)) == [(first, 3)]
     feed.forget_last_batch()
     assert send(("12:32:00", 16), ("13:00:10", 32)) == [(first, 3), (second, 12)]
-    _, rejected = traffic.read_decoded(spark, f"{feed.home}/checkpoint/decoded")
+    rejected = traffic.read_rejected_messages(spark, f"{feed.home}/checkpoint")
     assert_rows(rejected.select("msg_id", "reject_reason"), [(2, "bad read_date")])
 
 
@@ -163,7 +190,7 @@ def test_a_job_with_an_interval_keeps_taking_what_arrives(spark, feed):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(feed.run, traffic.stream_window_totals, interval=SECOND)
         try:
-            wait_until(lambda: sum(bool(query.lastProgress) for query in spark.streams.active) == 2)
+            wait_until(lambda: any(query.lastProgress for query in spark.streams.active))
             feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5), message(2, "12:50:00", 1)])
             wait_until(feed.closed_volumes)
         finally:
@@ -182,14 +209,25 @@ def test_windows_closed_just_before_a_stop_are_emitted_without_new_messages(spar
     assert feed.closed_volumes() == [5]
 
 
-def test_files_of_a_failed_decoding_task_are_never_counted(feed):
-    feed.deliver(MESSAGE_LOG, [message(1, "12:30:00", 5)])
-    feed.run(traffic.stream_window_totals)
-    (written,) = feed.home.glob("checkpoint/decoded/output=counts/*.parquet")
-    written.with_name("part-uncommitted.parquet").write_bytes(written.read_bytes())
-    feed.deliver(MESSAGE_LOG, [message(2, "12:50:00", 1)])
-    feed.run(traffic.stream_window_totals)
-    assert feed.closed_volumes() == [5]
+@pytest.mark.parametrize("stop_at", [2, 5], ids=["while decoding", "between slices"])
+def test_a_backlog_closes_its_windows_slice_by_slice_also_after_a_stop(feed, stop_at):
+    times = [f"{12 + number // 12}:{number % 12 * 5:02}:00" for number in range(24)]
+    backlog = [message(number, time, 2 ** (number % 3)) for number, time in enumerate(times)]
+    feed.deliver(MESSAGE_LOG, backlog[1::2])
+    feed.deliver(MESSAGE_LOG, backlog[::2])
+    options = {"slice_messages": 6, "state_partitions": 2}
+    with stopped_at_commit(stop_at):
+        feed.run(traffic.stream_window_totals, **options)
+    feed.run(traffic.stream_window_totals, **options)
+    assert feed.closed_volumes() == [7] * 7
+
+    emitted, seen = [], set()
+    for log in sorted(feed.home.glob("target/_spark*/[0-9]*"), key=lambda log: int(log.stem)):
+        files = {json.loads(entry)["path"] for entry in log.read_text().splitlines()[1:]}
+        emitted.append(sum(pq.read_table(file).num_rows for file in files - seen))
+        seen |= files
+    assert list(filter(None, emitted)) == [1, 2, 2, 2]
+    assert "RocksDB" in (feed.home / "checkpoint/totals/offsets/0").read_text()
 
 
 def test_a_target_refuses_a_second_checkpoint(spark, feed):
@@ -199,9 +237,16 @@ def test_a_target_refuses_a_second_checkpoint(spark, feed):
         traffic.stream_sensor_spells(spark, f"{feed.home}/source", feed.target, f"{feed.home}/new")
 
 
-def test_in_degrees_follow_text_files(spark, feed):
+def test_in_degrees_follow_text_files_by_appending_changes(spark, feed, monkeypatch):
     write_lines(feed.home / "source" / "crawl-2.txt", ["# links", "1\t9", "1\t9", "9\t9"])
     feed.run(web.stream_in_degrees)
+    first_files = set(read_rows(spark, feed.target).inputFiles())
     write_lines(feed.home / "source" / "crawl-3.txt", ["01 9", "2\t9", "9\t1"])
     feed.run(web.stream_in_degrees)
-    assert_rows(read_rows(spark, feed.target), [(9, 3, 2), (1, 1, 3)])
+    assert first_files < set(read_rows(spark, feed.target).inputFiles())
+    assert_rows(web.read_in_degrees(spark, feed.target), [(9, 3, 2), (1, 1, 3)])
+
+    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_PERIOD", 2)
+    write_lines(feed.home / "source" / "crawl-1.txt", ["9 1"])
+    feed.run(web.stream_in_degrees)
+    assert_rows(read_rows(spark, feed.target), [(9, 3, 2), (1, 1, 1)])

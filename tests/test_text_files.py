@@ -3,6 +3,7 @@ import gzip
 import pytest
 
 from gaugeline.sources import text_files
+from gaugeline.sources.file_ledger import claim_new_files
 from tests.support import assert_rows, write_lines
 
 HEADERS = {"Name": "name", "Size (m)": "size"}
@@ -41,9 +42,45 @@ def test_a_missing_column_is_named(spark, tmp_path):
         text_files.read_csv_by_header(spark, path, HEADERS)
 
 
-def test_the_fingerprint_follows_the_files(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", ["x"])
-    first = text_files.fingerprint(spark, tmp_path)
-    assert text_files.fingerprint(spark, tmp_path) == first
-    write_lines(tmp_path / "b.csv", ["y"])
-    assert text_files.fingerprint(spark, tmp_path) != first
+def test_a_needed_column_may_lie_far_to_the_right(spark, tmp_path):
+    unused = [f"c{place}" for place in range(198)]
+    lines = [",".join(["Size (m)", *unused, "Name"]), ",".join(["1", *unused, "x"])]
+    rows = text_files.read_csv_by_header(spark, write_lines(tmp_path / "a.csv", lines), HEADERS)
+    assert_rows(rows.select("name", "size"), [("x", "1")])
+
+
+def test_a_first_line_of_citations_is_a_header_only_if_it_holds_no_id(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", ["# comment", "1,2", "3,4"])
+    write_lines(tmp_path / "b.csv", ["citing,cited", "5,6"])
+    write_lines(tmp_path / "c.csv", ["x,7"])
+    rows = text_files.read_citation_files(spark, tmp_path).select("citing_id", "cited_id")
+    assert_rows(rows, [(1, 2), (3, 4), (5, 6), (None, 7)])
+
+
+@pytest.mark.parametrize("hidden", ["_north/1.csv", "north/_1.csv", "a/.b/c/1.csv.gz"])
+def test_a_csv_file_that_spark_would_skip_is_named(spark, tmp_path, hidden):
+    for name in ("south/1.csv", "south/_SUCCESS"):
+        write_lines(tmp_path / name, ["x"])
+    assert text_files.read_lines(spark, tmp_path).count() == 1
+    write_lines(tmp_path / hidden, ["x"])
+    with pytest.raises(ValueError, match=f"would skip .*{hidden}"):
+        text_files.read_lines(spark, tmp_path)
+
+
+def test_a_file_is_new_until_its_content_has_arrived(spark, tmp_path):
+    arrived = set()
+
+    def claim(arrives: bool = True) -> list[str]:
+        new = claim_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/ledger", arrived.__contains__)
+        arrived.update([new.name] if new and arrives else [])
+        return sorted(path.rpartition("/")[2] for path in new.paths) if new else []
+
+    write_lines(tmp_path / "in" / "a.csv", ["x"])
+    assert claim(arrives=False) == ["a.csv"]
+    write_lines(tmp_path / "in" / "b.csv", ["y"])
+    assert claim() == ["a.csv", "b.csv"]
+    write_lines(tmp_path / "in" / "a.csv", ["x"])
+    write_lines(tmp_path / "in" / "copy.csv", ["y"])
+    assert claim() == claim() == []
+    write_lines(tmp_path / "in" / "a.csv", ["z"])
+    assert claim() == ["a.csv"]

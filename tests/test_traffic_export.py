@@ -11,6 +11,7 @@ from gaugeline.jobs.quarantine import BadInputError, LoadReport, quarantine_path
 from gaugeline.operators.telemetry import PAYLOAD
 from gaugeline.plans.traffic import traffic_publish_messages
 from gaugeline.plans.traffic_sql import NUMBERED_PAYLOADS
+from gaugeline.session import sql_settings
 from gaugeline.sources.message_log import Delivery, open_log
 from gaugeline.sources.stored_table import read_rows
 from tests.support import assert_rows, at, checks, rows_of, sql_rows, stopped_at_commit, write_lines
@@ -47,10 +48,10 @@ def payloads_in_order(spark, log):
 
 
 def test_an_export_is_published_once_and_in_time_order(spark, tmp_path, export, log):
-    with stopped_at_commit(3):
+    with stopped_at_commit(4):
         traffic_export.publish_export(spark, export, log)
     assert traffic_export.publish_export(spark, export, log) == LoadReport(sent=4, rejected=1)
-    assert traffic_export.publish_export(spark, export, log) == LoadReport(sent=0, rejected=1)
+    assert traffic_export.publish_export(spark, export, log) == LoadReport(sent=0, rejected=0)
     payloads = payloads_in_order(spark, log)
     assert [payload["record_id"] for payload in payloads] == ["a", "b", "c", "d"]
     typed = ["a", "7", "2024-07-08T12:30:00", "A, B", "EAST", "THRU", True, 1, None, 900]
@@ -95,6 +96,34 @@ def test_a_later_export_closes_the_windows_that_the_first_left_open(spark, tmp_p
     assert [payload["record_id"] for payload in payloads_in_order(spark, log)] == list("abcde")
 
 
+def test_a_growing_folder_counts_each_file_once_also_after_a_stop(spark, tmp_path, log):
+    folder, places = tmp_path / "pages", (log, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    first = [("a", "7", "2024-07-08T12:30:00", 5), ("x", "7", "2024-07-08T12:30:00", "many")]
+    write_export(folder / "page 2.csv", *first)
+    assert_rows(traffic_export.total_export_windows(spark, folder, *places), [])
+    write_export(folder / "page 1.csv", ("b", "7", "2024-07-08T12:31:00", 2))
+    assert traffic_export.publish_export(spark, folder, log) == LoadReport(sent=1, rejected=0)
+    write_export(folder / "page 2.csv", *first)
+    write_export(folder / "page 3.csv", ("c", "7", "2024-07-08T13:00:00", 1))
+    totals = traffic_export.total_export_windows(spark, folder, *places)
+    assert_rows(totals.drop("window_end"), [(at("2024-07-08T12:30"), "7", 7)])
+    assert read_rows(spark, quarantine_path(log)).count() == 1
+
+
+def test_a_page_written_again_does_not_undo_a_revision(spark, tmp_path):
+    for page, volume in [(1, 5), (2, 8), (1, 5)]:
+        path = write_export(tmp_path / f"{page}.csv", ("a", "7", "2024-07-08T12:30:00", volume))
+        traffic_export.merge_export_records(spark, path, str(tmp_path / "records"))
+    records = traffic_export.read_records(spark, str(tmp_path / "records"))
+    assert_rows(records.select("volume", "version_count"), [(8, 2)])
+
+
+def test_a_named_delivery_is_merged_once_however_long_ago(spark, tmp_path, export):
+    rows, target = traffic_export.read_export(spark, export), str(tmp_path / "records")
+    sent = [traffic_export.merge_records(rows, target, name).sent for name in "abab"]
+    assert sent == [4, 4, 0, 0]
+
+
 def test_a_revised_record_may_move_to_another_day(spark, tmp_path):
     first = write_export(
         tmp_path / "1.csv",
@@ -128,7 +157,11 @@ def test_kafka_records_keep_each_key_in_one_partition_and_in_order(spark):
     topic = open_log(spark, "kafka://broker.invalid:9092/counts")
     rows = spark.range(60).selectExpr("string(id % 7) AS sensor", "-id AS time")
     delivery = Delivery("d", rows, ["time"], F.col("sensor"), F.col("time").cast("string"))
-    records = topic.to_records(delivery).withColumns(
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        slices = topic.slices(delivery)
+    assert len(slices) > 3
+    in_order = spark.createDataFrame([record for part in slices for record in part.collect()])
+    records = in_order.withColumns(
         {"offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
     )
     by_key = defaultdict(list)
