@@ -54,7 +54,7 @@ class Training:
     max_rows: int = 50_000
     max_bytes: int = 256 * 2**20
     max_buckets: int = 2**15
-    min_evidence: float = 1.5
+    min_evidence: float = 2.0
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 1.0
