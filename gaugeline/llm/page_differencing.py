@@ -95,6 +95,18 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     return _with_neighbours(placed).select("url", "version", shared.alias("shared"))
 
 
+def _unmarked(lines: Sequence[Line]) -> dict[int, Line]:
+    """The lines outside furniture. A mark around the headline and most text is only layout."""
+    covered: Counter[str] = Counter()
+    for line in lines:
+        for mark in line.element.furniture:
+            covered[mark] += len(line.text)
+    half = sum(len(line.text) for line in lines) / 2
+    headlines = (line.element for line in lines if line.element.tag == "h1")
+    layout = {mark for headline in headlines for mark in headline.furniture if covered[mark] > half}
+    return {at: line for at, line in enumerate(lines) if line.element.furniture <= layout}
+
+
 def _is_copy(lines: dict[int, Line], shared: set[int]) -> bool:
     """Whether a neighbour holds the page's article: headline and longest line, or else all."""
     prose = {at: len(line.text) for at, line in lines.items() if not line.mostly_links}
@@ -135,7 +147,7 @@ def main_lines(html: str, neighbours: Sequence[Sequence[int]]) -> list[str]:
     page declares an ``<article>`` or the other neighbour lacks the line. Neighbours that are copies
     of the page are ignored.
     """
-    lines = {at: line for at, line in enumerate(read_lines(html)) if not line.element.furniture}
+    lines = _unmarked(read_lines(html))
     shared = [numbers for numbers in map(set, neighbours) if not _is_copy(lines, numbers)]
     template = set().union(*shared)
     text = {at: line for at, line in lines.items() if line.element.article or not line.mostly_links}

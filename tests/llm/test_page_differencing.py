@@ -77,6 +77,11 @@ def test_marked_furniture_goes_even_without_a_neighbour():
     assert main_lines(html, []) == ["Title", "First", "Second"]
 
 
+def test_a_wrapper_that_is_named_like_furniture_does_not_hide_the_article():
+    html = f'<form><div class="sidebar-left"><nav>Menu</nav><div><h1>Title</h1><p>{prose(1)}'
+    assert main_lines(html, []) == ["Title", prose(1)]
+
+
 def test_an_article_is_told_from_unmarked_menus_and_comments():
     comments = "".join(f"<div><p>{prose(seed, 30)}</p></div>" for seed in range(3, 9))
     html = f"""
