@@ -22,8 +22,9 @@ from gaugeline.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from gaugeline.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from gaugeline.llm.toxicity import score_toxicity, train_toxicity
 from gaugeline.llm.url_reputation import Rule, filter_urls
-from gaugeline.operators.joins import broadcast_if_small
+from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
 from gaugeline.sources.catalog import table_path
+from gaugeline.workspace import measured
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -81,18 +82,20 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     """
     verdicts = labels.selectExpr("doc_id", "double(toxic = 1 OR quality = 0) AS bad")
     opening = F.substring_index(F.substring(valid_text("text"), 1, _TITLE_CHARS), "\n", 1)
-    by_title = (
+    by_title, size = measured(
         documents.select("doc_id", opening.alias("title"))
         .join(broadcast_if_small(verdicts, verdicts.count()), "doc_id")
         .where("title != ''")
         .groupBy("title")
-        .agg((F.avg("bad") > 0.5).alias("bad"))
+        .agg((F.avg("bad") > 0.5).alias("bad")),
+        bytes=f"sum(octet_length(title) + {ROW_BYTES})",
     )
     title = F.regexp_extract(valid_text("html"), "(?i)<title>([^<]*)", 1)
     title = F.substring(F.replace(title, F.lit("&amp;"), F.lit("&")), 1, _TITLE_CHARS)
     unsafe = F.col("url").rlike(rf"(?i)\b({'|'.join(UNSAFE_URL_WORDS)})\b")
-    titled = pages.select("url", title.alias("title")).join(by_title, "title", "left")
-    return titled.select("url", (unsafe | F.col("bad")).alias("bad"))
+    titled = pages.select("url", title.alias("title"))
+    labelled = lookup_join(titled, by_title, ["title"], "url", "left", size["bytes"])
+    return labelled.select("url", (unsafe | F.col("bad")).alias("bad"))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
