@@ -19,7 +19,7 @@ from gaugeline.llm.one_bit_search import build_one_bit_index, search_one_bit_ind
 from gaugeline.llm.page_differencing import extract_main_text
 from gaugeline.llm.quality_classifier import score_quality, train_quality
 from gaugeline.llm.quality_rules import apply_quality_rules, fit_log_ratios
-from gaugeline.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from gaugeline.llm.sentence_pieces import PieceModel, round_trip_pieces
 from gaugeline.llm.toxicity import score_toxicity, train_toxicity
 from gaugeline.llm.url_reputation import Rule, filter_urls
 from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
@@ -133,9 +133,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
-    model = piece_model()
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).selectExpr(
+    return round_trip_pieces(read_table(spark, data_dir, "documents"), piece_model()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

@@ -7,7 +7,7 @@ broadcast and joined back by position, so texts are never shuffled. The chunks t
 segmented once in each slice of texts that holds them, with the same result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gaugeline.llm.batches import slices, valid_text
+from gaugeline.llm.batches import slices, struct_of, valid_text, with_fields
 from gaugeline.llm.words import Words, cut_words, utf8_bytes
 from gaugeline.workspace import stage
 
@@ -29,6 +29,7 @@ TABLE_CHUNKS = 2**19
 TABLE_CHUNK_BYTES = 32
 
 _IDS = pa.list_(pa.int32())
+_Encoder = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -119,24 +120,34 @@ def _join_ids(chunks: Words, table: pa.Table, processor: SentencePieceProcessor)
     return pa.ListArray.from_arrays(in_place.offsets.take(chunks.bounds), in_place.values)
 
 
-def encode_pieces(
-    documents: DataFrame, model: PieceModel, max_chunks: int = TABLE_CHUNKS, text: str = "text"
-) -> DataFrame:
-    """Add ``ids``: what the sentencepiece library gives for the whole text, with no begin or end.
-
-    A null or empty text has no ids. Repeated rows stay, and a column named ``ids`` is replaced.
-    ``max_chunks`` trades memory for time and has no effect on the result.
-    """
+def _encoder(documents: DataFrame, model: PieceModel, max_chunks: int, text: str) -> _Encoder:
+    """Build and broadcast the chunk table of ``documents``, and return what a task calls."""
     table = chunk_table(documents, model, max_chunks, text).toArrow().combine_chunks()
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
         for texts in batches:
             for part in slices(texts):
                 yield _join_ids(_split_chunks(texts[part]), shared.value, processor)
 
+    return encode
+
+
+def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    lists = (row.values.drop_null().to_numpy().tolist() for row in ids)
+    return pa.array((processor.decode(row) if row else "" for row in lists), pa.string())
+
+
+def encode_pieces(
+    documents: DataFrame, model: PieceModel, max_chunks: int = TABLE_CHUNKS, text: str = "text"
+) -> DataFrame:
+    """Add ``ids``: what the sentencepiece library gives for the whole text, with no begin or end.
+
+    A null or empty text has no ids. Repeated rows stay, and a column named ``ids`` is replaced.
+    ``max_chunks`` trades memory for time and has no effect on the result.
+    """
+    encode = F.arrow_udf(_encoder(documents, model, max_chunks, text), "array<int>")
     return documents.withColumn("ids", encode(valid_text(text)))
 
 
@@ -146,9 +157,21 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, ids: str = "ids") -> Da
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
-        for batch in batches:
-            lists = (row.values.drop_null().to_numpy().tolist() for row in batch)
-            yield pa.array((processor.decode(row) if row else "" for row in lists), pa.string())
+        return (_decode(processor, batch) for batch in batches)
 
     given = F.coalesce(F.col(ids), F.array().cast("array<int>"))
     return encoded.withColumn("decoded", decode(given))
+
+
+def round_trip_pieces(
+    documents: DataFrame, model: PieceModel, max_chunks: int = TABLE_CHUNKS, text: str = "text"
+) -> DataFrame:
+    """``encode_pieces`` and ``decode_pieces`` in one step, which needs half the Python workers."""
+    encode = _encoder(documents, model, max_chunks, text)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = model.processor()
+        return (struct_of(ids=ids, decoded=_decode(processor, ids)) for ids in encode(batches))
+
+    return with_fields(documents, round_trip(valid_text(text)))
