@@ -19,12 +19,11 @@ from itertools import cycle
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import unused_name, valid_text
 from gaugeline.operators.joins import join_on
-from gaugeline.operators.ordering import with_earlier
 from gaugeline.workspace import stage
 
 Source = str | None
@@ -112,15 +111,38 @@ def _key(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _KEY_BITS)
 
 
-def _cutoffs(sized: DataFrame, targets: DataFrame) -> dict[Source, int]:
-    """Per source, the key at which its last, partial pass comes nearest to the target."""
-    units = sized.groupBy("source", "key").agg(F.sum("size").alias("size"))
-    run = F.shiftright("key", _KEY_BITS - 14)
-    running = with_earlier(units, "before", F.sum, F.col("size"), ["source"], run, ["key"])
-    taken = join_on(running, F.broadcast(targets), ["source"]).where(
-        "coalesce(before, 0) + size / 2 < target % nullif(source_size, 0)"
-    )
-    return dict(taken.groupBy("source").agg(F.max("key") + 1).collect())
+def _by_source(spark: SparkSession, rows: Sequence[tuple], **columns: pa.DataType) -> DataFrame:
+    """A broadcast table of one row for each of at most ``MAX_SOURCES`` sources."""
+    schema = pa.schema({"source": pa.string(), **columns})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return F.broadcast(spark.createDataFrame(table))
+
+
+def _cutoffs(sized: DataFrame, wanted: Mapping[Source, float]) -> dict[Source, int]:
+    """Per source, the key below which its documents come nearest to the ``wanted`` words.
+
+    Each pass adds up the words in 256 runs of the keys still in question, and goes on with the run
+    in which the amount is reached. Only those sums are shuffled, never the documents.
+    """
+    cutoffs, shift = {}, _KEY_BITS
+    ranges = [(source, 0, 2**_KEY_BITS, words) for source, words in wanted.items() if words]
+    up_to_run = Window.partitionBy("source").orderBy("low")
+    while ranges:
+        shift = max(shift - 8, 0)
+        types = {"low": pa.int64(), "high": pa.int64(), "wanted": pa.float64()}
+        reached = (
+            join_on(sized, _by_source(sized.sparkSession, ranges, **types), ["source"])
+            .where("key BETWEEN low AND high")
+            .groupBy("source", "wanted", F.shiftright("key", shift))
+            .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
+            .withColumn("wanted", F.col("wanted") - (F.sum("size").over(up_to_run) - F.col("size")))
+            .where("wanted >= 0 AND wanted < size")
+            .select("source", "low", "high", "wanted", "size")
+            .collect()
+        )
+        cutoffs |= {source: low + (2 * words > size) for source, low, _, words, size in reached}
+        ranges = [run[:4] for run in reached if run.low < run.high]
+    return cutoffs
 
 
 @dataclass(frozen=True)
@@ -147,7 +169,7 @@ class Mix:
         ``shards`` has the shard of each copy that the mix takes, and ``taken`` counts their words.
         """
         placed = self.sized.withColumn("shards", self._shards(F.col("key")))
-        return join_on(placed, F.broadcast(self.targets), ["source"]).selectExpr(
+        return join_on(placed, self.targets, ["source"]).selectExpr(
             "doc_id", "size", "source_size", "target", "size * size(shards) AS taken", "shards"
         )
 
@@ -203,15 +225,18 @@ def plan_mix(
     if sum(quotas) >= MAX_BLOCKS:
         raise ValueError(f"Raise block_words so that there are fewer than {MAX_BLOCKS} blocks")
 
-    names = pa.array(sizes, pa.string())
-    columns = {"source": names, "source_size": [*sizes.values()], "target": [*map(float, goals)]}
-    targets = documents.sparkSession.createDataFrame(
-        pa.table(columns), "source string, source_size long, target double"
+    plan = list(zip(sizes, sizes.values(), goals))
+    targets = _by_source(
+        documents.sparkSession,
+        [(name, size, float(goal)) for name, size, goal in plan],
+        source_size=pa.int64(),
+        target=pa.float64(),
     )
-    cutoffs, random = _cutoffs(sized, targets), np.random.default_rng(seed)
+    cutoffs = _cutoffs(sized, {name: float(goal % size) for name, size, goal in plan if size})
+    random = np.random.default_rng(seed)
     streams = _Streams(
-        names,
-        epochs=np.array([goal // max(size, 1) for goal, size in zip(goals, sizes.values())]),
+        pa.array(sizes, pa.string()),
+        epochs=np.array([goal // max(size, 1) for _, size, goal in plan]),
         cutoffs=np.array([cutoffs.get(name, 0) for name in sizes]),
         quotas=np.array(quotas),
         strides=np.array([_stride(quota, random) for quota in quotas]),
