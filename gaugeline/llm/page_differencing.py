@@ -69,7 +69,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
         return {"before": F.lag("lines").over(window), "after": F.lead("lines").over(window)}
 
     blocks = in_even_blocks(outlines, ["host", *order], "block")
-    paired = blocks.withColumns(around("host", "block"))
+    tasks = int(outlines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = blocks.repartitionById(tasks, "block").withColumns(around("host", "block"))
     inside = F.isnotnull("before") & F.isnotnull("after")
     across = {side: F.coalesce(side, lines) for side, lines in around("host").items()}
     return paired.where(inside).union(paired.where(~inside).withColumns(across))
