@@ -4,13 +4,16 @@
 2. Sets that agree in a band of their sketches share a bucket.
 3. Every member of a bucket is compared with the bucket's first. That takes linear work, and is
    enough to join up most groups of near copies.
-4. Where a bucket still holds several classes, the members outside its largest class are compared
-   with all the others. No link within a bucket is therefore lost.
+4. Where a bucket still holds several classes, the members with too many shingles of their own to
+   reach the threshold are ruled out. This clears the large buckets that boilerplate makes.
+5. The members that remain outside a bucket's largest class are compared with all its others. No
+   link within a bucket is therefore lost.
 
 Comparisons run in tiles of bounded size, which return one link per member, never all pairs. Only
 the texts of sets that share a bucket are shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,11 +23,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.batches import map_texts, struct_of, unused_name, valid_text, with_fields
+from gaugeline.llm.batches import map_texts, slices, struct_of, unused_name, valid_text, with_fields
 from gaugeline.llm.similarity_sketch import Banding, band_keys, linked_groups, shingle_sets
 from gaugeline.operators.graph.components import weak_components
 from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
-from gaugeline.workspace import counted, stage
+from gaugeline.workspace import checkpoint, counted, stage
 
 # A set weighs at least this many shingles, which bounds the number of sets in a tile as well.
 _MIN_WEIGHT = 512
@@ -43,6 +46,10 @@ class Similarity:
     miss_rate: float = 1e-6
     tile_shingles: int = 2**18
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def _row_key() -> Column:
     """Tells rows apart by id and text, so that null and repeated ids do no harm."""
@@ -74,7 +81,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     sets = sketched.groupBy("fingerprint").agg(
         F.min(first).alias("first"),
-        F.greatest(F.max("n_shingles"), F.lit(_MIN_WEIGHT)).alias("weight"),
+        F.max("n_shingles").alias("size"),
         F.first("buckets").alias("buckets"),
     )
     return sets.withColumn("id", F.monotonically_increasing_id())
@@ -82,7 +89,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """The sets of each bucket that has several, with the least of them as ``pivot``."""
-    members = sets.select("id", "weight", F.explode("buckets").alias("bucket"))
+    members = sets.select("id", "size", F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     shared, count = counted(ends.where("pivot != last").drop("last"), stage)
     return members.join(broadcast_if_small(shared, count), "bucket")
@@ -106,30 +113,61 @@ def _one_row_per(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
-    return members.selectExpr("pivot AS `group`", "id", "weight", "id = pivot AS open").distinct()
+    return members.selectExpr("pivot AS `group`", "id", "size", "id = pivot AS open").distinct()
+
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, ``open`` if outside the largest.
 
-def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets that hold several classes besides the pivot. Equal buckets are taken once."""
-    labelled = members.where("id != pivot").join(classes, "id", "left")
-    labelled = labelled.withColumn("class", F.coalesce("group_id", "id"))
+    Buckets with the same members are taken once.
+    """
     mixed, count = counted(
-        labelled.groupBy("bucket", "class")
-        .agg(F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+        members.groupBy("bucket", "class")
+        .agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("digest"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("classes"),
-            F.expr("max(struct(weight, class)).class AS largest"),
+            F.expr("max(struct(size, class)).class AS largest"),
             F.bit_xor("digest").alias("digest"),
         )
         .where("classes > 1")
         .groupBy("digest", "largest")
-        .agg(F.min("bucket").alias("bucket")),
-        stage,
+        .agg(F.min("bucket").alias("bucket"))
     )
-    return labelled.join(broadcast_if_small(mixed, count), "bucket").selectExpr(
-        "bucket AS `group`", "id", "weight", "class != largest AS open"
+    return members.join(broadcast_if_small(mixed, count), "bucket").selectExpr(
+        "bucket", "id", "size", "class", "class != largest AS open"
+    )
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could reach the threshold with another of their bucket.
+
+    A shingle that no other member holds is in no intersection. A member's similarity is thus at
+    most that of all its other shingles with the smallest set of the bucket.
+    """
+
+    def shingles_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[part] for batch in batches for part in slices(batch["text"])):
+            sets = shingle_sets(part["text"], similarity.width)
+            holders = np.repeat(part["id"].to_numpy(), [len(own) for own in sets])
+            yield pa.record_batch({"id": holders, "shingle": np.concatenate(sets).view(np.int64)})
+
+    ids, id_count = counted(members.select("id").distinct())
+    private = checkpoint(
+        texts.join(broadcast_if_small(ids, id_count), "id")
+        .mapInArrow(shingles_held, "id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("private"))
     )
+    smallest, count = counted(members.groupBy("bucket").agg(F.min("size").alias("smallest")))
+    bounded = members.join(broadcast_if_small(private, id_count), "id", "left").fillna(0)
+    bounded = bounded.join(broadcast_if_small(smallest, count), "bucket")
+    common, threshold = F.col("size") - F.col("private"), similarity.exact_threshold
+    union = F.col("private") + F.greatest(common, "smallest")
+    return bounded.where(threshold.denominator * common >= threshold.numerator * union)
 
 
 def _verified_links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,7 +176,7 @@ def _verified_links(groups: DataFrame, texts: DataFrame, similarity: Similarity)
     The open and the other members are dealt into tiles. Every open tile meets every other tile
     in a cell of its own, so a large group spreads over the cluster.
     """
-    width, threshold = similarity.width, Fraction(similarity.threshold).limit_denominator(10**6)
+    width, threshold = similarity.width, similarity.exact_threshold
 
     def link(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
@@ -147,7 +185,7 @@ def _verified_links(groups: DataFrame, texts: DataFrame, similarity: Similarity)
         return pa.table({"src": ids[firsts != ids], "dst": firsts[firsts != ids]})
 
     def tiles_for(members: Column) -> Column:
-        weight = F.sum(F.when(members, F.col("weight")).otherwise(0))
+        weight = F.sum(F.when(members, F.greatest("size", F.lit(_MIN_WEIGHT))).otherwise(0))
         return F.greatest(F.ceil(weight / similarity.tile_shingles), F.lit(1))
 
     groups = stage(groups)
@@ -177,8 +215,10 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
     near_pivots = _verified_links(_around_pivots(members), texts, similarity)
     classes, count = counted(weak_components(near_pivots).select("id", "group_id"), stage)
-    undecided = _undecided(members, broadcast_if_small(classes, count))
-    further = _verified_links(undecided, texts, similarity)
+    others = members.where("id != pivot").join(broadcast_if_small(classes, count), "id", "left")
+    undecided = stage(_undecided(others.withColumn("class", F.coalesce("group_id", "id"))))
+    undecided = _undecided(stage(_within_reach(undecided, texts, similarity)))
+    further = _verified_links(undecided.withColumnRenamed("bucket", "group"), texts, similarity)
     classes = weak_components(classes.toDF("src", "dst").union(further))
 
     linked, count = counted(sets.join(classes, "id").select("fingerprint", "first", "group_id"))
