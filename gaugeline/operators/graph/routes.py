@@ -2,109 +2,107 @@
 
 Every search grows from both ends and stops when they meet or either runs out, which visits far
 fewer vertices than a search from one end. All searches advance together. The edges are read and
-partitioned once, so a pass shuffles only visits, and writes only the new ones.
+partitioned once, so a pass shuffles only the visits of searches that are still open.
 
 A *visit* is a vertex ``id`` that a search has reached from its origin or, ``backward``, from its
-target, in so many ``hops``. It knows only the ``previous`` vertex, and an end is its own. If the
-other side has been there too, ``length`` is that of the path through it. Only the paths found are
-put together, by walking back from where the sides met.
+target, in so many ``hops``. It knows only the ``previous`` vertex, and an end is its own. It is
+``fresh`` until its edges have been followed. Only the paths found are put together, by walking
+back from where the sides met.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.edge_list import both_ways
-from gaugeline.operators.graph.iteration import PASSES_PER_CHECKPOINT, Graph, Links, laid_out
-from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
-from gaugeline.workspace import checkpoint, counted, measured, stage
+from gaugeline.operators.graph.iteration import (
+    PASSES_PER_CHECKPOINT,
+    Graph,
+    Links,
+    laid_out,
+    own,
+    repeat,
+)
+from gaugeline.operators.joins import ROW_BYTES, lookup_join
+from gaugeline.workspace import checkpoint, measured, stage
 
 _SEARCH = ["origin", "target"]
 _SIDE = [*_SEARCH, "backward"]
-# One side of a search waits while its frontier is both this large and this many times the other's.
-_LARGE_FRONTIER = 1000
-_FRONTIER_RATIO = 4
-_PASSES_PER_STAGE = 6
-
-
-def _ends(links: Links, searches: DataFrame) -> DataFrame:
-    """The first visits: the two ends of each search, as far as they are vertices of the graph."""
-    wanted = searches.selectExpr("*", "stack(2, false, origin, true, target) AS (backward, id)")
-    known = links.send(wanted).selectExpr(*_SIDE, "src AS id").distinct()
-    length = "if(origin = target, 0, NULL) AS length"
-    return known.selectExpr("*", "0 AS hops", "id AS previous", length)
-
-
-def _open_searches(frontier: DataFrame) -> DataFrame:
-    """The searches whose sides have neither met nor run out, and which of their sides move next."""
-    heads, tails = "count_if(NOT backward)", "count_if(backward)"
-    allowed = f"greatest({_LARGE_FRONTIER}, least({heads}, {tails}) * {_FRONTIER_RATIO})"
-    searches = frontier.groupBy(*_SEARCH).agg(
-        F.expr(f"count(length) = 0 AND least({heads}, {tails}) > 0 AS is_open"),
-        F.expr(f"{heads} <= {allowed} AS heads_move"),
-        F.expr(f"{tails} <= {allowed} AS tails_move"),
+_UPDATE = {
+    "hops": "min(if(stay, hops, hops + 1))",
+    "previous": f"coalesce({own('previous')}, min(src))",
+    "fresh": f"coalesce({own('fresh AND NOT moves')}, true)",
+    "moves": "max(moves)",
+}
+# One side of a search waits while its frontier is this many times the other's.
+_FRONTIER_RATIO = 2
+_FAST_GROWTH = 8
+_CHECKS_PER_STAGE = 8
+
+
+def _status(visits: DataFrame) -> DataFrame:
+    """Per search: the sizes of its frontiers, its best ``meeting``, and whether it ``is_open``."""
+    return (
+        visits.groupBy(*_SEARCH, "id")
+        .agg(
+            F.expr("count_if(fresh AND NOT backward) AS heads"),
+            F.expr("count_if(fresh AND backward) AS tails"),
+            F.expr("if(count(*) = 2, sum(hops), NULL) AS length"),
+            F.expr("max(hops) AS steps"),
+        )
+        .groupBy(*_SEARCH)
+        .agg(
+            F.expr("sum(heads) AS heads"),
+            F.expr("sum(tails) AS tails"),
+            F.expr("min(struct(length, steps, id)) FILTER (WHERE length IS NOT NULL) AS meeting"),
+        )
+        .withColumn("is_open", F.expr("meeting IS NULL AND least(heads, tails) > 0"))
     )
-    return searches.where("is_open").drop("is_open")
 
 
-def _next_frontier(links: Links, frontier: DataFrame, visits: DataFrame, size: int) -> DataFrame:
-    """The vertices that moving sides reach for the first time, and the frontiers that wait.
+def _search(links: Links, searches: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The meetings, the visits that led to them, and the most steps from one back to an end.
 
-    Those are among the ``visits`` already, and are passed on without a ``previous``.
+    While the frontiers grow fast, the searches are checked after every pass. Otherwise ever more
+    passes share a job, since little is lost by going on too long.
     """
-    searches, moves = _open_searches(frontier), F.expr("if(backward, tails_move, heads_move)")
-    known = lookup_join(visits, searches, _SEARCH, "id", lookup_bytes=size)
-    active = lookup_join(frontier, searches, _SEARCH, "id", lookup_bytes=size)
-    reached = (
-        links.send(active.where(moves))
-        .where("reversed = backward")
-        .selectExpr(*_SIDE, "id", "hops + 1 AS hops", "src AS previous")
-        .union(known.selectExpr(*_SIDE, "id", "hops", "NULL"))
-    )
-    sides = [
-        f"""struct(
-            {backward} AS backward,
-            min(hops) FILTER (WHERE backward = {backward}) AS hops,
-            min(previous) FILTER (WHERE backward = {backward}) AS previous,
-            every(previous IS NOT NULL) FILTER (WHERE backward = {backward}) AS is_new)"""
-        for backward in ("false", "true")
-    ]
-    return (
-        reached.groupBy(*_SEARCH, "id")
-        .agg(F.expr(f"array({', '.join(sides)}) AS sides"))
-        .selectExpr(*_SEARCH, "id", "sides[0].hops + sides[1].hops AS length", "inline(sides)")
-        .where("is_new")
-        .select(frontier.columns)
-        .union(active.where(~moves).selectExpr(*_SIDE, "id", "hops", "NULL", "length"))
-    )
-
-
-def _visits(links: Links, searches: DataFrame, search_count: int) -> DataFrame:
-    visits = frontier = checkpoint(_ends(links, searches))
-    for passes in count(1):
+    step = links.step(_UPDATE, "fresh AND moves AND reversed = backward", ["id", *_SIDE])
+    visits = searches.selectExpr("*", "stack(2, false, origin, true, target) AS (backward, id)")
+    visits = visits.selectExpr("*", "0 AS hops", "id AS previous", "true AS fresh", "true AS moves")
+    moves = F.expr(f"if(backward, tails, heads) <= {_FRONTIER_RATIO} * least(heads, tails)")
+    meetings, trails, steps, passes, frontier = [], [], 0, 1, 0
+    for checks in count(1):
         # Size estimates multiply at each join and survive checkpoints; Parquet resets them.
-        keep = checkpoint if passes % _PASSES_PER_STAGE else stage
-        reached = _next_frontier(links, frontier, visits, search_count * ROW_BYTES)
-        frontier, frontier_size = counted(reached, keep)
-        if not frontier_size:
-            return links.result(visits.where("previous IS NOT NULL"))
-        visits = (visits if passes % (3 * _PASSES_PER_STAGE) else stage(visits)).union(frontier)
-
-
-def _paths(visits: DataFrame) -> DataFrame:
-    """Walk from each search's best meeting to both of its ends."""
-    best = F.expr("min(struct(length, id, hops)) AS best")
-    meetings = visits.where("length IS NOT NULL").groupBy(*_SEARCH).agg(best)
-    walkers, found = measured(
-        meetings.selectExpr(*_SEARCH, "explode(array(false, true)) AS backward", "best.*"),
-        count="count(*)",
-        steps="coalesce(max(greatest(hops, length - hops)), 0)",
-    )
-    walkers = walkers.selectExpr(*_SIDE, "id", "array(id) AS trail")
-    for step in range(1, found["steps"] + 1):
-        placed = visits.join(broadcast_if_small(walkers, found["count"]), [*_SIDE, "id"])
-        walkers = placed.selectExpr(*_SIDE, "previous AS id", "array_append(trail, previous) trail")
+        keep = checkpoint if checks % _CHECKS_PER_STAGE else stage
+        visits = keep(repeat(visits, step, passes))
+        status, found = measured(
+            _status(visits),
+            size=f"count(*) * {ROW_BYTES}",
+            frontier="sum(if(is_open, least(heads, tails), 0))",
+            steps="max(meeting.steps)",
+        )
+        if found["steps"] is not None or not meetings:
+            meetings.append(status.where("meeting IS NOT NULL").withColumn("check", F.lit(checks)))
+            trails.append(visits.withColumn("check", F.lit(checks)))
+            steps = max(steps, found["steps"] or 0)
+        if not found["frontier"]:
+            return reduce(DataFrame.union, meetings), reduce(DataFrame.union, trails), steps
+        is_growing, frontier = found["frontier"] > _FAST_GROWTH * frontier, found["frontier"]
+        passes = 1 if is_growing else min(2 * passes, PASSES_PER_CHECKPOINT)
+        judged = lookup_join(visits, status.where("is_open"), _SEARCH, "id", "inner", found["size"])
+        visits = judged.withColumn("moves", moves).select(visits.columns)
+
+
+def _paths(meetings: DataFrame, visits: DataFrame, steps: int) -> DataFrame:
+    """Walk from each meeting to both ends, along the visits of the check that found it."""
+    side = [*_SIDE, "check"]
+    walkers = meetings.selectExpr("*", "explode(array(false, true)) AS backward")
+    walkers = walkers.selectExpr(*side, "meeting.id", "array(meeting.id) AS trail")
+    for step in range(1, steps + 1):
+        placed = walkers.join(visits, [*side, "id"])
+        walkers = placed.selectExpr(*side, "previous AS id", "array_append(trail, previous) trail")
         walkers = walkers if step % PASSES_PER_CHECKPOINT else stage(walkers)
     halves = "reverse(max(trail) FILTER (WHERE NOT backward)), max(trail) FILTER (WHERE backward)"
     paths = walkers.groupBy(*_SEARCH).agg(F.expr(f"array_distinct(concat({halves})) AS path"))
@@ -116,7 +114,6 @@ def shortest_paths(pairs: DataFrame, requests: DataFrame) -> DataFrame:
 
     A vertex of the graph reaches itself in 0 hops.
     """
-    graph = Graph.of(pairs)
-    searches, search_count = counted(requests.select(_SEARCH).dropna().distinct())
-    with laid_out(both_ways(graph.edges), 2 * graph.edge_count) as links:
-        return _paths(_visits(links, searches, search_count))
+    graph, searches = Graph.of(pairs), requests.select(_SEARCH).dropna().distinct()
+    with laid_out(both_ways(graph.edges), 2 * graph.edge_count, graph.vertices) as links:
+        return links.result(_paths(*_search(links, searches)))

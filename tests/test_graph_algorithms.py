@@ -102,7 +102,6 @@ def test_requested_paths_are_shortest_and_real(tables, result):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_paths_are_shortest_when_large_frontiers_wait_and_are_shuffled(frame, monkeypatch):
-    monkeypatch.setattr(routes, "_LARGE_FRONTIER", 1)
     monkeypatch.setattr(routes, "_FRONTIER_RATIO", 1)
     random = Random(2)
     edges = {(random.randrange(25), random.randrange(25)) for _ in range(70)}
