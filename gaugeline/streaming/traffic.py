@@ -189,25 +189,29 @@ def stream_window_totals(
     """
     log, work = open_log(spark, source), Folder(spark, checkpoint)
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(state_partitions)}
-    work.create("slices")
+    released = Folder(spark, f"{work.path}/slices")
+    released.create()
     work.create("decoded")
-    slices = read_file_stream(
-        own_session(spark, settings), f"{work.path}/slices", _SLICE_SCHEMA, in_order=True
-    )
+    session = own_session(spark, settings)
+    slices = read_file_stream(session, released.path, _SLICE_SCHEMA, in_order=True)
     totals = closing_totals(_with_opening_batch(slices, f"{work.path}/starts"), size, delay)
 
     def hand_over(messages: DataFrame, batch_id: int) -> None:
         batch = f"decoded/batch={batch_id}"
-        if not work.exists(batch):
+        if is_new := not work.exists(batch):
             slice_number = _slice_number(messages, log.position, slice_messages)
             sums, draft = _partial_totals(messages, slice_number, size), work.new_name("_draft")
             sums.write.parquet(f"{work.path}/{draft}", partitionBy="slice")
             work.publish(draft, batch)
+        closing.processAllAvailable()
         waiting = [name.removeprefix("slice=") for name in work.names(batch)]
         for number in sorted(map(int, filter(str.isdigit, waiting))):
+            # A slice is removed once it is counted, unless an earlier run wrote it.
+            name = released.new_name("slice") if is_new else f"resumed-{batch_id}-{number}"
+            work.publish(f"{batch}/slice={number}", f"slices/{name}")
             closing.processAllAvailable()
-            work.publish(f"{batch}/slice={number}", f"slices/{batch_id}-{number}")
-        closing.processAllAvailable()
+            if closing.isActive:
+                released.discard(name)
         if preview:
             newest = read_window_totals(spark, sink).orderBy(F.desc("window_start"), SENSOR)
             newest.show(preview, truncate=False)
