@@ -92,7 +92,7 @@ def find_anomalies(
     sigmas: float = anomalies.SIGMAS,
 ) -> DataFrame:
     """Find the records that lie too many deviations from their series' mean in the range."""
-    records = read_records(spark, store, measurement, field, start, stop)
+    records = series.rereadable_records(read_range(spark, store, measurement, start, stop), field)
     return anomalies.sigma_anomalies(records, series.series_identity(records), sigmas)
 
 
@@ -151,5 +151,5 @@ def analyse_series(
     stop: datetime | None = None,
 ) -> DataFrame:
     """Run an analysis of every series of one field, such as episodes or filled-gaps."""
-    records = read_records(spark, store, measurement, field, start, stop)
+    records = series.rereadable_records(read_range(spark, store, measurement, start, stop), field)
     return choose(ANALYSES, analysis)(records, series.tag_columns(records))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY, HOUR, WEEK
-from gaugeline.operators.joins import lookup_join, lookup_size
+from gaugeline.operators.joins import lookup_join, measured_lookup
 
 SIGMAS = 2.0
 # A deviation's last digits depend on the order of summation. This margin keeps a value that is
@@ -47,11 +47,10 @@ def side(value: str = "field_value", sigmas: float = SIGMAS) -> Column:
 def with_baseline(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every record the baseline of its own key.
 
-    The keys are measured first, which takes a scan but no compaction of writes. While their
-    baselines fit a broadcast, the records are then judged where they are.
+    ``records`` are read twice. While the baselines fit a broadcast, no record is shuffled.
     """
-    size = lookup_size(records, keys)
-    return lookup_join(records, baselines(records, keys), keys, "point_time", lookup_bytes=size)
+    lookup, size = measured_lookup(baselines(records, keys), keys)
+    return lookup_join(records, lookup, keys, "point_time", lookup_bytes=size)
 
 
 def outliers(rows: DataFrame, value: str = "field_value", sigmas: float = SIGMAS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY, HOUR
 from gaugeline.operators.anomalies import SIGMAS, baselines, outliers
-from gaugeline.operators.joins import ROW_BYTES, lookup_join, lookup_size
+from gaugeline.operators.joins import ROW_BYTES, lookup_join, measured_lookup
 from gaugeline.operators.series import summarise
 
 _JOIN_BUCKET = 16 * DAY
@@ -76,7 +76,7 @@ def view_anomaly_counts(
     ranges = _Ranges.of(views)
     records = ranges.spanned(records)
     by_view = baselines(ranges.paired(records), ["view_id", "range_start", "range_stop", *keys])
-    size = ranges.view_count * lookup_size(records, keys)
+    by_view, size = measured_lookup(by_view, keys)
     judged = lookup_join(records, by_view, keys, "point_time", lookup_bytes=size)
     flagged = outliers(judged.where(_in_view("point_time")), sigmas=sigmas)
     return flagged.groupBy("view_id", "range_stop", *keys).agg(F.count("*").alias("anomaly_count"))

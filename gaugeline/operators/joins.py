@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.workspace import measured
+
 SALTS = 8
 BROADCAST_BYTES = 64 * 2**20
 # What a row of a few numbers takes in a join's hash table.
@@ -25,10 +27,11 @@ def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if row_count * ROW_BYTES <= BROADCAST_BYTES else lookup
 
 
-def lookup_size(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Measure the bytes of a lookup that holds a few numbers for each key of ``rows``."""
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + ROW_BYTES
-    return rows.select(*keys).distinct().agg(F.sum(row_bytes)).first()[0] or 0
+def measured_lookup(lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Compute a lookup of a few numbers per key, and measure its bytes on the way."""
+    key_bytes = " + ".join(f"coalesce(octet_length(string(`{key}`)), 0)" for key in keys) or "0"
+    kept, size = measured(lookup, bytes=f"coalesce(sum({key_bytes} + {ROW_BYTES}), 0)")
+    return kept, size["bytes"]
 
 
 def lookup_join(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.cells import is_finite
 from gaugeline.functions.clock import in_range
 from gaugeline.functions.line_protocol import field_set, series_key
+from gaugeline.workspace import stage
 
 
 def _columns_of_type(rows: DataFrame, type_name: str) -> list[str]:
@@ -154,6 +155,12 @@ def current_records(rows: DataFrame, field: str | None = None) -> DataFrame:
     return records.where("field_value IS NOT NULL")
 
 
+def rereadable_records(rows: DataFrame, field: str | None = None) -> DataFrame:
+    """``current_records`` for work that reads them twice: a write log is compacted only once."""
+    records = current_records(rows, field)
+    return stage(records) if "write_id" in rows.columns else records
+
+
 def summarise(
     rows: DataFrame, groups: Sequence[Column | str], **figures: Callable[[str], Column]
 ) -> DataFrame:

@@ -21,6 +21,10 @@ from gaugeline.plans.standard import (
 from gaugeline.sources.catalog import load_table
 
 
+def _kept_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rereadable_records(climate_writes(spark, data_dir), TEMPERATURE)
+
+
 def hourly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean temperature per clock hour, labelled with the hour's end.
 
@@ -86,7 +90,7 @@ def temperature_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
     A share far from the usual few percent shows where the two-sigma rule does not suit a station.
     """
-    return anomalies.anomaly_summary(temperatures(spark, data_dir), STATION).selectExpr(
+    return anomalies.anomaly_summary(_kept_temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "reading_count",
         "mean AS mean_c",
@@ -100,7 +104,7 @@ def temperature_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def most_extreme_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's anomaly farthest from its mean, and when it happened."""
-    extreme = anomalies.most_extreme(temperatures(spark, data_dir), STATION)
+    extreme = anomalies.most_extreme(_kept_temperatures(spark, data_dir), STATION)
     return extreme.selectExpr("station", "point_time", "field_value AS temperature_c", "z_score")
 
 
@@ -124,7 +128,7 @@ def seasonal_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFr
 
     A baseline over all seasons misses a warm day in winter; one per month finds it.
     """
-    return anomalies.seasonal_anomalies(temperatures(spark, data_dir), STATION).selectExpr(
+    return anomalies.seasonal_anomalies(_kept_temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "point_time",
         "field_value AS temperature_c",
@@ -153,7 +157,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per event, with its peak, is easier to review than one per flagged hour.
     """
-    return anomalies.anomaly_episodes(temperatures(spark, data_dir), STATION).selectExpr(
+    return anomalies.anomaly_episodes(_kept_temperatures(spark, data_dir), STATION).selectExpr(
         "station",
         "if(side < 0, 'cold', 'warm') AS side",
         "first_time",
@@ -177,7 +181,7 @@ def dashboard_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly counter of every dashboard view, judged within the view's own range."""
     writes = series.select_rows(load_table(spark, data_dir, "climate_points"), MEASUREMENT)
-    records = series.current_records(writes, TEMPERATURE)
+    records = series.rereadable_records(writes, TEMPERATURE)
     views = load_table(spark, data_dir, "dashboard_views")
     return dashboard.view_anomaly_counts(records, STATION, views).drop("range_stop")
 

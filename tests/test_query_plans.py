@@ -4,26 +4,27 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from gaugeline import workspace
 from gaugeline.operators.anomalies import sigma_anomalies
-from gaugeline.operators.joins import lookup_join, lookup_size
+from gaugeline.operators.joins import lookup_join, measured_lookup
 from gaugeline.plans import climate, traffic, web
+from gaugeline.plans.standard import write_log
 from gaugeline.session import sql_settings
 
-# Per query, the number of shuffles that it needs.
+# Per query, the number of shuffles in the plan that it returns.
 SHUFFLES = {
     climate.hourly_mean_temperature: 2,
     climate.sliding_mean_temperature: 2,
     climate.hourly_gap_fill: 2,
     climate.climate_series_gaps: 2,
-    climate.temperature_anomalies: 2,
-    climate.seasonal_temperature_anomalies: 2,
+    climate.temperature_anomalies: 0,
+    climate.seasonal_temperature_anomalies: 0,
     climate.trailing_baseline_anomalies: 2,
     climate.dashboard_window_means: 2,
-    climate.dashboard_anomaly_count: 3,
+    climate.dashboard_anomaly_count: 1,
     traffic.traffic_batch_window_totals: 1,
     traffic.traffic_turning_movements: 1,
     traffic.traffic_most_recent_rows: 0,
@@ -45,6 +46,29 @@ def test_a_query_scans_once_and_shuffles_no_more_than_it_must(spark, standard_ta
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [query for query in SHUFFLES if query.__module__ == climate.__name__],
+    ids=lambda query: query.__name__,
+)
+def test_all_jobs_of_a_query_together_read_the_log_once(spark, odd_tables, monkeypatch, query):
+    rows_read, read_parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+    row_count = spark.read.parquet(write_log(odd_tables)).count()
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counting(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        return rows.mapInArrow(count_rows, rows.schema) if write_log(odd_tables) in paths else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_counting)
+    query(spark, odd_tables).collect()
+    assert rows_read.value == row_count
+
+
 def test_filters_and_columns_reach_the_scan(spark, standard_tables):
     with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(climate.dashboard_latest_temperature(spark, standard_tables))
@@ -58,7 +82,8 @@ def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_large(spark):
     rows = spark.range(1000).selectExpr("id", "'hot' AS key")
     lookup = rows.groupBy("key").count().withColumn("key", F.expr("if(count > 0, key, '')"))
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = lookup_join(rows, lookup, ["key"], "id", lookup_bytes=lookup_size(rows, ["key"]))
+        lookup, size = measured_lookup(lookup, ["key"])
+        joined = lookup_join(rows, lookup, ["key"], "id", lookup_bytes=size)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) < 500
 
@@ -81,7 +106,7 @@ def test_adaptive_execution_can_split_a_hot_series_beyond_its_salts(spark):
 
 def test_long_keys_count_towards_the_size_of_a_lookup(spark):
     rows = spark.range(10).selectExpr("repeat(string(id % 2), 1000) AS key")
-    assert 2000 < lookup_size(rows, ["key"]) < 3000
+    assert 2000 < measured_lookup(rows.distinct(), ["key"])[1] < 3000
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
