@@ -8,6 +8,7 @@ Nulls, empty texts, repeated rows and empty tables are treated as each operator
 stage but the last returns exactly the columns that it was given, whatever their names.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from gaugeline.llm.near_duplicates import drop_near_duplicates
 from gaugeline.llm.quality_classifier import score_quality
 from gaugeline.llm.sentence_pieces import encode_pieces
 from gaugeline.llm.toxicity import score_toxicity
+from gaugeline.session import build_session
 from gaugeline.workspace import stage
 
 
@@ -73,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
