@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.words import utf8_bytes
 
-# Array code needs some twenty times the size of its text, so it gets this much at once.
-SLICE_BYTES = 2 * 2**20
+# Array code needs some forty times the size of its text, so it gets this much at once.
+SLICE_BYTES = 2**19
 _ROW_BYTES = 512
 
 

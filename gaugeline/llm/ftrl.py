@@ -35,6 +35,12 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
 
+class Example(NamedTuple):
+    coordinates: np.ndarray
+    values: np.ndarray
+    label: int
+
+
 # Turns texts into vectors, of the grams whose bucket is marked in the second argument.
 Featurizer = Callable[[pa.Array, np.ndarray], SparseRows]
 
@@ -53,7 +59,7 @@ class Training:
 
     max_rows: int = 50_000
     max_bytes: int = 256 * 2**20
-    max_buckets: int = 2**15
+    max_buckets: int = 2**14
     min_evidence: float = 2.0
     alpha: float = 2.0
     beta: float = 1.0
@@ -158,10 +164,28 @@ def _vectors(featurize: Featurizer, buckets: np.ndarray) -> Column:
     return map_texts("text", vectorize, "array<struct<key: long, value: float>>")
 
 
+def _admitted(vectors: pa.Table, training: Training) -> tuple[np.ndarray, list[Example]]:
+    """The keys of the grams with enough evidence, and the examples over them in a fixed order."""
+    labels, entries = vectors["label"].to_numpy(), pc.list_flatten(vectors["vector"])
+    keys = np.sort(pc.unique(pc.struct_field(entries, "key")))
+    counts, examples = np.zeros((len(keys), 2), np.int32), []
+    for vector, label in zip(vectors["vector"], labels):
+        own, values = (field.to_numpy() for field in vector.values.flatten())
+        coordinates = np.searchsorted(keys, own).astype(np.int32)
+        counts[coordinates, label] += 1
+        examples.append(Example(coordinates, values, label))
+
+    telling = _evidence(counts, np.bincount(labels, minlength=2)) >= training.min_evidence
+    for number, (coordinates, values, label) in enumerate(examples):
+        kept = telling[coordinates]
+        examples[number] = Example(coordinates[kept], values[kept], label)
+    return keys, [examples[at] for at in np.lexsort([labels, vectors["order"].to_numpy()])]
+
+
 def follow_regularised_leader(
-    examples: Sequence[tuple[np.ndarray, np.ndarray, int]], dimension: int, training: Training
+    examples: Sequence[Example], dimension: int, training: Training
 ) -> np.ndarray:
-    """Fit weights, and a bias after them, to examples of coordinates, their values and a label."""
+    """Fit a weight for each coordinate below ``dimension``, and a bias after them."""
     pull, squares = np.zeros(dimension + 1), np.zeros(dimension + 1)
 
     def weights_for(pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -195,20 +219,9 @@ def fit(
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     sample = labelled_sample(documents, labels, training)
     vector = _vectors(featurize, _promising_buckets(sample, featurize, training))
-    table = sample.select(F.xxhash64("text").alias("order"), "label", vector.alias("vector"))
-    table = table.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
-
-    vectors, outcomes = table["vector"].combine_chunks(), table["label"].to_numpy()
-    rows = pc.list_parent_indices(vectors).to_numpy()
-    keys, values = (field.to_numpy() for field in vectors.flatten().flatten())
-    keys, columns = np.unique(keys, return_inverse=True)
-    counts = np.bincount(2 * columns + outcomes[rows], minlength=2 * len(keys)).reshape(-1, 2)
-    telling = _evidence(counts, np.bincount(outcomes, minlength=2)) >= training.min_evidence
-
-    admitted = telling[columns]
-    cuts = np.searchsorted(rows[admitted], np.arange(1, len(outcomes)))
-    examples = zip(np.split(columns[admitted], cuts), np.split(values[admitted], cuts), outcomes)
-    weights = follow_regularised_leader(list(examples), len(keys), training)
+    vectors = sample.select(F.xxhash64("text").alias("order"), "label", vector.alias("vector"))
+    keys, examples = _admitted(vectors.toArrow(), training)
+    weights = follow_regularised_leader(examples, len(keys), training)
     used = np.flatnonzero(weights[:-1])
     return LinearModel(featurize, keys[used], weights[used], float(weights[-1]))
 

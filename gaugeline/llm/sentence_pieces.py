@@ -9,7 +9,7 @@ segmented once in each slice of texts that holds them, with the same result.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,7 @@ MARKER = "▁"
 TABLE_CHUNKS = 2**19
 TABLE_CHUNK_BYTES = 32
 
+_SLICES_PER_COUNT = 10
 _IDS = pa.list_(pa.int32())
 _Encoder = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
@@ -74,10 +75,11 @@ def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    parts = (batch[0][part] for batch in batches for part in slices(batch[0]))
+    for some in batched(parts, _SLICES_PER_COUNT):
         counts = [
             pa.table({"chunk": chunks.vocabulary.cast(pa.binary()), "n": np.bincount(chunks.ids)})
-            for chunks in (_split_chunks(batch[0][part]) for part in slices(batch[0]))
+            for chunks in map(_split_chunks, some)
         ]
         by_chunk = pa.concat_tables(counts).group_by("chunk", use_threads=False)
         yield from by_chunk.aggregate([("n", "sum")]).rename_columns(["chunk", "n"]).to_batches()
