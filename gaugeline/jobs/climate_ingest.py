@@ -9,7 +9,7 @@ from gaugeline.jobs.point_store import RAW_PERIOD, upsert_points
 from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import climate_csv
 from gaugeline.sources import text_files
-from gaugeline.workspace import measured, staged
+from gaugeline.workspace import measured, staged, temporary_stages
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +20,7 @@ def audit_climate_files(spark: SparkSession, folder: str) -> DataFrame:
     return climate_csv.audit_files(climate_csv.parse_lines(lines))
 
 
+@temporary_stages()
 def load_climate_files(
     spark: SparkSession,
     folder: str,

@@ -7,7 +7,7 @@ from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators.graph import edge_list
 from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import StoredTable
-from gaugeline.workspace import checkpoint
+from gaugeline.workspace import checkpoint, temporary_stages
 
 
 def load_edge_list(
@@ -35,6 +35,7 @@ def audit_citation_files(spark: SparkSession, csv_path: str, separator: str = ",
     return edge_list.citation_kinds(text_files.read_citation_files(spark, csv_path, separator))
 
 
+@temporary_stages()
 def import_citation_files(
     spark: SparkSession,
     csv_path: str,
@@ -60,6 +61,7 @@ def import_citations(rows: DataFrame, location: str, strict: bool = False) -> Lo
     return report
 
 
+@temporary_stages()
 def cut_trial_graph_from_files(
     spark: SparkSession,
     csv_path: str,

@@ -19,7 +19,7 @@ from gaugeline.jobs.quarantine import LoadReport, quarantine_path, set_aside
 from gaugeline.operators import protocol_dump, series
 from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import Progress, StoredTable, read_rows
-from gaugeline.workspace import checkpoint, stage, staged
+from gaugeline.workspace import checkpoint, stage, staged, temporary_stages
 
 RETENTION = 30 * DAY
 RAW_PERIOD = "month"
@@ -125,6 +125,7 @@ def export_line_protocol(spark: SparkSession, source: str, folder: str) -> DataF
     return lines
 
 
+@temporary_stages()
 def import_line_protocol(
     spark: SparkSession, folder: str, target: str, ticks_per_second: int = 1, strict: bool = False
 ) -> LoadReport:

@@ -21,7 +21,7 @@ from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import KAFKA_SCHEME, PARTITIONS, Delivery, open_log
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.streaming.traffic import read_window_totals, stream_window_totals
-from gaugeline.workspace import staged
+from gaugeline.workspace import staged, temporary_stages
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def _state_folder(log: str, state: str | None) -> str:
     return str(state or log)
 
 
+@temporary_stages()
 def publish_export(
     spark: SparkSession,
     csv_path: str,
@@ -136,6 +137,7 @@ def _has_merged(spark: SparkSession, target: str, delivery: str) -> bool:
     return delivery == last or Folder(spark, target).exists(f"_merged/{delivery}")
 
 
+@temporary_stages()
 def merge_export_records(
     spark: SparkSession, csv_path: str, target: str, strict: bool = False, period: str = "day"
 ) -> LoadReport:

@@ -15,7 +15,7 @@ from gaugeline.operators.series import current_points
 from gaugeline.operators.weather import LOCAL_LAYOUT, OFFSET_LAYOUT, Layout
 from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import StoredTable
-from gaugeline.workspace import measured
+from gaugeline.workspace import measured, temporary_stages
 
 LAYOUTS = {"offset": OFFSET_LAYOUT, "local": LOCAL_LAYOUT}
 
@@ -48,6 +48,7 @@ def check_retention_fit(
     return weather.retention_fit(rows, chosen, now, retention)
 
 
+@temporary_stages()
 def load_weather_files(
     spark: SparkSession,
     target: str,

@@ -5,7 +5,8 @@ Everything written goes to the shared folder that the cluster names in ``spark.c
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_open_block: ContextVar[ExitStack | None] = ContextVar("temporary_stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may do without the setting."""
@@ -46,25 +49,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, which suits large data that is read often.
 
-    The planner also learns the true size, whereas a checkpoint inherits an estimate.
+    The planner also learns the true size, whereas a checkpoint inherits an estimate. The table
+    lasts until the application ends, unless it is made under ``temporary_stages``.
     """
-    return _through_parquet(rows, scratch_folder(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    if block := _open_block.get():
+        shared, _, name = path.rpartition("/")
+        block.callback(Folder(spark, shared).discard, name)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``stage``, but the table is removed at the end of the ``with`` block."""
-    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
-    name = shared.new_name("gaugeline-stage")
-    try:
-        yield _through_parquet(rows, f"{shared.path}/{name}")
-    finally:
-        shared.discard(name)
+def temporary_stages() -> Iterator[None]:
+    """At the end of a block, or of a decorated function, remove what it has staged."""
+    with ExitStack() as block:
+        block.callback(_open_block.reset, _open_block.set(block))
+        yield
 
 
-def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage ``rows`` for the length of a ``temporary_stages`` block."""
+    with temporary_stages():
+        yield stage(rows)
 
 
 @contextmanager

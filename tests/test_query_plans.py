@@ -1,6 +1,7 @@
 """Properties of physical plans that decide whether a query holds up on large data."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -115,6 +116,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_temporary_stages_are_removed_and_others_stay(spark):
+    lasting = workspace.stage(spark.range(3))
+    with workspace.staged(lasting) as passing:
+        files = [Path(name.removeprefix("file://")) for name in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert workspace.stage(lasting).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

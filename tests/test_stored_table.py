@@ -82,6 +82,7 @@ def test_expiry_keeps_the_boundary_and_frees_storage(spark, tmp_path, table):
     on_storage = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
     assert_rows(table.read(), [FEBRUARY, MARCH])
     assert_rows(on_storage, [FEBRUARY, MARCH])
+    assert table.unused_paths() == []
 
 
 def test_folders_of_an_earlier_run_are_listed_but_never_removed(table, monkeypatch):
