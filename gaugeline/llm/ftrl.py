@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import map_texts, slices, struct_of, valid_text, with_fields
 from gaugeline.llm.words import hashed_grams
-from gaugeline.workspace import measured, stage
+from gaugeline.workspace import measured, stage, temporary_stages
 
 # A gram's key is wide enough that even a very long text hits no weight by chance. The key's
 # leading bits are its bucket, which is coarse enough to index a dense array.
@@ -207,6 +207,7 @@ def follow_regularised_leader(
     return weights_for(pull, np.sqrt(squares))
 
 
+@temporary_stages()
 def fit(
     documents: DataFrame, labels: DataFrame, label: str, featurize: Featurizer, training: Training
 ) -> LinearModel:

@@ -27,7 +27,7 @@ from gaugeline.llm.batches import map_texts, slices, struct_of, unused_name, val
 from gaugeline.llm.similarity_sketch import Banding, band_keys, linked_groups, shingle_sets
 from gaugeline.operators.graph.components import weak_components
 from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
-from gaugeline.workspace import checkpoint, counted, stage
+from gaugeline.workspace import checkpoint, counted, stage, temporary_stages
 
 # A set weighs at least this many shingles, which bounds the number of sets in a tile as well.
 _MIN_WEIGHT = 512
@@ -206,10 +206,9 @@ def _verified_links(groups: DataFrame, texts: DataFrame, similarity: Similarity)
     return cells.groupBy("group", "low", "high").applyInArrow(link, "src long, dst long")
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The sketched rows, and for each ``fingerprint`` the ``first`` row of its class."""
-    sketched = stage(_sketched(documents, similarity))
-    sets = stage(_distinct_sets(sketched))
+@temporary_stages()
+def _linked(sets: DataFrame, documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The sets that have a link, each with the ``group_id`` of its class, and their number."""
     members = stage(_bucket_members(sets))
     texts = stage(_texts_of(members, sets, documents))
 
@@ -220,8 +219,14 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     undecided = _undecided(stage(_within_reach(undecided, texts, similarity)))
     further = _verified_links(undecided.withColumnRenamed("bucket", "group"), texts, similarity)
     classes = weak_components(classes.toDF("src", "dst").union(further))
+    return counted(sets.join(classes, "id").select("fingerprint", "first", "group_id"))
+
 
-    linked, count = counted(sets.join(classes, "id").select("fingerprint", "first", "group_id"))
+def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The sketched rows, and for each ``fingerprint`` the ``first`` row of its class."""
+    sketched = stage(_sketched(documents, similarity))
+    sets = stage(_distinct_sets(sketched))
+    linked, count = _linked(sets, documents, similarity)
     firsts = linked.groupBy("group_id").agg(F.min("first").alias("least"))
     linked = lookup_join(linked, firsts, ["group_id"], "first", lookup_bytes=count * ROW_BYTES)
     resolved = sets.join(

@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from gaugeline.llm.batches import slices, struct_of, valid_text, with_fields
 from gaugeline.llm.words import Words, cut_words, utf8_bytes
-from gaugeline.workspace import stage
+from gaugeline.workspace import stage, temporary_stages
 
 MARKER = "▁"
 # Together these bound the table that is broadcast.
@@ -122,6 +122,7 @@ def _join_ids(chunks: Words, table: pa.Table, processor: SentencePieceProcessor)
     return pa.ListArray.from_arrays(in_place.offsets.take(chunks.bounds), in_place.values)
 
 
+@temporary_stages()
 def _encoder(documents: DataFrame, model: PieceModel, max_chunks: int, text: str) -> _Encoder:
     """Build and broadcast the chunk table of ``documents``, and return what a task calls."""
     table = chunk_table(documents, model, max_chunks, text).toArrow().combine_chunks()
