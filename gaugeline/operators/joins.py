@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.workspace import measured
+from gaugeline.workspace import Keep, checkpoint, measured
 
 SALTS = 8
+HOT_KEYS = 2**16
 BROADCAST_BYTES = 64 * 2**20
 # What a row of a few numbers takes in a join's hash table.
 ROW_BYTES = 128
@@ -56,6 +57,24 @@ def lookup_join(
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keep: Keep = checkpoint
+) -> DataFrame:
+    """Attach a few numbers per key, by an inner or left join, without shuffling a hot key's rows.
+
+    This suits a lookup with too many keys to copy once per salt. Its ``row_count`` says how many
+    rows each key has, and is not attached. A key is hot if it has more than one in ``HOT_KEYS`` of
+    them, so fewer than that many are hot, and those can be broadcast at any size.
+    """
+    lookup, size = measured(lookup, keep, keys="count(*)", total="coalesce(sum(row_count), 0)")
+    if size["keys"] * ROW_BYTES <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup.drop("row_count")), key, how)
+    is_hot = F.col("row_count") > size["total"] / HOT_KEYS
+    hot, cold = (lookup.where(part).drop("row_count") for part in (is_hot, ~is_hot))
+    others = rows.join(F.broadcast(hot), key, "left_anti").join(cold, key, how)
+    return rows.join(F.broadcast(hot), key).unionByName(others)
+
+
 def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those that may share their key with ``others``, and those that do not.
 
