@@ -1,7 +1,7 @@
 """Jobs that start from the traffic CSV export: publishing it, and keeping its latest records.
 
-Each may be run again and again on a folder that gains files. It takes only those whose content it
-has not delivered to the same place before.
+Each may be run again and again on a folder that gains files, or whose files gain rows at their
+ends. It takes only what it has not delivered to the same place before.
 """
 
 import logging
@@ -16,7 +16,7 @@ from gaugeline.operators.feed_health import REPLAY_ORDER
 from gaugeline.operators.ordering import first_rows, with_position
 from gaugeline.operators.traffic import SENSOR
 from gaugeline.sources import text_files
-from gaugeline.sources.file_ledger import claim_new_files
+from gaugeline.sources.file_ledger import claim_new_rows
 from gaugeline.sources.files import Folder
 from gaugeline.sources.message_log import KAFKA_SCHEME, PARTITIONS, Delivery, open_log
 from gaugeline.sources.stored_table import StoredTable
@@ -63,13 +63,17 @@ def publish_export(
     """
     state, extent = _state_folder(log, state), limit or "all"
     target = open_log(spark, log, partitions, state)
-    ledger = f"{state}/_files/{extent}"
-    new = claim_new_files(spark, csv_path, ledger, lambda name: target.holds(f"{name}-{extent}"))
+    new = claim_new_rows(
+        spark,
+        csv_path,
+        ledger=f"{state}/_files/{extent}",
+        read=lambda paths: read_export(spark, csv_path, multi_line, paths),
+        has_arrived=lambda name: target.holds(f"{name}-{extent}"),
+    )
     if new is None:
         target.create()
         return _NOTHING_NEW
-    rows = read_export(spark, csv_path, multi_line, new.paths)
-    return publish_rows(rows, log, f"{new.name}-{extent}", limit, strict, state, partitions)
+    return publish_rows(new.rows, log, f"{new.name}-{extent}", limit, strict, state, partitions)
 
 
 def publish_rows(
@@ -142,12 +146,17 @@ def merge_export_records(
     spark: SparkSession, csv_path: str, target: str, strict: bool = False, period: str = "day"
 ) -> LoadReport:
     """Merge the new pages of the export into the table of records, as later than all before."""
-    new = claim_new_files(spark, csv_path, f"{target}/_files", partial(_has_merged, spark, target))
+    new = claim_new_rows(
+        spark,
+        csv_path,
+        ledger=f"{target}/_files",
+        read=lambda paths: read_export(spark, csv_path, only=paths),
+        has_arrived=partial(_has_merged, spark, target),
+    )
     if new is None:
         return _NOTHING_NEW
     later = F.col("row_id") + StoredTable(spark, target).progress.get("last row", 0)
-    rows = read_export(spark, csv_path, only=new.paths).withColumn("row_id", later)
-    return merge_records(rows, target, new.name, strict, period)
+    return merge_records(new.rows.withColumn("row_id", later), target, new.name, strict, period)
 
 
 def merge_records(

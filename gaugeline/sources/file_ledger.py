@@ -1,38 +1,74 @@
-"""A record of the files that a job has delivered, so that a growing folder counts each once.
+"""A record of the files that a job has delivered, so that a growing folder counts each row once.
 
-A file is known by its content: one that is written again, renamed or copied is not new, and one
-whose content has changed is new as a whole. Only files with an unknown path, size or modification
-time are opened to find that out.
+A file is known by its content: one that is written again, renamed or copied is not new. Of a file
+that has gained rows at its end, only those are new, and one changed in any other way is new as a
+whole. Only files with an unknown path, size or modification time are opened to find that out.
 """
 
 from collections.abc import Callable
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.operators.joins import lookup_join, measured_lookup
 from gaugeline.sources import text_files
 from gaugeline.sources.stored_table import StoredTable
 from gaugeline.workspace import checkpoint
 
 _STAMP = ["file_path", "file_size", "file_modification_time"]
+_PLACES = ("file_path", "file_id", "line_no", "row_id")
+_EXTENT = "struct<last_line: long, digest: string>"
 
 
-class NewFiles(NamedTuple):
-    """The ``file_path`` of each new file, and a name for their delivery."""
+class NewRows(NamedTuple):
+    """The rows that were not delivered before, and a name for their delivery."""
 
     name: str
-    paths: list[str]
+    rows: DataFrame
 
 
-def claim_new_files(
-    spark: SparkSession, folder: str, ledger: str, has_arrived: Callable[[str], bool]
-) -> NewFiles | None:
-    """Enter the new files of ``folder`` in the table at ``ledger``, and return them, if any.
+def _extents(rows: DataFrame) -> DataFrame:
+    """Per ``file_path``, its ``extent``: the number of its last row, and a digest of all cells."""
+    cells = [F.coalesce(name, F.lit("")) for name in rows.columns if name not in _PLACES]
+    extent = F.struct(F.max("line_no"), text_files.digest_of(*cells)).cast(_EXTENT)
+    return rows.groupBy("file_path").agg(extent.alias("extent"))
 
-    The caller then delivers them under the name returned. If it stops before, the next call learns
-    from ``has_arrived`` that the target lacks that delivery, and takes the files for new again.
+
+def _undelivered(rows: DataFrame, files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Drop the rows with which each of ``files`` begins, if they are what it held last time."""
+    latest = (
+        entries.join(files, "file_path", "left_semi")
+        .groupBy("file_path")
+        .agg(F.max_by("digest", "entry_no").alias("digest"))
+    )
+    known = entries.where("extent IS NOT NULL").select("digest", "extent")
+    before, size = measured_lookup(latest.join(known, "digest").drop("digest"), ["file_path"])
+    if not size:
+        return rows
+
+    def rows_where(condition: str, extents: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, extents, ["file_path"], "line_no", "left", size)
+        return joined.where(condition).select(rows.columns)
+
+    openings = _extents(rows_where("line_no <= extent.last_line", before))
+    unchanged = checkpoint(openings.intersect(before))
+    return rows_where("line_no > coalesce(extent.last_line, 0)", unchanged)
+
+
+def claim_new_rows(
+    spark: SparkSession,
+    folder: str,
+    ledger: str,
+    read: Callable[[list[str]], DataFrame],
+    has_arrived: Callable[[str], bool],
+) -> NewRows | None:
+    """Enter the new files of ``folder`` in the table at ``ledger``, and return their new rows.
+
+    ``read`` gives the text cells, ``file_path`` and ``line_no`` of the files with the given paths.
+    The caller delivers the rows under the name returned. If it stops before, the next call learns
+    from ``has_arrived`` that the target lacks that delivery, and takes them for new again.
     """
     table, files = StoredTable(spark, ledger), text_files.list_files(spark, folder)
     last = table.progress.get("delivery")
@@ -45,9 +81,18 @@ def claim_new_files(
     if not touched:
         return None
 
+    def enter(entries: DataFrame, name: str) -> None:
+        marks = {"delivery": F.lit(name), "entry_no": F.lit(table.version)}
+        table.append(entries.withColumns(marks), {"delivery": name})
+
     files = checkpoint(files.join(text_files.content_digests(spark, folder, touched), "file_path"))
     unknown = files.join(table.read(), "digest", "left_anti") if table.exists else files
     new = dict(unknown.groupBy("digest").agg(F.min("file_path")).collect())
-    name = sha256("".join(sorted(new)).encode()).hexdigest()[:32] if new else ""
-    table.append(files.withColumn("delivery", F.lit(name)), {"delivery": name})
-    return NewFiles(name, list(new.values())) if new else None
+    if not new:
+        enter(files.withColumn("extent", F.lit(None).cast(_EXTENT)), "")
+        return None
+
+    name, whole = sha256("".join(sorted(new)).encode()).hexdigest()[:32], read(list(new.values()))
+    rows = _undelivered(whole, files, table.read()) if table.exists else whole
+    enter(files.join(_extents(whole), "file_path", "left"), name)
+    return NewRows(name, rows)

@@ -171,8 +171,13 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("file_path", "file_size", "file_modification_time")
 
 
+def digest_of(*values: Column | str) -> Column:
+    """An aggregate digest of a group's ``values``, whatever the order of its rows."""
+    halves = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20)")) for seed in (1, 2))
+    return F.md5(F.concat_ws(" ", *halves))
+
+
 def content_digests(spark: SparkSession, path: str, only: Sequence[str]) -> DataFrame:
     """A ``digest`` of the lines of each ``file_path``, in whatever order and splits they lie."""
     lines = _marked(_reader(spark, path).load(format="text"), only)
-    halves = (F.sum(F.xxhash64(F.lit(seed), "value").cast("decimal(20)")) for seed in (1, 2))
-    return lines.groupBy("file_path").agg(F.md5(F.concat_ws(" ", *halves)).alias("digest"))
+    return lines.groupBy("file_path").agg(digest_of("value").alias("digest"))

@@ -3,7 +3,7 @@ import gzip
 import pytest
 
 from gaugeline.sources import text_files
-from gaugeline.sources.file_ledger import claim_new_files
+from gaugeline.sources.file_ledger import claim_new_rows
 from tests.support import assert_rows, write_lines
 
 HEADERS = {"Name": "name", "Size (m)": "size"}
@@ -68,12 +68,16 @@ def test_a_csv_file_that_spark_would_skip_is_named(spark, tmp_path, hidden):
 
 
 def test_a_file_is_new_until_its_content_has_arrived(spark, tmp_path):
-    arrived = set()
+    arrived, folder = set(), f"{tmp_path}/in"
+
+    def read(paths):
+        lines = text_files.read_numbered_lines(spark, folder)
+        return lines.where(lines["file_path"].isin(paths))
 
     def claim(arrives: bool = True) -> list[str]:
-        new = claim_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/ledger", arrived.__contains__)
+        new = claim_new_rows(spark, folder, f"{tmp_path}/ledger", read, arrived.__contains__)
         arrived.update([new.name] if new and arrives else [])
-        return sorted(path.rpartition("/")[2] for path in new.paths) if new else []
+        return sorted(row.file_path.rpartition("/")[2] for row in new.rows.collect()) if new else []
 
     write_lines(tmp_path / "in" / "a.csv", ["x"])
     assert claim(arrives=False) == ["a.csv"]

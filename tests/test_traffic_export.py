@@ -110,6 +110,39 @@ def test_a_growing_folder_counts_each_file_once_also_after_a_stop(spark, tmp_pat
     assert read_rows(spark, quarantine_path(log)).count() == 1
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_only_the_rows_added_to_a_file_are_published(spark, tmp_path, log, multi_line):
+    first = '"a\n\na"' if multi_line else "a"
+
+    def publish(name: str, *records: str) -> int:
+        counts = [(record, "7", "2024-07-08T12:30:00", 1) for record in records]
+        write_export(tmp_path / "pages" / name, *counts)
+        folder = tmp_path / "pages"
+        return traffic_export.publish_export(spark, folder, log, multi_line=multi_line).sent
+
+    assert publish("1.csv", first, "b") == 2
+    assert publish("1.csv", first, "b", "b") == 1
+    assert publish("copy.csv", first, "b", "b") == 0
+    assert publish("copy.csv", first, "b", "b", "c") == 1
+    assert publish("1.csv", "d") == 1
+    assert publish("1.csv", "d", "e") == 1
+    assert [payload["record_id"][0] for payload in payloads_in_order(spark, log)] == list("abbcde")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_rows_added_to_an_old_page_undo_no_revision_also_after_a_failure(spark, tmp_path):
+    folder, target, time = tmp_path / "pages", str(tmp_path / "records"), "2024-07-08T12:30:00"
+    write_export(folder / "1.csv", ("a", "7", time, 5))
+    write_export(folder / "2.csv", ("a", "7", time, 8))
+    traffic_export.merge_export_records(spark, folder, target)
+    write_export(folder / "1.csv", ("a", "7", time, 5), ("b", "7", time, 1), ("x", "7", time, "?"))
+    with pytest.raises(BadInputError):
+        traffic_export.merge_export_records(spark, folder, target, strict=True)
+    assert traffic_export.merge_export_records(spark, folder, target) == LoadReport(1, 1)
+    records = traffic_export.read_records(spark, target)
+    assert_rows(records.select("record_id", "volume", "version_count"), [("a", 8, 2), ("b", 1, 1)])
+
+
 def test_a_page_written_again_does_not_undo_a_revision(spark, tmp_path):
     for page, volume in [(1, 5), (2, 8), (1, 5)]:
         path = write_export(tmp_path / f"{page}.csv", ("a", "7", "2024-07-08T12:30:00", volume))
