@@ -10,7 +10,8 @@
    link within a bucket is therefore lost.
 
 Comparisons run in tiles of bounded size, which return one link per member, never all pairs. Only
-the texts of sets that share a bucket are shuffled.
+the texts of sets that share a bucket are shuffled, and no join gathers the rows of a large bucket,
+class or group of copies in one task.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.batches import map_texts, slices, struct_of, unused_name, valid_text, with_fields
 from gaugeline.llm.similarity_sketch import Banding, band_keys, linked_groups, shingle_sets
 from gaugeline.operators.graph.components import weak_components
-from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
+from gaugeline.operators.joins import broadcast_if_small, hot_key_join
 from gaugeline.workspace import checkpoint, counted, stage, temporary_stages
 
 # A set weighs at least this many shingles, which bounds the number of sets in a tile as well.
@@ -56,6 +57,10 @@ def _row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
 
 
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key, set size, set fingerprint and buckets. An empty set is like no other."""
     banding = Banding.for_threshold(similarity.threshold, similarity.miss_rate)
@@ -83,6 +88,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
         F.min(first).alias("first"),
         F.max("n_shingles").alias("size"),
         F.first("buckets").alias("buckets"),
+        _row_count(),
     )
     return sets.withColumn("id", F.monotonically_increasing_id())
 
@@ -90,9 +96,8 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """The sets of each bucket that has several, with the least of them as ``pivot``."""
     members = sets.select("id", "size", F.explode("buckets").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    shared, count = counted(ends.where("pivot != last").drop("last"), stage)
-    return members.join(broadcast_if_small(shared, count), "bucket")
+    buckets = members.groupBy("bucket").agg(F.min("id").alias("pivot"), _row_count())
+    return hot_key_join(members, buckets.where("row_count > 1"), "bucket", keep=stage)
 
 
 def _texts_of(members: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -121,20 +126,21 @@ def _undecided(members: DataFrame) -> DataFrame:
 
     Buckets with the same members are taken once.
     """
-    mixed, count = counted(
+    mixed = (
         members.groupBy("bucket", "class")
-        .agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+        .agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("digest"), _row_count())
         .groupBy("bucket")
         .agg(
             F.count("*").alias("classes"),
             F.expr("max(struct(size, class)).class AS largest"),
             F.bit_xor("digest").alias("digest"),
+            F.sum("row_count").alias("row_count"),
         )
         .where("classes > 1")
-        .groupBy("digest", "largest")
+        .groupBy("digest", "largest", "row_count")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return members.join(broadcast_if_small(mixed, count), "bucket").selectExpr(
+    return hot_key_join(members, mixed, "bucket").selectExpr(
         "bucket", "id", "size", "class", "class != largest AS open"
     )
 
@@ -162,9 +168,9 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
         .groupBy("id")
         .agg(F.count("*").alias("private"))
     )
-    smallest, count = counted(members.groupBy("bucket").agg(F.min("size").alias("smallest")))
-    bounded = members.join(broadcast_if_small(private, id_count), "id", "left").fillna(0)
-    bounded = bounded.join(broadcast_if_small(smallest, count), "bucket")
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"), _row_count())
+    bounded = hot_key_join(members, smallest, "bucket")
+    bounded = bounded.join(broadcast_if_small(private, id_count), "id", "left").fillna(0)
     common, threshold = F.col("size") - F.col("private"), similarity.exact_threshold
     union = F.col("private") + F.greatest(common, "smallest")
     return bounded.where(threshold.denominator * common >= threshold.numerator * union)
@@ -189,15 +195,15 @@ def _verified_links(groups: DataFrame, texts: DataFrame, similarity: Similarity)
         return F.greatest(F.ceil(weight / similarity.tile_shingles), F.lit(1))
 
     groups = stage(groups)
-    tile_counts, count = counted(
-        groups.groupBy("group").agg(
-            tiles_for(F.col("open")).alias("n_open"), tiles_for(~F.col("open")).alias("n_other")
-        )
+    tile_counts = groups.groupBy("group").agg(
+        tiles_for(F.col("open")).alias("n_open"),
+        tiles_for(~F.col("open")).alias("n_other"),
+        _row_count(),
     )
     tile = "if(open, pmod(xxhash64(id), n_open), n_open + pmod(xxhash64(id), n_other)) AS tile"
     partner = "explode(sequence(0, if(open, n_open + n_other, n_open) - 1)) AS partner"
     cells = (
-        lookup_join(groups, tile_counts, ["group"], "id", lookup_bytes=count * ROW_BYTES)
+        hot_key_join(groups, tile_counts, "group")
         .join(texts, "id")
         .selectExpr("`group`", "id", "text", tile, partner)
         .where("tile != partner")
@@ -223,16 +229,21 @@ def _linked(sets: DataFrame, documents: DataFrame, similarity: Similarity) -> tu
 
 
 def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The sketched rows, and for each ``fingerprint`` the ``first`` row of its class."""
+    """The sketched rows, and for each ``fingerprint`` the ``first`` row of its class.
+
+    A fingerprint also has its ``row_count``, and is ``alone`` if its class is a single row.
+    """
     sketched = stage(_sketched(documents, similarity))
     sets = stage(_distinct_sets(sketched))
     linked, count = _linked(sets, documents, similarity)
-    firsts = linked.groupBy("group_id").agg(F.min("first").alias("least"))
-    linked = lookup_join(linked, firsts, ["group_id"], "first", lookup_bytes=count * ROW_BYTES)
-    resolved = sets.join(
-        broadcast_if_small(linked.select("fingerprint", "least"), count), "fingerprint", "left"
+    firsts = linked.groupBy("group_id").agg(F.min("first").alias("least"), _row_count())
+    least = hot_key_join(linked, firsts, "group_id").select("fingerprint", "least")
+    return sketched, sets.join(broadcast_if_small(least, count), "fingerprint", "left").selectExpr(
+        "fingerprint",
+        "coalesce(least, first) AS first",
+        "row_count",
+        "row_count = 1 AND least IS NULL AS alone",
     )
-    return sketched, resolved.select("fingerprint", F.coalesce("least", "first").alias("first"))
 
 
 def near_duplicate_classes(
@@ -246,8 +257,10 @@ def near_duplicate_classes(
     Other columns are ignored, and an empty table gives an empty result.
     """
     sketched, classes = _classify(documents, similarity)
-    return sketched.join(classes, "fingerprint").selectExpr(
-        "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
+    rows = hot_key_join(sketched, classes.where("NOT alone"), "fingerprint", "left")
+    component = F.expr("if(first IS NULL, doc_id, first.doc_id)")
+    return rows.withColumn("component_id", component).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
 
 
