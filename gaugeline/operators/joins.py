@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gaugeline.workspace import Keep, checkpoint, measured
 
 SALTS = 8
-HOT_KEYS = 2**16
 BROADCAST_BYTES = 64 * 2**20
+HOT_BYTES = 8 * 2**20
 # What a row of a few numbers takes in a join's hash table.
 ROW_BYTES = 128
 
@@ -58,18 +58,27 @@ def lookup_join(
 
 
 def hot_key_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keep: Keep = checkpoint
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    keep: Keep = checkpoint,
+    extra_bytes: str = "0",
 ) -> DataFrame:
-    """Attach a few numbers per key, by an inner or left join, without shuffling a hot key's rows.
+    """Attach one entry per key, by an inner or left join, without shuffling a hot key's rows.
 
-    This suits a lookup with too many keys to copy once per salt. Its ``row_count`` says how many
-    rows each key has, and is not attached. A key is hot if it has more than one in ``HOT_KEYS`` of
-    them, so fewer than that many are hot, and those can be broadcast at any size.
+    This suits a lookup with too many keys to copy once per salt, and rows too alike to be salted.
+    An entry's ``row_count`` says how many rows have its key, and is not attached. ``extra_bytes``
+    is SQL for what it holds beyond a few numbers. A key is hot if its share of the rows exceeds its
+    entry's share of ``HOT_BYTES``, so the hot entries fit that broadcast at any size.
     """
-    lookup, size = measured(lookup, keep, keys="count(*)", total="coalesce(sum(row_count), 0)")
-    if size["keys"] * ROW_BYTES <= BROADCAST_BYTES:
+    width = f"({ROW_BYTES} + {extra_bytes})"
+    lookup, size = measured(
+        lookup, keep, bytes=f"coalesce(sum({width}), 0)", total="coalesce(sum(row_count), 0)"
+    )
+    if size["bytes"] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.drop("row_count")), key, how)
-    is_hot = F.col("row_count") > size["total"] / HOT_KEYS
+    is_hot = F.expr(f"row_count / {width}") > size["total"] / HOT_BYTES
     hot, cold = (lookup.where(part).drop("row_count") for part in (is_hot, ~is_hot))
     others = rows.join(F.broadcast(hot), key, "left_anti").join(cold, key, how)
     return rows.join(F.broadcast(hot), key).unionByName(others)

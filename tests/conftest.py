@@ -80,8 +80,9 @@ def result(query_runs, query, tables) -> Result:
 
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
-    """Take the paths meant for lookups that are too large to broadcast."""
+    """Take the paths for lookups that are too large to broadcast, but for a few hot keys."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_BYTES", 16 * joins.ROW_BYTES)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -22,15 +22,19 @@ def lookup(rows):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_bytes", [-1, joins.BROADCAST_BYTES])
 def test_a_hot_key_join_equals_a_plain_one(monkeypatch, rows, lookup, how, broadcast_bytes):
-    monkeypatch.setattr(joins, "HOT_KEYS", 4)
+    monkeypatch.setattr(joins, "HOT_BYTES", 4 * joins.ROW_BYTES)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     plain = rows.join(lookup.drop("row_count"), "key", how)
     assert_rows(joins.hot_key_join(rows, lookup, "key", how), rows_of(plain))
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_the_rows_of_a_hot_key_stay_in_their_tasks(spark, monkeypatch, rows, lookup):
-    monkeypatch.setattr(joins, "HOT_KEYS", 4)
+@pytest.mark.parametrize(("extra_bytes", "tasks"), [("0", 8), ("1000", 1)])
+def test_a_hot_keys_rows_stay_in_place_if_its_entry_fits(
+    spark, monkeypatch, rows, lookup, extra_bytes, tasks
+):
+    monkeypatch.setattr(joins, "HOT_BYTES", 4 * joins.ROW_BYTES)
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        placed = joins.hot_key_join(rows, lookup, "key").select("key", F.spark_partition_id())
-        assert len({task for key, task in placed.collect() if key == 0}) == 8
+        joined = joins.hot_key_join(rows, lookup, "key", extra_bytes=extra_bytes)
+        placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) == tasks
