@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from gaugeline.llm.batches import map_texts, slices, struct_of, unused_name, valid_text, with_fields
 from gaugeline.llm.html_lines import PROSE_TAGS, Element, Line, read_lines
 from gaugeline.llm.url_reputation import url_host, url_path
-from gaugeline.operators.joins import ROW_BYTES, broadcast_if_small
+from gaugeline.operators.joins import hot_key_join
 from gaugeline.operators.ordering import in_even_blocks
-from gaugeline.workspace import measured, stage
+from gaugeline.workspace import stage
 
 
 def _prefix_scores(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -77,7 +77,10 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
-    """Per ``url`` and ``version`` of its html, the line numbers ``shared`` with each neighbour."""
+    """Per ``url`` and ``version`` of its html, the line numbers ``shared`` with each neighbour.
+
+    ``row_count`` says how often the page occurs. Pages without a host have no neighbours.
+    """
 
     @F.arrow_udf("array<array<int>>")
     def align(lines: pa.Array, neighbours: pa.Array) -> pa.Array:
@@ -86,14 +89,20 @@ def shared_lines(pages: DataFrame) -> DataFrame:
         return pa.array(shared, pa.list_(pa.list_(pa.int32())))
 
     url = F.col("url")
-    outlines = pages.where(url_host(url) != "").select(
+    outlines = pages.select(
         "url",
         F.xxhash64("html").alias("version"),
         map_texts("html", _line_hashes, "array<int>").alias("lines"),
     )
-    placed = stage(outlines.distinct()).withColumns({"host": url_host(url), "path": url_path(url)})
-    shared = align("lines", F.array_compact(F.array("before", "after")))
-    return _with_neighbours(placed).select("url", "version", shared.alias("shared"))
+    distinct = stage(outlines.groupBy(outlines.columns).agg(F.count("*").alias("row_count")))
+    placed = distinct.withColumns({"host": url_host(url), "path": url_path(url)})
+    neighbours = F.expr("filter(array(before, after), other -> other IS NOT NULL AND host != '')")
+    shared = align("lines", neighbours).alias("shared")
+    return _with_neighbours(placed).select("url", "version", shared, "row_count")
+
+
+def _page_key(version: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", version, "url")))
 
 
 def _unmarked(lines: Sequence[Line]) -> dict[int, Line]:
@@ -179,7 +188,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Repeated rows stay, and are not their own neighbours. Columns with the three names are replaced.
 
     Pairing and alignment see only four bytes per line. The html itself is parsed twice, and
-    shuffled once at most, if the shared lines are too many to broadcast.
+    shuffled once at most, if the shared lines are too many to broadcast. A page that is repeated
+    very often is never shuffled.
     """
 
     @F.arrow_udf("text string, n_chars long, n_shared_lines long")
@@ -194,13 +204,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                     n_shared_lines=np.array([len(set().union(*page)) for page in neighbours]),
                 )
 
-    found, size = measured(
-        shared_lines(pages).where("size(flatten(shared)) > 0"),
-        stage,
-        narrow_rows=f"sum(1 + (octet_length(url) + 4 * size(flatten(shared))) / {ROW_BYTES})",
+    key = unused_name(pages)
+    keyed = pages.withColumn(key, _page_key(F.xxhash64("html")))
+    name = unused_name(keyed)
+    found = shared_lines(pages).where("size(flatten(shared)) > 0 OR row_count > 1")
+    lookup = found.select(
+        _page_key(F.col("version")).alias(key), F.col("shared").alias(name), "row_count"
     )
-    name = unused_name(pages)
-    lookup, match = found.select(F.struct("*").alias(name)), F.col(name)
-    same_page = (F.col("url") == match["url"]) & (F.xxhash64("html") == match["version"])
-    joined = pages.join(broadcast_if_small(lookup, size["narrow_rows"] or 0), same_page, "left")
-    return with_fields(joined, extract(valid_text("html"), match["shared"])).drop(name)
+    joined = hot_key_join(keyed, lookup, key, "left", stage, f"4 * size(flatten({name}))")
+    return with_fields(joined, extract(valid_text("html"), name)).drop(key, name)

@@ -17,8 +17,8 @@ SCHEMAS = {
 }
 # Names that the operators use for working columns or results, and one that needs quoting.
 CLASHING_NAMES = (
-    "_work0 bad block bucket id ids kept key label lines matches n_words Score shard shared size "
-    "vector verdict version weight a.b"
+    "_work0 bad block bucket id ids kept key label lines matches n_words row_count Score shard "
+    "shared size vector verdict version weight a.b"
 ).split()
 
 

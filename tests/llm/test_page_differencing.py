@@ -129,6 +129,19 @@ def test_every_page_gives_exactly_its_article(spark, corpus):
     assert_rows(page_main_texts(spark, corpus).drop("n_shared_lines"), expected)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("url", ["http://a.org/", None])
+def test_an_often_repeated_page_is_not_gathered_in_one_task(spark, url):
+    rows = [(at, f"http://b.org/{at}", unmarked_page(prose(at))) for at in range(1, 40)]
+    rows += [(40, "no host", unmarked_page("other")), *[(0, url, unmarked_page("same"))] * 40]
+    pages = with_clashing_columns(frame(spark, "pages", rows)).repartition(4)
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = extract_main_text(pages).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({page.task for page in found if page.page_id == 0}) == 4
+    expected = [(at, 3 if 0 < at < 40 else 0, "mine") for at, _, _ in rows]
+    assert_rows([(page.page_id, page.n_shared_lines, page.row_count) for page in found], expected)
+
+
 def test_other_columns_pass_through(spark):
     pages = with_clashing_columns(frame(spark, "pages", [(1, "http://a.org/", "<p>a")]))
     result = extract_main_text(pages.selectExpr("*", "0 AS text"))
