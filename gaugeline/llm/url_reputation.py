@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import unused_name
-from gaugeline.operators.joins import ROW_BYTES, lookup_join
+from gaugeline.operators.joins import ROW_BYTES, hot_key_join, lookup_join
 from gaugeline.workspace import measured
 
 # Common public suffixes of two labels. Under any other host name, the suffix is the last label.
@@ -105,13 +105,16 @@ def host_reputations(
 ) -> Posteriors:
     """The posterior rate of bad pages of every ``site`` that occurs in either table's ``url``.
 
-    Each row of ``outcomes`` is one labelled page, unless its boolean ``bad`` is null.
+    Each row of ``outcomes`` is one labelled page, unless its boolean ``bad`` is null. A site's
+    ``row_count`` is its number of rows in ``urls``.
     """
     seen = outcomes.select("url", F.col("bad").cast("boolean")).unionByName(
-        urls.select("url"), allowMissingColumns=True
+        urls.selectExpr("url", "true AS asked"), allowMissingColumns=True
     )
     counts = seen.groupBy(_site(F.col("url")).alias("site")).agg(
-        F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
+        F.count("bad").alias("pages"),
+        F.count_if("bad").alias("bad"),
+        F.count("asked").alias("row_count"),
     )
     sites, overall = measured(
         _with_ancestors(counts, two_label_suffixes),
@@ -159,14 +162,15 @@ def filter_urls(
     blocked if the bound exceeds ``max_bad_rate``, so that only clear evidence blocks.
 
     Null and malformed URLs share the empty host. Without outcomes, only rules block. Repeated rows
-    stay. Pages are counted per host before any shuffle, and a hot host is salted.
+    stay. Pages are counted per host before any shuffle, and those of a hot host are never shuffled.
     """
     reputations = host_reputations(pages, outcomes, two_label_suffixes)
     key = unused_name(pages)
     keyed = pages.withColumn(key, _site(F.col("url"))).drop("bad_rate", "bad_rate_bound")
     bound = F.expr(f"greatest(mean - {deviations} * sqrt(mean * (1 - mean) / (weight + 1)), 0)")
-    lookup = reputations.rows.select("site", "mean", bound).toDF(key, "bad_rate", "bad_rate_bound")
-    rated = lookup_join(keyed, lookup, [key], "url", lookup_bytes=reputations.size_bytes).drop(key)
+    lookup = reputations.rows.select("site", "mean", bound, "row_count")
+    lookup = lookup.toDF(key, "bad_rate", "bad_rate_bound", "row_count")
+    rated = hot_key_join(keyed, lookup, key, extra_bytes=f"octet_length({key})").drop(key)
 
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")

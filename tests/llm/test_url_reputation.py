@@ -79,6 +79,15 @@ def test_without_outcomes_nothing_is_blocked_and_other_columns_pass_through(spar
     assert (page.verdict, page.bad_rate, page.weight, page["a.b"]) == ("allow", 0.5, "mine", "mine")
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_pages_of_a_hot_host_stay_in_their_tasks_even_with_one_url(spark, outcomes):
+    url = "if(id % 3 = 0, 'http://a.junk.co.uk/', concat('http://site', id, '.test/')) AS url"
+    pages = with_clashing_columns(spark.range(300, numPartitions=4).selectExpr(url))
+    found = filter_urls(pages, outcomes).selectExpr("verdict", "spark_partition_id()").collect()
+    tasks = [task for verdict, task in found if verdict == "block"]
+    assert (len(found), len(tasks), len(set(tasks))) == (300, 100, 4)
+
+
 def test_pages_take_the_labels_of_the_documents_they_carry(spark):
     pages = [(1, "u1", "<title>A &amp; B</title>"), (2, "u2", "<title>C</title>"), (3, "u3", None)]
     outcomes = page_outcomes(
