@@ -21,7 +21,8 @@ from gaugeline.llm.quality_classifier import score_quality
 from gaugeline.llm.sentence_pieces import encode_pieces
 from gaugeline.llm.toxicity import score_toxicity
 from gaugeline.session import build_session
-from gaugeline.workspace import stage
+from gaugeline.sources.files import Folder
+from gaugeline.workspace import scratch_folder, temporary_stages
 
 
 def _predicted_as(
@@ -69,11 +70,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and reread.
+
+    The results lie in the shared folder until the application ends, or for good in ``work_dir``.
+    A run that finds finished stages there goes on after them, so new input needs a new folder.
+    """
+    results = Folder(spark, work_dir or scratch_folder(spark, "pipeline"))
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        receipt = f"{name}.finished"
+        if not results.exists(receipt):
+            attempt = results.new_name(name)
+            with temporary_stages():
+                apply(spark, docs, sf_dir).write.parquet(f"{results.path}/{attempt}")
+            results.publish_text(receipt, attempt)
+        docs = spark.read.parquet(f"{results.path}/{results.read_text(receipt)}")
     return docs
 
 
@@ -81,8 +93,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new Parquet folder for the token ids")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a run can resume")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+    tokens = run(build_session("corpus-pipeline"), options.tables, options.work_dir)
+    tokens.write.parquet(options.output)
 
 
 if __name__ == "__main__":

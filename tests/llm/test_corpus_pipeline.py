@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from gaugeline.llm.queries import piece_model
+from gaugeline.sources.files import Folder
 from gaugeline.workspace import stage
 from tests.llm.corpus import frame, prose, table_rows, with_clashing_columns, write_tables
 
@@ -30,6 +33,29 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, tmp_
     assert kept[4] == kept[3]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, working_files = write_tables(tmp_path, documents=[(1, "a"), (2, "b"), (3, "c")]), []
+
+    def keeping(condition: str):
+        def apply(spark, docs, data_dir):
+            working_table = stage(docs)
+            working_files.extend(working_table.inputFiles())
+            return working_table.where(condition)
+
+        return apply
+
+    def run(first: str, second: str) -> list[int]:
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "work"))
+        return [row.doc_id for row in result.collect()]
+
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 1", "boolean(raise_error('stopped'))")
+    assert run("boolean(raise_error('run twice'))", "doc_id < 3") == [2]
+    assert working_files and not any(Folder(spark, path).exists() for path in working_files)
+
+
 def test_the_result_holds_the_ids_of_whole_input_texts(spark, corpus):
     processor, documents = piece_model().processor(), table_rows(corpus, "documents")
     given = {(doc_id, tuple(processor.encode(text or ""))) for doc_id, text, _ in documents}
