@@ -10,8 +10,9 @@
    link within a bucket is therefore lost.
 
 Comparisons run in tiles of bounded size, which return one link per member, never all pairs. Only
-the texts of sets that share a bucket are shuffled, and no join gathers the rows of a large bucket,
-class or group of copies in one task.
+the texts of sets that share a bucket go to the tiles. Picking those out shuffles the corpus once,
+if they are too many to name in a broadcast. No join gathers the rows of a large bucket, class or
+group of copies in one task.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.batches import map_texts, slices, struct_of, unused_name, valid_text, with_fields
 from gaugeline.llm.similarity_sketch import Banding, band_keys, linked_groups, shingle_sets
 from gaugeline.operators.graph.components import weak_components
-from gaugeline.operators.joins import broadcast_if_small, hot_key_join
+from gaugeline.operators.joins import broadcast_if_small, hot_key_join, sift
 from gaugeline.workspace import checkpoint, counted, stage, temporary_stages
 
 # A set weighs at least this many shingles, which bounds the number of sets in a tile as well.
@@ -103,10 +104,10 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 def _texts_of(members: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """One ``text`` for the ``id`` of each member."""
     ids = members.select("id").distinct()
-    wanted, count = counted(sets.join(ids, "id").select("id", "first.row_key"))
+    wanted = checkpoint(sets.join(ids, "id").select("id", "first.row_key"))
     texts = documents.select(_row_key().alias("row_key"), valid_text("text").alias("text"))
-    found = texts.join(broadcast_if_small(wanted, count), "row_key")
-    return _one_row_per(found, "id").select("id", "text")
+    candidates, _ = sift(texts, wanted, ["row_key"])
+    return _one_row_per(candidates, "row_key").join(wanted, "row_key").select("id", "text")
 
 
 def _one_row_per(rows: DataFrame, key: str) -> DataFrame:
