@@ -77,15 +77,19 @@ class Posteriors(NamedTuple):
     size_bytes: int
 
 
-def _shrunk(members: DataFrame, key: str, parents: Posteriors, parent_key: str) -> Posteriors:
-    """Update each parent's distribution with the pages of each of its members.
+def _with_priors(members: DataFrame, key: str, parents: Posteriors, parent_key: str) -> DataFrame:
+    priors = parents.rows.select(parent_key, "mean", "weight")
+    return lookup_join(members, priors, [parent_key], key, lookup_bytes=parents.size_bytes)
+
+
+def _shrunk(members: DataFrame, key: str) -> Posteriors:
+    """Update the ``mean`` and ``weight`` that each member has from its parent with its own pages.
 
     The method of moments gives the correlation of outcomes within a member. Together with what
     is uncertain about the parent itself, that sets how many pages the prior counts for.
     """
-    priors = parents.rows.select(parent_key, "mean", "weight")
     members, moments = measured(
-        lookup_join(members, priors, [parent_key], key, lookup_bytes=parents.size_bytes),
+        members,
         excess="sum(if(pages > 1, pow(bad - pages * mean, 2) - pages * mean * (1 - mean), 0))",
         scale="sum(if(pages > 1, pages * (pages - 1) * mean * (1 - mean), 0))",
         size_bytes=f"sum(octet_length({key}) + {ROW_BYTES})",
@@ -122,15 +126,11 @@ def host_reputations(
         bad_votes=f"coalesce(sum(bad * {MAX_VOTE} / (pages + {MAX_VOTE})), 0)",
     )
     weight = overall["votes"] + 2
-    root = urls.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("root"),
-        F.lit((overall["bad_votes"] + 1) / weight).alias("mean"),
-        F.lit(weight).alias("weight"),
-    )
+    prior = {"mean": F.lit((overall["bad_votes"] + 1) / weight), "weight": F.lit(weight)}
     domains = _pooled(sites, "domain", "suffix")
-    suffixes = _pooled(domains, "suffix").withColumn("root", F.lit(0))
-    by_suffix = _shrunk(suffixes, "suffix", Posteriors(root, ROW_BYTES), "root")
-    return _shrunk(sites, "site", _shrunk(domains, "domain", by_suffix, "suffix"), "domain")
+    by_suffix = _shrunk(_pooled(domains, "suffix").withColumns(prior), "suffix")
+    by_domain = _shrunk(_with_priors(domains, "domain", by_suffix, "suffix"), "domain")
+    return _shrunk(_with_priors(sites, "site", by_domain, "domain"), "site")
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
