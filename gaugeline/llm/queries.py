@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.llm.article_text import article_text, text_key
 from gaugeline.llm.batches import valid_text
 from gaugeline.llm.ftrl import LinearModel
 from gaugeline.llm.license_scan import build_license_index, scan_licenses
@@ -36,8 +37,6 @@ URL_RULES = (
 )
 # Words in a URL that label the page as bad, whatever its text.
 UNSAFE_URL_WORDS = ("adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-# A page carries a document if its title and the document's first line agree this far.
-_TITLE_CHARS = 60
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,24 +76,22 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Per page, its ``url`` and whether it is ``bad``, or null if that is unknown.
 
-    Labels belong to documents, so a page takes the majority label of the documents that open with
-    its title: bad means toxic or of low quality. An unsafe word in the URL makes any page bad.
+    Labels belong to documents, so a page takes the label of the document whose whole text is its
+    article, white space aside. A text is bad if any copy of it is labelled toxic or of low quality.
+    An unsafe word in the URL makes any page bad.
     """
-    verdicts = labels.selectExpr("doc_id", "double(toxic = 1 OR quality = 0) AS bad")
-    opening = F.substring_index(F.substring(valid_text("text"), 1, _TITLE_CHARS), "\n", 1)
-    by_title, size = measured(
-        documents.select("doc_id", opening.alias("title"))
+    verdicts = labels.selectExpr("doc_id", "toxic = 1 OR quality = 0 AS bad")
+    by_text, size = measured(
+        documents.select("doc_id", valid_text("text").alias("text"))
+        .where(F.col("text").rlike(r"(?U)\S"))
         .join(broadcast_if_small(verdicts, verdicts.count()), "doc_id")
-        .where("title != ''")
-        .groupBy("title")
-        .agg((F.avg("bad") > 0.5).alias("bad")),
-        bytes=f"sum(octet_length(title) + {ROW_BYTES})",
+        .groupBy(text_key(F.col("text")).alias("key"))
+        .agg(F.max("bad").alias("bad")),
+        bytes=f"sum(octet_length(key) + {ROW_BYTES})",
     )
-    title = F.regexp_extract(valid_text("html"), "(?i)<title>([^<]*)", 1)
-    title = F.substring(F.replace(title, F.lit("&amp;"), F.lit("&")), 1, _TITLE_CHARS)
     unsafe = F.col("url").rlike(rf"(?i)\b({'|'.join(UNSAFE_URL_WORDS)})\b")
-    titled = pages.select("url", title.alias("title"))
-    labelled = lookup_join(titled, by_title, ["title"], "url", "left", size["bytes"])
+    keyed = pages.select("url", text_key(article_text(valid_text("html"))).alias("key"))
+    labelled = lookup_join(keyed, by_text, ["key"], "url", "left", size["bytes"])
     return labelled.select("url", (unsafe | F.col("bad")).alias("bad"))
 
 

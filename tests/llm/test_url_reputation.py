@@ -89,15 +89,44 @@ def test_the_pages_of_a_hot_host_stay_in_their_tasks_even_with_one_url(spark, ou
 
 
 def test_pages_take_the_labels_of_the_documents_they_carry(spark):
-    pages = [(1, "u1", "<title>A &amp; B</title>"), (2, "u2", "<title>C</title>"), (3, "u3", None)]
+    first, second = "<title>A &amp; B</title><p>A &amp; B<p>more", "<title>C</title><p>C"
+    pages = [(1, "u1", first), (2, "u2", second), (3, "u3", None)]
     outcomes = page_outcomes(
-        frame(spark, "pages", [*pages, (4, "http://best-casino.test", "<title>C</title>")]),
+        frame(spark, "pages", [*pages, (4, "http://best-casino.test", second)]),
         frame(spark, "documents", [(7, "A & B\nmore"), (8, "C")]),
         frame(spark, "labels", [(7, 1, 1), (8, 1, 0)]),
     )
     assert [row.bad for row in outcomes.orderBy("url").collect()] == [True, True, False, None]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_page_is_matched_by_its_whole_text_not_by_its_opening(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    # The texts and their markup, junk included, are made up for the test.
+    opening = "Welcome to our site. " * 500
+    cases = [
+        (f"{opening}\nkind", f"<p>{opening}<p>kind", False),
+        (f"{opening}\nvery  nice\n", f"<p><b>{opening}<br>very&nbsp;n<i>ic</i>e", False),
+        (f"{opening}\nrude", f'<P title="a>b">{opening}</P><!-- x -->rude', True),
+        (f"{opening}\nunlabelled", f"<p>{opening}<p>unlabelled", None),
+        ("&" * 80, "&amp;" * 80, True),
+        ('<p> &lt; "é" &odd; &', "&lt;p&gt; &amp;lt; &quot;&eacute;&quot; &odd; &", True),
+        ("'' \N{GRINNING FACE}€ &#xD800;", "&#39;&#x27; &#x1F600;&#128; &#xD800;", True),
+    ]
+    page = "<script>'<article>'</script><nav>Home</nav><article><h1>Hi</h1>{}</article>Imprint"
+    pages = [(at, f"u{at}", page.format(html)) for at, (_, html, _) in enumerate(cases)]
+    documents = [(at, text) for at, (text, _, _) in enumerate(cases)]
+    labels = [(at, 1, int(bad)) for at, (_, _, bad) in enumerate(cases) if bad is not None]
+    outcomes = page_outcomes(
+        frame(spark, "pages", [*pages, (99, "empty", page.format(""))]),
+        frame(spark, "documents", [*documents, (99, " \n")]),
+        frame(spark, "labels", [*labels, (99, 0, 0)]),
+    )
+    expected = [(f"u{at}", bad) for at, (_, _, bad) in enumerate(cases)]
+    assert_rows(outcomes, [*expected, ("empty", None)])
+
+
 def test_hosts_paths_and_rules_match_their_sql_without_any_python(spark, corpus):
     verdicts = url_verdicts(spark, corpus)
     rows = verdicts.collect()
