@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.functions import clock
-from gaugeline.models import forecasts
+from gaugeline.models import forecasts, link_prediction
 from gaugeline.models.link_prediction import suggest_links
 from gaugeline.models.sensor_clusters import cluster_sensors
 from gaugeline.operators.traffic import usable_counts
@@ -142,6 +142,39 @@ def test_suggestions_are_ranked_older_and_not_cited_yet(tables, result):
         previous[patent] = rank, score
 
 
+def test_a_patent_that_cites_most_of_a_long_list_is_pointed_to_the_rest(spark):
+    edges = [(50, older) for older in range(30)] + [(100, older) for older in (*range(27), 50)]
+    suggested = suggest_links(spark.createDataFrame(edges, "src bigint, dst bigint"))
+    assert_rows(suggested.where("src = 100").select("dst", "via"), [(27, 50), (28, 50), (29, 50)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_evidence_of_all_leads_is_summed(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    random, patents = Random(0), range(60)
+    cited = {patent: set(random.sample(range(patent), min(patent, 14))) for patent in patents}
+    citers = {older: {patent for patent in patents if older in cited[patent]} for older in patents}
+
+    def evidence(src: int, dst: int) -> tuple:
+        vias = [via for via in cited[src] if dst in cited[via]]
+        together = math.fsum(
+            shared / (len(citers[via]) + link_prediction.PRIOR_WEIGHT)
+            for via in cited[src]
+            if (shared := len(citers[via] & citers[dst])) >= 2
+        )
+        trend = len(citers[dst]) / link_prediction.COHORT_PATENTS
+        return src, dst, max(vias, default=None), len(vias), together, trend
+
+    edges = [(src, dst) for src in patents for dst in cited[src]]
+    found = link_prediction._candidates(spark.createDataFrame(edges, "src bigint, dst bigint"))
+    uncited = [(src, dst) for src in patents for dst in range(src) if dst not in cited[src]]
+    assert_rows(
+        found.select("src", "dst", "via", "copy_leads", "cocited", "trend"),
+        [evidence(src, dst) for src, dst in uncited if citers[dst]],
+    )
+
+
 def test_hidden_citations_are_recovered_far_better_than_by_popularity(spark):
     random, cited = Random(0), {patent: set() for patent in range(200)}
     for patent in range(200, 900):
