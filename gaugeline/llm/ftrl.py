@@ -2,7 +2,7 @@
 
 The update is FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches",
 2013). Executors hash the labelled sample and screen its grams; the sequential updates then run on
-the few grams that say something about the label. Scoring is one pass without a shuffle.
+all the grams that say something about the label. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -49,17 +49,16 @@ Featurizer = Callable[[pa.Array, np.ndarray], SparseRows]
 class Training:
     """The settings of a fit.
 
-    ``max_rows`` and ``max_bytes`` bound the labelled sample. A gram enters the model if its bucket
-    is among the ``max_buckets`` with the most evidence, and its likelihood-ratio statistic against
-    the label reaches ``min_evidence`` times the logarithm of the sample's size, as in the Bayesian
-    information criterion. ``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1``
-    and ``l2`` the penalties. Every update leaves out a random share of its grams, ``dropout``. The
-    sample is gone through as often as it takes to make about ``updates``, from 2 to 30 times.
+    ``max_rows`` and ``max_bytes`` bound the labelled sample. A gram enters the model if its
+    likelihood-ratio statistic against the label reaches ``min_evidence`` times the logarithm of the
+    sample's size, as in the Bayesian information criterion, and that of its bucket half as much.
+    ``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1`` and ``l2`` the
+    penalties. Every update leaves out a random share of its grams, ``dropout``. The sample is gone
+    through as often as it takes to make about ``updates``, from 2 to 30 times.
     """
 
     max_rows: int = 50_000
     max_bytes: int = 256 * 2**20
-    max_buckets: int = 2**14
     min_evidence: float = 2.0
     alpha: float = 2.0
     beta: float = 1.0
@@ -143,16 +142,15 @@ def _promising_buckets(sample: DataFrame, featurize: Featurizer, training: Train
         counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
         evidence = _evidence(counts.reshape(-1, 2), np.sum(parts["sizes"].to_pylist(), axis=0))
         found = np.flatnonzero(evidence >= training.min_evidence / 2)
-        return pa.table({"bucket": parts["first"][0].as_py() + found, "evidence": evidence[found]})
+        return pa.table({"bucket": parts["first"][0].as_py() + found})
 
     screened = (
         sample.coalesce(_SCREENING_TASKS)
         .mapInArrow(count, "first long, counts binary, sizes array<long>")
         .groupBy("first")
-        .applyInArrow(screen, "bucket long, evidence double")
+        .applyInArrow(screen, "bucket long")
     )
-    best = screened.orderBy(F.desc("evidence"), "bucket").limit(training.max_buckets)
-    return best.toArrow()["bucket"].to_numpy()
+    return screened.toArrow()["bucket"].to_numpy()
 
 
 def _vectors(featurize: Featurizer, buckets: np.ndarray) -> Column:

@@ -16,7 +16,7 @@ from gaugeline.llm.words import ALPHANUMERICS_AND_SIGNS, split_words
 
 GRAM_SHAPES = ((0,), (0, 1))
 # The values are far below 1, which calls for a higher rate and a lower penalty than presence does.
-TRAINING = Training(max_rows=20_000, max_buckets=2**12, alpha=10.0, l1=0.02, updates=50_000)
+TRAINING = Training(max_rows=20_000, alpha=10.0, l1=0.02, updates=50_000)
 THRESHOLD = 0.3
 
 _REPEATED_WORD = xxhash.xxh3_64_intdigest("the same word again")

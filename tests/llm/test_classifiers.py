@@ -68,6 +68,19 @@ def test_stuttering_is_recognised_in_words_never_seen(spark):
     assert_rows(score_quality(unseen, model).select("doc_id", "predicted"), [(0, 0), (1, 1)])
 
 
+@pytest.mark.parametrize(
+    ("train", "score", "bad"),
+    [(train_toxicity, score_toxicity, 1), (train_quality, score_quality, 0)],
+)
+def test_a_rare_word_is_learnt_however_many_grams_have_more_evidence(spark, train, score, bad):
+    rant = " ".join(f"r{at}" for at in range(5000))
+    texts = [f"{rant if at < 40 else 'donkey' if at < 60 else ''} n{at}" for at in range(200)]
+    labels = frame(spark, "labels", [(at, int(at >= 60), int(at < 60)) for at in range(200)])
+    model = train(frame(spark, "documents", enumerate(texts)), labels)
+    unseen = frame(spark, "documents", [(0, "old donkey"), (1, "old friend")])
+    assert_rows(score(unseen, model).select("doc_id", "predicted"), [(0, bad), (1, 1 - bad)])
+
+
 def test_the_training_sample_is_bounded_in_rows_and_bytes(spark):
     documents = frame(spark, "documents", [(at, f"{at:0100}") for at in range(500)] * 2)
     labels = spark.range(500).selectExpr("id AS doc_id", "1 AS label")
