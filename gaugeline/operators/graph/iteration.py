@@ -22,6 +22,14 @@ MIN_EDGES_PER_TASK = 50_000
 MAX_EDGES_PER_TASK = 5_000_000
 MAX_PARTITIONS = 2**16
 PASSES_PER_CHECKPOINT = 8
+# For passes that each stage their state. Their shuffle files would otherwise pile up until the
+# garbage collector happens to run.
+STAGED_PASSES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+_RUN = "shiftright(src, 10) AS run"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -49,6 +57,7 @@ class Links:
     edges: DataFrame
     hubs: DataFrame | None
     caller: SparkSession
+    in_runs: bool = False
 
     def result(self, state: DataFrame) -> DataFrame:
         """Hand a checkpointed state back to the caller's session."""
@@ -57,6 +66,8 @@ class Links:
     def send(self, state: DataFrame) -> DataFrame:
         """Pair each edge with the state of its ``src``. The edge's destination becomes ``id``."""
         state, keys = state.withColumnRenamed("id", "src"), ["src"]
+        if self.in_runs:
+            state, keys = state.selectExpr("*", _RUN), ["src", "run"]
         if self.hubs is not None:
             every_shard = F.expr("explode(sequence(0, shards - 1))")
             state = _with_shard_count(state, self.hubs).withColumn("shard", every_shard)
@@ -84,10 +95,10 @@ def _with_shard_count(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hubs), "src", "left").fillna({"shards": 1})
 
 
-def _partition_count(edge_count: int, cores: int) -> int:
+def _partition_count(edge_count: int, cores: int, edges_per_task: int) -> int:
     """Enough to use all cores and keep tasks small, but no more than a shuffle can handle."""
     busy_cores = min(math.ceil(edge_count / MIN_EDGES_PER_TASK), cores)
-    return min(max(2, busy_cores, math.ceil(edge_count / MAX_EDGES_PER_TASK)), MAX_PARTITIONS)
+    return min(max(2, busy_cores, math.ceil(edge_count / edges_per_task)), MAX_PARTITIONS)
 
 
 def _find_hubs(edges: DataFrame, edge_count: int, partitions: int) -> DataFrame | None:
@@ -101,22 +112,35 @@ def _find_hubs(edges: DataFrame, edge_count: int, partitions: int) -> DataFrame
 
 
 @contextmanager
-def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None) -> Iterator[Links]:
+def laid_out(
+    edges: DataFrame,
+    edge_count: int,
+    stays: DataFrame | None = None,
+    edges_per_task: int | None = None,
+    in_runs: bool = False,
+    settings: Mapping[str, str] | None = None,
+) -> Iterator[Links]:
     """Lay out ``edges``, plus a stay for each ``id`` in ``stays``, inside a ``with`` block.
 
     The passes run in a session of their own. There every shuffle uses the edges' partition count,
     and adaptive execution is off: coalescing would undo the shared partitioning, and hubs are split
     here already. Results must be checkpointed before the block ends. ``edges`` should be cheap to
     read again, since the cache is rebuilt from them if an executor is lost.
+
+    Bulky messages call for fewer ``edges_per_task``. With ``in_runs``, sources with neighbouring
+    ids share a task: where they also share destinations, more messages merge before the shuffle.
+    ``settings`` are added to the session's.
     """
-    spark = edges.sparkSession
-    partitions = _partition_count(edge_count, spark.sparkContext.defaultParallelism)
+    spark, edges_per_task = edges.sparkSession, edges_per_task or MAX_EDGES_PER_TASK
+    partitions = _partition_count(edge_count, spark.sparkContext.defaultParallelism, edges_per_task)
     hubs, keys = _find_hubs(edges, edge_count, partitions), ["src"]
     edges = edges.withColumnRenamed("dst", "id")
     if stays is not None:
         edges = edges.selectExpr("*", "false AS stay").unionByName(
             stays.selectExpr("*", "id AS src", "true AS stay"), allowMissingColumns=True
         )
+    if in_runs:
+        edges, keys = edges.selectExpr("*", _RUN), ["src", "run"]
     if hubs is not None:
         shard = F.expr("pmod(hash(id), shards)")
         edges = _with_shard_count(edges, hubs).withColumn("shard", shard).drop("shards")
@@ -128,10 +152,13 @@ def laid_out(edges: DataFrame, edge_count: int, stays: DataFrame | None = None)
         # All passes then share one generated class, which is compiled and warmed up once.
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.requireAllClusterKeysForCoPartition": str(not in_runs).lower(),
+        **(settings or {}),
     }
     edges = moved_to(own_session(spark, settings), edges)
-    with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as placed:
-        yield Links(placed, hubs, spark)
+    dealt = edges.repartition(partitions, *(keys[1:] if in_runs else keys))
+    with cached(dealt.sortWithinPartitions(*keys)) as placed:
+        yield Links(placed, hubs, spark, in_runs)
 
 
 def repeat(state: DataFrame, step: Step, passes: int = PASSES_PER_CHECKPOINT) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.graph.iteration import (
     PASSES_PER_CHECKPOINT,
+    STAGED_PASSES,
     Graph,
     laid_out,
     own,
@@ -15,11 +16,14 @@ from gaugeline.operators.graph.iteration import (
     settle,
 )
 from gaugeline.operators.ordering import first_rows
-from gaugeline.workspace import checkpoint, counted, measured
+from gaugeline.workspace import checkpoint, counted, measured, rolling_stage
 
 _MASK_BITS = 64
 # The bits that reached a vertex in the last pass, the pass before it, and so on.
 _ARRIVALS = [f"arrived_{age}" for age in range(PASSES_PER_CHECKPOINT)]
+# The sketches that a task sends, and those that it merges without sorting, at a byte per register.
+_SENT_BYTES = 192 * 2**20
+_MERGED_BYTES = 64 * 2**20
 
 
 def hops_from(graph: Graph, starts: DataFrame) -> DataFrame:
@@ -99,6 +103,7 @@ def hop_plot(pairs: DataFrame, max_hops: int = 10, log2_registers: int = 10) ->
 
     Each vertex keeps a HyperLogLog sketch of the vertices that reach it, and passes it on along
     its edges (Boldi, Rosa and Vigna, 2011). The default size has a standard error of about 3%.
+    Of a finished hop only the total is kept, so the disk holds one hop's messages at a time.
     """
     graph = Graph.of(pairs)
     ids = checkpoint(graph.vertices)
@@ -109,11 +114,15 @@ def hop_plot(pairs: DataFrame, max_hops: int = 10, log2_registers: int = 10) ->
         "changed": f"{merged} != {own('sketch')}",
     }
     state = ids.groupBy("id").agg(F.hll_sketch_agg("id", log2_registers).alias("sketch"))
-    state, sizes = state.selectExpr("*", "1L AS size", "true AS changed"), []
-    with laid_out(graph.edges, graph.edge_count, ids) as links:
+    state, totals = state.selectExpr("*", "1L AS size", "true AS changed"), []
+    sent, held = _SENT_BYTES >> log2_registers, _MERGED_BYTES >> log2_registers
+    unsorted = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(held)}
+    layout = laid_out(
+        graph.edges, graph.edge_count, ids, sent, in_runs=True, settings=STAGED_PASSES | unsorted
+    )
+    with layout as links, rolling_stage() as keep:
         step = links.step(update, sending="changed")
         for hops in range(1, max_hops + 1):
-            state = checkpoint(step(state))
-            sizes.append(state.selectExpr(f"{hops} AS hops", "size"))
-    by_vertex = links.result(reduce(DataFrame.union, sizes))
-    return by_vertex.groupBy("hops").agg(F.sum("size").alias("approx_pairs"))
+            state, reached = measured(step(state), keep, pairs="sum(size)")
+            totals.append((hops, reached["pairs"]))
+    return pairs.sparkSession.createDataFrame(totals, "hops int, approx_pairs bigint").dropna()

@@ -52,9 +52,13 @@ def stage(rows: DataFrame) -> DataFrame:
     The planner also learns the true size, whereas a checkpoint inherits an estimate. The table
     lasts until the application ends, unless it is made under ``temporary_stages``.
     """
+    return _stage(rows, _open_block.get())
+
+
+def _stage(rows: DataFrame, block: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    if block := _open_block.get():
+    if block:
         shared, _, name = path.rpartition("/")
         block.callback(Folder(spark, shared).discard, name)
     rows.write.mode("append").parquet(path)
@@ -76,6 +80,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield stage(rows)
 
 
+@contextmanager
+def rolling_stage() -> Iterator[Keep]:
+    """A ``stage`` whose table lasts only until the next one is written, or the block ends."""
+    with ExitStack() as latest:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return _stage(rows, latest)
+
+        yield keep
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Lineage stays, so lost parts are computed again."""

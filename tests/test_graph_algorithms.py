@@ -10,7 +10,8 @@ from gaugeline.operators.graph.cocitation import cocited
 from gaugeline.operators.graph.communities import communities
 from gaugeline.operators.graph.iteration import Graph, laid_out
 from gaugeline.plans import citations, web
-from gaugeline.workspace import checkpoint
+from gaugeline.sources.files import Folder
+from gaugeline.workspace import checkpoint, shared_folder
 from tests import graphs
 from tests.support import assert_rows, checks, rows_of, sql_rows
 
@@ -81,6 +82,28 @@ def test_the_hop_plot_is_within_fifteen_percent(tables, result):
     assert list(estimates.values()) == sorted(estimates.values())
 
 
+def test_the_hop_plot_keeps_no_sketches_of_finished_hops(spark, frame):
+    pages, shared = 300, Folder(spark, shared_folder(spark))
+    spokes = {(0, page * 700) for page in range(1, pages)}
+    edges, before = spokes | graphs.reverse(spokes), shared.size()
+    plot = paths.hop_plot(frame(edges), max_hops=3)
+    assert dict(rows_of(plot)) == pytest.approx(graphs.pairs_within(edges, max_hops=3), rel=0.15)
+    assert shared.size() - before < pages * 2**10 / 4
+
+
+def test_edges_laid_out_in_runs_stay_in_place_and_are_all_followed(frame, monkeypatch):
+    monkeypatch.setattr(iteration, "MIN_EDGES_PER_TASK", 10)
+    edges = {(0, leaf) for leaf in range(1, 100)} | set(pairwise(range(2048, 8192, 256)))
+    graph = Graph.of(frame(edges))
+    with laid_out(graph.edges, graph.edge_count, edges_per_task=30, in_runs=True) as links:
+        tasks = rows_of(links.edges.selectExpr("src div 1024", "spark_partition_id()").distinct())
+        spread = Counter(run for run, _ in tasks)
+        assert spread.pop(0) > 1 and set(spread.values()) == {1}
+        sent = links.send(checkpoint(graph.vertices)).select("src", "id")
+        assert_rows(sent, edges)
+        assert sent._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQ") == 1
+
+
 def assert_shortest(found: list[tuple], requests: list[tuple], edges: graphs.Edges) -> None:
     """Each request ends with its origin and target; a row adds the hops and the path to it."""
     following, known, expected = graphs.successors(edges), graphs.vertices_of(edges), []
