@@ -13,13 +13,17 @@ from gaugeline.operators.graph.edge_list import (
     with_vertex_figures,
 )
 from gaugeline.operators.graph.iteration import Links, laid_out, own
-from gaugeline.operators.joins import ROW_BYTES, lookup_join
+from gaugeline.operators.joins import ROW_BYTES, hot_key_join, is_small, lookup_join
 from gaugeline.workspace import measured, stage
 
 # A level ends when less than this share of its vertices has moved in a sweep.
 _SETTLED_SHARE = 0.05
 # Gains within this share of each other are decided by a fixed, random rank of the communities.
 _NEAR_TIE = 0.1
+# A task sums this many ties in memory.
+_EDGES_PER_TASK = 1_000_000
+# The ties of a vertex are summed in one part for each so much of its degree.
+_DEGREE_PER_PART = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,12 +66,25 @@ def _sweep(level: _Level, links: Links, state: DataFrame) -> DataFrame:
 
     Size is ``volume``, the sum of degrees, and then rank. As all moves go one way in that order,
     neighbours that move at once cannot swap places. Rank also lets them agree on near ties.
+
+    Volumes are attached to the vertices and travel with their labels, so that the far more
+    numerous ties are shuffled only once.
     """
-    volumes = state.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+    volumes = state.groupBy("label").agg(
+        F.expr("sum(degree) AS volume"), F.expr("count(*) AS row_count")
+    )
+    members = state.select("id", "label")
+    if is_small(level.vertex_count):
+        members = members.join(F.broadcast(volumes.drop("row_count")), "label")
+    else:
+        members = hot_key_join(members, volumes, "label")
     ties = (
-        links.send(state.select("id", "label"))
-        .groupBy("id", "label")
+        links.send(members)
+        .withColumn("part", F.expr(f"pmod(hash(label), 1 + degree div {_DEGREE_PER_PART})"))
+        .repartition("id", "part")
+        .groupBy("id", "part", "label")
         .agg(
+            F.expr("max(volume) AS volume"),
             F.expr("coalesce(sum(weight), 0) AS weight"),
             F.expr("max(degree) AS degree"),
             F.expr("bool_or(stay) AS stay"),
@@ -77,8 +94,7 @@ def _sweep(level: _Level, links: Links, state: DataFrame) -> DataFrame:
     gain = f"weight - degree * ((volume - if(stay, degree, 0)) / {level.total_weight})"
     moves = f"max_by(size, appeal) > {own('size')}"
     return (
-        lookup_join(ties, volumes, ["label"], "id", lookup_bytes=level.vertex_count * ROW_BYTES)
-        .selectExpr("*", f"({gain}) * (1 + {_NEAR_TIE}D * {rank}) AS appeal")
+        ties.selectExpr("*", f"({gain}) * (1 + {_NEAR_TIE}D * {rank}) AS appeal")
         .selectExpr("*", f"volume + {rank} AS size")
         .groupBy("id")
         .agg(
@@ -99,7 +115,7 @@ def _improved_labels(level: _Level) -> DataFrame:
     edges = level.edges.where("src != dst")
     edges = lookup_join(edges, of_destination, ["dst"], "src", lookup_bytes=size)
     state = level.degrees.selectExpr("*", "id AS label")
-    with laid_out(stage(edges), level.edge_count, stays=level.degrees) as links:
+    with laid_out(stage(edges), level.edge_count, level.degrees, _EDGES_PER_TASK) as links:
         while True:
             state, moved = measured(_sweep(level, links, state), share="avg(int(moved))")
             if moved["share"] < _SETTLED_SHARE:

@@ -23,9 +23,14 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
 
 
+def is_small(row_count: int) -> bool:
+    """Whether so many narrow rows can be broadcast."""
+    return row_count * ROW_BYTES <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast if ``row_count`` narrow rows are few enough. Otherwise the join shuffles."""
-    return F.broadcast(lookup) if row_count * ROW_BYTES <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(row_count) else lookup
 
 
 def measured_lookup(lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
