@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import clock
 from gaugeline.functions.clock import HOUR, SECOND, WEEK
 from gaugeline.operators.series import is_set, series_identity, summarise
+from gaugeline.operators.sizing import in_bounded_tasks
 
 STEPS_PER_BLOCK = 256
 
@@ -62,10 +63,9 @@ def blocked_steps(
     """
     length = max(STEPS_PER_BLOCK, 4 * lookback)
     blocks = f"sequence(floor(step / {length}), floor((step + {lookback}) / {length}))"
+    steps = records.withColumn("step", clock.window_number("point_time", every))
     return (
-        records.withColumn("step", clock.window_number("point_time", every))
-        .withColumn("block", F.expr(f"explode({blocks})"))
-        .repartition(*keys, "block")
+        in_bounded_tasks(steps.withColumn("block", F.expr(f"explode({blocks})")), *keys, "block")
         .groupBy(*keys, "block", "step")
         .agg(F.count("*").alias("count"), F.sum("field_value").alias("total"))
         .withColumn("first_step", F.expr(f"block * {length}"))

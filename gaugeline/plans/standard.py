@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators.climate_csv import MEASUREMENT
 from gaugeline.operators.series import current_records, select_rows
+from gaugeline.operators.sizing import in_bounded_tasks
 from gaugeline.sources.catalog import load_table, table_path
 
 # The moment at which the standard tables were taken, and the start of their observation span.
@@ -31,4 +32,6 @@ def climate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_records(climate_writes(spark, data_dir), TEMPERATURE)
+    """The current readings. Few writes share a point, so they are compacted after the shuffle."""
+    writes = in_bounded_tasks(climate_writes(spark, data_dir), *STATION, "point_time")
+    return current_records(writes, TEMPERATURE)
