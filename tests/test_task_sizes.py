@@ -33,3 +33,7 @@ def test_writes_are_compacted_in_tasks_of_bounded_size(task_growth):
 
 def test_sliding_means_run_in_tasks_of_bounded_size(task_growth):
     assert task_growth(lambda records: windows.sliding_means(records, STATION, DAY)) < 2.5
+
+
+def test_gaps_are_filled_in_tasks_of_bounded_size(task_growth):
+    assert task_growth(lambda records: windows.fill_gaps(records, STATION)) < 2.5
