@@ -37,3 +37,7 @@ def test_sliding_means_run_in_tasks_of_bounded_size(task_growth):
 
 def test_gaps_are_filled_in_tasks_of_bounded_size(task_growth):
     assert task_growth(lambda records: windows.fill_gaps(records, STATION)) < 2.5
+
+
+def test_a_forecast_pairs_its_hours_in_tasks_of_bounded_size(task_growth):
+    assert task_growth(lambda records: forecasts._paired_means(records, STATION, 6)) < 2.5
