@@ -73,7 +73,9 @@ def publish_export(
     if new is None:
         target.create()
         return _NOTHING_NEW
-    return publish_rows(new.rows, log, f"{new.name}-{extent}", limit, strict, state, partitions)
+    # The reader has staged these rows. Checking them again costs less than a second copy.
+    checked = telemetry.checked_payloads(new.rows)
+    return _publish_checked(checked, log, f"{new.name}-{extent}", limit, strict, state, partitions)
 
 
 def publish_rows(
@@ -88,13 +90,25 @@ def publish_rows(
     """Quarantine the rows that cannot be typed, and publish the others as one named delivery."""
     state = _state_folder(log, state)
     with staged(telemetry.checked_payloads(rows)) as checked:
-        screened = set_aside(checked, quarantine_path(state), strict)
-        payloads = telemetry.payloads(checked)
-        if limit:
-            payloads = first_rows(payloads, REPLAY_ORDER, limit, "replay_no")
-        sent = open_log(rows.sparkSession, log, partitions, state).publish(
-            Delivery(delivery, payloads, REPLAY_ORDER, F.col(SENSOR), telemetry.encoded_payload())
-        )
+        return _publish_checked(checked, log, delivery, limit, strict, state, partitions)
+
+
+def _publish_checked(
+    checked: DataFrame,
+    log: str,
+    delivery: str,
+    limit: int | None,
+    strict: bool,
+    state: str,
+    partitions: int,
+) -> LoadReport:
+    screened = set_aside(checked, quarantine_path(state), strict)
+    payloads = telemetry.payloads(checked)
+    if limit:
+        payloads = first_rows(payloads, REPLAY_ORDER, limit, "replay_no")
+    sent = open_log(checked.sparkSession, log, partitions, state).publish(
+        Delivery(delivery, payloads, REPLAY_ORDER, F.col(SENSOR), telemetry.encoded_payload())
+    )
     logger.info("Sent %d messages to %s", sent, log)
     return LoadReport(sent=sent, rejected=screened.rejected)
 

@@ -20,6 +20,8 @@ from gaugeline.workspace import measured, stage
 _CSV_NAME = r"(?i)\.csv(\.\w+)?$"
 # Checksums, resource forks and unfinished Spark output, which are hidden for a good reason.
 _NO_DATA = r"\.crc$|/\._[^/]*$|/_temporary/"
+# A 64-bit hash is summed in three pieces, since long integers add up far faster than decimals.
+_PIECE_BITS = 21
 
 
 def _require_all_visible(spark: SparkSession, path: str) -> None:
@@ -100,14 +102,26 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(_marked(_reader(spark, path).load(format="text", schema="line_text string")))
 
 
-def _header_cells(spark: SparkSession, path: str, only: Sequence[str] | None) -> DataFrame:
-    """The ``cells`` of the first line, other than a blank one, of each ``file_path``."""
+def _header_cells(
+    spark: SparkSession, path: str, only: Sequence[str] | None, expected: str = ""
+) -> DataFrame:
+    """The ``cells`` of the first line, other than a blank one, of each ``file_path``.
+
+    Picking a line means sorting them, so a file's lines without the ``expected`` text are first
+    merged into one. If a file turns out to begin with such a line, all lines are searched.
+    """
     first_splits = _reader(spark, path).load(format="text").where("_metadata.file_block_start = 0")
     lines = _marked(first_splits, only).where("trim(value) != ''")
+    if expected:
+        likely = F.when(F.col("value").contains(expected), F.col("value")).alias("value")
+        lines = lines.groupBy("file_path", likely).agg(F.min("_serial").alias("_serial"))
     headers, most = measured(
         lines.groupBy("file_path").agg(F.min_by("value", "_serial").alias("value")),
         cells="coalesce(max(size(split(value, ','))), 1)",
+        unexpected="count_if(value IS NULL)",
     )
+    if most["unexpected"]:
+        return _header_cells(spark, path, only)
     row = F.from_csv("value", _text_columns(most["cells"]), {"escape": '"'})
     return headers.withColumn("row", row).selectExpr("file_path", "array(row.*) AS cells")
 
@@ -132,8 +146,9 @@ def read_csv_by_header(
     """
     positions = {name: F.array_position("cells", header) for header, name in headers.items()}
     missing = F.array_except(F.lit(list(headers)), "cells")
+    first_lines = _header_cells(spark, path, only, expected=max(headers, key=len))
     files, found = measured(
-        _header_cells(spark, path, only).withColumns({**positions, "_missing": missing}),
+        first_lines.withColumns({**positions, "_missing": missing}),
         size=f"sum(octet_length(file_path) + {ROW_BYTES + 8 * len(headers)})",
         layouts=f"collect_set(array({', '.join(positions)}))",
         lacking="min(if(size(_missing) > 0, file_path || ' lacks ' || to_json(_missing), NULL))",
@@ -171,9 +186,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("file_path", "file_size", "file_modification_time")
 
 
+def _exact_sum(number: Column) -> Column:
+    """The sum of 64-bit numbers as a decimal. The sums of their pieces have room for 2^42 rows."""
+    low, middle, high = (F.shiftright(number, place * _PIECE_BITS) for place in range(3))
+    base, total = 2**_PIECE_BITS, F.sum(high).cast("decimal(20)")
+    for piece in (middle, low):
+        total = total * base + F.sum(piece.bitwiseAND(base - 1))
+    return total
+
+
 def digest_of(*values: Column | str) -> Column:
     """An aggregate digest of a group's ``values``, whatever the order of its rows."""
-    halves = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20)")) for seed in (1, 2))
+    halves = (_exact_sum(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2))
     return F.md5(F.concat_ws(" ", *halves))
 
 

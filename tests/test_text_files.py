@@ -1,4 +1,5 @@
 import gzip
+from hashlib import md5
 
 import pytest
 
@@ -42,6 +43,19 @@ def test_a_missing_column_is_named(spark, tmp_path):
         text_files.read_csv_by_header(spark, path, HEADERS)
 
 
+def test_a_header_below_the_first_line_is_not_taken(spark, tmp_path):
+    path = write_lines(tmp_path / "a.csv", ["Name", "Name,Size (m)", "x,1"])
+    with pytest.raises(ValueError, match=r'a\.csv lacks \["Size \(m\)"\]'):
+        text_files.read_csv_by_header(spark, path, HEADERS)
+
+
+def test_a_digest_is_that_of_the_exact_sums_which_ledgers_hold(spark):
+    rows = spark.range(500)
+    hashes = rows.selectExpr("xxhash64(1, id)", "xxhash64(2, id)").collect()
+    sums = " ".join(str(sum(column)) for column in zip(*hashes))
+    assert_rows(rows.agg(text_files.digest_of("id")), [(md5(sums.encode()).hexdigest(),)])
+
+
 def test_a_needed_column_may_lie_far_to_the_right(spark, tmp_path):
     unused = [f"c{place}" for place in range(198)]
     lines = [",".join(["Size (m)", *unused, "Name"]), ",".join(["1", *unused, "x"])]

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline import workspace
 from gaugeline.jobs import traffic_export, traffic_reports
 from gaugeline.jobs.quarantine import BadInputError, LoadReport, quarantine_path
 from gaugeline.operators.telemetry import PAYLOAD
@@ -61,6 +62,18 @@ def test_an_export_is_published_once_and_in_time_order(spark, tmp_path, export,
     assert_rows(rejected.select("volume", "reject_reason"), [("many", "bad volume")])
 
 
+def test_publishing_makes_one_working_copy_of_the_export(spark, export, log, monkeypatch):
+    purposes, make = [], workspace.scratch_folder
+
+    def make_noting(session, purpose: str) -> str:
+        purposes.append(purpose)
+        return make(session, purpose)
+
+    monkeypatch.setattr(workspace, "scratch_folder", make_noting)
+    assert traffic_export.publish_export(spark, export, log) == LoadReport(sent=4, rejected=1)
+    assert purposes == ["stage"]
+
+
 def test_a_limit_publishes_only_the_earliest_rows(spark, export, log):
     assert traffic_export.publish_export(spark, export, log, limit=3).sent == 3
     assert [payload["record_id"] for payload in payloads_in_order(spark, log)] == ["a", "b", "c"]
