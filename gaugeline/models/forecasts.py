@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import clock
 from gaugeline.functions.clock import DAY, HOUR, QUARTER_HOUR
 from gaugeline.operators.joins import join_on
+from gaugeline.operators.sizing import with_bounded_shuffles
 from gaugeline.operators.traffic import SENSOR, tumbling_totals
 from gaugeline.operators.windows import blocked_steps
 from gaugeline.workspace import checkpoint
@@ -51,6 +52,12 @@ def backtest_hourly_forecast(
     of the series at that hour of the day. A series without history gets the change seen at the
     same hours of the latest day that is already known, if there is one.
     """
+    return with_bounded_shuffles(records, lambda rows: _backtest(rows, keys, cutoff, hours_ahead))
+
+
+def _backtest(
+    records: DataFrame, keys: Sequence[str], cutoff: datetime, hours_ahead: int
+) -> DataFrame:
     cutoff, known_since = clock.ceil_time(cutoff, HOUR), DAY * math.ceil(hours_ahead / 24)
     change = F.expr("actual - baseline")
     history = records.where(clock.in_range("point_time", None, cutoff))

@@ -5,11 +5,14 @@ compress so well that such a partition takes many times its size once it is hash
 """
 
 import math
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from gaugeline.session import moved_to, own_session
 from gaugeline.sources.files import Folder
+from gaugeline.workspace import checkpoint
 
 STORED_BYTES_PER_TASK = 4 * 2**20
 
@@ -24,12 +27,32 @@ def _stored_bytes(rows: DataFrame) -> int:
     return stride * sum(Folder(rows.sparkSession, unquote(file)).size() for file in files[::stride])
 
 
+def _task_count(rows: DataFrame) -> int:
+    return min(math.ceil(_stored_bytes(rows) / STORED_BYTES_PER_TASK), _MAX_TASKS)
+
+
 def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition ``rows`` by ``keys``, into more tasks the larger their files are.
 
     The number is left to Spark where the files are small, or the rows come from none.
     """
-    tasks = min(math.ceil(_stored_bytes(rows) / STORED_BYTES_PER_TASK), _MAX_TASKS)
+    tasks = _task_count(rows)
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)
+
+
+def with_bounded_shuffles(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, with more tasks in its joins and groupings the larger the files are.
+
+    Unlike a repartitioning, this lets Spark aggregate before it shuffles. Where the session's own
+    number of partitions is too small, the result is computed at once, in a session of its own.
+    """
+    spark, tasks = rows.sparkSession, _task_count(rows)
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return work(rows)
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return moved_to(spark, checkpoint(work(moved_to(own_session(spark, settings), rows))))

@@ -41,3 +41,13 @@ def test_gaps_are_filled_in_tasks_of_bounded_size(task_growth):
 
 def test_a_forecast_pairs_its_hours_in_tasks_of_bounded_size(task_growth):
     assert task_growth(lambda records: forecasts._paired_means(records, STATION, 6)) < 2.5
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_forecast_meets_its_profiles_in_tasks_of_bounded_size(spark, task_growth):
+    def backtest(records):
+        rows = forecasts.backtest_hourly_forecast(records, STATION, SPAN_START + DAY)
+        assert rows.sparkSession is spark
+        return rows
+
+    assert task_growth(backtest) < 2.5
